@@ -21,7 +21,14 @@ def single_spaced(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other letter alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(by_letter)
+
+
+def ascii_upper(text: Column | str) -> Column:
+    """Upper-case a to z and leave every other letter alone."""
+    by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(by_letter)
 
 
 def or_empty(text: Column | str) -> Column:
@@ -32,3 +39,8 @@ def or_empty(text: Column | str) -> Column:
 def digest(content: Column | str) -> Column:
     """The 32-byte SHA-256 of the content, which stands in for long text in shuffles."""
     return F.unhex(F.sha2(content, 256))
+
+
+def _is_ascii(text: Column | str) -> Column:
+    """Whether the faster Unicode-aware case functions give the same result."""
+    return F.length(text) == F.octet_length(text)

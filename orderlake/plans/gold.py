@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import kpis_from_totals, order_totals, total_orders
+from orderlake.plans.dimensions import VEHICLE
+from orderlake.plans.star import follow_keys
 from orderlake.sources.datasets import CAR_ORDERS
-from orderlake.sources.tables import BRAND_PERFORMANCE, ORDER_SUMMARY
+from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS, ORDER_SUMMARY
 from orderlake.sources.warehouse import Warehouse
 
 
@@ -22,6 +24,11 @@ def summarize_brands(orders: DataFrame) -> DataFrame:
     return orders.groupBy("vehicle_brand").agg(total_orders(), *means)
 
 
+def brands_from_star(warehouse: Warehouse) -> DataFrame:
+    """The brand figures as the stored fact and vehicle dimension give them; they must match the gold table."""
+    return summarize_brands(follow_keys(warehouse.read(FACT_ORDERS), {VEHICLE.key: warehouse.read(VEHICLE.table)}))
+
+
 def order_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the one-row summary of all orders."""
     summary = summarize_orders(CAR_ORDERS.read(spark, data_dir))

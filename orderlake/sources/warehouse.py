@@ -30,12 +30,17 @@ class Warehouse:
     table_format: str = "parquet"
     catalog: str | None = None
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the shared folder."""
+        return cls(spark, fresh_path(spark, "warehouse"))
+
     @classmethod
     def of_session(cls, spark: SparkSession) -> Warehouse:
         """The warehouse that the session's settings name, or else a new one in the shared folder."""
         return cls(
             spark,
-            spark.conf.get(ROOT_SETTING, None) or fresh_path(spark, "warehouse"),
+            spark.conf.get(ROOT_SETTING, None) or cls.scratch(spark).root,
             spark.conf.get(FORMAT_SETTING, "parquet"),
             spark.conf.get(CATALOG_SETTING, None),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.assistant.client import ChatService, Model, response_to
-from orderlake.assistant.replies import ALLOWED_TABLE, reply_in, with_question_text, with_verdict
+from orderlake.assistant.replies import ALLOWED_TABLE, with_question_text, with_reply, with_verdict
 from orderlake.assistant.usage import usual_statements
 from orderlake.sources.datasets import MODEL_REPLIES
 from orderlake.sources.scratch import materialize
@@ -33,7 +33,7 @@ def ask_model(questions: DataFrame, model: Model, calls_at_once: int = 8) -> Dat
     Calls cost money and do not repeat themselves, so their responses are stored before any use.
     """
     responses = questions.repartition(calls_at_once).withColumn("body", response_to(prompt_for("question"), model))
-    return materialize(responses).withColumn("reply", reply_in(F.col("body"))).drop("body")
+    return with_reply(materialize(responses))
 
 
 def draft_statements(questions: DataFrame, log: DataFrame, model: Model | None, calls_at_once: int = 8) -> DataFrame:

@@ -66,9 +66,10 @@ def service_segments(orders: DataFrame, segments: int = 4, fewest_orders: int =
         )
         .where(F.col("total_orders") >= fewest_orders)
     )
-    if figures.isEmpty():
+    point = F.array("late_pct", "avg_duration_days", "avg_rating")
+    if not figures.agg(F.min(point) < F.max(point)).first()[0]:
         return figures.withColumn("segment", F.lit(0))
-    points = figures.withColumn("figures", array_to_vector(F.array("late_pct", "avg_duration_days", "avg_rating")))
+    points = figures.withColumn("figures", array_to_vector(point))
     scaled = StandardScaler(inputCol="figures", outputCol="features", withMean=True).fit(points).transform(points)
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(*figures.columns, "segment")

@@ -45,7 +45,8 @@ class Field:
         # A failed conversion throws and catches an exception; a null input skips it.
         found = F.nullif(match, F.lit(""))
         if self.data_type == "date":
-            return F.try_to_date(found, self.date_format)
+            # Naming the era rules out the year 0000, which Spark would accept but no calendar has.
+            return F.try_to_date(F.concat(found, F.lit(" AD")), f"{self.date_format} G")
         return found.try_cast(self.data_type)
 
     def read(self, text: Column) -> Column:

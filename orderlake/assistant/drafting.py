@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.assistant.answers import run_statement
 from orderlake.assistant.client import ChatService, Model, response_to
-from orderlake.assistant.replies import ALLOWED_TABLE, with_question_text, with_reply, with_verdict
+from orderlake.assistant.replies import ACCEPTED, ALLOWED_TABLE, with_question_text, with_reply, with_verdict
 from orderlake.assistant.usage import usual_statements
+from orderlake.errors import ForbiddenStatement
 from orderlake.sources.datasets import MODEL_REPLIES
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import OFFERED_COLUMNS, PUBLISHED_ORDERS
@@ -59,6 +61,15 @@ def draft_statements(questions: DataFrame, log: DataFrame, model: Model | None,
     return with_verdict(drafts).select("question_text", "question", "asked", "source", "statement", "verdict")
 
 
+def ask(spark: SparkSession, question: str, model: Model) -> tuple[str, DataFrame]:
+    """Answer one question from the published clean orders: the model's statement and its result."""
+    asked = spark.createDataFrame([(question,)], "question string")
+    draft = with_verdict(ask_model(asked, model, calls_at_once=1)).first()
+    if draft.verdict != ACCEPTED:
+        raise ForbiddenStatement(f"The model's reply was refused as {draft.verdict}: {draft.reply!r}")
+    return draft.statement, run_statement(spark, draft.statement)
+
+
 def generate_sql_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft SQL for every question in the log, calling the session's model for those still unanswered."""
     log = MODEL_REPLIES.read(spark, data_dir)

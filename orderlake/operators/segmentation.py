@@ -34,6 +34,7 @@ _RECORD_END = rf"{re.escape(_FIRST_WORD)}\s+{re.escape(_LAST_WORD)}\s"
 _STARTS_MID_CLOSING = rf"^\s*{re.escape(_LAST_WORD)}\s"
 _STOPS_MID_CLOSING = rf"{re.escape(_FIRST_WORD)}\s+\z"
 _BLOCK = ["file_id", "section", "block"]
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def segment(lines: DataFrame, block_lines: int = BLOCK_LINES, section_blocks: int = SECTION_BLOCKS) -> DataFrame:
@@ -109,10 +110,12 @@ def _lines_with_text(lines: DataFrame, block_lines: int, section_blocks: int) ->
     block = F.expr(f"line_no div {block_lines:d}")
     derived_section = F.expr(f"line_no div {block_lines * section_blocks:d}")
     section = F.col("section") if "section" in lines.columns else derived_section
-    # Keys that cannot be null stop later joins from adding filters to one use of the text shuffle and
-    # not to another, which would keep Spark from sharing it between them.
-    keys = [F.coalesce(key, F.lit(0)).alias(name) for key, name in zip((F.col("file_id"), section, block), _BLOCK)]
-    return lines.where(F.col("value").rlike(r"\S")).select(*keys, "line_no", "value")
+    # The joins further on would add these null checks to some uses of the text shuffle but not to others,
+    # and Spark shares a shuffle only between identical plans.
+    placeable = F.isnotnull("file_id") & F.isnotnull(section) & F.isnotnull(block)
+    return lines.where(placeable & F.col("value").rlike(r"\S")).select(
+        "file_id", section.alias("section"), block.alias("block"), "line_no", "value"
+    )
 
 
 def _split_at_ends(text: Column) -> Column:
@@ -152,43 +155,47 @@ def _count_earlier_ends(spans: DataFrame, order: list[str]) -> DataFrame:
     `key_base`: the keys set aside for earlier files of the same key shard.
     """
     *outer, position = order
-    parent = ["file_id", *outer]
-    siblings = Window.partitionBy(parent).orderBy(position)
-    # Null where only the level above can tell: the first span of its parent starts with the last word.
-    completes = F.lag("stops_mid_closing").over(siblings) & F.col("starts_mid_closing")
-    added = F.col("ends") + F.when(F.col("completes"), 1).otherwise(0)
-    ends_so_far = F.sum(added).over(siblings.rowsBetween(Window.unboundedPreceding, 0))
-    placed = spans.withColumn("completes", completes).withColumn("earlier_ends", ends_so_far - F.col("ends"))
-
     if not outer:
-        # A file takes one key per record end and one more for an unterminated last record.
-        earlier_files = Window.partitionBy(_key_shard()).orderBy("file_id", position)
-        keys = added + (F.row_number().over(siblings) == 1).cast("int")
-        keys_so_far = F.sum("keys").over(earlier_files.rowsBetween(Window.unboundedPreceding, 0))
-        return placed.withColumn("keys", keys).withColumns(
-            {
-                "key_base": keys_so_far - F.col("earlier_ends") - F.col("ends") - 1,
-                "completes": F.coalesce("completes", F.lit(False)),
-            }
-        )
+        return _place_in_files(spans, position)
 
+    parent = ["file_id", *outer]
+    placed = _place_among_siblings(spans, parent, position)
     parents = placed.groupBy(parent).agg(
-        F.sum(added).alias("ends"),
+        F.sum("all_ends").alias("ends"),
         F.min_by("starts_mid_closing", position).alias("starts_mid_closing"),
         F.max_by("stops_mid_closing", position).alias("stops_mid_closing"),
     )
     above = _count_earlier_ends(parents, outer).select(
         *parent, "key_base", F.col("completes").alias("parent_completes"), F.col("earlier_ends").alias("offset")
     )
+    settled = {
+        "completes": F.coalesce("completes", "parent_completes"),
+        "earlier_ends": F.col("earlier_ends") + F.col("offset"),
+    }
+    return placed.join(above.hint("shuffle_hash"), parent).withColumns(settled).drop("parent_completes", "offset")
+
+
+def _place_among_siblings(spans: DataFrame, parent: list[str], position: str) -> DataFrame:
+    """`completes` and `earlier_ends` within each parent. The former is null if only the parent can tell."""
+    siblings = Window.partitionBy(parent).orderBy(position)
     return (
-        placed.join(above.hint("shuffle_hash"), parent)
-        .withColumns(
-            {
-                "completes": F.coalesce("completes", "parent_completes"),
-                "earlier_ends": F.col("earlier_ends") + F.col("offset"),
-            }
-        )
-        .drop("parent_completes", "offset")
+        spans.withColumn("completes", F.lag("stops_mid_closing").over(siblings) & F.col("starts_mid_closing"))
+        .withColumn("all_ends", F.col("ends") + F.when(F.col("completes"), 1).otherwise(0))
+        .withColumn("earlier_ends", F.sum("all_ends").over(siblings.rowsBetween(*_SO_FAR)) - F.col("ends"))
+    )
+
+
+def _place_in_files(spans: DataFrame, position: str) -> DataFrame:
+    """The top level. A file takes one key per record end and one more for an unterminated last record."""
+    sharded = spans.withColumn("shard", _key_shard()).repartition("shard")
+    shard = Window.partitionBy("shard")
+    ends_in_shard = F.sum("all_ends").over(shard.orderBy("file_id", position).rowsBetween(*_SO_FAR))
+    earlier_files = F.dense_rank().over(shard.orderBy("file_id")) - 1
+    return _place_among_siblings(sharded, ["shard", "file_id"], position).withColumns(
+        {
+            "key_base": ends_in_shard - F.col("earlier_ends") - F.col("ends") + earlier_files,
+            "completes": F.coalesce("completes", F.lit(False)),
+        }
     )
 
 

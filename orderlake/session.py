@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column costs more than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a streaming batch needs more generated classes than the default 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

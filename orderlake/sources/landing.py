@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# An uploader can name a file's id in its path, as in `file_id=17.txt`.
-_ID_IN_PATH = r"file_id=(-?[0-9]+)[^/]*\z"
+# An uploader can put a file's id into its name, as in `file_id=17.txt`.
+_ID_IN_NAME = r"^file_id=(-?[0-9]+)"
 
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -41,10 +41,10 @@ def list_files(lines: DataFrame) -> DataFrame:
 
 def _with_file_metadata(text: DataFrame) -> DataFrame:
     kept = text.where(F.col("value") != "")
-    return kept.select(_file_id(F.col("_metadata.file_path")).alias("file_id"), "value", "_metadata.*")
+    return kept.select(_file_id().alias("file_id"), "value", "_metadata.*")
 
 
-def _file_id(path: Column) -> Column:
-    """The id that the path names, or else a hash of the path."""
-    named = F.nullif(F.regexp_extract(path, _ID_IN_PATH, 1), F.lit(""))
-    return F.coalesce(named.try_cast("bigint"), F.xxhash64(path))
+def _file_id() -> Column:
+    """The id in the file's name, or else a hash of its path."""
+    named = F.nullif(F.regexp_extract("_metadata.file_name", _ID_IN_NAME, 1), F.lit(""))
+    return F.coalesce(named.try_cast("bigint"), F.xxhash64("_metadata.file_path"))

@@ -166,7 +166,7 @@ def _flush_records(options: Namespace) -> None:
 def _ask(options: Namespace) -> None:
     """Have a language model answer a question with SQL over the clean orders."""
     warehouse = _warehouse(options)
-    warehouse.declare(CLEAN_ORDERS)
+    warehouse.publish(CLEAN_ORDERS)
     if warehouse.catalog:
         warehouse.spark.catalog.setCurrentCatalog(warehouse.catalog)
     statement, result = ask(warehouse.spark, options.question, ChatService.of_session(warehouse.spark))

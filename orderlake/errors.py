@@ -5,5 +5,9 @@ class IntegrityError(RuntimeError):
     """A stored table breaks a rule that the jobs after it depend on."""
 
 
+class LayoutError(ValueError):
+    """A job was about to add to a table that something else has laid out in another way."""
+
+
 class ForbiddenStatement(ValueError):
     """A SQL statement reaches for something other than the clean orders."""

@@ -1,31 +1,80 @@
-"""Replacing rows by key in a partitioned table, on formats that have no MERGE statement."""
+"""Deleting and replacing rows by key in a partitioned table, on formats that have no MERGE statement.
+
+Only the key columns of the whole table are read, and only partitions with a match are rewritten. A
+rewrite swaps whole folders, and a crash in between could lose one. The rows that stay are therefore
+stored first, in a table of their own, and the next call completes any rewrite that broke off.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
-from orderlake.sources.scratch import materialize
+from orderlake.sources.journal import Journal
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse, partitions_of
 
 
 def replace_rows(
-    warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame, row_id: Sequence[str]
+    warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame, row_id: Sequence[str] = ()
 ) -> None:
-    """Delete the stored rows that match a row of `keys` on all its columns, then append `rows`.
+    """`delete_rows`, then append `rows`.
 
-    Only the key columns of the whole table are read, and only partitions with a match are rewritten.
     As long as `keys` covers `rows`, repeating the call, also after a failure, leaves the same table.
     """
-    if warehouse.exists(table):
-        stored = warehouse.read(table)
-        touched = partitions_of(table, lookup(stored, keys, keys.columns, "left_semi", row_id))
-        if touched:
-            affected = stored.where(F.col(table.partition).isin(touched))
-            survivors = materialize(lookup(affected, keys, keys.columns, "left_anti", row_id))
-            warehouse.replace_partitions(table, touched, survivors)
+    delete_rows(warehouse, table, keys, row_id)
     warehouse.append(table, rows)
+
+
+def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame, row_id: Sequence[str] = ()) -> None:
+    """Delete the stored rows whose key is in `keys`, a single column that does not come from the table.
+
+    If many rows can share a key, `row_id` must tell them apart, so that they can be spread over tasks.
+    """
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, keys, keys.columns, how, row_id) if row_id else rows.join(keys, keys.columns, how)
+
+    complete_rewrite(warehouse, table)
+    if not warehouse.exists(table):
+        return
+    stored, (key,) = warehouse.read(table), keys.columns
+    # New keys mostly lie beyond the stored ones, and the files' statistics then rule out reading them.
+    in_range = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    touched = partitions_of(table, matched(in_range, "left_semi"))
+    if touched:
+        survivors = matched(stored.where(F.col(table.partition).isin(touched)), "left_anti")
+        _stage_rewrite(warehouse, table, touched, survivors)
+        complete_rewrite(warehouse, table)
+
+
+def complete_rewrite(warehouse: Warehouse, table: Table) -> None:
+    """Put the staged rows of the table's last rewrite in place, unless that is done already."""
+    rewrites = _rewrites(warehouse, table)
+    rewrite = rewrites.chapter(rewrites.last_number())
+    if "staged" in rewrite and "applied" not in rewrite:
+        survivors = warehouse.read(_staging(table))
+        warehouse.replace_partitions(table, rewrite.chapter("partitions").numbers(), survivors)
+        rewrite.record("applied")
+        warehouse.overwrite(_staging(table), warehouse.spark.createDataFrame([], table.schema).limit(0))
+
+
+def _stage_rewrite(warehouse: Warehouse, table: Table, partitions: set[int], survivors: DataFrame) -> None:
+    rewrites = _rewrites(warehouse, table)
+    rewrite = rewrites.chapter(rewrites.last_number() + 1)
+    warehouse.overwrite(_staging(table), survivors)
+    for partition in partitions:
+        rewrite.chapter("partitions").record(partition)
+    rewrite.record("staged")
+
+
+def _staging(table: Table) -> Table:
+    return replace(table, name=f"staging.{table.name.replace('.', '_')}")
+
+
+def _rewrites(warehouse: Warehouse, table: Table) -> Journal:
+    return warehouse.journal(f"rewrites/{table.name}")

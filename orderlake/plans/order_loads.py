@@ -55,7 +55,7 @@ def load_facts(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
 
     members = dict(zip(DIMENSIONS, side_by_side(warehouse.spark, extend, DIMENSIONS)))
     facts = fact_rows(orders, members).withColumn("load_no", F.lit(load_no))
-    replace_rows(warehouse, LOADED_FACTS, orders.select("order_key"), facts, ["order_key"])
+    replace_rows(warehouse, LOADED_FACTS, orders.select("order_key"), facts)
 
     member_loads = [f"{dimension.name}_load_no" for dimension in DIMENSIONS]
     stored = facts_with_member_loads(warehouse).where(F.col("load_no") == load_no)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched as they are needed; none if the folder is missing."""
     system, resolved = _resolve(spark, folder)
-    if not system.exists(resolved):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(resolved)]
+    if system.exists(resolved):
+        entries = system.listStatusIterator(resolved)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -23,10 +23,14 @@ class Journal:
         """Mark a step as finished. Call it only after everything the step writes is stored."""
         filesystem.touch(self.spark, f"{self.folder}/{step}")
 
+    def numbers(self) -> list[int]:
+        """The numbered steps and chapters, in ascending order."""
+        names = filesystem.child_names(self.spark, self.folder)
+        return sorted(int(name) for name in names if name.removeprefix("-").isdigit())
+
     def last_number(self) -> int:
         """The highest numbered step or chapter, 0 if there is none."""
-        names = filesystem.child_names(self.spark, self.folder)
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        return max(self.numbers(), default=0)
 
     def chapter(self, name: str | int) -> Journal:
         """A journal of its own inside this one."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.errors import LayoutError
 from orderlake.sources import filesystem
 from orderlake.sources.journal import Journal
 from orderlake.sources.scratch import fresh_path
@@ -16,6 +19,11 @@ ROOT_SETTING = "spark.orderlake.warehouse.root"
 FORMAT_SETTING = "spark.orderlake.warehouse.format"
 CATALOG_SETTING = "spark.orderlake.warehouse.catalog"
 
+# Formats without a transaction log, whose columns and partitions have to be stated.
+_PLAIN_FORMATS = ("parquet", "orc", "json", "avro")
+# A write publishes all finished task output filed under its attempt number, which is 0 unless it is set.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -76,77 +84,95 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, creating its schema if missing, and return what is stored."""
-        self.create_schema(table.layer)
-        rows.select(table.columns).write.saveAsTable(
-            self.sql_name(table),
-            format=self.table_format,
-            mode="overwrite",
-            partitionBy=table.partition,
-            path=self.folder(table),
-            partitionOverwriteMode="static",
+        self._create_schema(table.layer)
+        self._writer(table, rows).saveAsTable(
+            self.sql_name(table), mode="overwrite", path=self.folder(table), partitionOverwriteMode="static"
         )
         return self.spark.table(self.sql_name(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        name = self.declare(table)
-        rows.select(table.columns).write.insertInto(name)
-        self.spark.catalog.refreshTable(name)
+        """Add rows to the table, and nothing of what a killed write may have left behind."""
+        self._declare(table)
+        writer = self._writer(table, rows).option(_ATTEMPT_OPTION, secrets.randbits(31))
+        writer.save(self.folder(table), mode="append")
+        self._refresh(table)
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition. Doing it twice is the same as doing it once."""
-        name = self.declare(table)
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {name} PARTITION ({table.partition} = {value:d}) SELECT * FROM {{rows}}",
-            rows=rows.select(table.columns[:-1]),
-        )
+        name, partition = self._declare(table), f"{table.partition}={value:d}"
+        if self._keeps_plain_files:
+            # Overwriting the partition's own folder also clears what a killed write left there.
+            content = rows.select(table.columns[:-1])
+            content.write.save(f"{self.folder(table)}/{partition}", self.table_format, "overwrite")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition})")
+        else:
+            content = rows.withColumn(table.partition, F.lit(value)).select(table.columns)
+            content.writeTo(name).overwrite(F.expr(partition))
         self.spark.catalog.refreshTable(name)
 
     def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
         """Make `rows` the content of the given partitions; one that gets no row is emptied."""
-        name = self.declare(table)
-        rows.select(table.columns).write.save(
-            self.folder(table),
-            format=self.table_format,
-            mode="overwrite",
-            partitionBy=table.partition,
-            partitionOverwriteMode="dynamic",
-        )
+        self._declare(table)
+        self._writer(table, rows).save(self.folder(table), mode="overwrite", partitionOverwriteMode="dynamic")
         for emptied in set(values) - partitions_of(table, rows):
             self.replace_partition(table, emptied, rows.limit(0))
-        self.spark.catalog.refreshTable(name)
+        self._refresh(table)
 
-    def create_schema(self, layer: str) -> None:
-        """Create a layer's catalog schema if it is missing."""
+    def publish(self, table: Table) -> None:
+        """Make a stored table known to a new catalog, with the columns and partitions that it was stored with."""
+        stored = self.spark.read.load(self.folder(table), self.table_format)
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in stored.dtypes)
+        self._declare(Table(table.name, schema, self._stored_partition(table)))
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.select(table.columns).write.format(self.table_format)
+        return writer.partitionBy(table.partition) if table.partition else writer
+
+    def _refresh(self, table: Table) -> None:
+        if table.partition and self._keeps_plain_files and self.exists(table):
+            self.spark.catalog.recoverPartitions(self.sql_name(table))
+        self.spark.catalog.refreshTable(self.sql_name(table))
+
+    def _create_schema(self, layer: str) -> None:
         location = _quoted(self.path(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._in_catalog(layer)} LOCATION {location}")
 
-    def declare(self, table: Table) -> str:
+    def _declare(self, table: Table) -> str:
         """Make the table's catalog name point at this warehouse without touching a file; return it."""
         catalog, name, folder = self.spark.catalog, self.sql_name(table), self.folder(table)
+        if (stored := self._stored_partition(table)) != table.partition:
+            raise LayoutError(
+                f"{folder} is partitioned by {stored or 'nothing'}, but this job partitions it by "
+                f"{table.partition or 'nothing'}. Refreshes, loads and streams each need a warehouse of their own."
+            )
         description = f"{table.schema} at {folder}"
-        self.create_schema(table.layer)
+        self._create_schema(table.layer)
         if catalog.tableExists(name):
             registered = catalog.getTable(name)
             if registered.description == description:
                 return name
             if registered.tableType != "EXTERNAL":
-                raise ValueError(f"{name} already names a {registered.tableType} table of the catalog.")
+                raise LayoutError(f"{name} already names a {registered.tableType} table of the catalog.")
             self.spark.sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING {self.table_format} "
-            f"OPTIONS (partitionOverwriteMode 'static') {partitioning} "
+            f"CREATE TABLE {name} ({table.schema}) USING {self.table_format} {partitioning} "
             f"LOCATION {_quoted(folder)} COMMENT {_quoted(description)}"
         )
-        if table.partition and self._keeps_plain_files and self.exists(table):
-            catalog.recoverPartitions(name)
+        self._refresh(table)
         return name
 
+    def _stored_partition(self, table: Table) -> str | None:
+        """The column that the table's folders are named after. Without any data, the declared one."""
+        names = filesystem.child_names(self.spark, self.folder(table)) if self._keeps_plain_files else ()
+        entry = next((name for name in names if not name.startswith(("_", "."))), None)
+        if entry is None:
+            return table.partition
+        return entry.split("=")[0] if "=" in entry else None
+
     @property
     def _keeps_plain_files(self) -> bool:
-        """True for formats without a log of their own, whose columns and partitions we must state."""
-        return self.table_format in ("parquet", "orc", "json", "avro")
+        return self.table_format in _PLAIN_FORMATS
 
     def _in_catalog(self, name: str) -> str:
         return f"{self.catalog}.{name}" if self.catalog else name

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.errors import IntegrityError
+from orderlake.errors import IntegrityError, LayoutError
 from orderlake.plans import bronze
 from orderlake.sources.landing import list_files, read_lines
 from orderlake.sources.scratch import materialize, shared_folder
@@ -75,6 +75,41 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, warehouse, session
     assert rows_of(spark.table(PARTS.name)) == rows_of(warehouse.read(PARTS)) == [(5, 5), (10, 1), (30, 3)]
 
 
+def test_what_a_killed_write_left_behind_is_never_published(spark, warehouse):
+    # Made-up output of tasks that had finished when their application was killed.
+    finished_task = "_temporary/0/task_20240101000000_0001_m_000000"
+    numbers, parts = warehouse.folder(NUMBERS), warehouse.folder(PARTS)
+    for leftover in (f"{numbers}/{finished_task}", f"{parts}/{finished_task}/part=1", f"{parts}/part=1/{finished_task}"):
+        spark.range(100, 103).write.parquet(leftover)
+
+    warehouse.append(NUMBERS, spark.range(1))
+    warehouse.replace_partition(PARTS, 1, spark.range(1))
+    warehouse.replace_partitions(PARTS, [2], frame(spark, PARTS.schema, [(0, 2)]))
+    warehouse.append(PARTS, frame(spark, PARTS.schema, [(0, 3)]))
+    assert rows_of(warehouse.read(NUMBERS)) == [(0,)]
+    assert rows_of(warehouse.read(PARTS)) == rows_of(spark.table(PARTS.name)) == [(0, 1), (0, 2), (0, 3)]
+
+
+def test_a_table_is_never_added_to_in_another_layout(spark, warehouse):
+    whole, by_load = Table(PARTS.name, "id bigint"), Table(PARTS.name, "id bigint").partitioned_by("load_no", "int")
+    warehouse.overwrite(whole, spark.range(2))
+    with pytest.raises(LayoutError, match="partitioned by nothing"):
+        warehouse.replace_partition(PARTS, 1, spark.range(1))
+    warehouse.overwrite(PARTS, frame(spark, PARTS.schema, [(7, 1)]))
+    with pytest.raises(LayoutError, match="partitioned by part"):
+        warehouse.append(whole, spark.range(1))
+    with pytest.raises(LayoutError, match="by load_no"):
+        warehouse.replace_partition(by_load, 1, spark.range(1))
+    assert rows_of(warehouse.read(PARTS)) == [(7, 1)]
+
+
+def test_a_table_is_published_as_it_was_stored(spark, warehouse):
+    warehouse.replace_partition(PARTS, 4, spark.range(1))
+    spark.sql(f"DROP TABLE {PARTS.name}")
+    warehouse.publish(Table(PARTS.name, "id bigint"))
+    assert rows_of(spark.table(PARTS.name)) == [(0, 4)]
+
+
 def test_a_table_survives_the_loss_of_its_catalog_entry(spark, warehouse):
     warehouse.replace_partition(PARTS, 1, spark.range(1))
     spark.sql(f"DROP TABLE {PARTS.name}")

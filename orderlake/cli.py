@@ -12,19 +12,21 @@ from orderlake.assistant.client import NAME_SETTING, URL_SETTING, ChatService
 from orderlake.assistant.drafting import ask
 from orderlake.jobs import JOBS
 from orderlake.plans import file_loads, order_loads
-from orderlake.plans.dimensions import DIMENSIONS
+from orderlake.plans.dimensions import DIMENSIONS, upsert_members
 from orderlake.plans.refresh import STAGES, refresh_warehouse, table_sizes
 from orderlake.session import build_session
 from orderlake.sources.datasets import CAR_ORDERS, FEED_FILES, FEED_LINES, MODEL_REPLIES, ORDER_NOTES
 from orderlake.sources.tables import CLEAN_ORDERS
 from orderlake.sources.warehouse import CATALOG_SETTING, FORMAT_SETTING, ROOT_SETTING, Warehouse
 from orderlake.streaming import monitors, orders, text
+from orderlake.streaming.update import update_warehouse
 
 _FILE_LOADS = {"append": file_loads.load_new_files, "replace": file_loads.merge_uploads}
 
 _STREAMS = {
     "records": (FEED_LINES, text.segment_lines),
     "clean-orders": (ORDER_NOTES, orders.clean_notes),
+    "facts": (CAR_ORDERS, orders.append_facts),
     "brands": (CAR_ORDERS, orders.track_brands),
     "daily-kpis": (ORDER_NOTES, monitors.track_daily_kpis),
     "reply-outcomes": (MODEL_REPLIES, monitors.track_reply_outcomes),
@@ -76,14 +78,26 @@ def _parser() -> argparse.ArgumentParser:
     load_orders.add_argument("data_dir", help="folder whose car_orders are the load")
     load_orders.add_argument("--load-no", type=int, required=True)
 
+    update = add("update", _update)
+    update.add_argument("landing_dir", help="folder in which text files arrive")
+
     stream = add("stream", _stream)
-    stream.add_argument("name", choices=["bronze", "facts", *_STREAMS])
+    stream.add_argument("name", choices=["bronze", *_STREAMS])
     stream.add_argument("inbox", help="folder in which files arrive: text for bronze, otherwise Parquet")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
+    for sub in (update, stream):
+        sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        sub.add_argument("--files-per-batch", type=int)
 
     add("flush-records", _flush_records)
 
+    add("release-held", _release_held).add_argument(
+        "--accept",
+        nargs="+",
+        default=[],
+        choices=[dimension.name for dimension in DIMENSIONS],
+        help="dimensions that first take on the held orders' members",
+    )
+
     question = add("ask", _ask)
     question.add_argument("question")
     for sub in (run, question):
@@ -135,29 +149,41 @@ def _load_files(options: Namespace) -> None:
 
 
 def _load_orders(options: Namespace) -> None:
-    """Apply one load of clean orders to the star schema and the monthly figures."""
+    """Apply one load of clean orders to the star schema and the gold tables."""
     warehouse = _warehouse(options)
     load = CAR_ORDERS.read(warehouse.spark, options.data_dir)
-    for target, apply in (("Star schema", order_loads.load_facts), ("Monthly figures", order_loads.load_monthly_kpis)):
+    for target, apply in (("Star schema", order_loads.load_facts), ("Gold tables", order_loads.load_gold)):
         outcome = "applied" if apply(warehouse, load, options.load_no) else "was applied before"
         print(f"{target}: load {options.load_no} {outcome}.")
 
 
+def _update(options: Namespace) -> None:
+    """Bring all tables up to date with the files that have landed since the last update."""
+    warehouse = _warehouse(options)
+    update_warehouse(warehouse, options.landing_dir, options.every, options.files_per_batch).awaitTermination()
+    table_sizes(warehouse).show(truncate=False)
+
+
 def _stream(options: Namespace) -> None:
     """Run a streaming job, resuming where it last stopped."""
     warehouse = _warehouse(options)
-    inbox = (warehouse.spark, options.inbox, options.files_per_batch)
     if options.name == "bronze":
         query = text.ingest_landing_folder(warehouse, options.inbox, options.every, options.files_per_batch)
-    elif options.name == "facts":
-        stored = {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
-        query = orders.append_facts(warehouse, CAR_ORDERS.watch(*inbox), stored, options.every)
     else:
         dataset, job = _STREAMS[options.name]
-        query = job(warehouse, dataset.watch(*inbox), options.every)
+        query = job(warehouse, dataset.watch(warehouse.spark, options.inbox, options.files_per_batch), options.every)
     query.awaitTermination()
 
 
+def _release_held(options: Namespace) -> None:
+    """Move orders that the `facts` stream held back into the fact table, if their members are known now."""
+    warehouse = _warehouse(options)
+    for dimension in DIMENSIONS:
+        if dimension.name in options.accept:
+            upsert_members(warehouse, dimension, warehouse.read(orders.HELD_ORDERS))
+    print(f"Released {orders.release_held(warehouse)} orders.")
+
+
 def _flush_records(options: Namespace) -> None:
     """Store the unterminated last records once the `records` stream has ended for good."""
     text.flush_records(_warehouse(options))

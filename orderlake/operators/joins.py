@@ -19,6 +19,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows between the least and the greatest value of `keys`, a single column that `rows` have too.
+
+    Unlike a join, this filter reaches the scan. Where keys grow with time, it skips the older files.
+    """
+    (key,) = keys.columns
+    return rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

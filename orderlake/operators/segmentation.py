@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import single_spaced
+from orderlake.operators.joins import lookup, within_range_of
 
 # The words that close every record, and the running number that may open it.
 CLOSING = "final release."
@@ -58,6 +59,12 @@ def segment(lines: DataFrame, block_lines: int = BLOCK_LINES, section_blocks: in
     ).withColumn("record", without_leading_number("piece"))
 
 
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines whose `file_id` occurs in `files`."""
+    ids = files.select("file_id")
+    return lookup(within_range_of(lines, ids), ids, ["file_id"], "left_semi", ["line_no"])
+
+
 def without_leading_number(piece: Column | str) -> Column:
     """The piece without one leading `12.` and the space after it."""
     return F.regexp_replace(piece, LEADING_NUMBER, "")

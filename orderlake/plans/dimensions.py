@@ -76,6 +76,11 @@ def known_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, Data
     return {dimension: dimension.known(spark, data_dir) for dimension in DIMENSIONS}
 
 
+def stored_dimensions(warehouse: Warehouse) -> dict[Dimension, DataFrame]:
+    """The three dimensions as a warehouse has them now."""
+    return {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
+
+
 def check_unique(table: Table, stored: DataFrame, natural_key: Iterable[str], key: str) -> None:
     """Fail unless a dimension has as many distinct members and non-null keys as it has rows."""
     rows, members, keys = stored.agg(
@@ -98,6 +103,11 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows that a stored date dimension lacks for these orders."""
+    return date_dimension(orders).join(stored, "date", "left_anti")
+
+
 def upsert_members(warehouse: Warehouse, dimension: Dimension, orders: DataFrame) -> DataFrame:
     """Append the orders' unseen members to a stored dimension and return it. No stored key changes."""
     warehouse.append(dimension.table, dimension.additions(warehouse.read(dimension.table), orders))

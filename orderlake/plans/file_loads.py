@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_day
 from orderlake.operators.joins import lookup
+from orderlake.operators.segmentation import lines_of
 from orderlake.plans.merge import replace_rows
 from orderlake.plans.silver import orders_from_lines
 from orderlake.sources.scratch import materialize
@@ -58,8 +59,8 @@ def write_new_orders(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -
     """
     load_no, loaded = _next_load(warehouse)
     new_files = materialize(files.join(loaded, "file_id", "left_anti"))
-    warehouse.replace_partition(APPENDED_ORDERS, load_no, _parse(new_files, lines, loaded))
-    return PendingLoad(load_no, new_files, warehouse.read(APPENDED_ORDERS).where(F.col("load_no") == load_no))
+    warehouse.replace_partition(APPENDED_ORDERS, load_no, _parse(new_files, lines, _last_order_key(loaded)))
+    return PendingLoad(load_no, new_files, warehouse.read_partition(APPENDED_ORDERS, load_no))
 
 
 def merge_uploads(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> int:
@@ -76,12 +77,13 @@ def merge_uploads(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> i
     landed = utc_day("modified_at")
     places = winners.select("file_id", "file_path", (F.year(landed) * 100 + F.month(landed)).alias("landed_month"))
     file_sizes = lines.groupBy("file_id").count()
-    orders = lookup(_parse(winners, lines, loaded), places, ["file_id"], "inner", ["record_no"], file_sizes)
+    last_key = _last_order_key(loaded)
+    orders = lookup(_parse(winners, lines, last_key), places, ["file_id"], "inner", ["record_no"], file_sizes)
     # Without the rebalance every task would write a small file into every month.
     orders = orders.hint("rebalance", "landed_month")
     replace_rows(warehouse, MERGED_ORDERS, winners.select("file_path"), orders, ["record_no"])
 
-    written = warehouse.read(MERGED_ORDERS).where(F.col("order_key") > _last_order_key(loaded))
+    written = warehouse.read(MERGED_ORDERS).where(F.col("order_key") > last_key)
     return finish_load(warehouse, PendingLoad(load_no, winners, written))
 
 
@@ -106,7 +108,7 @@ def _last_order_key(loaded: DataFrame) -> int:
     return loaded.agg(F.max("last_order_key")).first()[0] or 0
 
 
-def _parse(files: DataFrame, lines: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The orders of just these files, with keys above those of all finished loads."""
-    orders = orders_from_lines(lookup(lines, files.select("file_id"), ["file_id"], "left_semi", ["line_no"]))
-    return orders.withColumn("order_key", F.col("order_key") + _last_order_key(loaded))
+def _parse(files: DataFrame, lines: DataFrame, last_key: int) -> DataFrame:
+    """The orders of just these files, with keys above `last_key`."""
+    orders = orders_from_lines(lines_of(files, lines))
+    return orders.withColumn("order_key", F.col("order_key") + last_key)

@@ -1,6 +1,6 @@
 """Deleting and replacing rows by key in a partitioned table, on formats that have no MERGE statement.
 
-Only the key columns of the whole table are read, and only partitions with a match are rewritten. A
+At most the key column of the whole table is read, and only partitions with a match are rewritten. A
 rewrite swaps whole folders, and a crash in between could lose one. The rows that stay are therefore
 stored first, in a table of their own, and the next call completes any rewrite that broke off.
 """
@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, within_range_of
 from orderlake.sources.journal import Journal
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse, partitions_of
@@ -42,10 +42,8 @@ def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame, row_id: Seq
     complete_rewrite(warehouse, table)
     if not warehouse.exists(table):
         return
-    stored, (key,) = warehouse.read(table), keys.columns
-    # New keys mostly lie beyond the stored ones, and the files' statistics then rule out reading them.
-    in_range = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-    touched = partitions_of(table, matched(in_range, "left_semi"))
+    stored = warehouse.read(table)
+    touched = partitions_of(table, matched(within_range_of(stored, keys), "left_semi"))
     if touched:
         survivors = matched(stored.where(F.col(table.partition).isin(touched)), "left_anti")
         _stage_rewrite(warehouse, table, touched, survivors)

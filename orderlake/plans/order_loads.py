@@ -1,4 +1,4 @@
-"""Growing the star schema and the monthly figures load by load.
+"""Growing the star schema and the gold figures load by load.
 
 Loads are numbered from 1 by whoever delivers them. Applying a load is safe to repeat after a failure,
 and one that was applied completely is recognised by its number and skipped.
@@ -14,24 +14,31 @@ from pyspark.sql import functions as F
 from orderlake.errors import IntegrityError
 from orderlake.functions.dates import month_start
 from orderlake.functions.measures import TOTALS, kpis_from_totals, order_totals, summed_totals
-from orderlake.plans.dimensions import DIMENSIONS, Dimension
+from orderlake.plans.dimensions import DIMENSIONS, Dimension, missing_days
 from orderlake.plans.merge import replace_rows
 from orderlake.plans.star import fact_rows, follow_keys
 from orderlake.session import side_by_side
-from orderlake.sources.tables import FACT_ORDERS, ORDER_SUMMARY, Table
+from orderlake.sources.tables import BRAND_PERFORMANCE, DIM_DATE, FACT_ORDERS, ORDER_SUMMARY, Table
 from orderlake.sources.warehouse import Warehouse
 
-# A fact's `load_no` is the load that last delivered it; a member's, the load that added it.
+# A fact's `load_no` is the load that last delivered it; a member's or day's, the load that added it.
 LOADED_FACTS = FACT_ORDERS.partitioned_by("load_no", "int")
+LOADED_DAYS = DIM_DATE.partitioned_by("load_no", "int")
 LOADED_MEMBERS = {dimension: dimension.table.partitioned_by("load_no", "int") for dimension in DIMENSIONS}
+_ADDITIONS = {LOADED_DAYS: missing_days, **{table: dimension.additions for dimension, table in LOADED_MEMBERS.items()}}
 
-# What each load contributed to each month. It doubles as the list of loads that brought orders.
-MONTHLY_TOTALS = Table(
-    "gold.monthly_load_totals", ", ".join(["order_month date", *[f"{name} bigint" for name in TOTALS]])
+# What each load contributed to each month and brand. All gold figures follow from it.
+LOAD_TOTALS = Table(
+    "gold.load_totals", ", ".join(["order_month date", "vehicle_brand string", *[f"{name} bigint" for name in TOTALS]])
 ).partitioned_by("load_no", "int")
 MONTHLY_KPIS = Table("gold.monthly_kpis", f"order_month date, {ORDER_SUMMARY.schema}, last_load_no int")
 
 
+def load_orders(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
+    """Apply a load to the star schema and the gold tables. False if both had it already."""
+    return any(side_by_side(warehouse.spark, lambda apply: apply(warehouse, orders, load_no), (load_facts, load_gold)))
+
+
 def seed_dimensions(warehouse: Warehouse, known: Mapping[Dimension, DataFrame]) -> None:
     """Store inherited dimensions as load 0, before the first real load."""
     side_by_side(
@@ -42,18 +49,17 @@ def seed_dimensions(warehouse: Warehouse, known: Mapping[Dimension, DataFrame])
 
 
 def load_facts(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
-    """Add a load's unseen members, then upsert its facts by `order_key`. False if it was applied before."""
+    """Add a load's unseen days and members, then upsert its facts by `order_key`. False if it was applied before."""
     applied = warehouse.journal("fact_loads")
     if load_no in applied:
         return False
 
-    def extend(dimension: Dimension) -> DataFrame:
-        table = LOADED_MEMBERS[dimension]
-        additions = dimension.additions(warehouse.read(table), orders)
+    def extend(table: Table) -> None:
+        additions = _ADDITIONS[table](warehouse.read(table), orders)
         warehouse.append(table, additions.withColumn("load_no", F.lit(load_no)))
-        return warehouse.read(table)
 
-    members = dict(zip(DIMENSIONS, side_by_side(warehouse.spark, extend, DIMENSIONS)))
+    side_by_side(warehouse.spark, extend, _ADDITIONS)
+    members = {dimension: warehouse.read(table) for dimension, table in LOADED_MEMBERS.items()}
     facts = fact_rows(orders, members).withColumn("load_no", F.lit(load_no))
     replace_rows(warehouse, LOADED_FACTS, orders.select("order_key"), facts)
 
@@ -75,18 +81,30 @@ def facts_with_member_loads(warehouse: Warehouse) -> DataFrame:
     return follow_keys(warehouse.read(LOADED_FACTS), member_loads)
 
 
-def load_monthly_kpis(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
-    """Merge a load into the monthly figures, reading no earlier order. False if it was applied before."""
-    applied = warehouse.journal("monthly_kpi_loads")
+def load_gold(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
+    """Merge a load into the monthly, overall and brand figures. False if it was applied before.
+
+    No earlier order is read: the figures are derived again from the totals of all loads, which also
+    restates an old month when orders for it come late.
+    """
+    applied = warehouse.journal("gold_loads")
     if load_no in applied:
         return False
-    contribution = orders.groupBy(month_start("order_date").alias("order_month")).agg(*order_totals())
-    warehouse.replace_partition(MONTHLY_TOTALS, load_no, contribution)
-    months = (
-        warehouse.read(MONTHLY_TOTALS)
-        .groupBy("order_month")
-        .agg(*summed_totals(), F.max("load_no").alias("last_load_no"))
-    )
-    warehouse.overwrite(MONTHLY_KPIS, months.select("order_month", *kpis_from_totals(), "last_load_no"))
+    contribution = orders.groupBy(month_start("order_date").alias("order_month"), "vehicle_brand").agg(*order_totals())
+    warehouse.replace_partition(LOAD_TOTALS, load_no, contribution)
+
+    totals = warehouse.read(LOAD_TOTALS)
+    brand_names = {"avg_customer_rating": "avg_rating", "avg_delay_days": "avg_delay"}
+    figures = {
+        MONTHLY_KPIS: _kpis_per(totals, "order_month"),
+        ORDER_SUMMARY: _kpis_per(totals).fillna({"total_orders": 0}),
+        BRAND_PERFORMANCE: _kpis_per(totals, "vehicle_brand").withColumnsRenamed(brand_names),
+    }
+    side_by_side(warehouse.spark, lambda table: warehouse.overwrite(table, figures[table]), figures)
     applied.record(load_no)
     return True
+
+
+def _kpis_per(totals: DataFrame, *group: str) -> DataFrame:
+    summed = totals.groupBy(*group).agg(*summed_totals(), F.max("load_no").alias("last_load_no"))
+    return summed.select(*group, *kpis_from_totals(), "last_load_no")

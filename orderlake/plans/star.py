@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from orderlake.errors import IntegrityError
 from orderlake.functions.dates import date_key
 from orderlake.operators.joins import lookup
-from orderlake.plans.dimensions import DIMENSIONS, Dimension, check_unique, date_dimension, known_dimensions
+from orderlake.plans.dimensions import (
+    DIMENSIONS,
+    Dimension,
+    check_unique,
+    date_dimension,
+    known_dimensions,
+    stored_dimensions,
+)
 from orderlake.session import side_by_side
 from orderlake.sources.datasets import CAR_ORDERS
 from orderlake.sources.tables import DIM_DATE, FACT_ORDERS, Table
@@ -59,8 +66,7 @@ def store_dimension(warehouse: Warehouse, table: Table, orders: DataFrame) -> No
 
 def store_fact(warehouse: Warehouse, orders: DataFrame) -> None:
     """Rebuild the fact against the stored dimensions; fail unless every order is in it with all keys."""
-    dimensions = {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
-    stored = warehouse.overwrite(FACT_ORDERS, fact_rows(orders, dimensions))
+    stored = warehouse.overwrite(FACT_ORDERS, fact_rows(orders, stored_dimensions(warehouse)))
     facts, incomplete = stored.agg(F.count("*"), F.count_if(lacks_a_key())).first()
     expected = orders.count()
     if facts != expected or incomplete:

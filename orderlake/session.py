@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,8 +36,8 @@ def side_by_side(
 ) -> list[Result]:
     """Call `job` on every item concurrently, so that one job's last tasks do not idle the cluster.
 
-    Job groups and tags are inherited. All jobs end before the first failure is raised.
+    Job groups, tags and context are inherited. All jobs end before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -39,10 +40,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(resolved)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    system, resolved = _resolve(spark, path)
-    if system.exists(resolved):
-        raise FileExistsError(path)
+def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], object]]:
+    """Create a folder with a new name that lasts until the application ends.
+
+    Returns its path and a function that removes it sooner.
+    """
+    system, resolved = _resolve(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
     system.mkdirs(resolved)
     system.deleteOnExit(resolved)
+
+    def remove() -> None:
+        system.cancelDeleteOnExit(resolved)
+        system.delete(resolved, True)
+
+    return system.makeQualified(resolved).toString(), remove

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from orderlake.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CLEANUPS: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -29,14 +34,28 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orderlake/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one. It lasts as long as the application or `short_lived_results`."""
+    folder, remove = filesystem.create_temporary_folder(spark, f"{shared_folder(spark)}/orderlake", label)
+    if cleanups := _CLEANUPS.get():
+        cleanups.callback(remove)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet, for results that are used several times.
+    """Compute `rows` once and read them back from a temporary folder, for results used several times.
 
-    Unlike a checkpoint, the copy has a measured size and can be read by column. It lasts until the
-    application ends.
+    Unlike a checkpoint, the Parquet copy has a measured size and can be read by column.
     """
     spark = rows.sparkSession
-    folder = fresh_path(spark, "stage")
-    filesystem.create_temporary_folder(spark, folder)
+    folder = temporary_folder(spark, "stage")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, for applications that never do."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_CLEANUPS.reset, _CLEANUPS.set(cleanups))
+        yield

@@ -23,6 +23,11 @@ class Table:
         """The column names in stored order."""
         return [column.split()[0] for column in self.schema.split(", ")]
 
+    @property
+    def data_columns(self) -> list[str]:
+        """The column names without that of the partition."""
+        return [name for name in self.columns if name != self.partition]
+
     def partitioned_by(self, column: str, data_type: str) -> Table:
         """The same table with one more column, by which it is partitioned."""
         return Table(self.name, f"{self.schema}, {column} {data_type}", column)

@@ -82,6 +82,13 @@ class Warehouse:
             reader = reader.schema(table.schema)
         return reader.load(self.folder(table))
 
+    def read_partition(self, table: Table, value: int) -> DataFrame:
+        """One partition that was written before, without its column and without listing the others."""
+        if not self._keeps_plain_files:
+            return self.read(table).where(F.col(table.partition) == value).select(table.data_columns)
+        stored = self.spark.read.load(self._partition_folder(table, value), self.table_format, table.schema)
+        return stored.select(table.data_columns)
+
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, creating its schema if missing, and return what is stored."""
         self._create_schema(table.layer)
@@ -99,15 +106,15 @@ class Warehouse:
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition. Doing it twice is the same as doing it once."""
-        name, partition = self._declare(table), f"{table.partition}={value:d}"
+        name = self._declare(table)
         if self._keeps_plain_files:
             # Overwriting the partition's own folder also clears what a killed write left there.
-            content = rows.select(table.columns[:-1])
-            content.write.save(f"{self.folder(table)}/{partition}", self.table_format, "overwrite")
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition})")
+            folder = self._partition_folder(table, value)
+            rows.select(table.data_columns).write.save(folder, self.table_format, "overwrite")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({table.partition} = {value:d})")
         else:
             content = rows.withColumn(table.partition, F.lit(value)).select(table.columns)
-            content.writeTo(name).overwrite(F.expr(partition))
+            content.writeTo(name).overwrite(F.col(table.partition) == value)
         self.spark.catalog.refreshTable(name)
 
     def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
@@ -124,6 +131,9 @@ class Warehouse:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in stored.dtypes)
         self._declare(Table(table.name, schema, self._stored_partition(table)))
 
+    def _partition_folder(self, table: Table, value: int) -> str:
+        return f"{self.folder(table)}/{table.partition}={value:d}"
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = rows.select(table.columns).write.format(self.table_format)
         return writer.partitionBy(table.partition) if table.partition else writer

@@ -1,7 +1,7 @@
 """Monitors of incoming order messages and of the assistant's replies.
 
 A row counts in the period in which it was sent, however late it arrives, and restates that period. So
-there is no watermark; the state is one id per row and one set of totals per period.
+there is no watermark; the state is the ids seen and one set of totals per period.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from orderlake.operators.cleaning import CRITICAL_FIELDS, is_late, is_rejected
 from orderlake.operators.extraction import extract_from_notes, order_fields
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
-from orderlake.streaming.runner import keep_current
+from orderlake.streaming.runner import keep_current, once_per_id
 
 DAILY_KPIS = Table(
     "gold.daily_note_kpis",
@@ -33,16 +33,15 @@ def track_daily_kpis(warehouse: Warehouse, notes: DataFrame, every: str | None =
     """Keep volume, rejects, late share and mean rating of the messages per UTC day."""
     fields = order_fields(*CRITICAL_FIELDS, "delay_days", "rating")
     is_clean = ~is_rejected()
+    outcomes = extract_from_notes(notes.where(F.isnotnull("sent_at")), fields).select(
+        "note_id",
+        utc_day("sent_at").alias("day"),
+        is_clean.alias("is_clean"),
+        F.when(is_clean, is_late(F.col("delay_days"))).alias("is_late_delivery"),
+        F.when(is_clean, F.col("rating")).alias("rating"),
+    )
     days = (
-        extract_from_notes(notes.where(F.isnotnull("sent_at")), fields)
-        .select(
-            "note_id",
-            utc_day("sent_at").alias("day"),
-            is_clean.alias("is_clean"),
-            F.when(is_clean, is_late(F.col("delay_days"))).alias("is_late_delivery"),
-            F.when(is_clean, F.col("rating")).alias("rating"),
-        )
-        .dropDuplicates(["note_id"])
+        once_per_id(outcomes, "note_id")
         .groupBy("day")
         .agg(
             F.count("*").alias("notes"),
@@ -57,11 +56,9 @@ def track_daily_kpis(warehouse: Warehouse, notes: DataFrame, every: str | None =
 
 def track_reply_outcomes(warehouse: Warehouse, replies: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the number of replies with each verdict per UTC hour."""
-    hours = (
-        with_verdict(replies.where(F.isnotnull("asked_at")))
-        .select("reply_id", utc_hour("asked_at").alias("hour_start"), "verdict")
-        .dropDuplicates(["reply_id"])
-        .groupBy("hour_start")
-        .agg(*[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS])
+    outcomes = with_verdict(replies.where(F.isnotnull("asked_at"))).select(
+        "reply_id", utc_hour("asked_at").alias("hour_start"), "verdict"
     )
+    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
+    hours = once_per_id(outcomes, "reply_id").groupBy("hour_start").agg(*counts)
     return keep_current(warehouse, REPLY_OUTCOMES, hours, every)

@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.extraction import extract_from_notes
-from orderlake.plans.dimensions import Dimension
+from orderlake.plans.dimensions import DIMENSIONS, Dimension, stored_dimensions
 from orderlake.plans.gold import summarize_brands
+from orderlake.plans.merge import complete_rewrite, delete_rows, replace_rows
 from orderlake.plans.star import lacks_a_key, with_keys
+from orderlake.session import side_by_side
+from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS, ORDER_COLUMNS, PUBLISHED_ORDERS, Table
 from orderlake.sources.warehouse import Warehouse
-from orderlake.streaming.runner import append_to, by_batch, keep_current, start
+from orderlake.streaming.runner import append_to, by_batch, keep_current, once_per_id, start
 
 STREAMED_ORDERS = by_batch(Table("silver.order_notes_clean", f"note_id bigint, {ORDER_COLUMNS}"))
 STREAMED_FACTS = by_batch(FACT_ORDERS)
@@ -29,30 +32,44 @@ HELD_ORDERS = by_batch(
 
 
 def clean_notes(warehouse: Warehouse, notes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store the clean order in each message once, however often and however late it is delivered.
-
-    There is no watermark, because a repeat may come at any time. The state is one id per clean order.
-    """
-    orders = clean_orders(extract_from_notes(notes)).select(STREAMED_ORDERS.columns[:-1])
-    return append_to(warehouse, STREAMED_ORDERS, orders.dropDuplicates(["note_id"]), every)
+    """Store the clean order in each message once, however often and however late it is delivered."""
+    orders = clean_orders(extract_from_notes(notes)).select(STREAMED_ORDERS.data_columns)
+    return append_to(warehouse, STREAMED_ORDERS, once_per_id(orders, "note_id"), every)
 
 
 def append_facts(
-    warehouse: Warehouse, orders: DataFrame, dimensions: Mapping[Dimension, DataFrame], every: str | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    every: str | None = None,
+    dimensions: Mapping[Dimension, DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Append orders to the fact table, and hold back in full those with a member that is still unknown."""
+    """Append orders to the fact table, and hold back in full those with a member that is still unknown.
+
+    Without `dimensions`, every batch is looked up in those that the warehouse has at that moment.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        keyed = with_keys(batch, dimensions).persist()
-        try:
-            warehouse.replace_partition(STREAMED_FACTS, batch_id, keyed.where(~lacks_a_key()))
-            warehouse.replace_partition(HELD_ORDERS, batch_id, keyed.where(lacks_a_key()))
-        finally:
-            keyed.unpersist()
+        keyed = with_keys(batch, dimensions or stored_dimensions(warehouse))
+        routes = {STREAMED_FACTS: keyed.where(~lacks_a_key()), HELD_ORDERS: keyed.where(lacks_a_key())}
+        side_by_side(warehouse.spark, lambda table: warehouse.replace_partition(table, batch_id, routes[table]), routes)
 
     return start(warehouse, STREAMED_FACTS, orders, store, every)
 
 
+def release_held(warehouse: Warehouse) -> int:
+    """Move the held orders whose members the stored dimensions now have into the fact; return how many.
+
+    Run it while `append_facts` is stopped. An order becomes a fact before it stops being held, so a run
+    that breaks off can be repeated. It keeps its batch, so a replay of that batch cannot double it.
+    """
+    complete_rewrite(warehouse, HELD_ORDERS)
+    waiting = warehouse.read(HELD_ORDERS).drop(*[dimension.key for dimension in DIMENSIONS])
+    ready = materialize(with_keys(waiting, stored_dimensions(warehouse)).where(~lacks_a_key()))
+    replace_rows(warehouse, STREAMED_FACTS, ready.select("order_key"), ready)
+    delete_rows(warehouse, HELD_ORDERS, ready.select("order_key"))
+    return ready.count()
+
+
 def whereabouts(warehouse: Warehouse) -> DataFrame:
     """The keys of every order that `append_facts` has seen, and whether it is being `held`."""
     keys = [name for name in FACT_ORDERS.columns if name.endswith("_key")]

@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.sources.scratch import short_lived_results
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk, where it can outgrow the heap, and a batch uploads only its changes to it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SALTS = 256
 
 
 def by_batch(table: Table) -> Table:
@@ -19,6 +27,16 @@ def by_batch(table: Table) -> Table:
     return table.partitioned_by("batch_id", "bigint")
 
 
+def once_per_id(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each id's first delivery, however late the others come. There is no watermark, so ids are kept for good.
+
+    Streaming deduplication does not combine rows before its shuffle. A salted pass therefore comes first,
+    which thins out even a message that floods the stream to a few copies.
+    """
+    salted = stream.withColumn("_salt", F.floor(F.rand() * _SALTS))
+    return salted.dropDuplicates([row_id, "_salt"]).drop("_salt").dropDuplicates([row_id])
+
+
 def start(
     warehouse: Warehouse,
     target: Table,
@@ -29,24 +47,29 @@ def start(
 ) -> StreamingQuery:
     """Start or resume the stream that feeds `target`. Its progress is saved in the same warehouse.
 
-    With an interval such as `1 minute` the job keeps running; without one it stops when it has caught
-    up. Unless the session chooses a state store, state is kept on disk, where it can outgrow the heap.
+    With an interval such as `1 minute` the job keeps running; without one it stops when it has caught up.
     """
+
+    def store_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_results():
+            store_batch(batch, batch_id)
+
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store_batch)
+        .foreachBatch(store_and_tidy_up)
         .option("checkpointLocation", warehouse.path("streams", target.name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    # A query copies the session's settings when it starts. The session's own choices win.
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    # A query copies the session's settings when it starts.
-    settings.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    defaults = {key: value for key, value in _STATE_SETTINGS.items() if not settings.get(key, None)}
     try:
+        for key, value in defaults.items():
+            settings.set(key, value)
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for key in defaults:
+            settings.unset(key)
 
 
 def append_to(warehouse: Warehouse, target: Table, stream: DataFrame, every: str | None) -> StreamingQuery:

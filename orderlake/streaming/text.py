@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators.joins import lookup
 from orderlake.operators.segmentation import is_closed, segment, without_leading_number
 from orderlake.plans.bronze import bronze_rows
+from orderlake.session import side_by_side
 from orderlake.sources.landing import watch_lines, with_reading_order
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import RAW_LINES, Table
@@ -29,11 +32,13 @@ def ingest_landing_folder(
     warehouse: Warehouse, landing_dir: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append the lines of each newly landed file to the bronze table exactly once."""
+    lines = watch_lines(warehouse.spark, landing_dir, files_per_batch)
+    return start(warehouse, STREAMED_LINES, lines, partial(store_lines, warehouse), every)
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partition(STREAMED_LINES, batch_id, bronze_rows(with_reading_order(lines)))
 
-    return start(warehouse, STREAMED_LINES, watch_lines(warehouse.spark, landing_dir, files_per_batch), store, every)
+def store_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+    """Store one batch of landed lines in the bronze table."""
+    warehouse.replace_partition(STREAMED_LINES, batch_id, bronze_rows(with_reading_order(lines)))
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
@@ -48,7 +53,7 @@ def segment_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = No
     Unfinished text is kept in a table, not in per-key streaming state, because that would take all lines
     of a file through one task. Each batch is cut by the same parallel operator as a whole table.
     """
-    return start(warehouse, STREAMED_RECORDS, lines, lambda *batch: segment_batch(warehouse, *batch), every)
+    return start(warehouse, STREAMED_RECORDS, lines, partial(segment_batch, warehouse), every)
 
 
 def segment_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
@@ -71,8 +76,8 @@ def segment_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None
         F.max(F.col("record_no") - (~closed).cast("int")).alias("finished"),
         F.max(F.when(~closed, F.col("piece"))).alias("unfinished"),
     )
-    warehouse.replace_partition(STREAMED_RECORDS, batch_id, finished)
-    warehouse.replace_partition(OPEN_FILES, batch_id, progress)
+    results = {STREAMED_RECORDS: finished, OPEN_FILES: progress}
+    side_by_side(warehouse.spark, lambda table: warehouse.replace_partition(table, batch_id, results[table]), results)
 
 
 def flush_records(warehouse: Warehouse) -> None:

@@ -64,3 +64,21 @@ def test_loads(spark, cli, tmp_path):
 def test_stream(spark, cli, tmp_path):
     cli("stream", "bronze", land_files(tmp_path, {1: ["a", "", "b"]}))
     assert rows_of(spark.table("bronze.car_orders_raw").select("value")) == [("a",), ("b",)]
+
+
+def test_update_and_then_ask(spark, cli, tmp_path):
+    cli("update", land_files(tmp_path, {1: order_file("Vexa", "Orla")}))
+    spark.sql("DROP TABLE silver.car_orders_clean")
+
+    # A file with a made-up response stands in for the language-model service.
+    response = tmp_path / "response.json"
+    response.write_text(chat_body("SELECT max(vehicle_brand) FROM silver.car_orders_clean"))
+    assert "Vexa" in cli("ask", "Last brand?", "--model-url", response.as_uri(), "--model-name", "any-model")
+
+
+def test_orders_are_held_until_their_members_are_accepted(spark, cli, tmp_path):
+    write_data(tmp_path, car_orders=[order(1)])
+    cli("stream", "facts", f"{tmp_path}/car_orders.*")
+    assert "Released 0" in cli("release-held", "--accept", "vehicle", "transport")
+    assert "Released 1" in cli("release-held", "--accept", "location")
+    assert [spark.table(name).count() for name in ("silver.fact_orders", "silver.held_orders")] == [1, 0]

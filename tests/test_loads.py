@@ -94,10 +94,10 @@ def test_a_late_order_restates_its_month_once(spark, warehouse, break_off):
     first = frame(spark, CAR_ORDERS, [order(1, order_date=may), order(2, order_date=june, delay_days=None, rating=None)])
     second = frame(spark, CAR_ORDERS, [order(3, order_date=may.replace(day=31), delay_days=3, rating=None)])
 
-    order_loads.load_monthly_kpis(warehouse, first, 1)
-    break_off(order_loads.load_monthly_kpis, warehouse, second, 2)
-    assert order_loads.load_monthly_kpis(warehouse, second, 2)
-    assert not order_loads.load_monthly_kpis(warehouse, second, 2)
+    order_loads.load_gold(warehouse, first, 1)
+    break_off(order_loads.load_gold, warehouse, second, 2)
+    assert order_loads.load_gold(warehouse, second, 2)
+    assert not order_loads.load_gold(warehouse, second, 2)
 
     expected = [(may, 2, 50.0, 1.5, 4.0, 2), (june, 1, None, None, None, 1)]
     assert_same_rows(warehouse.read(order_loads.MONTHLY_KPIS), expected)

@@ -1,22 +1,24 @@
-"""The full refresh, run whole, run again, and resumed after it broke off."""
+"""The full refresh, run whole, run again, resumed after it broke off, and replaced by updates."""
 
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderlake.plans import gold, star
 from orderlake.plans.refresh import TABLES, refresh_warehouse, table_sizes
 from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming import update
 from tests.support import assert_same_rows, rows_of, settings, split_every
 from tests.texts import land_files, order_file
 
 FILES = {1: order_file("Vexa", "Orla", "VEXA"), 2: [*order_file("Orla"), "2. On May 3, 2023, a cust"], 3: [""]}
 
 
-def contents(warehouse):
+def contents(warehouse, *ignored):
     """All nine tables without the audit times and without the positions, which depend on the splits."""
-    varying = ("ingestion_ts", "record_created_at", "section", "line_no")
+    varying = ("ingestion_ts", "record_created_at", "section", "line_no", *ignored)
     return {table.name: rows_of(warehouse.read(table).drop(*varying)) for table in TABLES}
 
 
@@ -79,6 +81,26 @@ def test_tables_of_an_older_refresh_do_not_count_as_finished(warehouse, landing_
     assert refresh_warehouse(warehouse, landing_dir, resume=True, stop_after="silver") == ["silver.car_orders_clean"]
 
 
+@pytest.mark.parametrize("failing_step", ["load_new_files", "load_orders"])
+def test_updates_leave_what_a_refresh_would(warehouse, tmp_path, uninterrupted, monkeypatch, failing_step):
+    step = getattr(update, failing_step)
+
+    def then_fail(*arguments):
+        step(*arguments)
+        raise OSError("storage went away")
+
+    update.update_warehouse(warehouse, land_files(tmp_path, {2: FILES[2]})).awaitTermination()
+    landing_dir = land_files(tmp_path, {1: FILES[1], 3: FILES[3]})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(update, failing_step, then_fail)
+        update.update_warehouse(warehouse, landing_dir).awaitTermination()
+    update.update_warehouse(warehouse, landing_dir).awaitTermination()
+
+    generated = ("order_key", "location_key", "vehicle_key", "transport_key", "source_file", "load_no", "batch_id")
+    assert contents(warehouse, *generated) == contents(uninterrupted, *generated)
+    assert_same_rows(*[star.read_star(target).drop(*generated) for target in (warehouse, uninterrupted)])
+
+
 def test_an_unknown_stage_is_refused(warehouse, landing_dir):
     with pytest.raises(ValueError, match="stop_after"):
         refresh_warehouse(warehouse, landing_dir, stop_after="platinum")

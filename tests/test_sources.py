@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import IntegrityError, LayoutError
 from orderlake.plans import bronze
+from orderlake.session import side_by_side
+from orderlake.sources import filesystem
 from orderlake.sources.landing import list_files, read_lines
-from orderlake.sources.scratch import materialize, shared_folder
+from orderlake.sources.scratch import materialize, shared_folder, short_lived_results
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import FORMAT_SETTING, ROOT_SETTING, Warehouse
 from tests.support import assert_same_rows, frame, rows_of, settings, split_every
@@ -140,6 +142,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_short_lived_results_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_results():
+        passing = [materialize(lasting), *side_by_side(spark, materialize, [lasting])]
+        files = [path for rows in passing for path in rows.inputFiles()]
+        assert all(filesystem.exists(spark, path) for path in files)
+    assert not any(filesystem.exists(spark, path) for path in files)
+    assert lasting.count() == materialize(lasting).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.operators.segmentation import segment
-from orderlake.plans.dimensions import known_dimensions
+from orderlake.plans.dimensions import DIMENSIONS, TRANSPORT, known_dimensions, stored_dimensions, upsert_members
 from orderlake.plans.gold import summarize_brands
 from orderlake.plans.silver import RECORD_COLUMNS
+from orderlake.plans.star import fact_rows
 from orderlake.sources.datasets import CAR_ORDERS, FEED_LINES, MODEL_REPLIES, ORDER_NOTES
 from orderlake.sources.tables import BRAND_PERFORMANCE, PUBLISHED_ORDERS
 from orderlake.sources.warehouse import Warehouse
@@ -84,6 +85,15 @@ def test_a_redelivered_message_is_stored_once(warehouse, deliver):
     assert_same_rows(stored, [(note_id, "New Aldwick") for note_id in (1, 2, 3)])
 
 
+def test_a_flood_of_one_message_is_thinned_out_before_it_meets_in_one_task(spark, warehouse, tmp_path):
+    pq.write_table(arrow_table(ORDER_NOTES.schema, [(1, None, prose())] * 20_000), tmp_path / "flood.parquet")
+    query = orders.clean_notes(warehouse, ORDER_NOTES.watch(spark, f"{tmp_path}/*.parquet"))
+    query.awaitTermination()
+    last_pass, _ = query.lastProgress["stateOperators"]
+    assert last_pass["customMetrics"]["numDroppedDuplicateRows"] < 300
+    assert_same_rows(warehouse.read(orders.STREAMED_ORDERS).select("note_id"), [(1,)])
+
+
 def test_the_streamed_brand_table_equals_a_rebuild(spark, warehouse, deliver):
     waves = [order(1), order(2, vehicle_brand="", rating=None)], [order(3, rating=1, delay_days=None)]
     deliver(CAR_ORDERS, orders.track_brands, *waves)
@@ -92,7 +102,7 @@ def test_the_streamed_brand_table_equals_a_rebuild(spark, warehouse, deliver):
 
 def test_orders_with_unknown_members_are_held_in_full(spark, warehouse, deliver, awkward_dir):
     def job(target, stream):
-        return orders.append_facts(target, stream, known_dimensions(spark, awkward_dir))
+        return orders.append_facts(target, stream, dimensions=known_dimensions(spark, awkward_dir))
 
     unknown = [order(2, city="Nowhere"), order(4, transport_mode="Barge")]
     deliver(CAR_ORDERS, job, [order(1), unknown[0]], [order(3), unknown[1]])
@@ -103,6 +113,29 @@ def test_orders_with_unknown_members_are_held_in_full(spark, warehouse, deliver,
     assert_same_rows(warehouse.read(orders.HELD_ORDERS).select(PUBLISHED_ORDERS.columns), frame(spark, CAR_ORDERS, unknown))
 
 
+def test_held_orders_are_released_once_their_members_are_known(spark, warehouse, deliver, monkeypatch):
+    for dimension in DIMENSIONS:
+        upsert_members(warehouse, dimension, frame(spark, CAR_ORDERS, [order(1)]))
+    by_barge = {"transport_mode": "Barge"}
+    waves = [order(1), order(2, **by_barge)], [order(3, city="Nowhere", **by_barge), order(4, **by_barge)]
+    deliver(CAR_ORDERS, orders.append_facts, *waves)
+    assert orders.release_held(warehouse) == 0
+
+    def fail(*_):
+        raise OSError("storage went away")
+
+    upsert_members(warehouse, TRANSPORT, warehouse.read(orders.HELD_ORDERS))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(orders, "delete_rows", fail)
+        orders.release_held(warehouse)
+    assert [orders.release_held(warehouse) for _ in range(2)] == [2, 0]
+
+    complete = frame(spark, CAR_ORDERS, [*waves[0], waves[1][1]])
+    facts = warehouse.read(orders.STREAMED_FACTS).drop("batch_id")
+    assert_same_rows(facts, fact_rows(complete, stored_dimensions(warehouse)))
+    assert_same_rows(warehouse.read(orders.HELD_ORDERS).select("order_key"), [(3,)])
+
+
 def test_a_late_message_restates_its_day(warehouse, deliver):
     early = (1, utc(2024, 1, 1, 23, 59, 59), prose())
     late = [(3, utc(2024, 1, 1), prose(delay="0 days", rating="?")), (4, utc(2024, 1, 1), prose(shipped="?")), (5, None, prose())]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from orderlake.assistant import answers, drafting, replies, usage
 from orderlake.models import forecast, locations, predictors, wording
 from orderlake.plans import dimensions, gold, silver, star
-from orderlake.quality import files, notes, orders
+from orderlake.quality import files, notes, orders, quarantine, trends
 from orderlake.reports import delays, demand, estimates, service
 
 JOBS = {
@@ -31,7 +31,9 @@ JOBS = {
         files.duplicate_records,
         files.record_line_lineage,
         files.identical_files,
-        notes.quarantine_rejected_orders,
+        files.resent_file_changes,
+        quarantine.quarantine_rejected_orders,
+        quarantine.recover_rejected_orders,
         notes.extraction_coverage,
         notes.ambiguous_field_matches,
         notes.unmatched_wording,
@@ -39,6 +41,8 @@ JOBS = {
         orders.order_rule_violations,
         orders.order_column_profile,
         orders.star_integrity_audit,
+        trends.monthly_load_lag,
+        trends.monthly_mix_drift,
         delays.highest_delay_dates,
         delays.monthly_avg_delay,
         delays.rolling_late_rate,

@@ -1,25 +1,23 @@
-"""Predicting an order's lateness, duration and rating with linear models.
+"""Predicting an order's lateness, duration and rating with generalised linear models.
 
 All features are categories. Training therefore reads the orders once, into one weighted row per
-combination of features and outcome, and the solver iterates over those rows only. Features are hashed:
-no vocabulary is gathered, and a value that was never seen simply adds nothing.
+combination of features, and the solver needs only a few passes over those rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.measures import has_five_point_rating
 from orderlake.models.store import save_model
-from orderlake.reports.service import has_five_point_rating
 from orderlake.sources.datasets import CAR_ORDERS
 from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
@@ -27,8 +25,9 @@ from orderlake.sources.warehouse import Warehouse
 # Orders placed before this day are the past that the jobs learn from.
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-_HASHED_FEATURES = 2**13
-# The ridge penalty, in orders: a value seen about this rarely is pulled halfway back to no effect.
+# This many feature values get an effect of their own. Rarer ones count as average, like unseen ones.
+_MOST_EFFECTS = 1000
+# The ridge penalty, in orders, which keeps the effect of a rarely seen value small.
 _PRIOR_ORDERS = 3
 
 
@@ -41,41 +40,39 @@ class Predictor:
     features: tuple[str, ...]
     lowest: float
     highest: float = float("inf")
-    is_probability: bool = False
+    family: str = "gaussian"
 
     def train(self, orders: DataFrame) -> PipelineModel | None:
         """Fit on the orders whose outcome is not null. None if there are none."""
+        outcome = F.expr(self.outcome).cast("double")
+        names = [f"feature_{index}" for index in range(len(self.features))]
         cells = materialize(
-            self._with_features(orders)
-            .withColumn("label", F.expr(self.outcome).cast("double"))
-            .where(F.isnotnull("label"))
-            .groupBy(*self._feature_names, "label")
-            .count()
+            orders.where(outcome.isNotNull())
+            .groupBy([F.expr(feature).alias(name) for feature, name in zip(self.features, names)])
+            .agg(F.count("*").alias("orders"), F.avg(outcome).alias("label"))
         )
-        examples = cells.agg(F.sum("count")).first()[0]
+        examples, varies = cells.agg(F.sum("orders"), F.min("label") < F.max("label")).first()
         if not examples:
             return None
-        hasher = FeatureHasher(inputCols=self._feature_names, outputCol="features", numFeatures=_HASHED_FEATURES)
-        learner = (LogisticRegression if self.is_probability else LinearRegression)(
-            weightCol="count", regParam=_PRIOR_ORDERS / examples, standardization=False, maxIter=50, tol=1e-5
+        # A link function can only approach an outcome that is always 0; the plain model hits it.
+        learner = GeneralizedLinearRegression(
+            family=self.family if varies else "gaussian", weightCol="orders", regParam=_PRIOR_ORDERS / examples, tol=0.01
         )
-        return PipelineModel([hasher, learner.fit(hasher.transform(cells))])
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_EFFECTS)
+        return Pipeline(stages=[encoder, learner]).fit(cells.withColumn("traits", _traits(names)))
 
     def score(self, model: PipelineModel | None, orders: DataFrame) -> DataFrame:
         """Add the prediction as a column called `name`. It is null only without a model."""
         if model is None:
             return orders.withColumn(self.name, F.lit(None).cast("double"))
-        predicted = vector_to_array(F.col("probability"))[1] if self.is_probability else F.col("prediction")
-        bounded = F.least(F.greatest(predicted, F.lit(self.lowest)), F.lit(self.highest))
-        return model.transform(self._with_features(orders)).select(*orders.columns, bounded.alias(self.name))
+        bounded = F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))
+        predicted = model.transform(orders.withColumn("traits", _traits(self.features)))
+        return predicted.select(*orders.columns, bounded.alias(self.name))
 
-    @property
-    def _feature_names(self) -> list[str]:
-        return [f"feature_{index}" for index in range(len(self.features))]
 
-    def _with_features(self, orders: DataFrame) -> DataFrame:
-        values = [F.coalesce(F.expr(feature).cast("string"), F.lit("unknown")) for feature in self.features]
-        return orders.withColumns(dict(zip(self._feature_names, values)))
+def _traits(features: Sequence[str]) -> Column:
+    """The value of each feature as a word of its own, such as `0=Rail`."""
+    return F.array([F.concat_ws("=", F.lit(index), F.expr(feature)) for index, feature in enumerate(features)])
 
 
 _KNOWN_WHEN_ORDERED = (
@@ -88,11 +85,10 @@ _KNOWN_WHEN_ORDERED = (
 )
 # Each of the first days of delay costs more goodwill than the next, so the bands widen.
 _DELAY_BAND = "floor(3 * log2(1 + if(delay_days < 0, 0D, delay_days)))"
+_PLAUSIBLE_DURATION = "if(delivery_duration_days >= 0, delivery_duration_days, null)"
 
-LATENESS = Predictor("late_probability", "is_late_delivery", _KNOWN_WHEN_ORDERED, 0.0, 1.0, is_probability=True)
-DURATION = Predictor(
-    "estimated_days", "if(delivery_duration_days >= 0, delivery_duration_days, null)", _KNOWN_WHEN_ORDERED, 0.0
-)
+LATENESS = Predictor("late_probability", "is_late_delivery", _KNOWN_WHEN_ORDERED, 0.0, 1.0, family="binomial")
+DURATION = Predictor("estimated_days", _PLAUSIBLE_DURATION, _KNOWN_WHEN_ORDERED, 0.0)
 RATING = Predictor("estimated_rating", "rating", (_DELAY_BAND, "vehicle_brand", "transport_mode"), 1.0, 5.0)
 
 

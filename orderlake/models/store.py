@@ -10,8 +10,7 @@ from orderlake.sources.warehouse import Warehouse
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> str:
     """Store a model as the next version under its name and return its folder. Earlier versions stay."""
     versions = warehouse.journal(f"models/{name}")
-    version = versions.last_number() + 1
-    versions.chapter(version).record("started")
+    version = versions.begin_chapter()
     folder = warehouse.path("models", name, version)
     model.save(folder)
     versions.chapter(version).record("saved")

@@ -18,13 +18,14 @@ class Field:
 
     `data_type` is a Spark SQL type. A string without a match is empty, a boolean tells whether there is
     a match, and anything else is null when it is missing or cannot be read. Nothing raises an error.
+    A date is read with the first of the `date_formats` that fits.
     """
 
     name: str
     pattern: str
     data_type: str = "string"
     group: int = 1
-    date_format: str = "MMMM d, yyyy"
+    date_formats: tuple[str, ...] = ("MMMM d, yyyy",)
 
     def matches(self, text: Column) -> Column:
         """Whether the pattern occurs in the text."""
@@ -46,7 +47,8 @@ class Field:
         found = F.nullif(match, F.lit(""))
         if self.data_type == "date":
             # Naming the era rules out the year 0000, which Spark would accept but no calendar has.
-            return F.try_to_date(F.concat(found, F.lit(" AD")), f"{self.date_format} G")
+            with_era = F.concat(found, F.lit(" AD"))
+            return F.coalesce(*[F.try_to_date(with_era, f"{layout} G") for layout in self.date_formats])
         return found.try_cast(self.data_type)
 
     def read(self, text: Column) -> Column:
@@ -87,6 +89,17 @@ WIDENED_FIELDS = (
     Field("max_rating", _WIDE_RATING, "int", group=2),
 )
 
+_ANY_DATE = r"([A-Za-z]+ \d{1,2}, \d{4}|\d{1,2} [A-Za-z]+ \d{4}|\d{4}-\d\d-\d\d)"
+_ANY_DATE_FORMATS = ("MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "yyyy-MM-dd")
+
+# The standard fields, except that dates and places may be written in other unambiguous ways.
+LENIENT_FIELDS = (
+    Field("order_date", f"(?:On|Dated) {_ANY_DATE}", "date", date_formats=_ANY_DATE_FORMATS),
+    Field("shipment_date", f"departed on {_ANY_DATE}", "date", date_formats=_ANY_DATE_FORMATS),
+    *[field for field in WIDENED_FIELDS if field.name in ("city", "country")],
+    *[field for field in ORDER_FIELDS if field.name not in ("order_date", "shipment_date", "city", "country")],
+)
+
 
 def order_fields(*names: str) -> list[Field]:
     """Some of the standard fields, in the order asked for."""

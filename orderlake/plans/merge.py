@@ -63,7 +63,7 @@ def complete_rewrite(warehouse: Warehouse, table: Table) -> None:
 
 def _stage_rewrite(warehouse: Warehouse, table: Table, partitions: set[int], survivors: DataFrame) -> None:
     rewrites = _rewrites(warehouse, table)
-    rewrite = rewrites.chapter(rewrites.last_number() + 1)
+    rewrite = rewrites.chapter(rewrites.begin_chapter())
     warehouse.overwrite(_staging(table), survivors)
     for partition in partitions:
         rewrite.chapter("partitions").record(partition)

@@ -62,9 +62,8 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 def _begin(warehouse: Warehouse, resume: bool) -> Journal:
     """Open the journal of a new attempt, which on resuming inherits what is still valid of the last."""
     attempts = warehouse.journal("refresh")
-    last = attempts.last_number()
-    earlier, progress = attempts.chapter(last), attempts.chapter(last + 1)
-    progress.record("started")
+    number = attempts.begin_chapter()
+    earlier, progress = attempts.chapter(number - 1), attempts.chapter(number)
     for tables in STAGES.values() if resume else ():
         intact = [table for table in tables if table.name in earlier and warehouse.exists(table)]
         for table in intact:

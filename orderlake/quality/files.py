@@ -12,7 +12,7 @@ from orderlake.operators.copies import later_copies, sharing_content
 from orderlake.operators.extraction import extract_fields, order_fields
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import with_previous, with_row_number
-from orderlake.operators.segmentation import is_closed, segment, trace_lines
+from orderlake.operators.segmentation import is_closed, lines_of, segment, trace_lines
 from orderlake.sources.datasets import FEED_FILES, FEED_LINES
 from orderlake.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ def repeated_files(lines: DataFrame, fan_in: int = DIGEST_FAN_IN) -> DataFrame:
     unordered = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("value")))
     outlines = materialize(kept.groupBy("file_id").agg(unordered.alias("outline")))
     suspects = materialize(sharing_content(outlines, "outline", ["file_id"]).select("file_id"))
-    contents = materialize(_file_digests(lookup(kept, suspects, ["file_id"], "left_semi", ["line_no"]), fan_in))
+    contents = materialize(_file_digests(lines_of(suspects, kept), fan_in))
     copies = later_copies(contents, "content", ["file_id"])
     return copies.select("file_id", F.col("original").alias("original_file_id"), "kept_lines")
 
@@ -114,6 +114,43 @@ def _file_digests(lines: DataFrame, fan_in: int) -> DataFrame:
     return level.groupBy("file_id").agg(*combined())
 
 
+def upload_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per path with several uploads: how many records its newest keeps, adds and drops against its first.
+
+    Records are compared by their text, so wrapping, order and running numbers make no difference.
+    """
+    upload = F.struct("modified_at", "file_id")
+    resent = (
+        files.groupBy("file_path")
+        .agg(
+            F.count("*").alias("uploads"),
+            F.min(upload)["file_id"].alias("first_file_id"),
+            F.max(upload)["file_id"].alias("newest_file_id"),
+        )
+        .where(F.col("uploads") > 1)
+    )
+    both_ids = F.explode(F.array("first_file_id", "newest_file_id")).alias("file_id")
+    compared = materialize(resent.select("newest_file_id", both_ids))
+    contents = materialize(segment(lines_of(compared, lines)).select("file_id", digest("record").alias("content")))
+
+    is_newest, kept = F.col("file_id") == F.col("newest_file_id"), F.least("before", "after")
+    changes = (
+        lookup(contents.groupBy("file_id", "content").count(), compared, ["file_id"], "inner", ["content"])
+        .groupBy("newest_file_id", "content")
+        .agg(
+            F.sum(F.when(is_newest, 0).otherwise(F.col("count"))).alias("before"),
+            F.sum(F.when(is_newest, F.col("count")).otherwise(0)).alias("after"),
+        )
+        .groupBy("newest_file_id")
+        .agg(
+            F.sum(kept).alias("unchanged_records"),
+            F.sum(F.col("after") - kept).alias("added_records"),
+            F.sum(F.col("before") - kept).alias("removed_records"),
+        )
+    )
+    return resent.join(changes, "newest_file_id", "left").select(*resent.columns, *changes.columns[1:]).fillna(0)
+
+
 def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed file, so that a truncated or empty upload is noticed."""
     return reconcile_files(FEED_FILES.read(spark, data_dir), FEED_LINES.read(spark, data_dir))
@@ -142,3 +179,8 @@ def record_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def identical_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find uploads that repeat another file's content, under any path."""
     return repeated_files(FEED_LINES.read(spark, data_dir))
+
+
+def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each re-sent file changes, so that a truncated upload is noticed before it replaces orders."""
+    return upload_changes(FEED_FILES.read(spark, data_dir), FEED_LINES.read(spark, data_dir))

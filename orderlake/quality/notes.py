@@ -1,4 +1,4 @@
-"""Audits of the extraction: which messages it rejects, where it misses and where it may guess wrong.
+"""Audits of the extraction: where it misses, where it may guess wrong, and a sample to check by eye.
 
 Messages are delivered at least once. Every audit reads the prose first and drops repeats afterwards,
 when a row has shrunk to a few values.
@@ -11,30 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.errors import IntegrityError
 from orderlake.functions.dates import month_start, utc_day
 from orderlake.functions.measures import percent
 from orderlake.functions.text import ascii_lower
-from orderlake.operators.cleaning import CRITICAL_FIELDS, clean_orders, is_rejected, rejection_reasons
+from orderlake.operators.cleaning import CRITICAL_FIELDS, rejection_reasons
 from orderlake.operators.columns import use_all_cores
-from orderlake.operators.extraction import (
-    ORDER_FIELDS,
-    Field,
-    extract_from_notes,
-    fields_per_note,
-    order_fields,
-    prose,
-)
-from orderlake.session import side_by_side
+from orderlake.operators.extraction import ORDER_FIELDS, Field, extract_from_notes, order_fields, prose
 from orderlake.sources.datasets import ORDER_NOTES
-from orderlake.sources.tables import ORDER_COLUMNS, Table
-from orderlake.sources.warehouse import Warehouse
-
-ACCEPTED_NOTES = Table("silver.order_notes_accepted", f"note_id bigint, {ORDER_COLUMNS}")
-QUARANTINED_NOTES = Table(
-    "silver.order_notes_quarantine",
-    "note_id bigint, record string, bad_order_date boolean, bad_shipment_date boolean, no_city boolean",
-)
 
 VALUE_FIELDS = tuple(field for field in ORDER_FIELDS if field.data_type != "boolean")
 
@@ -50,23 +33,6 @@ CUES = {
 }
 
 
-def quarantine(warehouse: Warehouse, notes: DataFrame) -> DataFrame:
-    """Store every note as either a clean order or a reject with its reasons; return the rejects."""
-    rejected = extract_from_notes(notes, order_fields(*CRITICAL_FIELDS)).where(is_rejected())
-    contents = {
-        ACCEPTED_NOTES: clean_orders(fields_per_note(notes)),
-        QUARANTINED_NOTES: rejected.withColumns(rejection_reasons()).select(QUARANTINED_NOTES.columns).distinct(),
-    }
-    accepted, quarantined = side_by_side(
-        warehouse.spark, lambda table: warehouse.overwrite(table, contents[table]), contents
-    )
-    stored = accepted.select("note_id").union(quarantined.select("note_id")).count()
-    received = notes.select("note_id").distinct().count()
-    if stored != received:
-        raise IntegrityError(f"{received} notes were received but {stored} accepted or quarantined.")
-    return quarantined
-
-
 def monthly_coverage(notes: DataFrame, fields: Sequence[Field] = VALUE_FIELDS) -> DataFrame:
     """Per UTC month and field: the notes where it has no match, or a match that cannot be read."""
 
@@ -153,11 +119,6 @@ def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(ORDER_NOTES.read(spark, data_dir))
 
 
-def quarantine_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the messages that the critical-field check would drop, apart from the accepted ones."""
-    return quarantine(Warehouse.of_session(spark), _notes(spark, data_dir))
-
-
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how often each field is found, so that a change of wording shows in the month it starts."""
     return monthly_coverage(_notes(spark, data_dir))

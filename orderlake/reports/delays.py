@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import late_delivery_pct, order_totals, percent, total_orders
+from orderlake.operators.backfitting import backfit
 from orderlake.operators.joins import lookup
 from orderlake.operators.quantiles import quantile, with_cumulative_counts
 from orderlake.sources.datasets import CAR_ORDERS
@@ -73,44 +74,9 @@ def check_impact(orders: DataFrame) -> DataFrame:
 
 
 def adjusted_delays(orders: DataFrame, factors: Sequence[str] = DELAY_FACTORS, sweeps: int = 10) -> DataFrame:
-    """Each factor member's mean delay, plain and adjusted for the other factors by backfitting.
-
-    The orders are read once, into one cell per combination of members. In every sweep each member in
-    turn absorbs the mean of what is still unexplained in its cells. The work of a sweep thus depends on
-    the number of combinations, not of orders.
-    """
-    cells = materialize(
-        orders.where(F.col("delay_days").isNotNull())
-        .groupBy(*factors)
-        .agg(total_orders(), F.sum("delay_days").alias("delay_sum"))
-    )
-    mean = cells.agg(F.sum("delay_sum") / F.sum("total_orders")).first()[0] or 0.0
-    effects = {factor: f"{factor}_effect" for factor in factors}
-    unexplained = F.col("delay_sum") - F.col("total_orders") * sum(map(F.col, effects.values()), F.lit(mean))
-
-    fitted = cells.withColumns(dict.fromkeys(effects.values(), F.lit(0.0)))
-    for sweep in range(1, sweeps + 1):
-        for factor, effect in effects.items():
-            member = Window.partitionBy(factor)
-            absorbed = F.sum(unexplained).over(member) / F.sum("total_orders").over(member)
-            fitted = fitted.withColumn(effect, F.col(effect) + absorbed)
-        # Spark replans after every shuffle, which gets slow when the plan is long.
-        if sweep % 3 == 0:
-            fitted = materialize(fitted)
-
-    members = [
-        F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("member"), F.col(effect).alias("effect"))
-        for factor, effect in effects.items()
-    ]
-    return (
-        fitted.select("total_orders", "delay_sum", F.inline(F.array(*members)))
-        .groupBy("factor", "member")
-        .agg(
-            F.sum("total_orders").alias("total_orders"),
-            (F.sum("delay_sum") / F.sum("total_orders")).alias("avg_delay"),
-            (F.max("effect") + mean).alias("adjusted_delay"),
-        )
-    )
+    """Each factor member's mean delay, plain and adjusted for the other factors."""
+    names = {"count": "total_orders", "mean": "avg_delay", "adjusted_mean": "adjusted_delay"}
+    return backfit(orders, factors, "delay_days", sweeps).withColumnsRenamed(names)
 
 
 def highest_delay_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from orderlake.sources.datasets import CAR_ORDERS
 def leading_models(orders: DataFrame, places: int = 3) -> DataFrame:
     """The most ordered models of each country, ignoring the case of the model and orders with gaps.
 
-    Models are ranked after counting, so a country takes one row per model, however much it orders.
+    Models are ranked after counting, and Spark keeps only each task's leaders before gathering a country.
     """
     complete = (F.col("country") != "") & (F.col("vehicle_brand") != "") & (F.col("vehicle_model") != "")
     models = (
@@ -22,16 +22,17 @@ def leading_models(orders: DataFrame, places: int = 3) -> DataFrame:
         .groupBy("country", "vehicle_brand", ascii_upper("vehicle_model").alias("vehicle_model"))
         .agg(total_orders())
     )
-    country = Window.partitionBy("country")
-    ranking = country.orderBy(F.desc("total_orders"), "vehicle_brand", "vehicle_model")
-    return models.select(
+    ranking = Window.partitionBy("country").orderBy(F.desc("total_orders"), "vehicle_brand", "vehicle_model")
+    leaders = models.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= places)
+    countries = models.groupBy("country").agg(F.sum("total_orders").alias("country_orders"))
+    return leaders.join(countries, "country").select(
         "country",
-        F.row_number().over(ranking).alias("position"),
+        "position",
         "vehicle_brand",
         "vehicle_model",
         "total_orders",
-        percent("total_orders", F.sum("total_orders").over(country)).alias("share_pct"),
-    ).where(F.col("position") <= places)
+        percent("total_orders", "country_orders").alias("share_pct"),
+    )
 
 
 def monthly_brand_shares(orders: DataFrame) -> DataFrame:

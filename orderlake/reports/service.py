@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import (
+    has_five_point_rating,
     kpis_from_totals,
     late_delivery_pct,
     order_totals,
@@ -21,11 +22,6 @@ from orderlake.sources.scratch import materialize
 DURATION_PERCENTILES = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
 
 
-def has_five_point_rating() -> Column:
-    """Whether an order carries a valid mark on the usual five-point scale; never null."""
-    return F.coalesce((F.col("max_rating") == 5) & F.col("rating").between(1, 5), F.lit(False))
-
-
 def mode_performance(orders: DataFrame) -> DataFrame:
     """Lateness and exact duration percentiles per transport mode. Negative durations are not ranked."""
     duration = "delivery_duration_days"

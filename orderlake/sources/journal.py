@@ -32,6 +32,12 @@ class Journal:
         """The highest numbered step or chapter, 0 if there is none."""
         return max(self.numbers(), default=0)
 
+    def begin_chapter(self) -> int:
+        """Take the next free chapter number, for a new run of the job."""
+        number = self.last_number() + 1
+        self.chapter(number).record("started")
+        return number
+
     def chapter(self, name: str | int) -> Journal:
         """A journal of its own inside this one."""
         return Journal(self.spark, f"{self.folder}/{name}")

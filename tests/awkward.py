@@ -12,6 +12,9 @@ from tests.support import order, prose, utc
 ODD_RECORDS = [
     prose(),
     prose(ordered="Jan 5, 2024"),
+    prose(ordered="2024-01-05", shipped="9 January 2024"),
+    prose(ordered="2024-02-30"),
+    prose().replace("On ", "Dated "),
     prose(ordered="february 29, 2024", shipped="MARCH 01, 2024"),
     prose(ordered="February 30, 2024"),
     prose(ordered="October 10, 1582", shipped="December 31, 9999"),

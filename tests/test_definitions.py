@@ -6,7 +6,7 @@ from orderlake.assistant import replies, usage
 from orderlake.definitions import definition
 from orderlake.models import locations
 from orderlake.plans import dimensions, gold, silver, star
-from orderlake.quality import files, notes, orders
+from orderlake.quality import files, notes, orders, quarantine, trends
 from orderlake.reports import delays, demand, service
 from tests.support import NO_BROADCAST, assert_matches_sql, settings
 
@@ -14,6 +14,8 @@ JOBS_WITH_LOOKUPS = [
     star.fact_orders,
     files.duplicate_records,
     files.identical_files,
+    files.resent_file_changes,
+    trends.monthly_mix_drift,
     orders.order_rule_violations,
     delays.delay_outliers,
     service.star_quarterly_report,
@@ -35,7 +37,9 @@ JOBS = [
     files.record_numbering_breaks,
     files.split_merged_records,
     files.record_line_lineage,
-    notes.quarantine_rejected_orders,
+    quarantine.quarantine_rejected_orders,
+    quarantine.recover_rejected_orders,
+    trends.monthly_load_lag,
     notes.extraction_coverage,
     notes.ambiguous_field_matches,
     notes.unmatched_wording,

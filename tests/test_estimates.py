@@ -1,13 +1,17 @@
 """Sketches stay within their stated error, and backfitting equals the row-by-row calculation."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators.backfitting import backfit
 from orderlake.plans.dimensions import DIMENSIONS
 from orderlake.reports import estimates
 from orderlake.reports.delays import DELAY_FACTORS, delay_attribution
-from tests.support import assert_same_rows, rows_of
+from orderlake.sources.datasets import CAR_ORDERS
+from tests.support import NO_BROADCAST, assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -73,3 +77,10 @@ def test_delay_attribution(spark, data_dir, orders):
         for member, rows in known.groupby(factor)
     ]
     assert_same_rows(delay_attribution(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("overrides", [{}, NO_BROADCAST])
+def test_backfitting_in_parallel_equals_that_in_one_task(spark, awkward_dir, overrides):
+    fit = partial(backfit, CAR_ORDERS.read(spark, awkward_dir), DELAY_FACTORS, "delay_days", sweeps=2)
+    with settings(spark, overrides):
+        assert_same_rows(fit(few_cells=0), fit())

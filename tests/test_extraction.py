@@ -70,7 +70,10 @@ def test_widened_patterns_read_what_the_standard_ones_miss(spark):
 
 
 def test_a_caller_can_bring_other_fields(spark):
-    fields = [Field("due", r"due (\S+)", "date", date_format="dd.MM.yyyy"), Field("serial", r"no\. (\d+)", "bigint")]
+    fields = [
+        Field("due", r"due (\S+)", "date", date_formats=("yyyy-MM-dd", "dd.MM.yyyy")),
+        Field("serial", r"no\. (\d+)", "bigint"),
+    ]
     assert read(spark, ["no. 99999999999 due 31.12.2024", None], fields) == {
         0: {"note_id": 0, "due": date(2024, 12, 31), "serial": 99999999999},
         1: {"note_id": 1, "due": None, "serial": None},

@@ -14,8 +14,9 @@ from orderlake.jobs import JOBS
 from orderlake.plans import file_loads, order_loads
 from orderlake.plans.dimensions import DIMENSIONS, upsert_members
 from orderlake.plans.refresh import STAGES, refresh_warehouse, table_sizes
-from orderlake.session import build_session
+from orderlake.session import build_session, size_shuffles
 from orderlake.sources.datasets import CAR_ORDERS, FEED_FILES, FEED_LINES, MODEL_REPLIES, ORDER_NOTES
+from orderlake.sources.filesystem import total_bytes
 from orderlake.sources.tables import CLEAN_ORDERS
 from orderlake.sources.warehouse import CATALOG_SETTING, FORMAT_SETTING, ROOT_SETTING, Warehouse
 from orderlake.streaming import monitors, orders, text
@@ -107,13 +108,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session(options: Namespace) -> SparkSession:
+def _session(options: Namespace, input_dir: str | None = None) -> SparkSession:
     given = {setting: getattr(options, option, None) for option, setting in _OPTION_SETTINGS.items()}
-    return build_session(settings={setting: value for setting, value in given.items() if value})
+    spark = build_session(settings={setting: value for setting, value in given.items() if value})
+    if input_dir:
+        size_shuffles(spark, total_bytes(spark, input_dir))
+    return spark
 
 
-def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse.of_session(_session(options))
+def _warehouse(options: Namespace, input_dir: str | None = None) -> Warehouse:
+    return Warehouse.of_session(_session(options, input_dir))
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -131,26 +135,26 @@ def _list_jobs(_options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Run a job on a data folder."""
-    _deliver(JOBS[options.job](_session(options), options.data_dir), options)
+    _deliver(JOBS[options.job](_session(options, options.data_dir), options.data_dir), options)
 
 
 def _refresh(options: Namespace) -> None:
     """Rebuild all nine tables from a folder of text files."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, options.landing_dir)
     refresh_warehouse(warehouse, options.landing_dir, options.resume, options.stop_after)
     table_sizes(warehouse).show(truncate=False)
 
 
 def _load_files(options: Namespace) -> None:
     """Add the orders of newly landed files to the clean orders."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, options.data_dir)
     files, lines = (dataset.read(warehouse.spark, options.data_dir) for dataset in (FEED_FILES, FEED_LINES))
     print(f"Finished load {_FILE_LOADS[options.resent](warehouse, files, lines)}.")
 
 
 def _load_orders(options: Namespace) -> None:
     """Apply one load of clean orders to the star schema and the gold tables."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, options.data_dir)
     load = CAR_ORDERS.read(warehouse.spark, options.data_dir)
     for target, apply in (("Star schema", order_loads.load_facts), ("Gold tables", order_loads.load_gold)):
         outcome = "applied" if apply(warehouse, load, options.load_no) else "was applied before"

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import operator
 import string
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.logic import any_of
+
 _IRREGULAR_SPACING = ("\n", "\t", "\r", "\v", "\f", "  ")
 
 
 def single_spaced(text: Column | str) -> Column:
     """Turn every run of white space into one space. `text` is read several times, so keep it cheap."""
     # Most text needs no change, and substring searches find that out in a third of the regex's time.
-    irregular = reduce(operator.or_, [F.contains(text, F.lit(spacing)) for spacing in _IRREGULAR_SPACING])
+    irregular = any_of(F.contains(text, F.lit(spacing)) for spacing in _IRREGULAR_SPACING)
     return F.call_function("if", irregular, F.regexp_replace(text, r"\s+", " "), text)
 
 

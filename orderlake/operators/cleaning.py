@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.logic import any_of
+
 # An order is of no use without these fields; any other may be missing.
 CRITICAL_FIELDS = ("order_date", "shipment_date", "city")
 
@@ -25,7 +24,7 @@ def rejection_reasons() -> dict[str, Column]:
 
 def is_rejected() -> Column:
     """Whether any critical field is missing."""
-    return reduce(operator.or_, rejection_reasons().values())
+    return any_of(rejection_reasons().values())
 
 
 def is_late(delay_days: Column) -> Column:

@@ -1,16 +1,19 @@
-"""Looking rows up in a table, whatever its size and however skewed the keys."""
+"""Looking rows up in tables, whatever their size and however skewed the keys."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.logic import any_of
 from orderlake.sources.scratch import materialize
 
 ROWS_PER_SALT = 10_000
-MOST_SALTED_KEYS = 10_000
+# This bounds what is broadcast about frequent keys. A key beyond it is joined all the same, by a plain
+# shuffle, and holds less than one part in this many of the rows.
+MOST_FREQUENT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -49,20 +52,56 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    # The limit bounds the broadcast. A key beyond it is joined all the same, only unsalted, and holds
-    # less than one part in MOST_SALTED_KEYS of the rows.
     counts = rows.groupBy(on).count() if key_counts is None else key_counts
-    frequent = materialize(
-        counts.where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"))
-        .limit(MOST_SALTED_KEYS)
-        .select(*on, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
+    hot_keys = _most_frequent(counts.where(F.col("count") > rows_per_salt), on).select(
+        *on, F.ceil(F.col("count") / rows_per_salt).alias("_salts")
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted_rows = rows.join(F.broadcast(frequent), on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*row_id), salts)
-    )
-    salted_table = table.join(F.broadcast(frequent), on, "left").withColumn(
+    salts, draw = F.coalesce("_salts", F.lit(1)), F.xxhash64(*row_id)
+    # A null key matches nothing, so its rows can go anywhere.
+    salt = F.when(any_of(map(F.isnull, on)), draw).otherwise(F.pmod(draw, salts))
+    salted_rows = rows.join(F.broadcast(hot_keys), on, "left").withColumn("_salt", salt)
+    salted_table = table.join(F.broadcast(hot_keys), on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     return salted_rows.drop("_salts").join(salted_table.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_all(
+    rows: DataFrame,
+    tables: Mapping[tuple[str, ...], DataFrame],
+    row_id: Sequence[str],
+    most_keys: int = MOST_FREQUENT_KEYS,
+) -> DataFrame:
+    """Left-join `rows` with several tables, each under the columns that it is unique in.
+
+    A dimension outgrows the broadcast limit by its long tail, such as misspelt names, which few rows
+    need. So rows that have only frequent keys are joined where they are, with just those keys' table
+    rows. Only the others are shuffled, by `lookup`. With a large table, `rows` are read more than once.
+    """
+    frequent = {
+        on: _most_frequent(rows.groupBy(*on).count(), on, most_keys)
+        for on, table in tables.items()
+        if not fits_broadcast(table)
+    }
+    marked = rows.withColumn("_common", F.lit(True))
+    for on, keys in frequent.items():
+        marked = marked.join(F.broadcast(keys.withColumnRenamed("count", "_count")), list(on), "left")
+        marked = marked.withColumn("_common", F.col("_common") & F.isnotnull("_count")).drop("_count")
+
+    common = marked.where("_common").drop("_common")
+    for on, table in tables.items():
+        needed = table.join(F.broadcast(frequent[on]), list(on), "left_semi") if on in frequent else table
+        common = common.join(F.broadcast(needed), list(on), "left")
+    if not frequent:
+        return common
+
+    rare = marked.where("NOT _common").drop("_common")
+    for on, table in tables.items():
+        rare = lookup(rare, table, on, "left", row_id, frequent.get(on))
+    return common.unionByName(rare)
+
+
+def _most_frequent(counts: DataFrame, on: Sequence[str], most_keys: int = MOST_FREQUENT_KEYS) -> DataFrame:
+    """At most `most_keys` keys with their `count`: those that hold at least that fraction of the rows."""
+    total = counts.agg(F.sum("count")).scalar()
+    return materialize(counts.where(F.col("count") >= total / most_keys).select(*on, "count"))

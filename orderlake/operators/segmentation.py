@@ -82,22 +82,26 @@ def trace_lines(
 
     Each line is reduced to a count and a few flags before the shuffle, so no text moves.
     """
-    first_part, last_part = F.element_at("parts", 1), F.element_at("parts", -1)
+    text = F.concat("value", F.lit(" "))
+    tests = {
+        "starts_mid_closing": _STARTS_MID_CLOSING,
+        "stops_mid_closing": _STOPS_MID_CLOSING,
+        "stops_at_end": rf"{_RECORD_END}\s*\z",
+        "is_last_word": rf"{_STARTS_MID_CLOSING}\s*\z",
+    }
+    # The flags travel as one column, so that all readers of this shuffle need the same and share it.
     outlines = (
         _lines_with_text(lines, block_lines, section_blocks)
-        .withColumn("parts", _split_at_ends(F.col("value")))
         .select(
             *_BLOCK,
             "line_no",
-            (F.size("parts") - 1).alias("ends"),
-            first_part.rlike(_STARTS_MID_CLOSING).alias("starts_mid_closing"),
-            last_part.rlike(_STOPS_MID_CLOSING).alias("stops_mid_closing"),
-            last_part.rlike(r"\S").alias("has_tail"),
-            last_part.rlike(_STARTS_MID_CLOSING + r"\s*\z").alias("tail_is_last_word"),
+            F.regexp_count(text, F.lit(_RECORD_END)).alias("ends"),
+            F.array(*map(text.rlike, tests.values())).alias("flags"),
         )
+        .repartition(*_BLOCK)
+        .withColumns({name: F.col("flags")[index] for index, name in enumerate(tests)})
     )
-    only_completes = F.col("completes") & (F.col("ends") == 0) & F.col("tail_is_last_word")
-    opens_record = F.col("has_tail") & ~only_completes
+    opens_record = ~F.col("stops_at_end") & ~(F.col("completes") & F.col("is_last_word"))
     first_record = F.col("earlier_ends") + 1 - F.col("completes").cast("int")
     last_record = F.col("earlier_ends") + F.col("ends") + opens_record.cast("int")
     return (

@@ -149,7 +149,8 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def extend(dimension: Dimension) -> DataFrame:
         known = dimension.known(spark, data_dir)
-        warehouse.overwrite(dimension.table, known)
+        if warehouse.read(dimension.table).isEmpty():
+            warehouse.overwrite(dimension.table, known)
         stored = upsert_members(warehouse, dimension, orders)
         was_known = known.select(*dimension.natural_key, F.lit(True).alias("was_known"))
         names = [*map(F.col, dimension.natural_key), F.lit(""), F.lit("")][:3]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import IntegrityError
 from orderlake.functions.dates import date_key
-from orderlake.operators.joins import lookup
+from orderlake.functions.logic import any_of
+from orderlake.operators.joins import lookup_all
 from orderlake.plans.dimensions import (
     DIMENSIONS,
     Dimension,
@@ -29,12 +30,12 @@ DIMENSION_TABLES = (DIM_DATE, *[dimension.table for dimension in DIMENSIONS])
 
 def with_keys(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add both date keys and each given dimension's key, which is null for an unknown member."""
-    keyed = orders.withColumns({f"{role}_key": date_key(role) for role in DATE_ROLES})
-    for dimension, members in dimensions.items():
-        on = dimension.natural_key
-        counts = orders.groupBy(*on).count()
-        keyed = lookup(keyed, members.select(*on, dimension.key), on, "left", ["order_key"], counts)
-    return keyed
+    members = {
+        dimension.natural_key: rows.select(*dimension.natural_key, dimension.key)
+        for dimension, rows in dimensions.items()
+    }
+    date_keys = {f"{role}_key": date_key(role) for role in DATE_ROLES}
+    return lookup_all(orders, members, ["order_key"]).withColumns(date_keys)
 
 
 def fact_rows(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -44,15 +45,12 @@ def fact_rows(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> D
 
 def lacks_a_key() -> Column:
     """Whether any dimension key of a fact is null."""
-    return F.array_contains(F.array(*[F.isnull(dimension.key) for dimension in DIMENSIONS]), True)
+    return any_of(F.isnull(dimension.key) for dimension in DIMENSIONS)
 
 
 def follow_keys(fact: DataFrame, members_by_key: Mapping[str, DataFrame]) -> DataFrame:
     """Add to each fact the columns of the rows that its keys point to; null where there is no such row."""
-    resolved = fact
-    for key, members in members_by_key.items():
-        resolved = lookup(resolved, members, [key], "left", ["order_key"], fact.groupBy(key).count())
-    return resolved
+    return lookup_all(fact, {(key,): members for key, members in members_by_key.items()}, ["order_key"])
 
 
 def store_dimension(warehouse: Warehouse, table: Table, orders: DataFrame) -> None:

@@ -13,9 +13,9 @@ from orderlake.functions.measures import (
     summed_totals,
     total_orders,
 )
+from orderlake.operators.joins import lookup_all
 from orderlake.operators.quantiles import quantile, with_cumulative_counts
 from orderlake.plans.dimensions import LOCATION, TRANSPORT, date_dimension
-from orderlake.plans.star import follow_keys, with_keys
 from orderlake.sources.datasets import CAR_ORDERS
 from orderlake.sources.scratch import materialize
 
@@ -53,25 +53,33 @@ def kpis_by_place(orders: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_figures(fact: DataFrame, days: DataFrame, locations: DataFrame, transports: DataFrame) -> DataFrame:
-    """Delivery figures per order quarter, country and mode of a star. Facts without a member get nulls."""
+def quarterly_figures(orders: DataFrame, days: DataFrame, locations: DataFrame, transports: DataFrame) -> DataFrame:
+    """Delivery figures per order quarter, country and mode, as the dimensions describe the orders.
+
+    The date dimension is used in both its roles. An order without a member gets a null country or mode.
+    """
     quarter_number = F.col("year") * 4 + F.col("quarter")
-    described = follow_keys(
-        fact,
+    linked = lookup_all(
+        orders,
         {
-            "order_date_key": days.select(F.col("date_key").alias("order_date_key"), "year", "quarter"),
-            "shipment_date_key": days.select(
-                F.col("date_key").alias("shipment_date_key"), quarter_number.alias("shipment_quarter")
-            ),
-            LOCATION.key: locations.select(LOCATION.key, "country"),
-            TRANSPORT.key: transports,
+            ("order_date",): days.select(F.col("date").alias("order_date"), "year", "quarter"),
+            ("shipment_date",): days.select(F.col("date").alias("shipment_date"), quarter_number.alias("shipped_in")),
+            LOCATION.natural_key: locations,
+            TRANSPORT.natural_key: transports,
         },
+        ["order_key"],
+    )
+    described = linked.withColumns(
+        {
+            "country": F.when(F.isnotnull(LOCATION.key), F.col("country")),
+            "transport_mode": F.when(F.isnotnull(TRANSPORT.key), F.col("transport_mode")),
+        }
     )
     return described.groupBy("year", "quarter", "country", "transport_mode").agg(
         total_orders(),
         late_delivery_pct(),
         F.avg("delivery_duration_days").alias("avg_duration_days"),
-        F.count_if(F.col("shipment_quarter") > quarter_number).alias("shipped_in_later_quarter"),
+        F.count_if(F.col("shipped_in") > quarter_number).alias("shipped_in_later_quarter"),
     )
 
 
@@ -147,9 +155,8 @@ def location_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_quarterly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the orders to the inherited dimensions and report them by quarter, country and mode."""
     orders = CAR_ORDERS.read(spark, data_dir)
-    known = {dimension: dimension.known(spark, data_dir) for dimension in (LOCATION, TRANSPORT)}
-    fact = with_keys(orders, known).drop(*LOCATION.natural_key, *TRANSPORT.natural_key)
-    return quarterly_figures(fact, materialize(date_dimension(orders)), known[LOCATION], known[TRANSPORT])
+    days = materialize(date_dimension(orders))
+    return quarterly_figures(orders, days, LOCATION.known(spark, data_dir), TRANSPORT.known(spark, data_dir))
 
 
 def rating_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:

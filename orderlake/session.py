@@ -24,6 +24,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Compressed input grows to several times its size in a shuffle.
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them; any session will do."""
@@ -31,6 +36,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for this much input, unless the session states their number itself.
+
+    Spark merges shuffle partitions that turn out small, but an aggregation never gets more than it began with.
+    """
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if not spark.conf.get(PARTITIONS_SETTING, None) and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(PARTITIONS_SETTING, needed)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -16,9 +16,13 @@ class Dataset:
     name: str
     schema: str
 
+    def path(self, data_dir: str) -> str:
+        """The dataset's file or folder."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole dataset."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def watch(self, spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the rows in Parquet files that arrive anywhere below `inbox`."""

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a glob pattern."""
+    system, resolved = _resolve(spark, pattern)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(resolved) or ())
+
+
 def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder, fetched as they are needed; none if the folder is missing."""
     system, resolved = _resolve(spark, folder)

@@ -131,6 +131,11 @@ class Warehouse:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in stored.dtypes)
         self._declare(Table(table.name, schema, self._stored_partition(table)))
 
+    def expose(self, table: Table, parquet_path: str) -> None:
+        """Let SQL users read Parquet files outside the warehouse under the table's name, without copying them."""
+        self._register(table, filesystem.absolute(self.spark, parquet_path), "parquet")
+        self._refresh(table)
+
     def _partition_folder(self, table: Table, value: int) -> str:
         return f"{self.folder(table)}/{table.partition}={value:d}"
 
@@ -149,28 +154,33 @@ class Warehouse:
 
     def _declare(self, table: Table) -> str:
         """Make the table's catalog name point at this warehouse without touching a file; return it."""
-        catalog, name, folder = self.spark.catalog, self.sql_name(table), self.folder(table)
+        folder = self.folder(table)
         if (stored := self._stored_partition(table)) != table.partition:
             raise LayoutError(
                 f"{folder} is partitioned by {stored or 'nothing'}, but this job partitions it by "
                 f"{table.partition or 'nothing'}. Refreshes, loads and streams each need a warehouse of their own."
             )
-        description = f"{table.schema} at {folder}"
-        self._create_schema(table.layer)
+        self._register(table, folder, self.table_format)
+        return self.sql_name(table)
+
+    def _register(self, table: Table, location: str, file_format: str) -> None:
+        catalog, name = self.spark.catalog, self.sql_name(table)
+        description = f"{table.schema} at {location}"
         if catalog.tableExists(name):
             registered = catalog.getTable(name)
             if registered.description == description:
-                return name
+                return
+            # Dropping any other kind of table would delete its files.
             if registered.tableType != "EXTERNAL":
                 raise LayoutError(f"{name} already names a {registered.tableType} table of the catalog.")
             self.spark.sql(f"DROP TABLE {name}")
+        self._create_schema(table.layer)
         partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING {self.table_format} {partitioning} "
-            f"LOCATION {_quoted(folder)} COMMENT {_quoted(description)}"
+            f"CREATE TABLE {name} ({table.schema}) USING {file_format} {partitioning} "
+            f"LOCATION {_quoted(location)} COMMENT {_quoted(description)}"
         )
         self._refresh(table)
-        return name
 
     def _stored_partition(self, table: Table) -> str | None:
         """The column that the table's folders are named after. Without any data, the declared one."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.components import connected_components
 from orderlake.operators.copies import later_copies
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, lookup_all, within_range_of
 from orderlake.operators.keys import with_surrogate_key
 from orderlake.operators.ordered import with_previous, with_row_number
+from orderlake.sources.scratch import materialize
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -35,9 +36,10 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, names, how):
         assert_same_rows(result, expected)
 
 
-def test_salted_lookup_spreads_a_hot_key_over_all_tasks(spark, skewed, names):
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
+def test_salted_lookup_spreads_a_hot_key_over_all_tasks(spark, skewed, names, hot_key):
     with settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
-        joined = lookup(skewed, names, ["key"], "left", ["id"], rows_per_salt=20)
+        joined = lookup(skewed.withColumn("key", F.expr(hot_key)), names, ["key"], "left", ["id"], rows_per_salt=20)
         task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(task_sizes) < 6000 / 4
 
@@ -46,6 +48,27 @@ def test_lookup_in_a_small_table_shuffles_nothing(skewed, names):
     assert "hashpartitioning" not in executed_plan(lookup(skewed, names, ["key"], "left", ["id"]))
 
 
+@pytest.mark.parametrize("most_keys", [1, 4, 10**6])
+def test_looking_up_common_and_rare_rows_apart_equals_plain_joins(spark, skewed, names, most_keys):
+    rows, sides = skewed.withColumn("side", F.col("id") % 3), spark.range(2).selectExpr("id AS side", "-id AS sign")
+    with settings(spark, NO_BROADCAST):
+        result = lookup_all(rows, {("key",): names, ("side",): sides}, ["id"], most_keys)
+        expected = rows.join(names, "key", "left").join(sides, "side", "left")
+        assert_same_rows(result.select(expected.columns), expected)
+
+
+def test_rows_with_a_frequent_key_stay_in_their_task_although_the_table_is_large(spark, skewed, names):
+    with settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
+        joined = lookup_all(skewed.withColumn("task", F.spark_partition_id()), {("key",): names}, ["id"], most_keys=4)
+        tasks = rows_of(joined.select("key", "task", F.spark_partition_id()))
+    assert [before == after for key, before, after in tasks if key == 0] == [True] * 3000
+
+
+def test_a_key_range_reaches_the_scan(skewed, names):
+    in_range = within_range_of(materialize(skewed), names.select("key").where("key BETWEEN 500 AND 503"))
+    assert "GreaterThanOrEqual(key,500), LessThanOrEqual(key,502)" in executed_plan(in_range)
+
+
 @pytest.mark.parametrize("slots", [1, 7, 2**40])
 def test_surrogate_keys_are_unique_and_ignore_partitioning(names, slots):
     first, second = (

@@ -89,8 +89,9 @@ def test_several_splits_of_a_file_in_one_task(spark, tmp_path, files):
         assert_same_rows(records_from_files(spark, land_files(tmp_path, files)), expected_records(files))
 
 
-def test_text_is_scanned_once_and_nothing_goes_through_one_task(spark, tmp_path, files):
+@pytest.mark.parametrize("operator", [segment, trace_lines])
+def test_text_is_scanned_once_and_nothing_goes_through_one_task(spark, tmp_path, files, operator):
     for lines in (FEED_LINES.read(spark, sample_dir("sf0.001")), read_lines(spark, land_files(tmp_path, files))):
-        plan = executed_plan(segment(lines))
+        plan = executed_plan(operator(lines))
         assert plan.count("FileScan") == 1
         assert "SinglePartition" not in plan

@@ -112,6 +112,16 @@ def test_a_table_is_published_as_it_was_stored(spark, warehouse):
     assert rows_of(spark.table(PARTS.name)) == [(0, 4)]
 
 
+def test_exposed_files_are_left_alone_by_later_writes_under_their_name(spark, warehouse, tmp_path):
+    outside = str(tmp_path / "outside")
+    spark.range(3).write.parquet(outside)
+    for write in (warehouse.overwrite, warehouse.append):
+        warehouse.expose(NUMBERS, outside)
+        assert spark.table(NUMBERS.name).count() == 3
+        write(NUMBERS, spark.range(1))
+    assert (spark.table(NUMBERS.name).count(), spark.read.parquet(outside).count()) == (2, 3)
+
+
 def test_a_table_survives_the_loss_of_its_catalog_entry(spark, warehouse):
     warehouse.replace_partition(PARTS, 1, spark.range(1))
     spark.sql(f"DROP TABLE {PARTS.name}")

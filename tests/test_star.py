@@ -7,7 +7,18 @@ from orderlake.errors import IntegrityError
 from orderlake.plans import dimensions, silver, star
 from orderlake.plans.dimensions import DIMENSIONS, LOCATION, TRANSPORT, VEHICLE, known_dimensions, upsert_members
 from orderlake.sources.datasets import CAR_ORDERS
-from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, order, rows_of, sample_dir, settings
+from orderlake.sources.warehouse import ROOT_SETTING
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    order,
+    rows_of,
+    sample_dir,
+    settings,
+    write_data,
+)
 
 
 @pytest.mark.parametrize(
@@ -67,3 +78,14 @@ def test_an_upsert_keeps_old_keys_and_a_second_one_changes_nothing(spark, wareho
     assert set(before) < set(after)
     assert len({row[-1] for row in after} - {None}) == len(after)
     assert rows_of(upsert_members(warehouse, dimension, orders)) == after
+
+
+def test_the_upsert_job_keeps_what_an_earlier_run_added(spark, warehouse, tmp_path):
+    stored = []
+    with settings(spark, {ROOT_SETTING: warehouse.root}):
+        for mode in ("Barge", "Truck"):
+            contents = {"car_orders": [order(1, transport_mode=mode)], "known_transports": [("Rail", 7)]}
+            dimensions.dimension_upsert(spark, write_data(tmp_path, **contents))
+            stored.append(dict(rows_of(warehouse.read(TRANSPORT.table))))
+    assert list(stored[1]) == ["Barge", "Rail", "Truck"]
+    assert stored[0].items() < stored[1].items()

@@ -71,6 +71,9 @@ def ask(spark: SparkSession, question: str, model: Model) -> tuple[str, DataFram
 
 
 def generate_sql_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft SQL for every question in the log, calling the session's model for those still unanswered."""
+    """Draft SQL for every question in the log, calling the session's model for those still unanswered.
+
+    One row per distinct question with its `statement`, that statement's `verdict` and its `source`.
+    """
     log = MODEL_REPLIES.read(spark, data_dir)
     return draft_statements(log.select("reply_id", "question").distinct(), log, ChatService.of_session(spark))

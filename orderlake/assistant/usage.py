@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.assistant.replies import ACCEPTED, ALLOWED_TABLE, accepted_replies, with_question_text, with_verdict
@@ -44,7 +44,7 @@ def column_mentions(replies: DataFrame, columns: Sequence[str] = OFFERED_COLUMNS
     words = F.split(ascii_lower("statement"), r"\W+")
     mentioned = F.array_intersect(F.lit(list(columns)), words)
 
-    def usage(name: str):
+    def usage(name: str) -> Column:
         count = F.count_if(F.array_contains("mentioned", name))
         return F.struct(
             F.lit(name).alias("column_name"), count.alias("replies"), percent(count, F.count("*")).alias("share_pct")
@@ -100,20 +100,35 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allowlist_bypass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find logged statements that slipped past the allowed-table guard."""
+    """Find logged statements that slipped past the allowed-table guard.
+
+    One row per accepted reply that, literals and comments aside, does not read the clean orders, reads
+    `other_tables` or holds a second statement.
+    """
     return guard_bypasses(_log(spark, data_dir))
 
 
 def sql_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which of the offered columns the accepted statements use."""
+    """Show which of the offered columns the accepted statements use.
+
+    One row per offered column, also an unused one, with the number and share of replies that mention it.
+    """
     return column_mentions(_log(spark, data_dir))
 
 
 def statement_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accepted statements by shape, to see which questions deserve a gold table."""
+    """Group accepted statements by shape, to see which questions deserve a gold table.
+
+    One row per `shape`, a statement without its literals, case and spacing, with its replies, its distinct
+    statements and when it was first and last asked.
+    """
     return statement_shapes(_log(spark, data_dir))
 
 
 def question_sql_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each question the statement that the assistant gave most often."""
+    """Find for each question the statement that the assistant gave most often.
+
+    One row per `question_text`, ignoring case and spacing. Reusing its `best_statement` saves a call to the
+    model.
+    """
     return usual_statements(_log(spark, data_dir))

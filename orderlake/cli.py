@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, needs_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name shown by `orderlake jobs`")
     run.add_argument("data_dir", help="folder with the input datasets")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="for models: the first day that they do not learn from")
+    run.add_argument("--seed", type=int, help="for review_sample: which sample to draw")
 
     refresh = add("refresh", _refresh)
     refresh.add_argument("landing_dir", help="folder with the text files")
@@ -130,12 +134,16 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 def _list_jobs(_options: Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in JOBS.items():
-        print(f"{name:28}{job.__doc__}")
+        print(f"{name:28}{job.__doc__.splitlines()[0]}")
 
 
 def _run(options: Namespace) -> None:
     """Run a job on a data folder."""
-    _deliver(JOBS[options.job](_session(options, options.data_dir), options.data_dir), options)
+    job = JOBS[options.job]
+    extras = {name: value for name in ("cutoff", "seed") if (value := getattr(options, name)) is not None}
+    if unknown := extras.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no --{min(unknown)}.")
+    _deliver(job(_session(options, options.data_dir), options.data_dir, **extras), options)
 
 
 def _refresh(options: Namespace) -> None:

@@ -26,9 +26,8 @@ def forecast_brands(orders: DataFrame, cutoff: date, months_ahead: int = 6) -> D
     """Orders per brand for the months from that of `cutoff` on, learned from the months before it."""
     first_month = month_start(F.lit(cutoff))
     months_back = month_number(first_month) - month_number("order_date")
-    history = materialize(
-        orders.where(F.col("order_date") < first_month).groupBy("vehicle_brand", months_back.alias("months_back")).count()
-    )
+    past = orders.where(F.col("order_date") < first_month)
+    history = materialize(past.groupBy("vehicle_brand", months_back.alias("months_back")).count())
     market = dict(history.groupBy("months_back").agg(F.sum("count")).collect())
 
     latest = min(market, default=0)
@@ -52,7 +51,8 @@ def _market_forecast(market: Mapping[int, int], ahead: int) -> float:
     span = min(max(market, default=1), 12 * _SEASON_YEARS)
     counts = {back: market.get(back, 0) for back in range(1, span + 1)}
     comparable = [back for back in counts if counts[back] and counts.get(back + 12)]
-    growth = sum(counts[back] for back in comparable) / sum(counts[back + 12] for back in comparable) if comparable else 1
+    a_year_earlier = sum(counts[back + 12] for back in comparable)
+    growth = sum(counts[back] for back in comparable) / a_year_earlier if comparable else 1
     same_month = [
         count * growth ** ((back + ahead) // 12) for back, count in counts.items() if (back + ahead) % 12 == 0
     ]
@@ -61,5 +61,8 @@ def _market_forecast(market: Mapping[int, int], ahead: int) -> float:
 
 
 def brand_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Forecast each brand's monthly orders half a year ahead."""
+    """Forecast each brand's monthly orders half a year ahead.
+
+    One row per brand and month from that of `cutoff` on. Later orders have no influence.
+    """
     return forecast_brands(CAR_ORDERS.read(spark, data_dir), cutoff)

@@ -76,10 +76,17 @@ def service_segments(orders: DataFrame, segments: int = 4, fewest_orders: int =
 
 
 def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather misspelt city names under their usual spelling, so that locations can be merged."""
+    """Gather misspelt city names under their usual spelling, so that locations can be merged.
+
+    One row per country and city with the `usual_city` of its cluster, and the cluster's names and orders.
+    """
     return spelling_clusters(CAR_ORDERS.read(spark, data_dir))
 
 
 def location_service_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group locations into four segments by the delivery service they get."""
+    """Group locations into four segments by the delivery service they get.
+
+    One row per location with at least five fully known orders: its late share, mean duration, mean rating
+    and `segment`.
+    """
     return service_segments(CAR_ORDERS.read(spark, data_dir))

@@ -55,8 +55,9 @@ class Predictor:
         if not examples:
             return None
         # A link function can only approach an outcome that is always 0; the plain model hits it.
+        family = self.family if varies else "gaussian"
         learner = GeneralizedLinearRegression(
-            family=self.family if varies else "gaussian", weightCol="orders", regParam=_PRIOR_ORDERS / examples, tol=0.01
+            family=family, weightCol="orders", regParam=_PRIOR_ORDERS / examples, tol=0.01
         )
         encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_EFFECTS)
         return Pipeline(stages=[encoder, learner]).fit(cells.withColumn("traits", _traits(names)))
@@ -110,15 +111,24 @@ def estimate_ratings(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn from past orders how likely each new one is to be late."""
+    """Learn from past orders how likely each new one is to be late.
+
+    Stores the model and returns one row per order placed from `cutoff` on, with its `late_probability`.
+    """
     return predict_later_orders(Warehouse.of_session(spark), LATENESS, CAR_ORDERS.read(spark, data_dir), cutoff)
 
 
 def delivery_duration_estimate(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn from past orders how many days each new one will take to ship."""
+    """Learn from past orders how many days each new one will take to ship.
+
+    Stores the model and returns one row per order placed from `cutoff` on, with its `estimated_days`.
+    """
     return predict_later_orders(Warehouse.of_session(spark), DURATION, CAR_ORDERS.read(spark, data_dir), cutoff)
 
 
 def missing_rating_estimate(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Estimate the five-point rating of unrated and recent orders from how similar ones were rated."""
+    """Estimate the five-point rating of unrated and recent orders from how similar ones were rated.
+
+    One row per order that the model did not learn from. Those marked `rated` can serve to check it.
+    """
     return estimate_ratings(CAR_ORDERS.read(spark, data_dir), cutoff)

@@ -54,6 +54,9 @@ def _words(text: str) -> Column:
 
 
 def recover_transport_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in the transport mode of the messages whose wording the pattern does not know."""
+    """Fill in the transport mode of the messages whose wording the pattern does not know.
+
+    One row per such message with a `predicted_mode`, learned from the messages that the pattern can read.
+    """
     (transport_mode,) = order_fields("transport_mode")
     return recover_field(ORDER_NOTES.read(spark, data_dir), transport_mode).withColumnRenamed("label", "predicted_mode")

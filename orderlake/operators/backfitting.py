@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
@@ -19,24 +19,23 @@ def backfit(
 ) -> DataFrame:
     """Per `factor` and `member`: the `count` of known outcomes, their `mean` and their `adjusted_mean`.
 
-    The rows are read once, into one cell per combination of members. In every sweep each member in turn
-    absorbs the mean of what is still unexplained in its cells. The work of a sweep thus depends on the
-    number of combinations, not of rows.
+    The rows are read once, into one cell per combination of members. In every sweep, factor by
+    factor, each member's effect becomes the mean of what the other factors leave unexplained in its
+    cells. The work of a sweep thus depends on the number of combinations, not of rows.
     """
     known = rows.where(F.isnotnull(outcome))
     cells = materialize(known.groupBy(*factors).agg(F.count("*").alias("count"), F.sum(outcome).alias("total")))
     size, mean = cells.agg(F.count("*"), F.coalesce(F.sum("total") / F.sum("count"), F.lit(0.0))).first()
     effects = {factor: f"{factor}_effect" for factor in factors}
-    fitted = cells.withColumns(
-        {"unexplained": F.col("total") - F.col("count") * mean, **dict.fromkeys(effects.values(), F.lit(0.0))}
-    )
+    unexplained = {
+        factor: F.col("total") - F.col("count") * sum((F.col(effects[f]) for f in factors if f != factor), F.lit(mean))
+        for factor in factors
+    }
 
-    with_absorbed = _absorbed_in_one_task if size <= few_cells else _absorbed_in_parallel
-    remainder = F.col("unexplained") - F.col("count") * F.col("absorbed")
-    for _ in range(sweeps):
-        for factor, effect in effects.items():
-            changes = {effect: F.col(effect) + F.col("absorbed"), "unexplained": remainder}
-            fitted = with_absorbed(fitted, factor, factors).withColumns(changes).drop("absorbed")
+    fitted, refit = (cells.coalesce(1), _refit_in_one_task) if size <= few_cells else (cells, _refit_in_parallel)
+    fitted = fitted.withColumns(dict.fromkeys(effects.values(), F.lit(0.0)))
+    for factor in [*factors] * sweeps:
+        fitted = refit(fitted, factor, effects[factor], unexplained[factor])
 
     members = [
         F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("member"), F.col(effect).alias("effect"))
@@ -53,13 +52,13 @@ def backfit(
     )
 
 
-def _absorbed_in_one_task(cells: DataFrame, factor: str, _factors: Sequence[str]) -> DataFrame:
+def _refit_in_one_task(cells: DataFrame, factor: str, effect: str, unexplained: Column) -> DataFrame:
     member = Window.partitionBy(factor)
-    return cells.coalesce(1).withColumn("absorbed", F.sum("unexplained").over(member) / F.sum("count").over(member))
+    return cells.withColumn(effect, F.sum(unexplained).over(member) / F.sum("count").over(member))
 
 
-def _absorbed_in_parallel(cells: DataFrame, factor: str, factors: Sequence[str]) -> DataFrame:
+def _refit_in_parallel(cells: DataFrame, factor: str, effect: str, unexplained: Column) -> DataFrame:
     """A member may hold most of the cells, so they are aggregated and looked up, never gathered."""
-    cells = materialize(cells)
-    absorbed = materialize(cells.groupBy(factor).agg((F.sum("unexplained") / F.sum("count")).alias("absorbed")))
-    return lookup(cells, absorbed, [factor], "inner", factors)
+    cells = materialize(cells.drop(effect))
+    members = materialize(cells.groupBy(factor).agg((F.sum(unexplained) / F.sum("count")).alias(effect)))
+    return lookup(cells, members, [factor], "inner", cells.columns)

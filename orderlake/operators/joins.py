@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.logic import any_of
 from orderlake.sources.scratch import materialize
 
+BROADCAST_SETTING = "spark.orderlake.broadcast.maxBytes"
+BROADCAST_BYTES = 16 * 2**20
+
 ROWS_PER_SALT = 10_000
 # This bounds what is broadcast about frequent keys. A key beyond it is joined all the same, by a plain
 # shuffle, and holds less than one part in this many of the rows.
@@ -17,8 +20,8 @@ MOST_FREQUENT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size for the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the table's size, which Spark takes from the files behind it, is within the broadcast limit."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 

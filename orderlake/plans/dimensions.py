@@ -122,28 +122,44 @@ def _rebuild(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFr
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the date dimension."""
+    """Rebuild the date dimension.
+
+    Returns the stored table: one row per day with an order or a shipment, keyed by the number yyyymmdd.
+    """
     days = date_dimension(CAR_ORDERS.read(spark, data_dir))
     return Warehouse.of_session(spark).overwrite(tables.DIM_DATE, days)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the dimension of cities and countries."""
+    """Rebuild the dimension of cities and countries.
+
+    Returns the stored table: one row per pair, exactly as spelt, with a repeatable `location_key`.
+    """
     return _rebuild(spark, data_dir, LOCATION)
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the dimension of brands, models and colors."""
+    """Rebuild the dimension of brands, models and colors.
+
+    Returns the stored table: one row per combination, exactly as spelt, with a repeatable `vehicle_key`.
+    """
     return _rebuild(spark, data_dir, VEHICLE)
 
 
 def dim_transport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the dimension of transport modes."""
+    """Rebuild the dimension of transport modes.
+
+    Returns the stored table: one row per mode, the empty one included, with a repeatable `transport_key`.
+    """
     return _rebuild(spark, data_dir, TRANSPORT)
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the inherited dimensions, add the members they lack, and list old and new keys."""
+    """Store the inherited dimensions, add the members they lack, and list old and new keys.
+
+    One row per `dimension` and member. An inherited member has its unchanged `kept_key`, so existing facts
+    stay valid; any other has a `new_key`. Dimensions that the warehouse already has are only extended.
+    """
     warehouse = Warehouse.of_session(spark)
     orders = CAR_ORDERS.read(spark, data_dir)
 

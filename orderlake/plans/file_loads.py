@@ -35,6 +35,7 @@ MERGED_ORDERS = Table(CLEAN_ORDERS.name, f"file_path string, {CLEAN_ORDERS.schem
 )
 
 _JOURNAL = "file_loads"
+_STRETCH_RECORDS = 16_384
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,9 @@ def merge_uploads(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> i
     file_sizes = lines.groupBy("file_id").count()
     last_key = _last_order_key(loaded)
     orders = lookup(_parse(winners, lines, last_key), places, ["file_id"], "inner", ["record_no"], file_sizes)
-    # Without the rebalance every task would write a small file into every month.
-    orders = orders.hint("rebalance", "landed_month")
+    # Without the rebalance every task would write a small file into every month. A long upload stays split.
+    stretches = orders.withColumn("stretch", F.floor(F.col("record_no") / _STRETCH_RECORDS))
+    orders = stretches.hint("rebalance", "landed_month", "stretch")
     replace_rows(warehouse, MERGED_ORDERS, winners.select("file_path"), orders, ["record_no"])
 
     written = warehouse.read(MERGED_ORDERS).where(F.col("order_key") > last_key)

@@ -30,12 +30,19 @@ def brands_from_star(warehouse: Warehouse) -> DataFrame:
 
 
 def order_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the one-row summary of all orders."""
+    """Rebuild the one-row summary of all orders.
+
+    Returns the stored table: order count, late share, mean delay and mean rating. Unknown values count
+    toward the orders but toward no mean.
+    """
     summary = summarize_orders(CAR_ORDERS.read(spark, data_dir))
     return Warehouse.of_session(spark).overwrite(ORDER_SUMMARY, summary)
 
 
 def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the table of orders, rating and delay per brand."""
+    """Rebuild the table of orders, rating and delay per brand.
+
+    Returns the stored table: one row per brand, the empty one included.
+    """
     brands = summarize_brands(CAR_ORDERS.read(spark, data_dir))
     return Warehouse.of_session(spark).overwrite(BRAND_PERFORMANCE, brands)

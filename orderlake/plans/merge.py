@@ -8,7 +8,6 @@ stored first, in a table of their own, and the next call completes any rewrite t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +70,7 @@ def _stage_rewrite(warehouse: Warehouse, table: Table, partitions: set[int], sur
 
 
 def _staging(table: Table) -> Table:
-    return replace(table, name=f"staging.{table.name.replace('.', '_')}")
+    return Table(f"staging.{table.name.replace('.', '_')}", table.schema)
 
 
 def _rewrites(warehouse: Warehouse, table: Table) -> Journal:

@@ -30,28 +30,47 @@ def records_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def segment_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble the feed's lines into one record per order."""
+    """Reassemble the feed's lines into one record per order.
+
+    One row per record: `file_id`, its `record_no` in reading order, and the single-spaced `record` without
+    its running number.
+    """
     return segment(FEED_LINES.read(spark, data_dir)).select(*RECORD_COLUMNS)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the clean orders table from the feed's lines."""
+    """Rebuild the clean orders table from the feed's lines.
+
+    Returns the stored table: one row per record that has both dates and a city, with its typed fields and
+    an `order_key` that is the same on every run.
+    """
     orders = orders_from_lines(FEED_LINES.read(spark, data_dir))
     return Warehouse.of_session(spark).overwrite(CLEAN_ORDERS, orders)
 
 
 def extract_order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the standard fields out of every order message."""
+    """Read the standard fields out of every order message.
+
+    One row per `note_id`. Text that is not found is empty, and a date or number that is not found or not
+    valid is null, so damaged prose never stops a load.
+    """
     return fields_per_note(use_all_cores(ORDER_NOTES.read(spark, data_dir)))
 
 
 def extract_fields_widened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every order message with the more forgiving patterns."""
+    """Read every order message with the more forgiving patterns.
+
+    One row per `note_id` with the `WIDENED_FIELDS`. Compared with `extract_order_fields`, it shows what a
+    change of patterns would gain.
+    """
     return fields_per_note(use_all_cores(ORDER_NOTES.read(spark, data_dir)), WIDENED_FIELDS)
 
 
 def silver_sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish stored orders as the clean orders table and return what a SQL user then sees."""
+    """Publish stored orders as the clean orders table and return what a SQL user then sees.
+
+    The table's earlier content is replaced; values and types stay as they are.
+    """
     warehouse = Warehouse.of_session(spark)
     warehouse.overwrite(PUBLISHED_ORDERS, CAR_ORDERS.read(spark, data_dir))
     return spark.sql(f"SELECT * FROM {warehouse.sql_name(PUBLISHED_ORDERS)}")

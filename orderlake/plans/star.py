@@ -89,13 +89,19 @@ def read_star(warehouse: Warehouse) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the fact table against the inherited dimensions; unknown members give null keys."""
+    """Rebuild the fact table against the inherited dimensions; unknown members give null keys.
+
+    Returns the stored table: one row per order with its five dimension keys and its measures.
+    """
     facts = fact_rows(CAR_ORDERS.read(spark, data_dir), known_dimensions(spark, data_dir))
     return Warehouse.of_session(spark).overwrite(FACT_ORDERS, facts)
 
 
 def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild dimensions and fact together, and return each order as the star now describes it."""
+    """Rebuild dimensions and fact together, and return each order as the star now describes it.
+
+    Fails if a member or key repeats, or if the fact loses an order or a key.
+    """
     warehouse = Warehouse.of_session(spark)
     refresh_star(warehouse, CAR_ORDERS.read(spark, data_dir))
     keys = [dimension.key for dimension in DIMENSIONS]

@@ -152,35 +152,61 @@ def upload_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed file, so that a truncated or empty upload is noticed."""
+    """Account for every landed file, so that a truncated or empty upload is noticed.
+
+    One row per `file_id` with its lines, records, clean orders and rejects. `cut_off` marks a file whose
+    last record lacks the closing words.
+    """
     return reconcile_files(FEED_FILES.read(spark, data_dir), FEED_LINES.read(spark, data_dir))
 
 
 def record_numbering_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot lost, merged or repeated orders by the running numbers in the files."""
+    """Spot lost, merged or repeated orders by the running numbers in the files.
+
+    One row per record whose `ordinal` does not follow the `previous_ordinal` of its file. Its `kind` is
+    `gap`, `repeat` or `restart`.
+    """
     return numbering_breaks(segment(FEED_LINES.read(spark, data_dir)))
 
 
 def split_merged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate orders that were fused because their closing words were damaged or missing."""
+    """Separate orders that were fused because their closing words were damaged or missing.
+
+    One row per `piece` of each record that opens an order more than once. In the order of `piece_no` the
+    pieces give the record back.
+    """
     return split_at_openings(segment(FEED_LINES.read(spark, data_dir)))
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find records that would be counted twice, within a file or across files."""
+    """Find records that would be counted twice, within a file or across files.
+
+    One row per repeat, with the file and number of the first record of that text and the count of `copies`.
+    """
     return repeated_records(segment(FEED_LINES.read(spark, data_dir)))
 
 
 def record_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every record back to the lines of its file."""
+    """Trace every record back to the lines of its file.
+
+    One row per record with its first and last line and the number of lines that give it text, so that a
+    doubtful order can be looked up at its source.
+    """
     return trace_lines(FEED_LINES.read(spark, data_dir))
 
 
 def identical_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find uploads that repeat another file's content, under any path."""
+    """Find uploads that repeat another file's content, under any path.
+
+    One row per such file with the `original_file_id`. Empty lines are ignored; all else must be equal.
+    """
     return repeated_files(FEED_LINES.read(spark, data_dir))
 
 
 def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each re-sent file changes, so that a truncated upload is noticed before it replaces orders."""
+    """Show what each re-sent file changes, so that a truncated upload is noticed before it replaces orders.
+
+    One row per path with several uploads: its first and newest `file_id`, and the numbers of unchanged,
+    added and removed records.
+    """
     return upload_changes(FEED_FILES.read(spark, data_dir), FEED_LINES.read(spark, data_dir))

@@ -120,20 +120,34 @@ def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how often each field is found, so that a change of wording shows in the month it starts."""
+    """Track how often each field is found, so that a change of wording shows in the month it starts.
+
+    One row per `sent_month` and `field`, counting the messages without a match and those whose match is no
+    valid date or number.
+    """
     return monthly_coverage(_notes(spark, data_dir))
 
 
 def ambiguous_field_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find messages where taking a pattern's first match may have picked the wrong value."""
+    """Find messages where taking a pattern's first match may have picked the wrong value.
+
+    One row per message and `field` with differing matches: their number, the first and the last.
+    """
     return conflicting_matches(_notes(spark, data_dir))
 
 
 def unmatched_wording(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which widening of the patterns would recover the most orders."""
+    """Show which widening of the patterns would recover the most orders.
+
+    One row per `field` and `wording`, the two words after the field's cue with digits masked, with the
+    number of messages and an example.
+    """
     return failing_wordings(_notes(spark, data_dir))
 
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable sample of accepted and rejected messages for checking the extraction by eye."""
+    """Draw a repeatable sample of accepted and rejected messages for checking the extraction by eye.
+
+    Up to 50 messages per `outcome`, which is `accepted` or the first reason for rejecting them.
+    """
     return sample_by_outcome(_notes(spark, data_dir), seed=seed)

@@ -88,16 +88,25 @@ def dimension_staleness(orders: DataFrame, dimensions: Mapping[Dimension, DataFr
 
 
 def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List stored orders that passed cleaning but are implausible, incomplete or loaded twice."""
+    """List stored orders that passed cleaning but are implausible, incomplete or loaded twice.
+
+    One row per order and broken `rule`: one of the `row_rules`, or `repeated_order`.
+    """
     return rule_violations(CAR_ORDERS.read(spark, data_dir))
 
 
 def order_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the columns that are offered to SQL users."""
+    """Profile the columns that are offered to SQL users.
+
+    One row per column with its nulls, empty strings, distinct values, and least and greatest value as text.
+    """
     return profile_columns(CAR_ORDERS.read(spark, data_dir))
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how stale the inherited dimensions are before facts are built against them."""
+    """Measure how stale the inherited dimensions are before facts are built against them.
+
+    One row per `dimension`. Its `unmatched_orders` are those that would get a null key.
+    """
     inherited = {dimension: dimension.inherited.read(spark, data_dir) for dimension in DIMENSIONS}
     return dimension_staleness(CAR_ORDERS.read(spark, data_dir), inherited)

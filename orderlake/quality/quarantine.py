@@ -39,8 +39,8 @@ def quarantine(warehouse: Warehouse, notes: DataFrame) -> DataFrame:
     accepted, quarantined = side_by_side(
         warehouse.spark, lambda table: warehouse.overwrite(table, contents[table]), contents
     )
-    stored = accepted.select("note_id").union(quarantined.select("note_id"))
-    kept, received = side_by_side(warehouse.spark, lambda ids: ids.count(), [stored, notes.select("note_id").distinct()])
+    note_ids = [accepted.select("note_id").union(quarantined.select("note_id")), notes.select("note_id").distinct()]
+    kept, received = side_by_side(warehouse.spark, lambda ids: ids.count(), note_ids)
     if kept != received:
         raise IntegrityError(f"{received} notes were received but {kept} accepted or quarantined.")
     return quarantined
@@ -52,12 +52,20 @@ def recover_orders(rejects: DataFrame, fields: Sequence[Field] = LENIENT_FIELDS)
 
 
 def quarantine_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the messages that the critical-field check would drop, apart from the accepted ones."""
+    """Keep the messages that the critical-field check would drop, apart from the accepted ones.
+
+    Stores both tables and returns the quarantine: one row per rejected message, as received, with a flag
+    for each missing field.
+    """
     return quarantine(Warehouse.of_session(spark), ORDER_NOTES.read(spark, data_dir))
 
 
 def recover_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win back rejected messages whose dates or city are merely written in another way."""
+    """Win back rejected messages whose dates or city are merely written in another way.
+
+    Stores and returns one clean order per message that the `LENIENT_FIELDS` can read. A day that does not
+    exist is never guessed.
+    """
     notes = use_all_cores(ORDER_NOTES.read(spark, data_dir))
     rejects = extract_from_notes(notes, order_fields(*CRITICAL_FIELDS)).where(is_rejected())
     return Warehouse.of_session(spark).overwrite(RECOVERED_NOTES, recover_orders(rejects))

@@ -72,10 +72,18 @@ def mix_shifts(orders: DataFrame, columns: Sequence[str] = MIX_COLUMNS) -> DataF
 
 
 def monthly_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long after shipment orders are stored, and so how long a month's figures keep changing."""
+    """Show how long after shipment orders are stored, and so how long a month's figures keep changing.
+
+    One row per `shipment_month` with the median, 99th percentile and longest lag in days, and the share of
+    orders that took more than 30.
+    """
     return load_lags(CAR_ORDERS.read(spark, data_dir))
 
 
 def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the monthly shift in countries, brands and modes, which reveals a lost sender or new wording."""
+    """Measure the monthly shift in countries, brands and modes, which reveals a lost sender or new wording.
+
+    One row per `order_month` and column with the `shift_pct` against the month before, and how many values
+    appeared and disappeared.
+    """
     return mix_shifts(CAR_ORDERS.read(spark, data_dir))

@@ -80,30 +80,51 @@ def adjusted_delays(orders: DataFrame, factors: Sequence[str] = DELAY_FACTORS, s
 
 
 def highest_delay_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when the longest delay happened."""
+    """Find when the longest delay happened.
+
+    One row per order with the greatest delay, all ties included, with both its dates.
+    """
     return longest_delays(CAR_ORDERS.read(spark, data_dir))
 
 
 def monthly_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the mean delay of each month in which orders were placed."""
+    """Report the mean delay of each month in which orders were placed.
+
+    One row per `year` and `month`. Orders with an unknown delay are counted but not averaged.
+    """
     return delay_by_month(CAR_ORDERS.read(spark, data_dir))
 
 
 def rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the 28-day late share and mean delay of each country and transport mode."""
+    """Follow the 28-day late share and mean delay of each country and transport mode.
+
+    One row per country, mode and day with shipments. Every order in the window weighs the same.
+    """
     return rolling_lateness(CAR_ORDERS.read(spark, data_dir))
 
 
 def delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List orders whose delay is extreme for their country and transport mode."""
+    """List orders whose delay is extreme for their country and transport mode.
+
+    One row per order above `limit_days`, which lies three interquartile ranges above the third quartile of
+    the lane's delayed orders.
+    """
     return extreme_delays(CAR_ORDERS.read(spark, data_dir))
 
 
 def release_check_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how skipped inventory or payment checks go with lateness."""
+    """Show how skipped inventory or payment checks go with lateness.
+
+    One row per transport mode and combination of checks. `late_ratio` compares its late share with that of
+    the mode's fully checked orders.
+    """
     return check_impact(CAR_ORDERS.read(spark, data_dir))
 
 
 def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate how much delay goes with the transport mode, the country and the brand."""
+    """Separate how much delay goes with the transport mode, the country and the brand.
+
+    One row per `factor` and `member`. Unlike `avg_delay`, `adjusted_delay` does not blame a brand for being
+    shipped by a slow mode or to a slow country.
+    """
     return adjusted_delays(CAR_ORDERS.read(spark, data_dir))

@@ -54,10 +54,17 @@ def monthly_brand_shares(orders: DataFrame) -> DataFrame:
 
 
 def top_models_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the three most ordered car models in each country."""
+    """Find the three most ordered car models in each country.
+
+    One row per country and `position`, with the model's orders and share. Ties go by brand and model name.
+    """
     return leading_models(CAR_ORDERS.read(spark, data_dir))
 
 
 def brand_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each brand's monthly orders, share of all orders and growth."""
+    """Follow each brand's monthly orders, share of all orders and growth.
+
+    One row per brand and month with orders, compared with the month before and the same month a year
+    earlier.
+    """
     return monthly_brand_shares(CAR_ORDERS.read(spark, data_dir))

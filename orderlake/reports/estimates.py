@@ -72,15 +72,25 @@ def estimate_frequent_locations(orders: DataFrame, share: float = 0.005, error:
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many members each dimension needs, per order year and overall."""
+    """Estimate how many members each dimension needs, per order year and overall.
+
+    One row per `dimension` and `period`. It takes one pass and shuffles only sketches, so it is a cheap
+    look ahead before a rebuild.
+    """
     return estimate_members(CAR_ORDERS.read(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of time to shipment for every country and transport mode."""
+    """Estimate the median and the tail of time to shipment for every country and transport mode.
+
+    One row per country and mode with its exact order count and the 50th, 90th and 99th percentile in days.
+    """
     return estimate_durations(CAR_ORDERS.read(spark, data_dir))
 
 
 def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the locations that place a large share of all orders, without counting the long tail."""
+    """Find the locations that place a large share of all orders, without counting the long tail.
+
+    One row per location with about half a percent of all orders or more, with its `estimated_orders`.
+    """
     return estimate_frequent_locations(CAR_ORDERS.read(spark, data_dir))

@@ -143,27 +143,44 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
 
 
 def transport_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare transport modes by lateness and by typical and worst-case time to shipment."""
+    """Compare transport modes by lateness and by typical and worst-case time to shipment.
+
+    One row per mode with its late share, mean delay and the exact 50th, 90th and 99th percentile in days.
+    """
     return mode_performance(CAR_ORDERS.read(spark, data_dir))
 
 
 def location_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the summary figures down by country and city, with subtotals and a grand total."""
+    """Break the summary figures down by country and city, with subtotals and a grand total.
+
+    One row per city, per country and for everything, told apart by `level`.
+    """
     return kpis_by_place(CAR_ORDERS.read(spark, data_dir))
 
 
 def star_quarterly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the orders to the inherited dimensions and report them by quarter, country and mode."""
+    """Link the orders to the inherited dimensions and report them by quarter, country and mode.
+
+    One row per group with its late share, mean duration and the orders that slipped into a later quarter.
+    Orders from unknown locations or modes are kept, under null.
+    """
     orders = CAR_ORDERS.read(spark, data_dir)
     days = materialize(date_dimension(orders))
     return quarterly_figures(orders, days, LOCATION.known(spark, data_dir), TRANSPORT.known(spark, data_dir))
 
 
 def rating_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each brand how ratings fall as delays grow."""
+    """Show for each brand how ratings fall as delays grow.
+
+    One row per brand and `delay_band`, over the orders with a valid five-point rating.
+    """
     return ratings_by_delay_band(CAR_ORDERS.read(spark, data_dir))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every day how many orders were waiting in each country, and for how long."""
+    """Count for every day how many orders were waiting in each country, and for how long.
+
+    One row per country and day with open orders. An order is open from the day it is placed until the day
+    before it ships.
+    """
     return daily_backlog(CAR_ORDERS.read(spark, data_dir))

@@ -118,12 +118,12 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
 
     def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
-        """Make `rows` the content of the given partitions; one that gets no row is emptied."""
-        self._declare(table)
+        """Make `rows` the content of the given stored partitions; one that gets no row is emptied."""
+        name = self._declare(table)
         self._writer(table, rows).save(self.folder(table), mode="overwrite", partitionOverwriteMode="dynamic")
         for emptied in set(values) - partitions_of(table, rows):
             self.replace_partition(table, emptied, rows.limit(0))
-        self._refresh(table)
+        self.spark.catalog.refreshTable(name)
 
     def publish(self, table: Table) -> None:
         """Make a stored table known to a new catalog, with the columns and partitions that it was stored with."""

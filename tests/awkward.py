@@ -92,7 +92,11 @@ ODD_BODIES = [
 def wrapped(text: str, rng: random.Random) -> list[str | None]:
     """The text broken into lines at random, often between the closing words, with blank lines among them."""
     breaks = [" "] * 9 + ["  ", "\t", " \f\v", "\n", "\n", "\n\n", "\n \t\n", "\nNULL\n"]
-    spread = re.sub(" ", lambda space: rng.choice(breaks[8:] if text[: space.start()].endswith("final") else breaks), text)
+
+    def line_break(space: re.Match) -> str:
+        return rng.choice(breaks[8:] if text[: space.start()].endswith("final") else breaks)
+
+    spread = re.sub(" ", line_break, text)
     return [None if line == "NULL" else line for line in spread.split("\n")]
 
 
@@ -155,11 +159,12 @@ def _orders(rng: random.Random) -> list[dict]:
             record_created_at=rng.choice([utc(2023, 6, 30, 23, 59, 59, 999999), utc(2023, 7, 1), utc(2024, 7, 1)]),
         )
 
+    extremes = {"delay_days": 2**31 - 1, "order_date": date(1969, 12, 31), "shipment_date": date(1970, 1, 2)}
     unknowns = {"delay_days": None, "rating": None, "max_rating": None, "transport_mode": "Barge"}
     return [
         *map(random_order, range(300)),
         *[order(key, vehicle_brand="Nulla", shipment_date=date(2023, 1, 1), **unknowns) for key in (-5, 400, 2**62)],
-        *[order(key, delay_days=2**31 - 1, order_date=date(1969, 12, 31), shipment_date=date(1970, 1, 2)) for key in (500, 501)],
+        *[order(key, **extremes) for key in (500, 501)],
     ]
 
 
@@ -176,7 +181,12 @@ def contents() -> dict[str, list]:
         **_feed(rng),
         "order_notes": notes + notes[::3] * 2,
         "car_orders": _orders(rng),
-        "known_locations": [("Aldwick", "NORLAND", 0), ("Aldwick", "NORLAND", 4), ("Brume", "", -7), ("Gone", "X", 2**63 - 1)],
+        "known_locations": [
+            ("Aldwick", "NORLAND", 0),
+            ("Aldwick", "NORLAND", 4),
+            ("Brume", "", -7),
+            ("Gone", "X", 2**63 - 1),
+        ],
         "known_vehicles": [("Vexa", "T3", "Red", 3), ("", "", "Red", 0), ("Vexa", "T3", "red", 9)],
         "known_transports": [("Rail", -2), ("", -1)],
         "model_replies": replies + replies[::4],

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators.joins import BROADCAST_SETTING
 from orderlake.sources import datasets
 from orderlake.sources.datasets import Dataset
 
@@ -157,7 +158,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 
 
 def split_every(size: int) -> dict[str, str]:

@@ -35,7 +35,10 @@ def test_every_question_gets_a_status_and_failures_stop_nothing(spark, published
         (f"```sql\nSELECT city, rating, order_key, is_late_delivery FROM {ORDERS};;\n```", ("ok", 2, 4, 7.0)),
         (f"SELECT city, city, NULL, make_interval(1), 1.5 `a b` FROM {ORDERS} -- note", ("ok", 2, 5, 3.0)),
         (f"SELECT rating FROM {ORDERS} WHERE city = 'a;b'", ("ok", 0, 1, None)),
-        (f"SELECT * FROM (WITH o AS (SELECT * FROM {ORDERS}) SELECT count(*) FROM o, VALUES (1), (2))", ("ok", 1, 1, 4.0)),
+        (
+            f"SELECT * FROM (WITH o AS (SELECT * FROM {ORDERS}) SELECT count(*) FROM o, VALUES (1), (2))",
+            ("ok", 1, 1, 4.0),
+        ),
         (f"SELECT struct(city, city), explode(array(1, 2)) FROM {ORDERS}", ("ok", 4, 2, 6.0)),
         (f"SELECT 1 FROM {ORDERS}; DROP TABLE {ORDERS}", failed),
         (f"SELECT price FROM {ORDERS}", failed),
@@ -46,7 +49,8 @@ def test_every_question_gets_a_status_and_failures_stop_nothing(spark, published
     ]
     questions = frame(spark, SAVED_QUESTIONS, [(number, "?", case[0]) for number, case in enumerate(cases)])
     assert_same_rows(answer_questions(published, questions), [(number, *case[1]) for number, case in enumerate(cases)])
-    assert_same_rows(spark.read.parquet(answer_folder(published, 0)), [("Aldwick", 4, 1, False), ("Brume", None, 2, False)])
+    first_answer = spark.read.parquet(answer_folder(published, 0))
+    assert_same_rows(first_answer, [("Aldwick", 4, 1, False), ("Brume", None, 2, False)])
     assert spark.table(ORDERS).count() == 2
 
 
@@ -78,7 +82,8 @@ def test_saved_answers_agree_with_another_engine(spark):
     for question_id, *_ in answered:
         result = run_sql(statements[question_id].replace(ORDERS, "car_orders"), data_dir)
         numbers = [cell for row in rows_of(result) for cell in row if type(cell) in (int, float)]
-        expected.append((question_id, "ok", result.num_rows, result.num_columns, float(sum(numbers)) if numbers else None))
+        total = float(sum(numbers)) if numbers else None
+        expected.append((question_id, "ok", result.num_rows, result.num_columns, total))
     assert len(answered) >= 10
     assert_same_rows(answered, expected)
 
@@ -93,7 +98,8 @@ def test_the_model_is_asked_once_per_question_that_the_log_cannot_answer(spark):
         reply = "```sql\nSELECT count(*) FROM silver.car_orders_clean\n```"
         return json.dumps({"choices": [{"message": {"content": reply}}]})
 
-    log = frame(spark, MODEL_REPLIES, [(1, None, "Cities?", f"SELECT city FROM {ORDERS}"), (2, None, "How many?", "No.")])
+    logged = [(1, None, "Cities?", f"SELECT city FROM {ORDERS}"), (2, None, "How many?", "No.")]
+    log = frame(spark, MODEL_REPLIES, logged)
     questions = frame(spark, "question string", zip([" cities? ", "How many?", "how  many?", "Weather?", "", None]))
     drafts = draft_statements(questions, log, model).drop("question")
     expected = [

@@ -51,6 +51,13 @@ def test_run_stores_the_table_in_the_named_warehouse(cli, tmp_path):
     assert list(tmp_path.glob("warehouse/gold/brand_performance/*.parquet"))
 
 
+def test_run_passes_a_cutoff_only_to_jobs_that_take_one(cli, tmp_path):
+    data_dir = write_data(tmp_path, car_orders=[order(1)])
+    assert "2024-02-01" in cli("run", "brand_demand_forecast", data_dir, "--cutoff", "2024-02-01")
+    with pytest.raises(SystemExit, match="takes no --cutoff"):
+        cli("run", "dim_date", data_dir, "--cutoff", "2024-02-01")
+
+
 def test_loads(spark, cli, tmp_path):
     feed = {"feed_files": [(1, "a.txt", utc(2024, 1, 1))], "feed_lines": line_rows({1: order_file("Vexa")})}
     data_dir = write_data(tmp_path, car_orders=[order(1)], **feed)

@@ -20,7 +20,7 @@ def orders(data_dir):
 
 
 def test_dimension_sizes(spark, data_dir, orders):
-    periods = {str(year): rows for year, rows in orders.groupby([day.year for day in orders.order_date] or "order_date")}
+    periods = {str(year): rows for year, rows in orders.groupby(orders.order_date.map(lambda day: day.year))}
     expected = {}
     for period, rows in {**periods, **({"all": orders} if periods else {})}.items():
         expected["date", period] = len({*rows.order_date, *rows.shipment_date}), len(rows)

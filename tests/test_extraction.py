@@ -84,7 +84,8 @@ def test_only_critical_fields_reject_an_order(spark):
     rejected = [prose(ordered="?"), prose(shipped="?"), prose(place="St. Aldwick, Norland"), None]
     kept = prose(vehicle="?", transport="?", delay="?", rating="?", shipped="January 1, 2024")
     (survivor,) = read(spark, [*rejected, kept], then=clean_orders).values()
-    assert (survivor["vehicle_brand"], survivor["is_late_delivery"], survivor["delivery_duration_days"]) == ("", None, -4)
+    expected = {"vehicle_brand": "", "is_late_delivery": None, "delivery_duration_days": -4}
+    assert {name: survivor[name] for name in expected} == expected
 
 
 def test_filtering_on_a_field_does_not_match_its_pattern_twice(spark):

@@ -15,7 +15,13 @@ from tests.texts import line_rows, order_file
 
 @pytest.fixture
 def lines(spark):
-    files = {1: order_file("One", "Two"), 2: order_file("Three"), 3: order_file("Four"), 4: ["no order"], 9: order_file("Stray")}
+    files = {
+        1: order_file("One", "Two"),
+        2: order_file("Three"),
+        3: order_file("Four"),
+        4: ["no order"],
+        9: order_file("Stray"),
+    }
     return frame(spark, FEED_LINES, line_rows(files))
 
 
@@ -91,7 +97,8 @@ def test_facts_are_upserted_after_the_members_they_need(spark, warehouse, break_
 
 def test_a_late_order_restates_its_month_once(spark, warehouse, break_off):
     may, june = date(2023, 5, 1), date(2023, 6, 1)
-    first = frame(spark, CAR_ORDERS, [order(1, order_date=may), order(2, order_date=june, delay_days=None, rating=None)])
+    unrated = order(2, order_date=june, delay_days=None, rating=None)
+    first = frame(spark, CAR_ORDERS, [order(1, order_date=may), unrated])
     second = frame(spark, CAR_ORDERS, [order(3, order_date=may.replace(day=31), delay_days=3, rating=None)])
 
     order_loads.load_gold(warehouse, first, 1)

@@ -36,7 +36,8 @@ def errors_of(result, orders, outcome):
 
 
 def test_late_risk_beats_the_late_share_of_the_mode(spark, sample, orders):
-    model, baseline = errors_of(predictors.late_delivery_risk(spark, sample), orders, orders.is_late_delivery.astype(float))
+    was_late = orders.is_late_delivery.astype(float)
+    model, baseline = errors_of(predictors.late_delivery_risk(spark, sample), orders, was_late)
     assert (model**2).mean() <= 0.95 * (baseline**2).mean()
 
 
@@ -114,7 +115,8 @@ def test_service_segments_are_tight(spark, sample, orders):
     figures = result.toPandas().set_index("segment")[["late_pct", "avg_duration_days", "avg_rating"]]
     scaled = (figures - figures.mean()) / figures.std()
     assert set(scaled.index) == {0, 1, 2, 3}
-    assert np.square(scaled - scaled.groupby("segment").transform("mean")).sum().sum() <= 0.55 * np.square(scaled).sum().sum()
+    from_own_centre = scaled - scaled.groupby("segment").transform("mean")
+    assert np.square(from_own_centre).sum().sum() <= 0.55 * np.square(scaled).sum().sum()
 
 
 @pytest.mark.parametrize("cities", ["", "A", "AB"])
@@ -144,5 +146,6 @@ def test_modes_are_recovered_from_the_new_wording(spark, sample):
 
 @pytest.mark.parametrize(("known", "expected"), [([], None), ([(1, None, prose())], "air cargo")])
 def test_a_note_of_unknown_words_gets_the_usual_mode(spark, tmp_path, known, expected):
-    data_dir = write_data(tmp_path, order_notes=[*known, (2, None, "Zzz"), (2, None, "Zzz"), (3, None, " \n"), (4, None, None)])
+    notes = [*known, (2, None, "Zzz"), (2, None, "Zzz"), (3, None, " \n"), (4, None, None)]
+    data_dir = write_data(tmp_path, order_notes=notes)
     assert_same_rows(wording.recover_transport_mode(spark, data_dir), [(2, expected)])

@@ -34,7 +34,10 @@ def test_known_cuts(spark):
         2: (["a final", None, " \t", "release.", "b"], ["a final release.", "b"]),
         3: (["a final release.b Final Release. c"], ["a final release.b Final Release. c"]),
         4: (["a final release. b final release. c"], ["a final release. b final release. c"]),
-        5: (["3.5 litres final release. 1. 2. x final release. 12."], ["5 litres final release.", "2. x final release.", ""]),
+        5: (
+            ["3.5 litres final release. 1. 2. x final release. 12."],
+            ["5 litres final release.", "2. x final release.", ""],
+        ),
         6: (["release. a", "half final"], ["release. a half final"]),
         7: (["release.", ""], ["release."]),
         8: (["", None, "  "], []),
@@ -51,13 +54,17 @@ def test_any_blocking_gives_the_records_of_the_whole_text(files, lines, blocking
 
 
 def test_record_keys_are_unique_and_independent_of_blocking(spark):
+    texts = F.lit(["a final release. b final", "release.", "c", "d final release."])
     # Far more files than key shards, so that files have to share them.
     lines = spark.range(30_000).select(
         F.expr("id div 3").alias("file_id"),
         F.col("id").alias("line_no"),
-        F.lit(["a final release. b final", "release.", "c", "d final release."])[F.pmod(F.hash("id"), 4)].alias("value"),
+        texts[F.pmod(F.hash("id"), 4)].alias("value"),
+    )
+    coarse, fine = (
+        rows_of(segment(lines, *blocking).select("file_id", "record_no", "record_key"))
+        for blocking in [(1024, 4096), (1, 1)]
     )
-    coarse, fine = (rows_of(segment(lines, *b).select("file_id", "record_no", "record_key")) for b in [(1024, 4096), (1, 1)])
     assert coarse == fine
     assert len({key for _, _, key in coarse}) == len(coarse)
     assert min(key for _, _, key in coarse) > 0

@@ -36,7 +36,8 @@ def test_bronze_keeps_every_non_empty_line_in_reading_order(spark, warehouse, tm
 def test_a_file_read_in_several_splits_is_listed_once(spark, tmp_path):
     landing_dir = land_files(tmp_path, {1: ["é", "", " "] * 100, 2: [""]})
     with settings(spark, split_every(50)):
-        assert_same_rows(list_files(read_lines(spark, landing_dir)).select("file_id", "file_size", "kept_lines"), [(1, 600, 200)])
+        listing = list_files(read_lines(spark, landing_dir))
+        assert_same_rows(listing.select("file_id", "file_size", "kept_lines"), [(1, 600, 200)])
 
 
 def test_files_need_no_id_in_their_name_and_may_be_nested_or_compressed(spark, tmp_path):
@@ -79,13 +80,14 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, warehouse, session
 
 def test_what_a_killed_write_left_behind_is_never_published(spark, warehouse):
     # Made-up output of tasks that had finished when their application was killed.
-    finished_task = "_temporary/0/task_20240101000000_0001_m_000000"
+    task = "_temporary/0/task_20240101000000_0001_m_000000"
     numbers, parts = warehouse.folder(NUMBERS), warehouse.folder(PARTS)
-    for leftover in (f"{numbers}/{finished_task}", f"{parts}/{finished_task}/part=1", f"{parts}/part=1/{finished_task}"):
+    for leftover in (f"{numbers}/{task}", f"{parts}/{task}/part=1", f"{parts}/part=1/{task}"):
         spark.range(100, 103).write.parquet(leftover)
 
     warehouse.append(NUMBERS, spark.range(1))
     warehouse.replace_partition(PARTS, 1, spark.range(1))
+    warehouse.replace_partition(PARTS, 2, spark.range(5))
     warehouse.replace_partitions(PARTS, [2], frame(spark, PARTS.schema, [(0, 2)]))
     warehouse.append(PARTS, frame(spark, PARTS.schema, [(0, 3)]))
     assert rows_of(warehouse.read(NUMBERS)) == [(0,)]

@@ -37,7 +37,8 @@ def test_a_dimension_has_each_member_once_under_a_repeatable_key(spark, data_dir
 def test_order_keys_are_unique_and_repeatable_and_a_run_has_one_time(spark, awkward_dir):
     first, second = (silver.silver_orders(spark, awkward_dir) for _ in range(2))
     assert_same_rows(first.drop("record_created_at"), second.drop("record_created_at"))
-    counts = first.agg(F.count_distinct("order_key"), F.count("record_created_at"), F.count_distinct("record_created_at"))
+    stamp = "record_created_at"
+    counts = first.agg(F.count_distinct("order_key"), F.count(stamp), F.count_distinct(stamp))
     assert counts.first() == (first.count(), first.count(), 1)
 
 

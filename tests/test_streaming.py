@@ -80,7 +80,8 @@ def test_records_are_carried_across_batches(warehouse, deliver):
 
 def test_a_redelivered_message_is_stored_once(warehouse, deliver):
     first, undated = (1, utc(2024, 1, 1), prose()), (2, None, prose())
-    deliver(ORDER_NOTES, orders.clean_notes, [first, first, undated], [undated, (3, utc(2020, 1, 1), prose()), (4, None, "?")])
+    later = [undated, (3, utc(2020, 1, 1), prose()), (4, None, "?")]
+    deliver(ORDER_NOTES, orders.clean_notes, [first, first, undated], later)
     stored = warehouse.read(orders.STREAMED_ORDERS).select("note_id", "city")
     assert_same_rows(stored, [(note_id, "New Aldwick") for note_id in (1, 2, 3)])
 
@@ -110,7 +111,8 @@ def test_orders_with_unknown_members_are_held_in_full(spark, warehouse, deliver,
         orders.whereabouts(warehouse).select("order_key", "location_key", "transport_key", "held"),
         [(1, 0, -2, False), (2, None, -2, True), (3, 0, -2, False), (4, 0, None, True)],
     )
-    assert_same_rows(warehouse.read(orders.HELD_ORDERS).select(PUBLISHED_ORDERS.columns), frame(spark, CAR_ORDERS, unknown))
+    held = warehouse.read(orders.HELD_ORDERS).select(PUBLISHED_ORDERS.columns)
+    assert_same_rows(held, frame(spark, CAR_ORDERS, unknown))
 
 
 def test_held_orders_are_released_once_their_members_are_known(spark, warehouse, deliver, monkeypatch):
@@ -138,7 +140,11 @@ def test_held_orders_are_released_once_their_members_are_known(spark, warehouse,
 
 def test_a_late_message_restates_its_day(warehouse, deliver):
     early = (1, utc(2024, 1, 1, 23, 59, 59), prose())
-    late = [(3, utc(2024, 1, 1), prose(delay="0 days", rating="?")), (4, utc(2024, 1, 1), prose(shipped="?")), (5, None, prose())]
+    late = [
+        (3, utc(2024, 1, 1), prose(delay="0 days", rating="?")),
+        (4, utc(2024, 1, 1), prose(shipped="?")),
+        (5, None, prose()),
+    ]
     deliver(ORDER_NOTES, monitors.track_daily_kpis, [early, (2, utc(2024, 9, 1), None)], [early, *late])
     expected = [(date(2024, 1, 1), 3, 2, 1, 50.0, 4.0), (date(2024, 9, 1), 1, 0, 1, None, None)]
     assert_same_rows(warehouse.read(monitors.DAILY_KPIS), expected)

@@ -22,9 +22,9 @@ def ingest(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     return warehouse.overwrite(RAW_LINES, bronze_rows(read_lines(warehouse.spark, landing_dir)))
 
 
-def check_file_ids(bronze: DataFrame) -> None:
+def check_file_ids(rows: DataFrame, path: str = "source_file") -> None:
     """Fail if two files share a `file_id`, since their lines would be mixed into the same records."""
-    files = bronze.select("file_id", "source_file").distinct()
+    files = rows.select("file_id", path).distinct()
     clash = files.groupBy("file_id").count().where(F.col("count") > 1).first()
     if clash:
         raise IntegrityError(f"{clash['count']} landed files have the file_id {clash['file_id']}.")

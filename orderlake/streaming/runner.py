@@ -12,13 +12,19 @@ from orderlake.sources.scratch import short_lived_results
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 # State lies on disk, where it can outgrow the heap, and a batch uploads only its changes to it.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# In a mounted folder, the default way of saving progress starts several processes for every file.
+_MOUNTED_FOLDER_SETTINGS = {
+    **_SETTINGS,
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _SALTS = 256
 
 
@@ -54,15 +60,17 @@ def start(
         with short_lived_results():
             store_batch(batch, batch_id)
 
+    progress_dir = warehouse.path("streams", target.name)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(store_and_tidy_up)
-        .option("checkpointLocation", warehouse.path("streams", target.name))
+        .option("checkpointLocation", progress_dir)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     # A query copies the session's settings when it starts. The session's own choices win.
     settings = stream.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if not settings.get(key, None)}
+    preferred = _MOUNTED_FOLDER_SETTINGS if progress_dir.startswith("file:") else _SETTINGS
+    defaults = {key: value for key, value in preferred.items() if not settings.get(key, None)}
     try:
         for key, value in defaults.items():
             settings.set(key, value)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans.bronze import check_file_ids
-from orderlake.plans.file_loads import APPENDED_ORDERS, load_new_files
+from orderlake.plans.file_loads import APPENDED_ORDERS, LOADED_FILES, load_new_files
 from orderlake.plans.order_loads import load_orders
 from orderlake.sources.landing import watch_lines
+from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.runner import start
 from orderlake.streaming.text import STREAMED_LINES, store_lines
@@ -28,10 +29,9 @@ def update_warehouse(
     def update(lines: DataFrame, batch_id: int) -> None:
         store_lines(warehouse, lines, batch_id)
         bronze = warehouse.read_partition(STREAMED_LINES, batch_id)
-        check_file_ids(bronze)
-        files = bronze.groupBy("file_id", F.col("source_file").alias("file_path")).agg(
-            F.min("ingestion_ts").alias("modified_at")
-        )
+        by_file = bronze.groupBy("file_id", F.col("source_file").alias("file_path"))
+        files = materialize(by_file.agg(F.min("ingestion_ts").alias("modified_at")))
+        check_file_ids(files.union(warehouse.read(LOADED_FILES).select(files.columns)), "file_path")
         newest_load = load_new_files(warehouse, files, bronze)
         for load_no in range(passed_on.last_number() + 1, newest_load + 1):
             load_orders(warehouse, warehouse.read_partition(APPENDED_ORDERS, load_no), load_no)

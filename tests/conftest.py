@@ -12,8 +12,6 @@ from tests.support import sample_dir, write_data
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The tests' jobs are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and off the full hour, to expose any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.plans import gold, star
+from orderlake.plans.file_loads import LOADED_FILES
 from orderlake.plans.refresh import TABLES, refresh_warehouse, table_sizes
 from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import update
-from tests.support import assert_same_rows, rows_of, settings, split_every
+from tests.support import assert_same_rows, frame, rows_of, settings, split_every
 from tests.texts import land_files, order_file
 
 FILES = {1: order_file("Vexa", "Orla", "VEXA"), 2: [*order_file("Orla"), "2. On May 3, 2023, a cust"], 3: [""]}
@@ -101,6 +102,13 @@ def test_updates_leave_what_a_refresh_would(warehouse, tmp_path, uninterrupted,
     assert_same_rows(*[star.read_star(target).drop(*generated) for target in (warehouse, uninterrupted)])
 
 
+def test_an_update_refuses_a_file_with_the_id_of_one_loaded_before(spark, warehouse, tmp_path):
+    earlier = frame(spark, LOADED_FILES.schema, [{"file_id": 1, "file_path": "elsewhere/file_id=1.txt"}])
+    warehouse.replace_partition(LOADED_FILES, 1, earlier)
+    with pytest.raises(StreamingQueryException, match="file_id 1"):
+        update.update_warehouse(warehouse, land_files(tmp_path, {1: FILES[1]})).awaitTermination()
+
+
 def test_an_unknown_stage_is_refused(warehouse, landing_dir):
     with pytest.raises(ValueError, match="stop_after"):
         refresh_warehouse(warehouse, landing_dir, stop_after="platinum")

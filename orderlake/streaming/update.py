@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans.bronze import check_file_ids
 from orderlake.plans.file_loads import APPENDED_ORDERS, LOADED_FILES, load_new_files
+from orderlake.plans.gold import summarize_orders
 from orderlake.plans.order_loads import load_orders
 from orderlake.sources.landing import watch_lines
 from orderlake.sources.scratch import materialize
+from orderlake.sources.tables import ORDER_SUMMARY
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.runner import start
 from orderlake.streaming.text import STREAMED_LINES, store_lines
@@ -25,6 +27,9 @@ def update_warehouse(
     Every step is safe to repeat, so a batch that breaks off anywhere is simply run again.
     """
     passed_on = warehouse.journal("updates")
+    # The summary has its one row even before the first file lands.
+    if not warehouse.exists(ORDER_SUMMARY):
+        warehouse.overwrite(ORDER_SUMMARY, summarize_orders(warehouse.read(APPENDED_ORDERS)))
 
     def update(lines: DataFrame, batch_id: int) -> None:
         store_lines(warehouse, lines, batch_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,11 @@ class Journal:
         return sorted(int(name) for name in names if name.removeprefix("-").isdigit())
 
     def last_number(self) -> int:
-        """The highest numbered step or chapter, 0 if there is none."""
-        return max(self.numbers(), default=0)
+        """The last of the steps or chapters numbered 1, 2, 3 and so on, found without listing them; else 0."""
+        unused = 1
+        while unused in self:
+            unused *= 2
+        return bisect_left(range(1, unused), True, key=lambda number: number not in self)
 
     def begin_chapter(self) -> int:
         """Take the next free chapter number, for a new run of the job."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,18 +13,6 @@ from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# State lies on disk, where it can outgrow the heap, and a batch uploads only its changes to it.
-_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# In a mounted folder, the default way of saving progress starts several processes for every file.
-_MOUNTED_FOLDER_SETTINGS = {
-    **_SETTINGS,
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
 _SALTS = 256
 
 
@@ -69,7 +57,7 @@ def start(
     )
     # A query copies the session's settings when it starts. The session's own choices win.
     settings = stream.sparkSession.conf
-    preferred = _MOUNTED_FOLDER_SETTINGS if progress_dir.startswith("file:") else _SETTINGS
+    preferred = _preferred_settings(stream.sparkSession, progress_dir)
     defaults = {key: value for key, value in preferred.items() if not settings.get(key, None)}
     try:
         for key, value in defaults.items():
@@ -96,3 +84,19 @@ def keep_current(warehouse: Warehouse, target: Table, aggregate: DataFrame, ever
         warehouse.overwrite(target, summary)
 
     return start(warehouse, target, aggregate, store, every, "complete")
+
+
+def _preferred_settings(spark: SparkSession, progress_dir: str) -> dict[str, str]:
+    """State lies on disk, where it can outgrow the heap, and a batch uploads only its changes to it."""
+    preferred = {
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if progress_dir.startswith("file:"):
+        # In a mounted folder, the default way of saving progress starts several processes for every file.
+        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        preferred["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition is a state store, and Spark's 200 are far too many for one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return preferred

@@ -148,6 +148,12 @@ def test_appending_never_drops_a_managed_table(spark, warehouse):
     assert spark.table(table.name).count() == 2
 
 
+def test_a_journal_hands_out_numbers_in_turn(warehouse):
+    journal = warehouse.journal("anything")
+    assert journal.last_number() == 0
+    assert [journal.begin_chapter() for _ in range(18)] == journal.numbers() == list(range(1, 19))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files

@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, needs_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name shown by `orderlake jobs`")
-    run.add_argument("data_dir", help="folder with the input datasets")
+    run.add_argument("data_dir", help="folder with the input datasets, or the root of a warehouse")
     run.add_argument("--cutoff", type=date.fromisoformat, help="for models: the first day that they do not learn from")
     run.add_argument("--seed", type=int, help="for review_sample: which sample to draw")
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources import tables
+from orderlake.sources import filesystem, tables
+from orderlake.sources.tables import Table
+from orderlake.sources.warehouse import FORMAT_SETTING, Warehouse
 
 
 @dataclass(frozen=True)
@@ -15,13 +17,23 @@ class Dataset:
 
     name: str
     schema: str
+    stored_as: Table | None = None
+
+    @classmethod
+    def like(cls, table: Table, name: str) -> Dataset:
+        """A dataset with the columns of a warehouse table, which can stand in for it."""
+        return cls(name, table.schema, table)
 
     def path(self, data_dir: str) -> str:
         """The dataset's file or folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole dataset."""
+        """The whole dataset. In a folder that lacks it but is a warehouse, the table that stands in for it."""
+        if self.stored_as and not filesystem.exists(spark, self.path(data_dir)):
+            warehouse = Warehouse(spark, data_dir, spark.conf.get(FORMAT_SETTING, "parquet"))
+            if warehouse.exists(self.stored_as):
+                return warehouse.read(self.stored_as).select(self.stored_as.columns)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def watch(self, spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,10 +52,10 @@ FEED_FILES = Dataset("feed_files", "file_id bigint, file_path string, modified_a
 ORDER_NOTES = Dataset("order_notes", "note_id bigint, sent_at timestamp, record string")
 
 # Clean orders and dimensions that earlier loads stored.
-CAR_ORDERS = Dataset("car_orders", tables.PUBLISHED_ORDERS.schema)
-KNOWN_LOCATIONS = Dataset("known_locations", tables.DIM_LOCATION.schema)
-KNOWN_VEHICLES = Dataset("known_vehicles", tables.DIM_VEHICLE.schema)
-KNOWN_TRANSPORTS = Dataset("known_transports", tables.DIM_TRANSPORT.schema)
+CAR_ORDERS = Dataset.like(tables.PUBLISHED_ORDERS, "car_orders")
+KNOWN_LOCATIONS = Dataset.like(tables.DIM_LOCATION, "known_locations")
+KNOWN_VEHICLES = Dataset.like(tables.DIM_VEHICLE, "known_vehicles")
+KNOWN_TRANSPORTS = Dataset.like(tables.DIM_TRANSPORT, "known_transports")
 
 # The SQL assistant's logs, written at least once, and the questions kept for running again.
 MODEL_REPLIES = Dataset("model_replies", "reply_id bigint, asked_at timestamp, question string, reply string")

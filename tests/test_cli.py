@@ -73,8 +73,10 @@ def test_stream(spark, cli, tmp_path):
     assert rows_of(spark.table("bronze.car_orders_raw").select("value")) == [("a",), ("b",)]
 
 
-def test_update_and_then_ask(spark, cli, tmp_path):
+def test_update_and_then_report_and_ask(spark, cli, tmp_path):
     cli("update", land_files(tmp_path, {1: order_file("Vexa", "Orla")}))
+    cli("run", "star_quarterly_report", str(tmp_path / "warehouse"), "--output", str(tmp_path / "report"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [(2024, 1, "NORLAND", "Air Cargo", 2, 100, 4, 0)]
     spark.sql("DROP TABLE silver.car_orders_clean")
 
     # A file with a made-up response stands in for the language-model service.

@@ -85,7 +85,7 @@ def load_gold(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
     """Merge a load into the monthly, overall and brand figures. False if it was applied before.
 
     No earlier order is read: the figures are derived again from the totals of all loads, which also
-    restates an old month when orders for it come late.
+    restates an old month when orders for it come late. An order that two loads bring counts twice.
     """
     applied = warehouse.journal("gold_loads")
     if load_no in applied:

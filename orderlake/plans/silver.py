@@ -72,5 +72,5 @@ def silver_sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The table's earlier content is replaced; values and types stay as they are.
     """
     warehouse = Warehouse.of_session(spark)
-    warehouse.overwrite(PUBLISHED_ORDERS, CAR_ORDERS.read(spark, data_dir))
+    warehouse.overwrite(PUBLISHED_ORDERS, CAR_ORDERS.read_own_files(spark, data_dir))
     return spark.sql(f"SELECT * FROM {warehouse.sql_name(PUBLISHED_ORDERS)}")

@@ -34,6 +34,10 @@ class Dataset:
             warehouse = Warehouse(spark, data_dir, spark.conf.get(FORMAT_SETTING, "parquet"))
             if warehouse.exists(self.stored_as):
                 return warehouse.read(self.stored_as).select(self.stored_as.columns)
+        return self.read_own_files(spark, data_dir)
+
+    def read_own_files(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The dataset and never its stand-in, for a job that is about to overwrite that table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def watch(self, spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from orderlake.assistant.client import NAME_SETTING, URL_SETTING
 from orderlake.cli import main
@@ -51,6 +52,13 @@ def test_run_stores_the_table_in_the_named_warehouse(cli, tmp_path):
     assert list(tmp_path.glob("warehouse/gold/brand_performance/*.parquet"))
 
 
+def test_publishing_a_warehouse_onto_itself_fails_and_keeps_its_orders(spark, cli, tmp_path):
+    cli("run", "silver_sql_scan", write_data(tmp_path, car_orders=[order(1)]))
+    with pytest.raises(AnalysisException, match="car_orders.parquet"):
+        cli("run", "silver_sql_scan", str(tmp_path / "warehouse"))
+    assert rows_of(spark.table("silver.car_orders_clean").select("order_key")) == [(1,)]
+
+
 def test_run_passes_a_cutoff_only_to_jobs_that_take_one(cli, tmp_path):
     data_dir = write_data(tmp_path, car_orders=[order(1)])
     assert "2024-02-01" in cli("run", "brand_demand_forecast", data_dir, "--cutoff", "2024-02-01")

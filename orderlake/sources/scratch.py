@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -34,9 +34,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orderlake/{label}-{uuid.uuid4().hex}"
 
 
+def removable_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], object]]:
+    """A new folder inside the shared one that lasts as long as the application, and a function to remove it sooner."""
+    return filesystem.create_temporary_folder(spark, f"{shared_folder(spark)}/orderlake", label)
+
+
 def temporary_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside the shared one. It lasts as long as the application or `short_lived_results`."""
-    folder, remove = filesystem.create_temporary_folder(spark, f"{shared_folder(spark)}/orderlake", label)
+    folder, remove = removable_folder(spark, label)
     if cleanups := _CLEANUPS.get():
         cleanups.callback(remove)
     return folder

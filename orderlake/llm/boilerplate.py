@@ -33,12 +33,12 @@ def visible_text(html: Column) -> Column:
     return F.array_join(F.array_remove(F.transform(F.split(text, "\n"), _trimmed), ""), "\n")
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Each row of `pages` (`host`, `text`) without the lines that are on over `max_ratio` of its host's pages.
 
-    Lines are compared without the blanks around them and count once per page. One that is on fewer than
-    `min_pages` pages always stays, or a small site would lose everything. Adds or replaces `n_lines`, as they
-    were, and `n_dropped`.
+    The default ratio is low because sites rotate their menus, adverts and footers. Lines are compared without
+    the blanks around them and count once per page. One that is on fewer than `min_pages` pages always stays, or
+    a small site would lose everything. Adds or replaces `n_lines`, as they were, and `n_dropped`.
 
     Blank lines stay. A page without a host belongs to no site and is unchanged. A null text stays null, has no
     lines and does not count as a page. Repeated rows count as so many pages.

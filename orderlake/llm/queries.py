@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import boilerplate, chat, decontamination, mixing, sharding
-from orderlake.llm.datasets import BENCHMARK, CONVERSATIONS, DOCUMENTS, PAGES
+from orderlake.llm import boilerplate, chat, decontamination, mixing, sharding, token_store, toxicity
+from orderlake.llm.datasets import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, is_held_out
+from orderlake.llm.embedding_duplicates import link_embeddings
+from orderlake.llm.katz import fit_katz
+from orderlake.llm.near_duplicates import find_near_duplicates
+from orderlake.llm.vocabulary import encode_corpus
 from orderlake.sources.scratch import temporary_folder
 
 
@@ -24,6 +28,47 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many of its label nearly equal it, its component, and whether it is the one to keep."""
+    return link_embeddings(EMBEDDINGS.read(spark, data_dir))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the size of its shingle set, its component, and whether it is the one to keep."""
+    return find_near_duplicates(DOCUMENTS.read(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its score and predicted label, from a model that has not seen the labels of a held-out fifth."""
+    documents = DOCUMENTS.read(spark, data_dir)
+    model = toxicity.fit_toxicity(documents, LABELS.read(spark, data_dir).where(~is_held_out(5)))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", is_held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a trigram model that has not seen a held-out tenth."""
+    corpus = encode_corpus(DOCUMENTS.read(spark, data_dir), trains=~is_held_out(10))
+    model = fit_katz(corpus, temporary_folder(spark, "katz"))
+    return model.score(corpus).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.counts.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def token_store_index(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFrame:
+    """Write all documents to a token store, and decode it again: each one's start, length and checksum."""
+    folder = f"{temporary_folder(spark, 'tokens')}/store"
+    token_store.write_token_store(DOCUMENTS.read(spark, data_dir), folder, token_store.default_tokenizer(), end_id)
+    return token_store.read_token_store(spark, folder, with_ids=False)
+
+
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training example for each assistant reply."""
     return chat.expand_replies(CONVERSATIONS.read(spark, data_dir))

@@ -2,10 +2,10 @@
 
 Three models predict the next id. Order 0 counts how often each id has occurred in the block. Orders 1 and 2
 remember which id followed the last one, and the last two. An id's probability is their weighted sum, and the
-weights follow how often each order has been right in the same situation. Everything is reset for every block.
+weights follow how much each order has helped in the same situation. Everything is reset for every block.
 
 Because blocks are independent, many are coded at once: each is a lane of numpy arrays, and one step codes one id
-in every lane. The arithmetic is on integers, so a block decodes alike on any machine and beside any others.
+in every lane. The arithmetic is exact, so a block decodes alike on any machine and beside any others.
 
 A block is a seal, a header, its distinct ids as varint gaps, and the coder's output in big-endian 3-byte words.
 """
@@ -31,8 +31,9 @@ _SEAL, _HEADER = "<4sI", "<IHH"
 # Probabilities are parts of 2^22. The range stays below 2^52, where dividing doubles is still exact.
 _PROBABILITY_BITS, _WORD_BITS, _FLOOR_BITS = 22, 24, 28
 _FULL_RANGE = 1 << (_FLOOR_BITS + _WORD_BITS)
-# Orders 1 and 2 leave at least one part to each count of order 0.
-_MOST_WEIGHT = np.int32((1 << _PROBABILITY_BITS) - 4 * MOST_IDS)
+# Orders 1 and 2 keep enough weight to recover from, and leave at least one part to each count of order 0.
+_LEAST_WEIGHT = 1 << 13
+_MOST_WEIGHT = (1 << _PROBABILITY_BITS) - 2 * _LEAST_WEIGHT - 4 * MOST_IDS
 _LEARNING_SHIFT = 6
 _PAIR_SLOTS = 1024
 # A remembered id carries in its two low bits whether it is none yet (0), new (1), or was right last time (2).
@@ -195,11 +196,14 @@ class _Mixture:
         self._last, self._follower = symbol, record["follower"].copy()
 
         weight_1, weight_2 = self._weight_1, self._weight_2
-        self._weights_1[self._situation] = weight_1 + ((hit_1 > hit_2) * _MOST_WEIGHT - weight_1 >> _LEARNING_SHIFT)
-        self._weights_2[self._situation] = weight_2 + (hit_2 * _MOST_WEIGHT - weight_2 >> _LEARNING_SHIFT)
+        from_1, from_2 = weight_1 * hit_1, weight_2 * hit_2
+        share = self._weight_0 * record["count"] + from_1 + from_2
+        # Each weight moves towards its order's part in the symbol's probability: online expectation maximisation.
+        scale = ((_MOST_WEIGHT << 8) / share).astype(np.int32)
+        for weights, weight, part in ((self._weights_1, weight_1, from_1), (self._weights_2, weight_2, from_2)):
+            weights[self._situation] = weight + ((part * scale >> 8) + _LEAST_WEIGHT - weight >> _LEARNING_SHIFT)
         extra_below = weight_1 * (self._guess_1 < symbol) + weight_2 * (self._guess_2 < symbol)
-        extra = weight_1 * hit_1 + weight_2 * hit_2
-        return self._weight_0 * record["below"] + extra_below, self._weight_0 * record["count"] + extra
+        return self._weight_0 * record["below"] + extra_below, share
 
     def _start_in_order_0(self, symbol: np.ndarray) -> np.ndarray:
         return self._weight_0 * self._records.take(self._first_record + symbol)["below"]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlake.llm.arrays import bounds_of, portions
 from orderlake.llm.frames import once_per_worker
@@ -26,8 +27,16 @@ from orderlake.llm.range_coder import MOST_IDS, decode_blocks, encode_blocks
 from orderlake.llm.tokenizing import TextEncoder
 from orderlake.llm.words import text_portions
 
-FRAME_SCHEMA = "part int, offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<int>, blocks array<binary>"
-
+_FRAME = pa.schema(
+    {
+        "part": pa.int32(),
+        "offset": pa.int64(),
+        "n_ids": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "lengths": pa.list_(pa.int32()),
+        "blocks": pa.list_(pa.binary()),
+    }
+)
 _FRAME_IDS = 64 * MOST_IDS
 # The coder gets faster with the number of blocks that it works on at once, and needs about 0.1 MB for each.
 _IDS_AT_ONCE = 1800 * MOST_IDS
@@ -48,7 +57,8 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer_file: str, en
     encoder = once_per_worker(documents.sparkSession, partial(TextEncoder, definition))
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(partial(_encode, encoder, end_id), FRAME_SCHEMA).write.parquet(folder, compression="none")
+    frames = ordered.mapInArrow(partial(_encode, encoder, end_id), from_arrow_schema(_FRAME))
+    frames.write.parquet(folder, compression="none")
 
 
 def read_token_store(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -57,7 +67,7 @@ def read_token_store(spark: SparkSession, folder: str, with_ids: bool = True) ->
     The checksum is over the ids as little-endian 32-bit integers. Without `ids`, the store is still decoded and
     verified in full. A damaged block fails the job.
     """
-    frames = spark.read.schema(FRAME_SCHEMA).parquet(folder)
+    frames = spark.read.schema(from_arrow_schema(_FRAME)).parquet(folder)
     # One row for each task that wrote the store.
     parts = frames.groupBy("part").agg(F.sum("n_ids").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
@@ -88,10 +98,10 @@ def _plain_frames(encoder: TextEncoder, end_id: int, batches: Iterator[pa.Record
         for frame in portions(bounds, _FRAME_IDS):
             own = ids[bounds[frame.start] : bounds[frame.stop]]
             yield {
-                "part": np.int32(part),
+                "part": part,
                 "offset": offset,
                 "n_ids": len(own),
-                "doc_ids": rows["doc_id"][frame],
+                "doc_ids": rows["doc_id"][frame].to_pylist(),
                 "lengths": lengths[frame],
                 "blocks": np.split(own, range(MOST_IDS, len(own), MOST_IDS)),
             }
@@ -105,7 +115,7 @@ def _encode(
         coded = iter(encode_blocks([block for frame in frames for block in frame["blocks"]]))
         for frame in frames:
             frame["blocks"] = list(islice(coded, len(frame["blocks"])))
-            yield pa.RecordBatch.from_pylist([frame])
+            yield pa.RecordBatch.from_pylist([frame], _FRAME)
 
 
 def _decode(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

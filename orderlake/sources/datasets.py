@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources import filesystem, tables
+from orderlake.sources.landing import file_stream
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import FORMAT_SETTING, Warehouse
 
@@ -42,10 +43,7 @@ class Dataset:
 
     def watch(self, spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the rows in Parquet files that arrive anywhere below `inbox`."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(inbox)
+        return file_stream(spark, files_per_batch).schema(self.schema).parquet(inbox)
 
 
 # Lines of the landed text files, and the uploads they came in.

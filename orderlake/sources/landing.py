@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # An uploader can put a file's id into its name, as in `file_id=17.txt`.
 _ID_IN_NAME = r"^file_id=(-?[0-9]+)"
+# By default a stream skips files a week older than its newest, but one that is moved in keeps its old time.
+_ANY_AGE = f"{2**62}ms"
 
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The non-empty lines of all files below the folder, with their file's metadata and reading order."""
+    """The non-empty lines of all files below the folder, with their file's metadata and reading order.
+
+    A byte-order mark that opens a file names its encoding and is no part of the text. Anywhere else it is kept.
+    """
     text = spark.read.text(landing_dir, recursiveFileLookup=True)
     return with_reading_order(_with_file_metadata(text))
 
 
 def watch_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the non-empty lines of newly landed files, with their file's metadata."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_metadata(reader.text(landing_dir, recursiveFileLookup=True))
+    return _with_file_metadata(file_stream(spark, files_per_batch).text(landing_dir))
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that arrives anywhere below a folder, whatever its modification time."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def with_reading_order(lines: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.logic import any_of
+from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.orderlake.broadcast.maxBytes"
 BROADCAST_BYTES = 16 * 2**20
 
 ROWS_PER_SALT = 10_000
+# Salts are hashed to tasks, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 16
 # This bounds what is broadcast about frequent keys. A key beyond it is joined all the same, by a plain
 # shuffle, and holds less than one part in this many of the rows.
 MOST_FREQUENT_KEYS = 100_000
@@ -46,19 +49,19 @@ def lookup(
     """`rows.join(table, on, how)` for an inner, left, semi or anti join, with no hot key in one task.
 
     A table that fits the broadcast limit is broadcast and `rows` stay where they are. Beyond it both
-    sides are shuffled: the rows of frequent keys are spread by `row_id` over one salt per
-    `rows_per_salt` rows, and their table rows are repeated for each salt.
+    sides are shuffled: the rows of frequent keys are spread by `row_id` over salts, and their table rows
+    are repeated for each. A key gets salts for its share of the tasks, but at most one per `rows_per_salt` rows.
 
     `key_counts` (the `on` columns and `count`) saves counting `rows` when there is a cheaper source.
     """
-    on = list(on)
+    spark, on = rows.sparkSession, list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
     counts = rows.groupBy(on).count() if key_counts is None else key_counts
-    hot_keys = _most_frequent(counts.where(F.col("count") > rows_per_salt), on).select(
-        *on, F.ceil(F.col("count") / rows_per_salt).alias("_salts")
-    )
+    needed = F.least(F.col("count") / rows_per_salt, F.col("_share") * _SALTS_PER_TASK * shuffle_partitions(spark))
+    hot_keys = _most_frequent(counts.where(F.col("count") > rows_per_salt), on)
+    hot_keys = hot_keys.select(*on, F.ceil(needed).alias("_salts"))
     salts, draw = F.coalesce("_salts", F.lit(1)), F.xxhash64(*row_id)
     # A null key matches nothing, so its rows can go anywhere.
     salt = F.when(any_of(map(F.isnull, on)), draw).otherwise(F.pmod(draw, salts))
@@ -88,8 +91,8 @@ def lookup_all(
     }
     marked = rows.withColumn("_common", F.lit(True))
     for on, keys in frequent.items():
-        marked = marked.join(F.broadcast(keys.withColumnRenamed("count", "_count")), list(on), "left")
-        marked = marked.withColumn("_common", F.col("_common") & F.isnotnull("_count")).drop("_count")
+        marked = marked.join(F.broadcast(keys.drop("count")), list(on), "left")
+        marked = marked.withColumn("_common", F.col("_common") & F.isnotnull("_share")).drop("_share")
 
     common = marked.where("_common").drop("_common")
     for on, table in tables.items():
@@ -105,6 +108,6 @@ def lookup_all(
 
 
 def _most_frequent(counts: DataFrame, on: Sequence[str], most_keys: int = MOST_FREQUENT_KEYS) -> DataFrame:
-    """At most `most_keys` keys with their `count`: those that hold at least that fraction of the rows."""
-    total = counts.agg(F.sum("count")).scalar()
-    return materialize(counts.where(F.col("count") >= total / most_keys).select(*on, "count"))
+    """At most `most_keys` keys with their `count` and `_share`: those that hold at least that fraction of the rows."""
+    shares = counts.select(*on, "count", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("_share"))
+    return materialize(shares.where(F.col("_share") >= 1 / most_keys))

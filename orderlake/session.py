@@ -53,6 +53,11 @@ def with_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Give shuffles enough partitions for this much input, unless the session states their number itself.
 

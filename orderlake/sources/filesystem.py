@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. Looking a class up takes many times as long as a call to it."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+    path_class, configuration = _hadoop(spark.sparkContext)
+    resolved = path_class(path)
+    return resolved.getFileSystem(configuration), resolved
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -46,6 +55,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(resolved)
 
 
+def create_folder(spark: SparkSession, path: str) -> Callable[[], object] | None:
+    """Create a folder and return a function that removes it again; None if it was there already."""
+    system, resolved = _resolve(spark, path)
+    if system.exists(resolved):
+        return None
+    system.mkdirs(resolved)
+    return lambda: system.delete(resolved, True)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], object]]:
     """Create a folder with a new name that lasts until the application ends.
 

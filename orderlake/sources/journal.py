@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -20,14 +21,16 @@ class Journal:
     def __contains__(self, step: str | int) -> bool:
         return filesystem.exists(self.spark, f"{self.folder}/{step}")
 
+    def __iter__(self) -> Iterator[str]:
+        return filesystem.child_names(self.spark, self.folder)
+
     def record(self, step: str | int) -> None:
         """Mark a step as finished. Call it only after everything the step writes is stored."""
         filesystem.touch(self.spark, f"{self.folder}/{step}")
 
     def numbers(self) -> list[int]:
         """The numbered steps and chapters, in ascending order."""
-        names = filesystem.child_names(self.spark, self.folder)
-        return sorted(int(name) for name in names if name.removeprefix("-").isdigit())
+        return sorted(int(name) for name in self if name.removeprefix("-").isdigit())
 
     def last_number(self) -> int:
         """The last of the steps or chapters numbered 1, 2, 3 and so on, found without listing them; else 0."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -29,11 +28,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/orderlake/{label}-{uuid.uuid4().hex}"
-
-
 def removable_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], object]]:
     """A new folder inside the shared one that lasts as long as the application, and a function to remove it sooner."""
     return filesystem.create_temporary_folder(spark, f"{shared_folder(spark)}/orderlake", label)

@@ -28,6 +28,11 @@ class Table:
         """The column names without that of the partition."""
         return [name for name in self.columns if name != self.partition]
 
+    @property
+    def history(self) -> Table:
+        """Where compaction puts the rows of old partitions: one partition for each cut-off."""
+        return Table(f"{self.name}_history", self.schema).partitioned_by("compacted_below", "bigint")
+
     def partitioned_by(self, column: str, data_type: str) -> Table:
         """The same table with one more column, by which it is partitioned."""
         return Table(self.name, f"{self.schema}, {column} {data_type}", column)

@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import LayoutError
 from orderlake.sources import filesystem
+from orderlake.sources.catalog import PLAIN_FORMATS, Catalog
 from orderlake.sources.journal import Journal
-from orderlake.sources.scratch import fresh_path
+from orderlake.sources.scratch import removable_folder
 from orderlake.sources.tables import Table
 
 ROOT_SETTING = "spark.orderlake.warehouse.root"
 FORMAT_SETTING = "spark.orderlake.warehouse.format"
 CATALOG_SETTING = "spark.orderlake.warehouse.catalog"
 
-# Formats without a transaction log, whose columns and partitions have to be stated.
-_PLAIN_FORMATS = ("parquet", "orc", "json", "avro")
 # A write publishes all finished task output filed under its attempt number, which is 0 unless it is set.
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+# A table has two folders, and overwrites go to them in turn.
+_FOLDER_SUFFIXES = ("", "-b")
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,13 @@ class Warehouse:
     root: str
     table_format: str = "parquet"
     catalog: str | None = None
+    # How to remove each partition folder that this object has created.
+    _removers: dict[str, Callable[[], object]] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared folder."""
-        return cls(spark, fresh_path(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, catalog: str | None = None) -> Warehouse:
+        """A new, empty warehouse in the shared folder, which lasts as long as the application."""
+        return cls(spark, removable_folder(spark, "warehouse")[0], catalog=catalog)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Warehouse:
@@ -55,15 +59,15 @@ class Warehouse:
 
     def path(self, *parts: str | int) -> str:
         """An absolute path below the root."""
-        return filesystem.absolute(self.spark, "/".join([self.root, *map(str, parts)]))
+        return "/".join([self._absolute_root, *map(str, parts)])
 
     def folder(self, table: Table) -> str:
-        """Where the table's files lie."""
-        return self.path(*table.name.split("."))
+        """Where the table's current files lie."""
+        return self._folder(table, self._versions(table).last_number())
 
     def sql_name(self, table: Table) -> str:
         """The name under which SQL users find the table."""
-        return self._in_catalog(table.name)
+        return self._catalog.qualified(table.name)
 
     def journal(self, job: str) -> Journal:
         """The progress record of one job, kept beside the tables it describes."""
@@ -73,129 +77,192 @@ class Warehouse:
         """Whether anything was ever written to the table."""
         return filesystem.exists(self.spark, self.folder(table))
 
+    def as_stored(self, table: Table) -> Table:
+        """An existing table of this name, with the columns and partitioning that it was stored with."""
+        if self.compactions(table).numbers():
+            history = self.spark.read.load(self.folder(table.history), self.table_format).drop(table.history.partition)
+            return Table(table.name, _schema_of(history), history.columns[-1])
+        stored = self.spark.read.load(self.folder(table), self.table_format)
+        return Table(table.name, _schema_of(stored), self.stored_partition(table))
+
+    def stored_partition(self, table: Table) -> str | None:
+        """The column that the table's folders are named after. Without any data, the declared one."""
+        names = filesystem.child_names(self.spark, self.folder(table)) if self.keeps_plain_files else ()
+        entry = next((name for name in names if not name.startswith(("_", "."))), None)
+        if entry is None:
+            return table.partition
+        return entry.split("=")[0] if "=" in entry else None
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        if not self.exists(table):
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        reader = self.spark.read.format(self.table_format)
-        if self._keeps_plain_files:
-            reader = reader.schema(table.schema)
-        return reader.load(self.folder(table))
+        parts = self.parts(table).values()
+        return reduce(lambda recent, old: recent.unionByName(old.drop(table.history.partition)), parts)
+
+    def parts(self, table: Table) -> dict[Table, DataFrame]:
+        """The stored tables that hold the rows: the table itself and, once it has been compacted, its history."""
+        if not (cutoffs := self.compactions(table).numbers()):
+            return {table: self._load(table)}
+        table = table if table.partition else self.as_stored(table)
+        return {part: self._load(part).where(condition) for part, condition in _valid_rows(table, cutoffs).items()}
 
     def read_partition(self, table: Table, value: int) -> DataFrame:
-        """One partition that was written before, without its column and without listing the others."""
-        if not self._keeps_plain_files:
+        """One partition, without its column and, unless it was compacted, without listing the others."""
+        if not self.keeps_plain_files or self._is_compacted(table, value):
             return self.read(table).where(F.col(table.partition) == value).select(table.data_columns)
-        stored = self.spark.read.load(self._partition_folder(table, value), self.table_format, table.schema)
-        return stored.select(table.data_columns)
+        return self._load(table, f"{table.partition}={value:d}").select(table.data_columns)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, creating its schema if missing, and return what is stored."""
-        self._create_schema(table.layer)
-        self._writer(table, rows).saveAsTable(
-            self.sql_name(table), mode="overwrite", path=self.folder(table), partitionOverwriteMode="static"
-        )
+        """Replace the whole table or, if the write fails, nothing. Returns what is stored.
+
+        The rows, which may come from the table itself, go to the folder that is not in use. Only when they are
+        all there do reads and the catalog name switch over. The old rows stay until the next overwrite.
+        """
+        if not self.keeps_plain_files:
+            self._catalog.create_schema(table.layer)
+            self._writer(table, rows).saveAsTable(self.sql_name(table), mode="overwrite", path=self.folder(table))
+            return self.spark.table(self.sql_name(table))
+
+        versions, replaces = self._versions(table), self.exists(table)
+        current = versions.last_number()
+        if current and f"{current}-published" not in versions:
+            # The last switch broke off, so the name may still point at the folder that is written next.
+            self.publish(table)
+        version = current + replaces
+        folder = self._folder(table, version)
+        self._writer(table, rows).save(folder, mode="overwrite", partitionOverwriteMode="static")
+        if replaces:
+            versions.record(version)
+        self._catalog.point(table, folder, self.table_format, rescan=True)
+        if replaces:
+            versions.record(f"{version}-published")
         return self.spark.table(self.sql_name(table))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table, and nothing of what a killed write may have left behind."""
-        self._declare(table)
-        writer = self._writer(table, rows).option(_ATTEMPT_OPTION, secrets.randbits(31))
-        writer.save(self.folder(table), mode="append")
-        self._refresh(table)
+    def append(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Add rows to the table, and nothing of what a killed write may have left behind.
+
+        Naming the `partitions` that they fall into saves searching the table's folder for new ones.
+        """
+        listed = self._declare(table)
+        cutoff = max(self.compactions(table).numbers(), default=None)
+        if cutoff is not None and (partitions is None or any(value < cutoff for value in partitions)):
+            is_old = F.col(table.partition) < cutoff
+            self.append(table.history, rows.where(is_old).withColumn(table.history.partition, F.lit(cutoff)), [cutoff])
+            rows = rows.where(~is_old)
+        self._create_partitions(table, partitions or ())
+        self._writer(table, rows).save(self.folder(table), mode="append")
+        self._catalog.refresh(listed, partitions if self.keeps_plain_files else ())
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
-        """Make `rows` the content of one partition. Doing it twice is the same as doing it once."""
-        name = self._declare(table)
-        if self._keeps_plain_files:
+        """Make `rows` the content of one partition. Doing it twice is the same as doing it once.
+
+        Only finished partitions are compacted, so writing one of those again is a replay and is skipped.
+        """
+        listed = self._declare(table)
+        if not self.keeps_plain_files:
+            content = rows.withColumn(table.partition, F.lit(value)).select(table.columns)
+            content.writeTo(self.sql_name(table)).overwrite(F.col(table.partition) == value)
+        elif not self._is_compacted(table, value):
             # Overwriting the partition's own folder also clears what a killed write left there.
-            folder = self._partition_folder(table, value)
+            (folder,) = self._create_partitions(table, [value])
             rows.select(table.data_columns).write.save(folder, self.table_format, "overwrite")
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({table.partition} = {value:d})")
-        else:
-            content = rows.withColumn(table.partition, F.lit(value)).select(table.columns)
-            content.writeTo(name).overwrite(F.col(table.partition) == value)
-        self.spark.catalog.refreshTable(name)
+            self._catalog.refresh(listed, [value])
 
     def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
         """Make `rows` the content of the given stored partitions; one that gets no row is emptied."""
-        name = self._declare(table)
+        listed = self._declare(table)
         self._writer(table, rows).save(self.folder(table), mode="overwrite", partitionOverwriteMode="dynamic")
         for emptied in set(values) - partitions_of(table, rows):
             self.replace_partition(table, emptied, rows.limit(0))
-        self.spark.catalog.refreshTable(name)
+        self._catalog.refresh(listed, ())
+
+    def compactions(self, table: Table) -> Journal:
+        """The cut-offs below which the table's rows are read from its history. An overwrite forgets them."""
+        versions = self._versions(table)
+        return versions.chapter(f"{versions.last_number()}-compactions")
+
+    def retire_partitions(self, table: Table, below: int) -> list[str]:
+        """Switch the partitions below a cut-off over to the history, which must have their rows by now.
+
+        Their folders are removed if this object created them. The others are returned: nothing reads them any more.
+        """
+        self.compactions(table).record(below)
+        listed, folder = self._declare(table), self.folder(table)
+        names = [name for name in filesystem.child_names(self.spark, folder) if name.startswith(f"{table.partition}=")]
+        retired = {value: f"{folder}/{name}" for name in names if (value := int(name.split("=")[1])) < below}
+        self._catalog.drop_partitions(listed, retired)
+        others = sorted(set(retired.values()) - self._removers.keys())
+        for path in self._removers.keys() & retired.values():
+            self._removers.pop(path)()
+        return others
 
     def publish(self, table: Table) -> None:
         """Make a stored table known to a new catalog, with the columns and partitions that it was stored with."""
-        stored = self.spark.read.load(self.folder(table), self.table_format)
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in stored.dtypes)
-        self._declare(Table(table.name, schema, self._stored_partition(table)))
+        self._declare(self.as_stored(table))
 
     def expose(self, table: Table, parquet_path: str) -> None:
         """Let SQL users read Parquet files outside the warehouse under the table's name, without copying them."""
-        self._register(table, filesystem.absolute(self.spark, parquet_path), "parquet")
-        self._refresh(table)
+        self._catalog.point(table, filesystem.absolute(self.spark, parquet_path), "parquet", rescan=True)
+
+    @property
+    def keeps_plain_files(self) -> bool:
+        """Whether the format has no transaction log of its own."""
+        return self.table_format in PLAIN_FORMATS
+
+    @cached_property
+    def _absolute_root(self) -> str:
+        return filesystem.absolute(self.spark, self.root)
 
-    def _partition_folder(self, table: Table, value: int) -> str:
-        return f"{self.folder(table)}/{table.partition}={value:d}"
+    @cached_property
+    def _catalog(self) -> Catalog:
+        return Catalog(self.spark, self.catalog, self._absolute_root)
+
+    def _versions(self, table: Table) -> Journal:
+        return self.journal(f"versions/{table.name}")
+
+    def _folder(self, table: Table, version: int) -> str:
+        return self.path(*table.name.split(".")) + _FOLDER_SUFFIXES[version % 2]
+
+    def _is_compacted(self, table: Table, value: int) -> bool:
+        return any(value < cutoff for cutoff in self.compactions(table).numbers())
+
+    def _load(self, table: Table, *subfolder: str) -> DataFrame:
+        folder = "/".join([self.folder(table), *subfolder])
+        if not filesystem.exists(self.spark, folder):
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.load(folder, self.table_format, table.schema if self.keeps_plain_files else None)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = rows.select(table.columns).write.format(self.table_format)
+        writer = writer.option(_ATTEMPT_OPTION, secrets.randbits(31))
         return writer.partitionBy(table.partition) if table.partition else writer
 
-    def _refresh(self, table: Table) -> None:
-        if table.partition and self._keeps_plain_files and self.exists(table):
-            self.spark.catalog.recoverPartitions(self.sql_name(table))
-        self.spark.catalog.refreshTable(self.sql_name(table))
+    def _create_partitions(self, table: Table, values: Iterable[int]) -> list[str]:
+        parent = self.folder(table)
+        folders = [f"{parent}/{table.partition}={value:d}" for value in values if self.keeps_plain_files]
+        for folder in folders:
+            if remove := filesystem.create_folder(self.spark, folder):
+                self._removers[folder] = remove
+        return folders
 
-    def _create_schema(self, layer: str) -> None:
-        location = _quoted(self.path(layer))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._in_catalog(layer)} LOCATION {location}")
+    def _declare(self, table: Table) -> Table:
+        """Point the table's name at this warehouse without touching a file; return what lists its own folder.
 
-    def _declare(self, table: Table) -> str:
-        """Make the table's catalog name point at this warehouse without touching a file; return it."""
+        The name of a compacted table is a view over its history and its recent partitions.
+        """
         folder = self.folder(table)
-        if (stored := self._stored_partition(table)) != table.partition:
+        if (stored := self.stored_partition(table)) != table.partition:
             raise LayoutError(
                 f"{folder} is partitioned by {stored or 'nothing'}, but this job partitions it by "
-                f"{table.partition or 'nothing'}. Refreshes, loads and streams each need a warehouse of their own."
+                f"{table.partition or 'nothing'}. Loads and streams each need a warehouse of their own."
             )
-        self._register(table, folder, self.table_format)
-        return self.sql_name(table)
-
-    def _register(self, table: Table, location: str, file_format: str) -> None:
-        catalog, name = self.spark.catalog, self.sql_name(table)
-        description = f"{table.schema} at {location}"
-        if catalog.tableExists(name):
-            registered = catalog.getTable(name)
-            if registered.description == description:
-                return
-            # Dropping any other kind of table would delete its files.
-            if registered.tableType != "EXTERNAL":
-                raise LayoutError(f"{name} already names a {registered.tableType} table of the catalog.")
-            self.spark.sql(f"DROP TABLE {name}")
-        self._create_schema(table.layer)
-        partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING {file_format} {partitioning} "
-            f"LOCATION {_quoted(location)} COMMENT {_quoted(description)}"
-        )
-        self._refresh(table)
-
-    def _stored_partition(self, table: Table) -> str | None:
-        """The column that the table's folders are named after. Without any data, the declared one."""
-        names = filesystem.child_names(self.spark, self.folder(table)) if self._keeps_plain_files else ()
-        entry = next((name for name in names if not name.startswith(("_", "."))), None)
-        if entry is None:
-            return table.partition
-        return entry.split("=")[0] if "=" in entry else None
-
-    @property
-    def _keeps_plain_files(self) -> bool:
-        return self.table_format in _PLAIN_FORMATS
-
-    def _in_catalog(self, name: str) -> str:
-        return f"{self.catalog}.{name}" if self.catalog else name
+        if not (cutoffs := self.compactions(table).numbers()):
+            self._catalog.point(table, folder, self.table_format, rescan=False)
+            return table
+        recent = replace(table, name=f"{table.name}_recent")
+        self._catalog.point(recent, folder, self.table_format, rescan=False)
+        listed = recent, self._declare(table.history)
+        self._catalog.unite(table, dict(zip(listed, _valid_rows(table, cutoffs).values())))
+        return recent
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
@@ -203,5 +270,11 @@ def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     return {row[0] for row in rows.select(table.partition).distinct().collect()}
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _valid_rows(table: Table, cutoffs: list[int]) -> dict[Table, str]:
+    """Which rows of a compacted table's two parts count. Others were replaced, or left by a stopped compaction."""
+    finished = ", ".join(map(str, cutoffs))
+    return {table: f"{table.partition} >= {cutoffs[-1]}", table.history: f"{table.history.partition} IN ({finished})"}
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

@@ -17,7 +17,8 @@ from orderlake.models.predictors import DEFAULT_CUTOFF
 from orderlake.sources.datasets import CAR_ORDERS
 from orderlake.sources.scratch import materialize
 
-_SEASON_YEARS = 3
+# The weight of a year in season and growth, relative to the year after it.
+_YEAR_DECAY = 0.6
 # The weight of a month in a brand's share, relative to the month after it.
 _SHARE_DECAY = 0.88
 
@@ -48,16 +49,20 @@ def forecast_brands(orders: DataFrame, cutoff: date, months_ahead: int = 6) -> D
 
 def _market_forecast(market: Mapping[int, int], ahead: int) -> float:
     """All brands' orders in a coming month, from their orders per number of months back."""
-    span = min(max(market, default=1), 12 * _SEASON_YEARS)
-    counts = {back: market.get(back, 0) for back in range(1, span + 1)}
-    comparable = [back for back in counts if counts[back] and counts.get(back + 12)]
-    a_year_earlier = sum(counts[back + 12] for back in comparable)
-    growth = sum(counts[back] for back in comparable) / a_year_earlier if comparable else 1
-    same_month = [
-        count * growth ** ((back + ahead) // 12) for back, count in counts.items() if (back + ahead) % 12 == 0
-    ]
-    basis = same_month or list(counts.values())
-    return sum(basis) / len(basis)
+    counts = {back: market.get(back, 0) for back in range(1, max(market, default=1) + 1)}
+
+    def mean(by_month: Mapping[int, float]) -> float:
+        latest = min(by_month)
+        weights = {back: _YEAR_DECAY ** ((back - latest) / 12) for back in by_month}
+        return sum(weights[back] * value for back, value in by_month.items()) / sum(weights.values())
+
+    a_year_earlier = {back: counts[back + 12] for back in counts if counts[back] and counts.get(back + 12)}
+    growth = mean({back: counts[back] for back in a_year_earlier}) / mean(a_year_earlier) if a_year_earlier else 1
+    same_month = {back: count for back, count in counts.items() if (back + ahead) % 12 == 0}
+    if not same_month:
+        return mean(counts)
+    # The earlier years' mean stands for the time at which their weights balance, and grows from there.
+    return mean(same_month) * growth ** mean({back: (back + ahead) // 12 for back in same_month})
 
 
 def brand_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -1,7 +1,7 @@
 """Predicting an order's lateness, duration and rating with generalised linear models.
 
 All features are categories. Training therefore reads the orders once, into one weighted row per
-combination of features, and the solver needs only a few passes over those rows.
+combination of features, and the solver passes only over those rows.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ from orderlake.sources.warehouse import Warehouse
 # Orders placed before this day are the past that the jobs learn from.
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-# This many feature values get an effect of their own. Rarer ones count as average, like unseen ones.
-_MOST_EFFECTS = 1000
+# Every feature value gets an effect, in the slot that it hashes to. With this many slots for each, few share one.
+_SLOTS_PER_VALUE = 200
+# This bounds the coefficients that the solver broadcasts. Beyond it more values share a slot, but none is left out.
+_MOST_SLOTS = 2**21
 # The ridge penalty, in orders, which keeps the effect of a rarely seen value small.
 _PRIOR_ORDERS = 3
 
@@ -51,23 +55,29 @@ class Predictor:
             .groupBy([F.expr(feature).alias(name) for feature, name in zip(self.features, names)])
             .agg(F.count("*").alias("orders"), F.avg(outcome).alias("label"))
         )
-        examples, varies = cells.agg(F.sum("orders"), F.min("label") < F.max("label")).first()
+        n_values = sum(F.approx_count_distinct(name) + 1 for name in names)
+        examples, varies, n_values = cells.agg(F.sum("orders"), F.min("label") < F.max("label"), n_values).first()
         if not examples:
             return None
-        # A link function can only approach an outcome that is always 0; the plain model hits it.
-        family = self.family if varies else "gaussian"
-        learner = GeneralizedLinearRegression(
-            family=family, weightCol="orders", regParam=_PRIOR_ORDERS / examples, tol=0.01
-        )
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_EFFECTS)
+        # The penalty is on the effects as they are, so that it shrinks those of rare values most.
+        fitting = {"weightCol": "orders", "regParam": _PRIOR_ORDERS / examples, "standardization": False, "tol": 1e-5}
+        # A logistic model can only approach an outcome that is always 0; the plain one hits it.
+        if self.family == "binomial" and varies:
+            outcomes = "inline(array(struct(1D, orders * label), struct(0D, orders * (1 - label)))) AS (label, orders)"
+            cells, learner = cells.selectExpr(*names, outcomes), LogisticRegression(**fitting)
+        else:
+            learner = LinearRegression(solver="l-bfgs", **fitting)
+        slots = min(_SLOTS_PER_VALUE * n_values, _MOST_SLOTS)
+        encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots)
         return Pipeline(stages=[encoder, learner]).fit(cells.withColumn("traits", _traits(names)))
 
     def score(self, model: PipelineModel | None, orders: DataFrame) -> DataFrame:
         """Add the prediction as a column called `name`. It is null only without a model."""
         if model is None:
             return orders.withColumn(self.name, F.lit(None).cast("double"))
-        bounded = F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))
         predicted = model.transform(orders.withColumn("traits", _traits(self.features)))
+        value = vector_to_array("probability")[1] if "probability" in predicted.columns else F.col("prediction")
+        bounded = F.least(F.greatest(value, F.lit(self.lowest)), F.lit(self.highest))
         return predicted.select(*orders.columns, bounded.alias(self.name))
 
 

@@ -3,62 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
-# Up to this many cells, one task is done sooner than the shuffles of a parallel fit.
-FEW_CELLS = 50_000
 
-
-def backfit(
-    rows: DataFrame, factors: Sequence[str], outcome: str, sweeps: int, few_cells: int = FEW_CELLS
-) -> DataFrame:
+def backfit(rows: DataFrame, factors: Sequence[str], outcome: str, sweeps: int) -> DataFrame:
     """Per `factor` and `member`: the `count` of known outcomes, their `mean` and their `adjusted_mean`.
 
-    The rows are read once, into one cell per combination of members. In every sweep, factor by
+    The rows are read once, into one stored cell per combination of members. In every sweep, factor by
     factor, each member's effect becomes the mean of what the other factors leave unexplained in its
-    cells. The work of a sweep thus depends on the number of combinations, not of rows.
+    cells. Only that factor's small table of effects is written. A member may hold most of the cells, so
+    they are aggregated and never gathered.
     """
     known = rows.where(F.isnotnull(outcome))
     cells = materialize(known.groupBy(*factors).agg(F.count("*").alias("count"), F.sum(outcome).alias("total")))
-    size, mean = cells.agg(F.count("*"), F.coalesce(F.sum("total") / F.sum("count"), F.lit(0.0))).first()
-    effects = {factor: f"{factor}_effect" for factor in factors}
-    unexplained = {
-        factor: F.col("total") - F.col("count") * sum((F.col(effects[f]) for f in factors if f != factor), F.lit(mean))
-        for factor in factors
-    }
-
-    fitted, refit = (cells.coalesce(1), _refit_in_one_task) if size <= few_cells else (cells, _refit_in_parallel)
-    fitted = fitted.withColumns(dict.fromkeys(effects.values(), F.lit(0.0)))
-    for factor in [*factors] * sweeps:
-        fitted = refit(fitted, factor, effects[factor], unexplained[factor])
-
-    members = [
-        F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("member"), F.col(effect).alias("effect"))
-        for factor, effect in effects.items()
+    mean = cells.agg(F.coalesce(F.sum("total") / F.sum("count"), F.lit(0.0))).first()[0]
+    measures = [
+        F.sum("count").alias("count"),
+        (F.sum("total") / F.sum("count")).alias("mean"),
+        F.expr("sum(total - count * explained) / sum(count)").alias("effect"),
     ]
-    return (
-        fitted.select("count", "total", F.inline(F.array(*members)))
-        .groupBy("factor", "member")
-        .agg(
-            F.sum("count").alias("count"),
-            (F.sum("total") / F.sum("count")).alias("mean"),
-            (F.max("effect") + mean).alias("adjusted_mean"),
-        )
-    )
 
-
-def _refit_in_one_task(cells: DataFrame, factor: str, effect: str, unexplained: Column) -> DataFrame:
-    member = Window.partitionBy(factor)
-    return cells.withColumn(effect, F.sum(unexplained).over(member) / F.sum("count").over(member))
-
-
-def _refit_in_parallel(cells: DataFrame, factor: str, effect: str, unexplained: Column) -> DataFrame:
-    """A member may hold most of the cells, so they are aggregated and looked up, never gathered."""
-    cells = materialize(cells.drop(effect))
-    members = materialize(cells.groupBy(factor).agg((F.sum(unexplained) / F.sum("count")).alias(effect)))
-    return lookup(cells, members, [factor], "inner", cells.columns)
+    effects: dict[str, DataFrame] = {}
+    for factor in [*factors] * sweeps:
+        fitted = cells.withColumn("explained", F.lit(mean))
+        for other in sorted(effects.keys() - {factor}):
+            fitted = lookup(fitted, effects[other].select(other, "effect"), [other], "inner", factors)
+            fitted = fitted.selectExpr(*cells.columns, "explained + effect AS explained")
+        effects[factor] = materialize(fitted.groupBy(factor).agg(*measures))
+
+    figures = ["count", "mean", (F.col("effect") + mean).alias("adjusted_mean")]
+    members = [effects[f].select(F.lit(f).alias("factor"), F.col(f).alias("member"), *figures) for f in factors]
+    return reduce(DataFrame.union, members)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 import time
 import urllib.error
@@ -22,12 +23,15 @@ Model = Callable[[str], "str | None"]
 
 URL_SETTING = "spark.orderlake.model.url"
 NAME_SETTING = "spark.orderlake.model.name"
+MAX_TOKENS_SETTING = "spark.orderlake.model.maxTokens"
 KEY_VARIABLE = "ORDERLAKE_MODEL_KEY"
 
+# How a response body says that the reply ran out of room. Inside the reply's text, the quotes would be escaped.
+CUT_OFF = r'"finish_reason"\s*:\s*"length"'
+
 _WORTH_RETRYING = {408, 429, 500, 502, 503, 504}
 
-# This is the only code that runs in Python on executors. It travels with the task, so that they need
-# no copy of the package.
+# This code runs in Python on executors. It travels with the task, so that they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -46,18 +50,23 @@ class ChatService:
     @classmethod
     def of_session(cls, spark: SparkSession) -> ChatService | None:
         """The service that the session's settings name, if they name one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url, spark.conf.get(NAME_SETTING)) if url else None
+        url, room = spark.conf.get(URL_SETTING, None), int(spark.conf.get(MAX_TOKENS_SETTING, str(cls.max_tokens)))
+        return cls(url, spark.conf.get(NAME_SETTING), max_tokens=room) if url else None
 
     def __call__(self, prompt: str) -> str | None:
-        """Send one prompt, backing off while the service is busy. An error's body is returned like any other."""
+        """Send one prompt. If the reply is cut off at `max_tokens`, ask again with all the room that there is."""
+        body = self._send(prompt, self.max_tokens)
+        return self._send(prompt, None) if re.search(CUT_OFF, body or "") else body
+
+    def _send(self, prompt: str, max_tokens: int | None) -> str | None:
+        """Back off while the service is busy. An error's body is returned like any other."""
         body = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
-                with urllib.request.urlopen(self._request(prompt), timeout=self.timeout_seconds) as response:
-                    return response.read().decode(errors="replace")
+                with urllib.request.urlopen(self._request(prompt, max_tokens), timeout=self.timeout_seconds) as reply:
+                    return reply.read().decode(errors="replace")
             except urllib.error.HTTPError as refusal:
                 body = refusal.read().decode(errors="replace")
                 if refusal.code not in _WORTH_RETRYING:
@@ -66,12 +75,12 @@ class ChatService:
                 continue
         return body
 
-    def _request(self, prompt: str) -> urllib.request.Request:
+    def _request(self, prompt: str, max_tokens: int | None) -> urllib.request.Request:
         content = {
             "model": self.model,
             "messages": [{"role": "user", "content": prompt}],
             "temperature": self.temperature,
-            "max_tokens": self.max_tokens,
+            **({"max_tokens": max_tokens} if max_tokens else {}),
         }
         request = urllib.request.Request(self.url, json.dumps(content).encode(), {"Content-Type": "application/json"})
         if key := os.environ.get(KEY_VARIABLE):

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.assistant.answers import run_statement
-from orderlake.assistant.client import ChatService, Model, response_to
+from orderlake.assistant.answers import QUESTION_OUTCOMES, is_valid_query, run_statement
+from orderlake.assistant.client import CUT_OFF, ChatService, Model, response_to
 from orderlake.assistant.replies import ACCEPTED, ALLOWED_TABLE, with_question_text, with_reply, with_verdict
-from orderlake.assistant.usage import usual_statements
+from orderlake.assistant.submitting import submit_each
+from orderlake.assistant.usage import statement_votes, usual_statements, with_audit
 from orderlake.errors import ForbiddenStatement
 from orderlake.sources.datasets import MODEL_REPLIES
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import OFFERED_COLUMNS, PUBLISHED_ORDERS
+from orderlake.sources.warehouse import Warehouse
 
 _TYPED_COLUMNS = [column for column in PUBLISHED_ORDERS.schema.split(", ") if column.split()[0] in OFFERED_COLUMNS]
 
@@ -30,27 +32,51 @@ def prompt_for(question: Column | str) -> Column:
 
 
 def ask_model(questions: DataFrame, model: Model, calls_at_once: int = 8) -> DataFrame:
-    """Add the model's `reply` to each `question`; null where the service gave none.
+    """Add the model's `reply` to each `question`; null where the service gave none, or only part of one.
 
     Calls cost money and do not repeat themselves, so their responses are stored before any use.
     """
     responses = questions.repartition(calls_at_once).withColumn("body", response_to(prompt_for("question"), model))
-    return with_reply(materialize(responses))
+    return with_reply(materialize(responses).withColumn("body", F.when(~F.col("body").rlike(CUT_OFF), F.col("body"))))
 
 
-def draft_statements(questions: DataFrame, log: DataFrame, model: Model | None, calls_at_once: int = 8) -> DataFrame:
+def reusable_statements(log: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+    """Per `question_text`, the most frequent logged `statement` that is sound.
+
+    It must read only the clean orders, pass Spark's analysis, and not be among those that have `failed`. Only a
+    question's favourite is analysed; if that is unsound, the next takes its place.
+    """
+    votes = with_audit(statement_votes(log)).where("NOT bypasses_guard").select("question_text", "statement", "count")
+    votes = materialize(votes if failed is None else votes.join(failed, "statement", "left_anti"))
+    sound = votes.drop("count").limit(0)
+    while not votes.isEmpty():
+        favourites = usual_statements(votes).select("question_text", F.col("best_statement").alias("statement"))
+        analysed = submit_each(
+            favourites.select("statement").distinct(),
+            lambda row: {"is_valid": is_valid_query(log.sparkSession, row.statement)},
+            "is_valid boolean",
+        )
+        settled = materialize(favourites.join(analysed.where("is_valid"), "statement").select(sound.columns))
+        sound = sound.union(settled)
+        votes = votes.join(settled, "question_text", "left_anti")
+        votes = materialize(votes.join(analysed.where("NOT is_valid"), "statement", "left_anti"))
+    return sound
+
+
+def draft_statements(
+    questions: DataFrame, log: DataFrame, model: Model | None, failed: DataFrame | None = None, calls_at_once: int = 8
+) -> DataFrame:
     """One guarded statement per distinct question, ignoring case and spacing.
 
-    `source` is `log` where the model has answered the question acceptably before and its usual statement
-    is used again, `model` where it was asked now, and `unanswered` where that was needed but there is no
-    model. `asked` counts the rows of `questions`.
+    `source` is `log` where one of the `reusable_statements` answers the question, `model` where the model was
+    asked now, and `unanswered` where that was needed but there is none. `asked` counts the rows of `questions`.
     """
     distinct = (
         with_question_text(questions)
         .groupBy("question_text")
         .agg(F.min(F.trim("question")).alias("question"), F.count("*").alias("asked"))
     )
-    remembered = usual_statements(log).select("question_text", F.col("best_statement").alias("reply"))
+    remembered = reusable_statements(log, failed).withColumnRenamed("statement", "reply")
     drafts = distinct.join(remembered, "question_text", "left").withColumn(
         "source", F.when(F.isnull("reply"), "unanswered").otherwise("log")
     )
@@ -70,10 +96,13 @@ def ask(spark: SparkSession, question: str, model: Model) -> tuple[str, DataFram
     return draft.statement, run_statement(spark, draft.statement)
 
 
-def generate_sql_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft SQL for every question in the log, calling the session's model for those still unanswered.
+def generate_sql_for_questions(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+    """Draft SQL for every question in the log, calling a model for those without a sound answer so far.
 
     One row per distinct question with its `statement`, that statement's `verdict` and its `source`.
+    The model is by default the one that the session names.
     """
     log = MODEL_REPLIES.read(spark, data_dir)
-    return draft_statements(log.select("reply_id", "question").distinct(), log, ChatService.of_session(spark))
+    failed = Warehouse.of_session(spark).read(QUESTION_OUTCOMES).where("status = 'error'").select("statement")
+    questions = log.select("reply_id", "question").distinct()
+    return draft_statements(questions, log, model or ChatService.of_session(spark), failed)

@@ -24,19 +24,21 @@ _SECOND_STATEMENT = r";\s*[^\s;]"
 
 def guard_bypasses(replies: DataFrame) -> DataFrame:
     """Accepted replies that do not read the allowed table, read others too, or hold a second statement."""
+    audited = with_audit(accepted_replies(replies)).where("bypasses_guard")
+    return audited.select("reply_id", "reads_clean_table", "other_tables", "second_statement").distinct()
+
+
+def with_audit(statements: DataFrame) -> DataFrame:
+    """Add what each `statement` reads, literals and comments aside, and whether it thereby `bypasses_guard`."""
     tables = F.transform(F.regexp_extract_all("code", F.lit(_TABLE_NAME)), lambda name: F.lower(name))
     findings = {
         "reads_clean_table": F.array_contains("tables", ALLOWED_TABLE),
         "other_tables": F.array_join(F.sort_array(F.array_except("tables", F.array(F.lit(ALLOWED_TABLE)))), ","),
         "second_statement": F.col("code").rlike(_SECOND_STATEMENT),
     }
-    code = accepted_replies(replies).withColumn("code", F.regexp_replace("statement", _LITERAL_OR_COMMENT, " "))
-    return (
-        with_columns_once(code.withColumn("tables", tables), findings)
-        .where(~F.col("reads_clean_table") | (F.col("other_tables") != "") | F.col("second_statement"))
-        .select("reply_id", *findings)
-        .distinct()
-    )
+    code = statements.withColumn("code", F.regexp_replace("statement", _LITERAL_OR_COMMENT, " "))
+    bypasses = ~F.col("reads_clean_table") | (F.col("other_tables") != "") | F.col("second_statement")
+    return with_columns_once(code.withColumn("tables", tables), findings).withColumn("bypasses_guard", bypasses)
 
 
 def column_mentions(replies: DataFrame, columns: Sequence[str] = OFFERED_COLUMNS) -> DataFrame:
@@ -76,16 +78,20 @@ def statement_shapes(replies: DataFrame) -> DataFrame:
     )
 
 
-def usual_statements(replies: DataFrame) -> DataFrame:
-    """Per question: how often it was asked and accepted, and its most frequent accepted statement."""
+def statement_votes(replies: DataFrame) -> DataFrame:
+    """The `count` of replies per `question_text` and accepted `statement`, which is null for those not accepted."""
     accepted_statement = F.when(F.col("verdict") == ACCEPTED, F.col("statement"))
-    votes = (
+    return (
         with_verdict(with_question_text(replies))
         .select("reply_id", "question_text", accepted_statement.alias("statement"))
         .distinct()
         .groupBy("question_text", "statement")
         .count()
     )
+
+
+def usual_statements(votes: DataFrame) -> DataFrame:
+    """From `statement_votes`, per question: how often it was asked and accepted, and its most frequent statement."""
     accepted = F.when(F.isnotnull("statement"), F.col("count")).otherwise(0)
     return votes.groupBy("question_text").agg(
         F.sum("count").alias("asked"),
@@ -131,4 +137,4 @@ def question_sql_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `question_text`, ignoring case and spacing. Reusing its `best_statement` saves a call to the
     model.
     """
-    return usual_statements(_log(spark, data_dir))
+    return usual_statements(statement_votes(_log(spark, data_dir)))

@@ -11,3 +11,11 @@ class LayoutError(ValueError):
 
 class ForbiddenStatement(ValueError):
     """A SQL statement reaches for something other than the clean orders."""
+
+
+class ForbiddenTable(ForbiddenStatement):
+    """What it reaches for is another table, a view or a file."""
+
+
+class NotAQuery(ForbiddenStatement):
+    """It is no query at all."""

@@ -2,10 +2,10 @@
 
 import pytest
 
-from orderlake.session import build_session
+from orderlake.session import build_session, with_settings
 from orderlake.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import sample_dir, write_data
+from tests.support import NO_BROADCAST, sample_dir, write_data
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "the team's warehouse"))
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    with with_settings(spark, NO_BROADCAST):
+        yield
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("awkward"), **awkward.contents())

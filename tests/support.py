@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -143,19 +143,18 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def failing(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Make a method fail for some arguments, and expect the block to break off there."""
+    original = getattr(owner, method)
+
+    def call(*arguments):
+        if when(*arguments):
+            raise OSError("storage went away")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(owner, method, call)
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}

@@ -4,18 +4,29 @@ import io
 import json
 import urllib.error
 import urllib.request
+from itertools import product
 
 import pytest
 
-from orderlake.assistant.answers import answer_folder, answer_questions, answer_saved_questions, run_statement
+from orderlake.assistant.answers import (
+    QUESTION_OUTCOMES,
+    answer_folder,
+    answer_questions,
+    answer_saved_questions,
+    question_outcome_log,
+    run_statement,
+)
 from orderlake.assistant.client import KEY_VARIABLE, ChatService
-from orderlake.assistant.drafting import draft_statements, generate_sql_for_questions
+from orderlake.assistant.drafting import ask, draft_statements, generate_sql_for_questions
 from orderlake.assistant.replies import with_verdict
 from orderlake.definitions import definition
 from orderlake.errors import ForbiddenStatement
+from orderlake.session import with_settings
 from orderlake.sources.datasets import CAR_ORDERS, MODEL_REPLIES, SAVED_QUESTIONS
 from orderlake.sources.tables import PUBLISHED_ORDERS, Table
-from tests.support import assert_same_rows, frame, order, rows_of, run_sql, sample_dir
+from orderlake.sources.warehouse import ROOT_SETTING
+from tests.awkward import chat_body
+from tests.support import assert_same_rows, frame, order, rows_of, run_sql, sample_dir, write_data
 
 ORDERS = "silver.car_orders_clean"
 SECRETS = Table("gold.secrets", "id bigint")
@@ -48,7 +59,9 @@ def test_every_question_gets_a_status_and_failures_stop_nothing(spark, published
         (f"DROP TABLE {ORDERS}", ("no_sql", None, None, None)),
     ]
     questions = frame(spark, SAVED_QUESTIONS, [(number, "?", case[0]) for number, case in enumerate(cases)])
-    assert_same_rows(answer_questions(published, questions), [(number, *case[1]) for number, case in enumerate(cases)])
+    columns = ["question_id", "status", "row_count", "column_count", "numeric_total"]
+    outcomes = answer_questions(published, questions).select(columns)
+    assert_same_rows(outcomes, [(number, *case[1]) for number, case in enumerate(cases)])
     first_answer = spark.read.parquet(answer_folder(published, 0))
     assert_same_rows(first_answer, [("Aldwick", 4, 1, False), ("Brume", None, 2, False)])
     assert spark.table(ORDERS).count() == 2
@@ -74,6 +87,48 @@ def test_nothing_but_the_orders_can_be_reached(spark, published):
     assert published.read(SECRETS).count() == 3
 
 
+def test_environment_and_settings_reach_neither_answers_nor_the_log(spark, published):
+    variables = ["${env:PATH}", "${system:java.home}", "${spark.sql.warehouse.dir}"]
+    replies = [f"SELECT {use} FROM {ORDERS} LIMIT 1" for name in variables for use in (f"'{name}'", f"`{name}`")]
+    log = answer_questions(published, frame(spark, SAVED_QUESTIONS, [(n, "?", text) for n, text in enumerate(replies)]))
+    reasons = dict(rows_of(log.select("question_id", "reason")))
+    for number, name in enumerate(variables):
+        assert rows_of(spark.read.parquet(answer_folder(published, 2 * number))) == [(name,)]
+        assert name in reasons[2 * number + 1]
+
+    body = chat_body(replies[0])
+    assert rows_of(ask(spark, "?", lambda _: body)[1]) == [(variables[0],)]
+    assert spark.conf.get("spark.sql.variable.substitute") == "true"
+
+
+def test_the_log_keeps_every_run_and_says_what_went_wrong(spark, published):
+    kinds = {
+        f"SELECT price FROM gold.secrets -- {ORDERS}": "unknown_table",
+        f"SELECT * FROM secret_view, {ORDERS}": "unknown_table",
+        f"SELECT * FROM (WITH o AS (SELECT * FROM {ORDERS}) SELECT price FROM o)": "unknown_column",
+        f"SELECT raise_error(city) FROM {ORDERS}": "other",
+    }
+    questions = frame(spark, SAVED_QUESTIONS, [(number, None, reply) for number, reply in enumerate(kinds)])
+    for _ in range(2):
+        assert dict(rows_of(answer_questions(published, questions).select("statement", "error_kind"))) == kinds
+    assert_same_rows(published.read(QUESTION_OUTCOMES).groupBy("run_at").count().drop("run_at"), [(4,), (4,)])
+
+
+def test_how_each_saved_question_ends(spark):
+    endings = {
+        ("ok", None, None): [3, 4, 7, 8, 10, 11, 17, 21, 24, 25, 26, 28, 29, 30, 33],
+        ("no_sql", None, "SQL generation failed."): [6, 14, 31, 32],
+        ("not_allowed", None, "Only queries on silver table allowed."): [1, 19, 27],
+        ("error", "syntax", "Execution error"): [9, 13, 15, 16, 18, 22],
+        ("error", "unknown_table", "Execution error"): [2, 5, 12, 20],
+        ("error", "unknown_column", "Execution error"): [23],
+    }
+    log = question_outcome_log(spark, sample_dir("sf0.01"))
+    found = log.selectExpr("question_id", "status", "error_kind", "substring_index(reason, ':', 1)")
+    assert_same_rows(found, [(number, *ending) for ending, numbers in endings.items() for number in numbers])
+    assert all(row.seconds >= (0.01 if row.status == "ok" else 0) for row in log.collect())
+
+
 def test_saved_answers_agree_with_another_engine(spark):
     data_dir = sample_dir("sf0.01")
     statements = dict(rows_of(with_verdict(SAVED_QUESTIONS.read(spark, data_dir)).select("question_id", "statement")))
@@ -84,7 +139,7 @@ def test_saved_answers_agree_with_another_engine(spark):
         numbers = [cell for row in rows_of(result) for cell in row if type(cell) in (int, float)]
         total = float(sum(numbers)) if numbers else None
         expected.append((question_id, "ok", result.num_rows, result.num_columns, total))
-    assert len(answered) >= 10
+    assert len(answered) == 15
     assert_same_rows(answered, expected)
 
 
@@ -111,10 +166,36 @@ def test_the_model_is_asked_once_per_question_that_the_log_cannot_answer(spark):
     assert calls.value == 2
 
 
-def test_without_a_model_questions_are_answered_from_the_log(spark, data_dir):
-    remembered = rows_of(run_sql(definition("question_sql_cache"), data_dir))
-    expected = [(text, asked, "log" if best else "unanswered", best or "") for text, asked, _, best, _ in remembered]
-    assert_same_rows(generate_sql_for_questions(spark, data_dir).drop("question", "verdict"), expected)
+def test_without_a_model_questions_get_only_logged_statements_that_run(spark, published, data_dir):
+    drafts = generate_sql_for_questions(spark, data_dir)
+    asked = [row[:2] for row in rows_of(run_sql(definition("question_sql_cache"), data_dir))]
+    assert_same_rows(drafts.select("question_text", "asked"), asked)
+    for source, statement in set(rows_of(drafts.select("source", "statement"))):
+        assert run_statement(spark, statement).columns if source == "log" else (source, statement) == ("unanswered", "")
+
+
+def test_unsound_statements_are_never_reused_and_cut_off_replies_never_accepted(spark, published, tmp_path):
+    sound, failing = f"SELECT city FROM {ORDERS}", f"SELECT raise_error(city) FROM {ORDERS}"
+    unsound = [failing, f"SELECT TOP 5 city FROM {ORDERS}", f"SELECT price FROM {ORDERS}", f"{sound}, gold.secrets"]
+    answer_questions(published, frame(spark, SAVED_QUESTIONS, [(1, "?", failing)]))
+    replies = [*product(("mixed", "bad", "long"), unsound * 2), ("mixed", sound)]
+    data_dir = write_data(tmp_path, model_replies=[(n, None, *reply) for n, reply in enumerate(replies)])
+
+    def model(prompt):
+        ending = "length" if prompt.endswith("long") else "stop"
+        return json.dumps({"choices": [{"message": {"content": f"{sound} LIMIT 1"}, "finish_reason": ending}]})
+
+    with with_settings(spark, {ROOT_SETTING: published.root}):
+        drafts = generate_sql_for_questions(spark, data_dir, model).select("question", "source", "statement")
+    assert_same_rows(drafts, [("mixed", "log", sound), ("bad", "model", f"{sound} LIMIT 1"), ("long", "model", "")])
+
+
+def test_a_cut_off_reply_is_asked_for_again_without_the_limit(monkeypatch):
+    def send(request, timeout):
+        return io.BytesIO(b'{"finish_reason": "length"}' if "max_tokens" in json.loads(request.data) else b"whole")
+
+    monkeypatch.setattr(urllib.request, "urlopen", send)
+    assert ChatService("https://model.invalid", "any-model")("Hello?") == "whole"
 
 
 def refusal(code):

@@ -9,9 +9,10 @@ from orderlake.assistant.client import NAME_SETTING, URL_SETTING
 from orderlake.cli import main
 from orderlake.errors import ForbiddenStatement
 from orderlake.jobs import JOBS
-from orderlake.sources.warehouse import ROOT_SETTING
+from orderlake.session import with_settings
+from orderlake.sources.warehouse import CATALOG_SETTING, ROOT_SETTING
 from tests.awkward import chat_body
-from tests.support import order, rows_of, settings, utc, write_data
+from tests.support import order, rows_of, utc, write_data
 from tests.texts import land_files, line_rows, order_file
 
 
@@ -22,7 +23,7 @@ def cli(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     # The commands change these settings of the shared session; the block puts them back afterwards.
-    with settings(spark, {"spark.sql.session.timeZone": "UTC", ROOT_SETTING: "", URL_SETTING: "", NAME_SETTING: ""}):
+    with with_settings(spark, {"spark.sql.session.timeZone": "UTC", ROOT_SETTING: "", URL_SETTING: "", NAME_SETTING: ""}):
         yield run
 
 
@@ -99,3 +100,12 @@ def test_orders_are_held_until_their_members_are_accepted(spark, cli, tmp_path):
     assert "Released 0" in cli("release-held", "--accept", "vehicle", "transport")
     assert "Released 1" in cli("release-held", "--accept", "location")
     assert [spark.table(name).count() for name in ("silver.fact_orders", "silver.held_orders")] == [1, 0]
+
+
+def test_deliveries_and_compaction_in_a_named_catalog(spark, cli, tmp_path):
+    data_dir = write_data(tmp_path, car_orders=[order(1), order(2)])
+    spark.range(2, 3).toDF("order_key").write.parquet(f"{tmp_path}/withdrawn")
+    with with_settings(spark, {CATALOG_SETTING: ""}):
+        cli("deliver", data_dir, "--load-no", "1", "--withdrawn", f"{tmp_path}/withdrawn", "--catalog", "spark_catalog")
+        assert cli("compact", "silver.fact_orders", "--below", "2").strip().endswith("fact_orders/load_no=1")
+    assert rows_of(spark.sql("SELECT order_key, load_no FROM spark_catalog.silver.fact_orders")) == [(1, 1)]

@@ -8,7 +8,8 @@ from orderlake.models import locations
 from orderlake.plans import dimensions, gold, silver, star
 from orderlake.quality import files, notes, orders, quarantine, trends
 from orderlake.reports import delays, demand, service
-from tests.support import NO_BROADCAST, assert_matches_sql, settings
+from orderlake.session import with_settings
+from tests.support import NO_BROADCAST, assert_matches_sql
 
 JOBS_WITH_LOOKUPS = [
     star.fact_orders,
@@ -75,7 +76,7 @@ def test_job_gives_what_its_sql_states(spark, data_dir, job):
 
 @pytest.mark.parametrize("job", JOBS_WITH_LOOKUPS)
 def test_result_is_the_same_when_no_table_may_be_broadcast(spark, awkward_dir, job):
-    with settings(spark, NO_BROADCAST):
+    with with_settings(spark, NO_BROADCAST):
         assert_matches_sql(job(spark, awkward_dir), definition(job.__name__), awkward_dir)
 
 

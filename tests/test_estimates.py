@@ -1,7 +1,5 @@
 """Sketches stay within their stated error, and backfitting equals the row-by-row calculation."""
 
-from functools import partial
-
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from orderlake.plans.dimensions import DIMENSIONS
 from orderlake.reports import estimates
 from orderlake.reports.delays import DELAY_FACTORS, delay_attribution
 from orderlake.sources.datasets import CAR_ORDERS
-from tests.support import NO_BROADCAST, assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -64,23 +62,24 @@ def test_frequent_locations_among_a_tail_that_overflows_the_sketch(spark):
     assert_frequent_locations(estimates.estimate_frequent_locations(orders), counts)
 
 
-def test_delay_attribution(spark, data_dir, orders):
+def backfitted(orders, sweeps):
     known = orders.dropna(subset="delay_days")
     mean = known.delay_days.mean()
     effects = pd.DataFrame(0.0, known.index, DELAY_FACTORS)
-    for factor in DELAY_FACTORS * 10:
+    for factor in DELAY_FACTORS * sweeps:
         rest = known.delay_days - mean - effects.drop(columns=factor).sum(axis=1)
         effects[factor] = rest.groupby(known[factor]).transform("mean")
-    expected = [
+    return [
         (factor, member, len(rows), rows.delay_days.mean(), mean + effects[factor][rows.index[0]])
         for factor in DELAY_FACTORS
         for member, rows in known.groupby(factor)
     ]
-    assert_same_rows(delay_attribution(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("overrides", [{}, NO_BROADCAST])
-def test_backfitting_in_parallel_equals_that_in_one_task(spark, awkward_dir, overrides):
-    fit = partial(backfit, CAR_ORDERS.read(spark, awkward_dir), DELAY_FACTORS, "delay_days", sweeps=2)
-    with settings(spark, overrides):
-        assert_same_rows(fit(few_cells=0), fit())
+def test_delay_attribution(spark, data_dir, orders):
+    assert_same_rows(delay_attribution(spark, data_dir), backfitted(orders, sweeps=10))
+
+
+def test_backfitting_without_broadcasts(spark, awkward_dir, no_broadcast):
+    fitted = backfit(CAR_ORDERS.read(spark, awkward_dir), DELAY_FACTORS, "delay_days", sweeps=2)
+    assert_same_rows(fitted, backfitted(pd.read_parquet(CAR_ORDERS.path(awkward_dir)), sweeps=2))

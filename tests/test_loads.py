@@ -9,7 +9,7 @@ from orderlake.plans.dimensions import LOCATION
 from orderlake.plans.file_loads import APPENDED_ORDERS, LOADED_FILES, MERGED_ORDERS
 from orderlake.sources.datasets import CAR_ORDERS, FEED_FILES, FEED_LINES
 from orderlake.sources.journal import Journal
-from tests.support import assert_same_rows, frame, order, rows_of, utc
+from tests.support import assert_same_rows, failing, frame, order, rows_of, utc
 from tests.texts import line_rows, order_file
 
 
@@ -25,26 +25,17 @@ def lines(spark):
     return frame(spark, FEED_LINES, line_rows(files))
 
 
-@pytest.fixture
-def break_off(monkeypatch):
+def break_off(load, *arguments):
     """Run a load that fails at its very last step, when it is about to be recorded as done."""
-
-    def fail(*_):
-        raise OSError("storage went away")
-
-    def run(load, *arguments):
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
-            patch.setattr(Journal, "record", fail)
-            load(*arguments)
-
-    return run
+    with failing(Journal, "record", when=lambda journal, _: journal.folder.endswith("_loads")):
+        load(*arguments)
 
 
 def uploads(spark, *rows):
     return frame(spark, FEED_FILES, [(file_id, path, utc(2024, month, 1)) for file_id, path, month in rows])
 
 
-def test_each_file_is_loaded_once_despite_interruptions(spark, warehouse, lines, break_off):
+def test_each_file_is_loaded_once_despite_interruptions(spark, warehouse, lines):
     landed = [(1, "a", 1), (5, "empty", 1), (2, "a", 2), (3, "b", 3)]
     assert file_loads.load_new_files(warehouse, uploads(spark, *landed[:2]), lines) == 1
     first_load = rows_of(warehouse.read(APPENDED_ORDERS))
@@ -62,7 +53,7 @@ def test_each_file_is_loaded_once_despite_interruptions(spark, warehouse, lines,
     assert_same_rows(ledger, [(1, 1, 2), (5, 1, 0), (2, 2, 1), (3, 2, 1)])
 
 
-def test_the_newest_upload_of_a_path_replaces_its_orders(spark, warehouse, lines, break_off):
+def test_the_newest_upload_of_a_path_replaces_its_orders(spark, warehouse, lines):
     def stored():
         return warehouse.read(MERGED_ORDERS)
 
@@ -81,7 +72,7 @@ def test_the_newest_upload_of_a_path_replaces_its_orders(spark, warehouse, lines
     assert sorted(stored().inputFiles()) == files_before
 
 
-def test_facts_are_upserted_after_the_members_they_need(spark, warehouse, break_off):
+def test_facts_are_upserted_after_the_members_they_need(spark, warehouse):
     order_loads.seed_dimensions(warehouse, {LOCATION: frame(spark, LOCATION.table.schema, [("Aldwick", "NORLAND", 0)])})
     first = frame(spark, CAR_ORDERS, [order(1), order(2, city="Brume"), order(3)])
     second = frame(spark, CAR_ORDERS, [order(3, city="Corrected", rating=1), order(4, city="Brume")])
@@ -95,7 +86,7 @@ def test_facts_are_upserted_after_the_members_they_need(spark, warehouse, break_
     assert_same_rows(facts, [(1, 4, 1, 0), (2, 4, 1, 1), (3, 1, 2, 2), (4, 4, 2, 1)])
 
 
-def test_a_late_order_restates_its_month_once(spark, warehouse, break_off):
+def test_a_late_order_restates_its_month_once(spark, warehouse):
     may, june = date(2023, 5, 1), date(2023, 6, 1)
     unrated = order(2, order_date=june, delay_days=None, rating=None)
     first = frame(spark, CAR_ORDERS, [order(1, order_date=may), unrated])

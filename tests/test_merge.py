@@ -3,10 +3,11 @@
 import pytest
 
 from orderlake.plans.merge import delete_rows, replace_rows
+from orderlake.session import with_settings
 from orderlake.sources.journal import Journal
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
-from tests.support import NO_BROADCAST, frame, rows_of, settings
+from tests.support import NO_BROADCAST, frame, rows_of
 
 STOCK = Table("silver.stock", "item bigint, amount int").partitioned_by("shelf", "int")
 BEFORE = [(1, 10, -1), (2, 20, -1), (3, 30, 2), (4, 40, 3)]
@@ -24,7 +25,7 @@ def merge(spark, warehouse):
 @pytest.mark.parametrize("row_id", [(), ("amount",)])
 def test_only_partitions_with_a_match_are_rewritten(spark, warehouse, merge, row_id):
     untouched = {path for path in warehouse.read(STOCK).inputFiles() if "shelf=3" in path}
-    with settings(spark, NO_BROADCAST):
+    with with_settings(spark, NO_BROADCAST):
         merge(*row_id)
     assert rows_of(spark.table(STOCK.name)) == AFTER
     assert untouched

@@ -79,6 +79,27 @@ def test_later_outcomes_never_count_even_without_enough_past(spark, tmp_path, pa
     assert [row[-1] for job in jobs for row in job(spark, data_dir).collect()] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("predictor", [LATENESS, DURATION], ids=lambda predictor: predictor.name)
+def test_each_of_thousands_of_values_gets_its_effect(spark, predictor):
+    def of_country(number):
+        return order(number, country=f"LAND {number}", delay_days=number % 2, delivery_duration_days=number % 2)
+
+    orders = frame(spark, CAR_ORDERS, map(of_country, [*range(6000)] * 5 + [1] * 5000))
+    scores = predictor.score(predictor.train(orders), orders).toPandas().groupby("order_key")[predictor.name].first()
+    assert ((scores > 0.5) == (scores.index % 2 == 1)).mean() > 0.99
+    assert scores[1] > 0.95
+
+
+def test_forecast_learns_from_all_years_and_most_from_recent_ones(spark):
+    def july_forecast(busy_year):
+        months = [date(year, month, 1) for year in range(2019, 2025) for month in range(1, 13)]
+        orders = [order(0, order_date=month) for month in months * 50 + [date(busy_year, 7, 1)] * 50]
+        return rows_of(forecast.forecast_brands(frame(spark, CAR_ORDERS, orders), DEFAULT_CUTOFF))[:2]
+
+    recent, old = (july[2] / august[2] for july, august in map(july_forecast, (2023, 2019)))
+    assert recent > old > 1.01
+
+
 def test_forecast_beats_the_mean_of_the_last_half_year(spark, sample, orders):
     counts = pd.crosstab(orders.vehicle_brand, orders.order_date.map(lambda day: day.replace(day=1)))
     history, truth = counts.loc[:, counts.columns < DEFAULT_CUTOFF], counts.loc[:, counts.columns >= DEFAULT_CUTOFF]

@@ -11,8 +11,9 @@ from orderlake.operators.copies import later_copies
 from orderlake.operators.joins import lookup, lookup_all, within_range_of
 from orderlake.operators.keys import with_surrogate_key
 from orderlake.operators.ordered import with_previous, with_row_number
+from orderlake.session import with_settings
 from orderlake.sources.scratch import materialize
-from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of, settings
+from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -30,7 +31,7 @@ def names(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, names, how):
-    with settings(spark, NO_BROADCAST):
+    with with_settings(spark, NO_BROADCAST):
         result, expected = lookup(skewed, names, ["key"], how, ["id"], rows_per_salt=5), skewed.join(names, "key", how)
         assert result.columns == expected.columns
         assert_same_rows(result, expected)
@@ -38,7 +39,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, names, how):
 
 @pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
 def test_salted_lookup_spreads_a_hot_key_over_all_tasks(spark, skewed, names, hot_key):
-    with settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
+    with with_settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
         joined = lookup(skewed.withColumn("key", F.expr(hot_key)), names, ["key"], "left", ["id"], rows_per_salt=20)
         task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(task_sizes) < 6000 / 4
@@ -51,14 +52,14 @@ def test_lookup_in_a_small_table_shuffles_nothing(skewed, names):
 @pytest.mark.parametrize("most_keys", [1, 4, 10**6])
 def test_looking_up_common_and_rare_rows_apart_equals_plain_joins(spark, skewed, names, most_keys):
     rows, sides = skewed.withColumn("side", F.col("id") % 3), spark.range(2).selectExpr("id AS side", "-id AS sign")
-    with settings(spark, NO_BROADCAST):
+    with with_settings(spark, NO_BROADCAST):
         result = lookup_all(rows, {("key",): names, ("side",): sides}, ["id"], most_keys)
         expected = rows.join(names, "key", "left").join(sides, "side", "left")
         assert_same_rows(result.select(expected.columns), expected)
 
 
 def test_rows_with_a_frequent_key_stay_in_their_task_although_the_table_is_large(spark, skewed, names):
-    with settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
+    with with_settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
         joined = lookup_all(skewed.withColumn("task", F.spark_partition_id()), {("key",): names}, ["id"], most_keys=4)
         tasks = rows_of(joined.select("key", "task", F.spark_partition_id()))
     assert [before == after for key, before, after in tasks if key == 0] == [True] * 3000
@@ -98,7 +99,7 @@ def test_running_values_equal_a_window_over_the_whole_group(spark, stretch):
 @pytest.mark.parametrize("overrides", [{}, NO_BROADCAST])
 def test_a_huge_group_of_copies_loses_no_row(spark, overrides):
     rows = spark.range(60_000).withColumn("content", F.greatest("id", F.lit(29_999)))
-    with settings(spark, overrides):
+    with with_settings(spark, overrides):
         summary = later_copies(rows, "content", ["id"]).groupBy("original", "copies").agg(F.count("*"), F.min("id"))
         assert_same_rows(summary, [(0, 30_000, 29_999, 1)])
 

@@ -1,20 +1,24 @@
 """The full refresh, run whole, run again, resumed after it broke off, and replaced by updates."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderlake.errors import LayoutError
 from orderlake.plans import gold, star
 from orderlake.plans.file_loads import LOADED_FILES
 from orderlake.plans.refresh import TABLES, refresh_warehouse, table_sizes
+from orderlake.session import with_settings
 from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import update
-from tests.support import assert_same_rows, frame, rows_of, settings, split_every
+from tests.support import assert_same_rows, failing, frame, rows_of, split_every
 from tests.texts import land_files, order_file
 
 FILES = {1: order_file("Vexa", "Orla", "VEXA"), 2: [*order_file("Orla"), "2. On May 3, 2023, a cust"], 3: [""]}
+GENERATED = ("order_key", "location_key", "vehicle_key", "transport_key", "source_file", "load_no", "batch_id")
 
 
 def contents(warehouse, *ignored):
@@ -49,7 +53,7 @@ def test_all_nine_tables_are_built(uninterrupted):
 def test_a_second_run_with_other_splits_and_format_gives_the_same_tables(spark, tmp_path, landing_dir, uninterrupted):
     warehouse = Warehouse(spark, str(tmp_path), "orc")
     refresh_warehouse(warehouse, landing_dir)
-    with settings(spark, split_every(90)):
+    with with_settings(spark, split_every(90)):
         assert len(refresh_warehouse(warehouse, landing_dir)) == 9
     assert contents(warehouse) == contents(uninterrupted)
 
@@ -97,9 +101,32 @@ def test_updates_leave_what_a_refresh_would(warehouse, tmp_path, uninterrupted,
         update.update_warehouse(warehouse, landing_dir).awaitTermination()
     update.update_warehouse(warehouse, landing_dir).awaitTermination()
 
-    generated = ("order_key", "location_key", "vehicle_key", "transport_key", "source_file", "load_no", "batch_id")
-    assert contents(warehouse, *generated) == contents(uninterrupted, *generated)
-    assert_same_rows(*[star.read_star(target).drop(*generated) for target in (warehouse, uninterrupted)])
+    assert contents(warehouse, *GENERATED) == contents(uninterrupted, *GENERATED)
+    assert_same_rows(*[star.read_star(target).drop(*GENERATED) for target in (warehouse, uninterrupted)])
+
+
+def test_updates_go_on_from_a_refresh_and_take_files_of_any_age(warehouse, tmp_path, uninterrupted):
+    landing_dir = land_files(tmp_path, {2: FILES[2]})
+    refresh_warehouse(warehouse, landing_dir)
+    with failing(Warehouse, "overwrite", when=lambda _, table, __: table.layer == "bronze"):
+        update.update_warehouse(warehouse, landing_dir)
+    update.update_warehouse(warehouse, landing_dir).awaitTermination()
+    land_files(tmp_path, {1: FILES[1], 3: FILES[3]})
+    os.utime(f"{landing_dir}/file_id=1.txt", (1, 1))
+    update.update_warehouse(warehouse, landing_dir).awaitTermination()
+
+    assert contents(warehouse, *GENERATED) == contents(uninterrupted, *GENERATED)
+    assert warehouse.read(FACT_ORDERS).select("order_key").distinct().count() == 4
+
+
+def test_an_unfinished_refresh_is_continued_only_with_its_own_input(spark, warehouse, landing_dir, tmp_path):
+    refresh_warehouse(warehouse, landing_dir, stop_after="bronze")
+    in_orc = Warehouse(spark, warehouse.root, "orc")
+    for target, folder in ((warehouse, land_files(tmp_path, FILES)), (in_orc, landing_dir)):
+        with pytest.raises(ValueError, match="cannot be resumed"):
+            refresh_warehouse(target, folder, resume=True)
+    with pytest.raises(LayoutError, match="unfinished"):
+        update.update_warehouse(warehouse, landing_dir)
 
 
 def test_an_update_refuses_a_file_with_the_id_of_one_loaded_before(spark, warehouse, tmp_path):

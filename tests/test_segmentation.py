@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.segmentation import segment, trace_lines
 from orderlake.plans.silver import RECORD_COLUMNS, records_from_files
+from orderlake.session import with_settings
 from orderlake.sources.datasets import FEED_LINES
 from orderlake.sources.landing import read_lines
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, sample_dir, settings, split_every
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, sample_dir, split_every
 from tests.texts import expected_records, hostile_files, land_files, line_rows
 
 BLOCKINGS = [(1, 1), (1, 3), (2, 2), (5, 4), (1024, 4096)]
@@ -87,12 +88,12 @@ def test_lineage_follows_every_word(files, lines, blocking):
 @pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 10**8), ("\n", 61), ("\r\n", 97), ("\r", 400)])
 def test_text_files_give_the_same_records_for_any_split(spark, tmp_path, files, line_end, split_bytes):
     landing_dir = land_files(tmp_path, files, line_end)
-    with settings(spark, split_every(split_bytes)):
+    with with_settings(spark, split_every(split_bytes)):
         assert_same_rows(records_from_files(spark, landing_dir), expected_records(files))
 
 
 def test_several_splits_of_a_file_in_one_task(spark, tmp_path, files):
-    with settings(spark, {**split_every(61), "spark.sql.files.maxPartitionNum": "3"}):
+    with with_settings(spark, {**split_every(61), "spark.sql.files.maxPartitionNum": "3"}):
         assert_same_rows(records_from_files(spark, land_files(tmp_path, files)), expected_records(files))
 
 

@@ -4,17 +4,19 @@ import gzip
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from orderlake.errors import IntegrityError, LayoutError
 from orderlake.plans import bronze
-from orderlake.session import side_by_side
+from orderlake.session import side_by_side, with_settings
 from orderlake.sources import filesystem
+from orderlake.sources.journal import Journal
 from orderlake.sources.landing import list_files, read_lines
 from orderlake.sources.scratch import materialize, shared_folder, short_lived_results
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import FORMAT_SETTING, ROOT_SETTING, Warehouse
-from tests.support import assert_same_rows, frame, rows_of, settings, split_every
+from tests.support import assert_same_rows, failing, frame, rows_of, split_every
 from tests.texts import land_files
 
 NUMBERS = Table("silver.numbers", "id bigint")
@@ -24,7 +26,7 @@ PARTS = Table("silver.parts", "id bigint").partitioned_by("part", "int")
 def test_bronze_keeps_every_non_empty_line_in_reading_order(spark, warehouse, tmp_path):
     values = [f"line {number % 40} é" for number in range(300)]
     landing_dir = land_files(tmp_path, {-4: ["", " ", None, "a\rb\r\nc"], 9: values, 10: [""]})
-    with settings(spark, split_every(200)):
+    with with_settings(spark, split_every(200)):
         bronze.ingest(warehouse, landing_dir)
         stored = bronze.ingest(warehouse, landing_dir)
     assert [row.value for row in stored.orderBy("file_id", "section", "line_no").collect()] == [" ", *"abc", *values]
@@ -33,9 +35,14 @@ def test_bronze_keeps_every_non_empty_line_in_reading_order(spark, warehouse, tm
     assert stored.agg(F.count_distinct("ingestion_ts"), F.count("ingestion_ts")).first() == (1, 304)
 
 
+def test_only_a_byte_order_mark_that_opens_a_file_is_dropped(spark, tmp_path):
+    lines = read_lines(spark, land_files(tmp_path, {1: ["\ufefffirst", "\ufeffsecond"]}))
+    assert_same_rows(lines.select("value"), [("first",), ("\ufeffsecond",)])
+
+
 def test_a_file_read_in_several_splits_is_listed_once(spark, tmp_path):
     landing_dir = land_files(tmp_path, {1: ["é", "", " "] * 100, 2: [""]})
-    with settings(spark, split_every(50)):
+    with with_settings(spark, split_every(50)):
         listing = list_files(read_lines(spark, landing_dir))
         assert_same_rows(listing.select("file_id", "file_size", "kept_lines"), [(1, 600, 200)])
 
@@ -59,7 +66,7 @@ def test_two_files_with_one_id_are_refused(warehouse, tmp_path):
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_overwriting_replaces_the_content_under_the_name(spark, tmp_path, table_format):
-    with settings(spark, {ROOT_SETTING: str(tmp_path), FORMAT_SETTING: table_format}):
+    with with_settings(spark, {ROOT_SETTING: str(tmp_path), FORMAT_SETTING: table_format}):
         warehouse = Warehouse.of_session(spark)
     warehouse.overwrite(NUMBERS, spark.range(5))
     warehouse.overwrite(NUMBERS, spark.range(2))
@@ -68,9 +75,31 @@ def test_overwriting_replaces_the_content_under_the_name(spark, tmp_path, table_
     assert list(tmp_path.glob(f"silver/numbers/*.{table_format}"))
 
 
+@pytest.mark.parametrize("table", [NUMBERS, PARTS])
+def test_a_failed_overwrite_leaves_the_old_rows_under_their_three_part_name(spark, tmp_path, table):
+    warehouse = Warehouse(spark, str(tmp_path), catalog="spark_catalog")
+    rows = spark.range(0, 40, 1, 4).withColumn("part", F.lit(1)).select(table.columns)
+    for old in (rows.limit(3), rows.limit(5)):
+        warehouse.overwrite(table, old)
+        with pytest.raises(SparkRuntimeException, match="halfway"):
+            warehouse.overwrite(table, rows.withColumn("id", F.expr("if(id < 35, -1, raise_error('halfway'))")))
+        assert rows_of(spark.table(f"spark_catalog.{table.name}")) == rows_of(warehouse.read(table)) == rows_of(old)
+    assert_same_rows(warehouse.overwrite(table, warehouse.read(table).where("id > 2")).select("id"), [(3,), (4,)])
+    assert spark.read.parquet(str(tmp_path / "silver"), recursiveFileLookup=True).where("id < 0").isEmpty()
+
+
+def test_a_switch_that_broke_off_is_finished_before_the_old_folder_is_used_again(spark, warehouse):
+    warehouse.overwrite(NUMBERS, spark.range(1))
+    with failing(Journal, "record", when=lambda journal, step: not filesystem.touch(spark, f"{journal.folder}/{step}")):
+        warehouse.overwrite(NUMBERS, spark.range(2))
+    with pytest.raises(SparkRuntimeException, match="halfway"):
+        warehouse.overwrite(NUMBERS, spark.range(3).selectExpr("if(id < 2, id, raise_error('halfway')) AS id"))
+    assert rows_of(spark.table(NUMBERS.name)) == rows_of(warehouse.read(NUMBERS)) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_partitions_are_replaced_emptied_or_left_alone(spark, warehouse, session_mode):
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
+    with with_settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
         warehouse.append(PARTS, frame(spark, PARTS.schema, [(part, part) for part in range(1, 6)]))
         warehouse.replace_partition(PARTS, 1, spark.range(10, 11))
         warehouse.replace_partition(PARTS, 2, spark.range(0))

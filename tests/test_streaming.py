@@ -1,5 +1,7 @@
 """Streams give the result of the batch jobs, across restarts and replayed batches."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 
@@ -12,11 +14,12 @@ from orderlake.plans.dimensions import DIMENSIONS, TRANSPORT, known_dimensions,
 from orderlake.plans.gold import summarize_brands
 from orderlake.plans.silver import RECORD_COLUMNS
 from orderlake.plans.star import fact_rows
+from orderlake.session import with_settings
 from orderlake.sources.datasets import CAR_ORDERS, FEED_LINES, MODEL_REPLIES, ORDER_NOTES
 from orderlake.sources.tables import BRAND_PERFORMANCE, PUBLISHED_ORDERS
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import monitors, orders, text
-from tests.support import arrow_table, assert_same_rows, frame, order, prose, settings, split_every, utc
+from tests.support import arrow_table, assert_same_rows, frame, order, prose, split_every, utc
 from tests.texts import expected_records, hostile_files, land_files, line_rows
 
 
@@ -48,7 +51,7 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
 
 def test_each_landed_file_is_ingested_once_and_can_be_cut_afterwards(spark, warehouse, tmp_path: Path):
     files = hostile_files(seed=4)
-    with settings(spark, split_every(300)):
+    with with_settings(spark, split_every(300)):
         for wave in ([0, 5, 6], [], [file_id for file_id in files if file_id not in (0, 5, 6)]):
             landing_dir = land_files(tmp_path, {file_id: files[file_id] for file_id in wave})
             text.ingest_landing_folder(warehouse, landing_dir, files_per_batch=15).awaitTermination()
@@ -59,6 +62,20 @@ def test_each_landed_file_is_ingested_once_and_can_be_cut_afterwards(spark, ware
     assert_same_rows(segment(warehouse.read(text.STREAMED_LINES)).select(*RECORD_COLUMNS), expected_records(files))
 
 
+def test_files_that_arrive_with_an_old_time_are_read_once(spark, warehouse, tmp_path):
+    inbox, a_year_ago = tmp_path / "orders", time.time() - 365 * 86400
+    inbox.mkdir()
+    for number, modified in enumerate([time.time(), a_year_ago, a_year_ago - 1]):
+        landing_dir = land_files(tmp_path, {number: ["a line"]})
+        pq.write_table(arrow_table(CAR_ORDERS.schema, [order(number)]), inbox / f"{number}.parquet")
+        for path in (f"{landing_dir}/file_id={number}.txt", inbox / f"{number}.parquet"):
+            os.utime(path, (modified, modified))
+        text.ingest_landing_folder(warehouse, landing_dir).awaitTermination()
+        orders.track_brands(warehouse, CAR_ORDERS.watch(spark, str(inbox))).awaitTermination()
+    assert_same_rows(text.ingested_files(warehouse), [(number, 1, 6) for number in range(3)])
+    assert_same_rows(warehouse.read(BRAND_PERFORMANCE).select("total_orders"), [(3,)])
+
+
 def test_records_are_carried_across_batches(warehouse, deliver):
     files = {
         **hostile_files(seed=5),
@@ -76,6 +93,7 @@ def test_records_are_carried_across_batches(warehouse, deliver):
     text.flush_records(warehouse)
     text.flush_records(warehouse)
     assert_same_rows(stored(), records)
+    assert warehouse.read(text.OPEN_FILES).count() <= 2 * len(files)
 
 
 def test_a_redelivered_message_is_stored_once(warehouse, deliver):

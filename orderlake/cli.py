@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.assistant.client import NAME_SETTING, URL_SETTING, ChatService
 from orderlake.assistant.drafting import ask
 from orderlake.jobs import JOBS
-from orderlake.plans import file_loads, order_loads
+from orderlake.operators.extraction import LENIENT_FIELDS, with_patterns
+from orderlake.plans import compaction, corrections, file_loads, members, order_loads, reprocessing
 from orderlake.plans.dimensions import DIMENSIONS, upsert_members
 from orderlake.plans.refresh import STAGES, refresh_warehouse, table_sizes
 from orderlake.session import build_session, size_shuffles
 from orderlake.sources.datasets import CAR_ORDERS, FEED_FILES, FEED_LINES, MODEL_REPLIES, ORDER_NOTES
 from orderlake.sources.filesystem import total_bytes
-from orderlake.sources.tables import CLEAN_ORDERS
+from orderlake.sources.tables import CLEAN_ORDERS, Table
 from orderlake.sources.warehouse import CATALOG_SETTING, FORMAT_SETTING, ROOT_SETTING, Warehouse
 from orderlake.streaming import monitors, orders, text
 from orderlake.streaming.update import update_warehouse
 
+_DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
 _FILE_LOADS = {"append": file_loads.load_new_files, "replace": file_loads.merge_uploads}
 
 _STREAMS = {
@@ -79,9 +81,25 @@ def _parser() -> argparse.ArgumentParser:
     load_files.add_argument("data_dir", help="folder with feed_files and feed_lines")
     load_files.add_argument("--resent", choices=_FILE_LOADS, default="append", help="what a path sent again does")
 
-    load_orders = add("load-orders", _load_orders)
-    load_orders.add_argument("data_dir", help="folder whose car_orders are the load")
-    load_orders.add_argument("--load-no", type=int, required=True)
+    deliver = add("deliver", _apply_delivery)
+    deliver.add_argument("--withdrawn", help="Parquet file or folder with the order_key of orders to remove")
+    for sub in (add("load-orders", _load_orders), deliver):
+        sub.add_argument("data_dir", help="folder whose car_orders are the load")
+        sub.add_argument("--load-no", type=int, required=True)
+
+    add("load-notes", _load_notes).add_argument("data_dir", help="folder with order_notes")
+    patterns = add("reprocess", _reprocess).add_mutually_exclusive_group(required=True)
+    patterns.add_argument("--pattern", nargs=2, action="append", metavar=("FIELD", "REGEX"), help="may be repeated")
+    patterns.add_argument("--lenient", action="store_true", help="also read dates and places written in other ways")
+
+    merge = add("merge-members", _merge_members)
+    merge.add_argument("dimension", choices=_DIMENSIONS)
+    merge.add_argument("mapping", help="Parquet file or folder with members and their usual_<column>")
+
+    compact = add("compact", _compact)
+    compact.add_argument("table", help="such as silver.fact_orders")
+    compact.add_argument("--below", type=int, required=True, help="the first load or batch to leave alone")
+    compact.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
 
     update = add("update", _update)
     update.add_argument("landing_dir", help="folder in which text files arrive")
@@ -99,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
         "--accept",
         nargs="+",
         default=[],
-        choices=[dimension.name for dimension in DIMENSIONS],
+        choices=_DIMENSIONS,
         help="dimensions that first take on the held orders' members",
     )
 
@@ -169,6 +187,42 @@ def _load_orders(options: Namespace) -> None:
         print(f"{target}: load {options.load_no} {outcome}.")
 
 
+def _apply_delivery(options: Namespace) -> None:
+    """Apply new, corrected and withdrawn orders to silver, the star schema and the gold tables."""
+    warehouse = _warehouse(options, options.data_dir)
+    load = CAR_ORDERS.read(warehouse.spark, options.data_dir)
+    withdrawn = warehouse.spark.read.parquet(options.withdrawn) if options.withdrawn else None
+    is_new = corrections.apply_delivery(warehouse, load, options.load_no, withdrawn)
+    print(f"Delivery {options.load_no} {'applied' if is_new else 'was applied before'}.")
+
+
+def _load_notes(options: Namespace) -> None:
+    """Build the star schema and the gold tables from order messages, keeping their text."""
+    warehouse = _warehouse(options, options.data_dir)
+    reprocessing.load_notes(warehouse, ORDER_NOTES.read(warehouse.spark, options.data_dir))
+
+
+def _reprocess(options: Namespace) -> None:
+    """Restate what `load-notes` has stored, under other patterns."""
+    fields = LENIENT_FIELDS if options.lenient else with_patterns(dict(options.pattern))
+    reprocessing.reprocess(_warehouse(options, options.warehouse), fields)
+
+
+def _merge_members(options: Namespace) -> None:
+    """Merge members of a dimension into their usual ones, and point their facts there."""
+    warehouse = _warehouse(options)
+    mapping = warehouse.spark.read.parquet(options.mapping)
+    print(f"Retired {members.merge_members(warehouse, _DIMENSIONS[options.dimension], mapping)} members.")
+
+
+def _compact(options: Namespace) -> None:
+    """Merge a table's old partitions into few files, and list the folders that nothing reads any more."""
+    warehouse = _warehouse(options)
+    table = warehouse.as_stored(Table(options.table, schema=""))
+    for folder in compaction.compact(warehouse, table, options.below, options.rows_per_file):
+        print(folder)
+
+
 def _update(options: Namespace) -> None:
     """Bring all tables up to date with the files that have landed since the last update."""
     warehouse = _warehouse(options)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from orderlake.assistant import answers, drafting, replies, usage
 from orderlake.models import forecast, locations, predictors, wording
-from orderlake.plans import dimensions, gold, silver, star
+from orderlake.plans import dimensions, gold, members, reprocessing, silver, star
 from orderlake.quality import files, notes, orders, quarantine, trends
 from orderlake.reports import delays, demand, estimates, service
 
@@ -25,6 +25,8 @@ JOBS = {
         star.star_schema_refresh,
         gold.order_summary_kpis,
         gold.brand_performance,
+        reprocessing.reprocess_with_new_patterns,
+        members.merge_location_members,
         files.file_load_reconciliation,
         files.record_numbering_breaks,
         files.split_merged_records,
@@ -67,6 +69,7 @@ JOBS = {
         usage.question_sql_cache,
         drafting.generate_sql_for_questions,
         answers.answer_saved_questions,
+        answers.question_outcome_log,
         predictors.late_delivery_risk,
         predictors.delivery_duration_estimate,
         predictors.missing_rating_estimate,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +101,23 @@ LENIENT_FIELDS = (
 )
 
 
+def with_patterns(patterns: Mapping[str, str]) -> tuple[Field, ...]:
+    """The standard fields, with other patterns for those that are named."""
+    if unknown := patterns.keys() - {field.name for field in ORDER_FIELDS}:
+        raise ValueError(f"There is no field {min(unknown)}.")
+    return tuple(replace(field, pattern=patterns.get(field.name, field.pattern)) for field in ORDER_FIELDS)
+
+
+# The standard fields, also in the wording that senders have taken up since.
+REWORDED_FIELDS = with_patterns(
+    {
+        "order_date": r"(?:On|Dated) ([A-Za-z]+ \d{1,2}, \d{4})",
+        "transport_mode": r"(?:dispatch via|transfer by) ([A-Za-z\s]+)\.",
+        "delay_days": r"delay of (\d+) day",
+    }
+)
+
+
 def order_fields(*names: str) -> list[Field]:
     """Some of the standard fields, in the order asked for."""
     by_name = {field.name: field for field in ORDER_FIELDS}

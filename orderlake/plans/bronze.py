@@ -22,6 +22,12 @@ def ingest(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     return warehouse.overwrite(RAW_LINES, bronze_rows(read_lines(warehouse.spark, landing_dir)))
 
 
+def landed_files(lines: DataFrame) -> DataFrame:
+    """The uploads that these bronze lines came from, dated by their ingestion."""
+    by_file = lines.groupBy("file_id", F.col("source_file").alias("file_path"))
+    return by_file.agg(F.min("ingestion_ts").alias("modified_at"))
+
+
 def check_file_ids(rows: DataFrame, path: str = "source_file") -> None:
     """Fail if two files share a `file_id`, since their lines would be mixed into the same records."""
     files = rows.select("file_id", path).distinct()

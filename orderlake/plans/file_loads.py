@@ -91,15 +91,17 @@ def merge_uploads(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> i
 
 def finish_load(warehouse: Warehouse, load: PendingLoad) -> int:
     """Record a load's files as done, and then the load itself; return its number."""
-    yields = load.orders.groupBy("file_id").agg(
-        F.count("*").alias("orders"), F.max("order_key").alias("last_order_key")
-    )
-    entries = load.files.join(yields, "file_id", "left").fillna({"orders": 0})
-    warehouse.replace_partition(LOADED_FILES, load.load_no, entries)
+    warehouse.replace_partition(LOADED_FILES, load.load_no, ledger_entries(load.files, load.orders))
     warehouse.journal(_JOURNAL).record(load.load_no)
     return load.load_no
 
 
+def ledger_entries(files: DataFrame, orders: DataFrame) -> DataFrame:
+    """The uploads, each with the number and the last key of its orders."""
+    yields = orders.groupBy("file_id").agg(F.count("*").alias("orders"), F.max("order_key").alias("last_order_key"))
+    return files.join(yields, "file_id", "left").fillna({"orders": 0})
+
+
 def _next_load(warehouse: Warehouse) -> tuple[int, DataFrame]:
     """The number of the next load, and the files of the finished loads before it."""
     load_no = warehouse.journal(_JOURNAL).last_number() + 1

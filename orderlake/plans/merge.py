@@ -19,14 +19,19 @@ from orderlake.sources.warehouse import Warehouse, partitions_of
 
 
 def replace_rows(
-    warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame, row_id: Sequence[str] = ()
+    warehouse: Warehouse,
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    row_id: Sequence[str] = (),
+    partitions: Sequence[int] | None = None,
 ) -> None:
-    """`delete_rows`, then append `rows`.
+    """`delete_rows`, then append `rows`, whose `partitions` may be named if they are known.
 
     As long as `keys` covers `rows`, repeating the call, also after a failure, leaves the same table.
     """
     delete_rows(warehouse, table, keys, row_id)
-    warehouse.append(table, rows)
+    warehouse.append(table, rows, partitions)
 
 
 def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame, row_id: Sequence[str] = ()) -> None:
@@ -41,16 +46,20 @@ def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame, row_id: Seq
     complete_rewrite(warehouse, table)
     if not warehouse.exists(table):
         return
-    stored = warehouse.read(table)
-    touched = partitions_of(table, matched(within_range_of(stored, keys), "left_semi"))
-    if touched:
-        survivors = matched(stored.where(F.col(table.partition).isin(touched)), "left_anti")
-        _stage_rewrite(warehouse, table, touched, survivors)
-        complete_rewrite(warehouse, table)
+    for part, stored in warehouse.parts(table).items():
+        if touched := partitions_of(part, matched(within_range_of(stored, keys), "left_semi")):
+            survivors = matched(stored.where(F.col(part.partition).isin(touched)), "left_anti")
+            _stage_rewrite(warehouse, part, touched, survivors)
+            _apply_rewrite(warehouse, part)
 
 
 def complete_rewrite(warehouse: Warehouse, table: Table) -> None:
-    """Put the staged rows of the table's last rewrite in place, unless that is done already."""
+    """Put the staged rows of the last rewrite of the table, or of its history, in place unless that is done."""
+    for part in (table, table.history):
+        _apply_rewrite(warehouse, part)
+
+
+def _apply_rewrite(warehouse: Warehouse, table: Table) -> None:
     rewrites = _rewrites(warehouse, table)
     rewrite = rewrites.chapter(rewrites.last_number())
     if "staged" in rewrite and "applied" not in rewrite:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from orderlake.errors import IntegrityError
 from orderlake.functions.dates import month_start
 from orderlake.functions.measures import TOTALS, kpis_from_totals, order_totals, summed_totals
-from orderlake.plans.dimensions import DIMENSIONS, Dimension, missing_days
-from orderlake.plans.merge import replace_rows
+from orderlake.operators.joins import within_range_of
+from orderlake.plans.dimensions import DIMENSIONS, VEHICLE, Dimension, missing_days
+from orderlake.plans.merge import complete_rewrite, delete_rows
 from orderlake.plans.star import fact_rows, follow_keys
 from orderlake.session import side_by_side
 from orderlake.sources.tables import BRAND_PERFORMANCE, DIM_DATE, FACT_ORDERS, ORDER_SUMMARY, Table
@@ -27,16 +28,23 @@ LOADED_DAYS = DIM_DATE.partitioned_by("load_no", "int")
 LOADED_MEMBERS = {dimension: dimension.table.partitioned_by("load_no", "int") for dimension in DIMENSIONS}
 _ADDITIONS = {LOADED_DAYS: missing_days, **{table: dimension.additions for dimension, table in LOADED_MEMBERS.items()}}
 
-# What each load contributed to each month and brand. All gold figures follow from it.
+# What each load added to each month and brand, and what the facts that it replaced had. Gold follows from these.
 LOAD_TOTALS = Table(
     "gold.load_totals", ", ".join(["order_month date", "vehicle_brand string", *[f"{name} bigint" for name in TOTALS]])
 ).partitioned_by("load_no", "int")
+REPLACED_TOTALS = Table("gold.replaced_totals", LOAD_TOTALS.schema, LOAD_TOTALS.partition)
 MONTHLY_KPIS = Table("gold.monthly_kpis", f"order_month date, {ORDER_SUMMARY.schema}, last_load_no int")
 
 
-def load_orders(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
-    """Apply a load to the star schema and the gold tables. False if both had it already."""
-    return any(side_by_side(warehouse.spark, lambda apply: apply(warehouse, orders, load_no), (load_facts, load_gold)))
+def load_orders(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool = True) -> bool:
+    """Apply a load to the star schema and the gold tables. False if both had it already.
+
+    `replaces` says which stored orders give way: by default those that the load brings again, or else those with
+    these `order_key`s. False promises that all keys are new, and then no earlier fact is read.
+    """
+    _record_replaced(warehouse, orders, load_no, replaces)
+    steps = (load_facts, load_gold)
+    return any(side_by_side(warehouse.spark, lambda step: step(warehouse, orders, load_no, replaces), steps))
 
 
 def seed_dimensions(warehouse: Warehouse, known: Mapping[Dimension, DataFrame]) -> None:
@@ -48,23 +56,25 @@ def seed_dimensions(warehouse: Warehouse, known: Mapping[Dimension, DataFrame])
     )
 
 
-def load_facts(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
+def load_facts(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool = True) -> bool:
     """Add a load's unseen days and members, then upsert its facts by `order_key`. False if it was applied before."""
     applied = warehouse.journal("fact_loads")
     if load_no in applied:
         return False
+    _record_replaced(warehouse, orders, load_no, replaces)
 
     def extend(table: Table) -> None:
         additions = _ADDITIONS[table](warehouse.read(table), orders)
-        warehouse.append(table, additions.withColumn("load_no", F.lit(load_no)))
+        warehouse.append(table, additions.withColumn("load_no", F.lit(load_no)), [load_no])
 
     side_by_side(warehouse.spark, extend, _ADDITIONS)
     members = {dimension: warehouse.read(table) for dimension, table in LOADED_MEMBERS.items()}
-    facts = fact_rows(orders, members).withColumn("load_no", F.lit(load_no))
-    replace_rows(warehouse, LOADED_FACTS, orders.select("order_key"), facts)
+    if replaces is not False:
+        delete_rows(warehouse, LOADED_FACTS, _replaced_keys(orders, replaces))
+    warehouse.replace_partition(LOADED_FACTS, load_no, fact_rows(orders, members))
 
     member_loads = [f"{dimension.name}_load_no" for dimension in DIMENSIONS]
-    stored = facts_with_member_loads(warehouse).where(F.col("load_no") == load_no)
+    stored = facts_with_member_loads(warehouse, warehouse.read_partition(LOADED_FACTS, load_no))
     total, *found = stored.agg(F.count("*"), *map(F.count, member_loads)).first()
     if min(found) < total:
         raise IntegrityError(f"Load {load_no} stored facts whose keys lead to no dimension member.")
@@ -72,39 +82,80 @@ def load_facts(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
     return True
 
 
-def facts_with_member_loads(warehouse: Warehouse) -> DataFrame:
-    """The stored facts, each with `<dimension>_load_no`: the load that added the member it points to."""
+def facts_with_member_loads(warehouse: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """These facts or all stored ones, each with `<dimension>_load_no`: the load that added the member it points to."""
     member_loads = {
         dimension.key: warehouse.read(table).select(dimension.key, F.col("load_no").alias(f"{dimension.name}_load_no"))
         for dimension, table in LOADED_MEMBERS.items()
     }
-    return follow_keys(warehouse.read(LOADED_FACTS), member_loads)
+    return follow_keys(warehouse.read(LOADED_FACTS) if facts is None else facts, member_loads)
 
 
-def load_gold(warehouse: Warehouse, orders: DataFrame, load_no: int) -> bool:
+def load_gold(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool = True) -> bool:
     """Merge a load into the monthly, overall and brand figures. False if it was applied before.
 
-    No earlier order is read: the figures are derived again from the totals of all loads, which also
-    restates an old month when orders for it come late. An order that two loads bring counts twice.
+    The figures are derived again from the totals of all loads, which also restates an old month when orders for
+    it come late. The stored facts that the load replaces are taken out of them. A warehouse that keeps no facts
+    cannot know those, and counts an order again if it is sent again.
     """
     applied = warehouse.journal("gold_loads")
     if load_no in applied:
         return False
-    contribution = orders.groupBy(month_start("order_date").alias("order_month"), "vehicle_brand").agg(*order_totals())
-    warehouse.replace_partition(LOAD_TOTALS, load_no, contribution)
+    _record_replaced(warehouse, orders, load_no, replaces)
+    warehouse.replace_partition(LOAD_TOTALS, load_no, monthly_brand_totals(orders))
 
-    totals = warehouse.read(LOAD_TOTALS)
+    totals = gold_totals(warehouse)
     brand_names = {"avg_customer_rating": "avg_rating", "avg_delay_days": "avg_delay"}
     figures = {
-        MONTHLY_KPIS: _kpis_per(totals, "order_month"),
+        MONTHLY_KPIS: _kpis_per(totals, "order_month").where("total_orders > 0"),
         ORDER_SUMMARY: _kpis_per(totals).fillna({"total_orders": 0}),
-        BRAND_PERFORMANCE: _kpis_per(totals, "vehicle_brand").withColumnsRenamed(brand_names),
+        BRAND_PERFORMANCE: _kpis_per(totals, "vehicle_brand").where("total_orders > 0").withColumnsRenamed(brand_names),
     }
     side_by_side(warehouse.spark, lambda table: warehouse.overwrite(table, figures[table]), figures)
     applied.record(load_no)
     return True
 
 
+def monthly_brand_totals(orders: DataFrame) -> DataFrame:
+    """The `TOTALS` of orders per month and brand."""
+    return orders.groupBy(month_start("order_date").alias("order_month"), "vehicle_brand").agg(*order_totals())
+
+
+def fact_totals(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The same of facts, whose month and brand are found by their keys."""
+    branded = follow_keys(facts, {VEHICLE.key: warehouse.read(VEHICLE.table).select(VEHICLE.key, "vehicle_brand")})
+    month = F.expr("make_date(order_date_key div 10000, order_date_key div 100 % 100, 1)")
+    return monthly_brand_totals(branded.withColumn("order_date", month))
+
+
+def gold_totals(warehouse: Warehouse) -> DataFrame:
+    """What every load has added and, as negative totals, taken away."""
+    return warehouse.read(LOAD_TOTALS).union(negated(warehouse.read(REPLACED_TOTALS)))
+
+
+def negated(totals: DataFrame) -> DataFrame:
+    """The rows that cancel these totals."""
+    return totals.withColumns({name: -F.col(name) for name in TOTALS})
+
+
+def _replaced_keys(orders: DataFrame, replaces: DataFrame | bool) -> DataFrame:
+    return (orders if replaces is True else replaces).select("order_key")
+
+
+def _record_replaced(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool) -> None:
+    """Store the totals of the facts that a load replaces. It is done once, before any of them is deleted."""
+    recorded = warehouse.journal("replaced_totals")
+    if replaces is False or load_no in recorded:
+        return
+    if warehouse.exists(LOADED_FACTS):
+        complete_rewrite(warehouse, LOADED_FACTS)
+        keys = _replaced_keys(orders, replaces)
+        earlier = within_range_of(warehouse.read(LOADED_FACTS), keys).where(F.col("load_no") != load_no)
+        replaced = fact_totals(warehouse, earlier.join(keys, "order_key", "left_semi"))
+        warehouse.replace_partition(REPLACED_TOTALS, load_no, replaced)
+    recorded.record(load_no)
+
+
 def _kpis_per(totals: DataFrame, *group: str) -> DataFrame:
     summed = totals.groupBy(*group).agg(*summed_totals(), F.max("load_no").alias("last_load_no"))
     return summed.select(*group, *kpis_from_totals(), "last_load_no")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import bronze, gold, silver, star
 from orderlake.session import side_by_side
+from orderlake.sources import filesystem
 from orderlake.sources.journal import Journal
 from orderlake.sources.tables import BRAND_PERFORMANCE, CLEAN_ORDERS, FACT_ORDERS, ORDER_SUMMARY, RAW_LINES, Table
 from orderlake.sources.warehouse import Warehouse
@@ -30,11 +32,12 @@ def refresh_warehouse(
 
     A table is recorded as finished once it is stored and checked. With `resume`, the most recent refresh
     is continued: its finished tables are left as they are, unless an earlier stage has to be redone.
+    It must have had the same landing folder and table format.
     `stop_after` names one of the `STAGES` to end with.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}, not {stop_after!r}.")
-    progress = _begin(warehouse, resume)
+    progress = _begin(warehouse, landing_dir, resume)
 
     def build_and_record(table: Table) -> str:
         _build(warehouse, table, landing_dir)
@@ -59,11 +62,23 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
-def _begin(warehouse: Warehouse, resume: bool) -> Journal:
+def is_refresh_unfinished(warehouse: Warehouse) -> bool:
+    """Whether the last refresh has replaced some of the tables but not all."""
+    attempts = warehouse.journal("refresh")
+    finished = set(attempts.chapter(attempts.last_number()))
+    return 0 < sum(table.name in finished for table in TABLES) < len(TABLES)
+
+
+def _begin(warehouse: Warehouse, landing_dir: str, resume: bool) -> Journal:
     """Open the journal of a new attempt, which on resuming inherits what is still valid of the last."""
     attempts = warehouse.journal("refresh")
-    number = attempts.begin_chapter()
-    earlier, progress = attempts.chapter(number - 1), attempts.chapter(number)
+    earlier = attempts.chapter(attempts.last_number())
+    source = f"{filesystem.absolute(warehouse.spark, landing_dir)} as {warehouse.table_format}"
+    source_marker = f"source-{hashlib.sha256(source.encode()).hexdigest()}"
+    if resume and RAW_LINES.name in earlier and source_marker not in earlier:
+        raise ValueError(f"The last refresh did not store {source}, so it cannot be resumed that way.")
+    progress = attempts.chapter(attempts.begin_chapter())
+    progress.record(source_marker)
     for tables in STAGES.values() if resume else ():
         intact = [table for table in tables if table.name in earlier and warehouse.exists(table)]
         for table in intact:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import IntegrityError
-from orderlake.operators.cleaning import CRITICAL_FIELDS, clean_orders, is_rejected, rejection_reasons
+from orderlake.operators.cleaning import clean_orders, is_rejected, rejection_reasons
 from orderlake.operators.columns import use_all_cores
-from orderlake.operators.extraction import LENIENT_FIELDS, Field, extract_from_notes, fields_per_note, order_fields
+from orderlake.operators.extraction import LENIENT_FIELDS, Field, extract_from_notes, fields_per_note
 from orderlake.session import side_by_side
 from orderlake.sources.datasets import ORDER_NOTES
 from orderlake.sources.scratch import materialize
@@ -64,8 +64,10 @@ def recover_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win back rejected messages whose dates or city are merely written in another way.
 
     Stores and returns one clean order per message that the `LENIENT_FIELDS` can read. A day that does not
-    exist is never guessed.
+    exist is never guessed. The rejects are those in the warehouse's quarantine, which is filled first if there
+    is none. To bring such orders into the fact and gold, `reprocess` with the same fields.
     """
-    notes = use_all_cores(ORDER_NOTES.read(spark, data_dir))
-    rejects = extract_from_notes(notes, order_fields(*CRITICAL_FIELDS)).where(is_rejected())
-    return Warehouse.of_session(spark).overwrite(RECOVERED_NOTES, recover_orders(rejects))
+    warehouse = Warehouse.of_session(spark)
+    if not warehouse.exists(QUARANTINED_NOTES):
+        quarantine(warehouse, ORDER_NOTES.read(spark, data_dir))
+    return warehouse.overwrite(RECOVERED_NOTES, recover_orders(warehouse.read(QUARANTINED_NOTES)))

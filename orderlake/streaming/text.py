@@ -21,8 +21,11 @@ from orderlake.streaming.runner import by_batch, start
 STREAMED_LINES = by_batch(RAW_LINES)
 STREAMED_RECORDS = by_batch(Table("silver.order_records", "file_id bigint, record_no bigint, record string"))
 
-# For the files of each batch: how many records are finished so far, and the text after the last of them.
-OPEN_FILES = by_batch(Table("silver.order_records_open", "file_id bigint, finished bigint, unfinished string"))
+# For every file: how many records are finished so far, the text after the last of them, and the batch that
+# brought it. Batches write the two partitions in turn, so that a replay still finds what it started from.
+OPEN_FILES = Table(
+    "silver.order_records_open", "file_id bigint, finished bigint, unfinished string, batch_id bigint"
+).partitioned_by("turn", "int")
 
 _BEFORE_ANY_LINE = -(2**63)
 _FLUSH_BATCH = -1
@@ -57,9 +60,9 @@ def segment_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = No
 
 
 def segment_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    """Cut one batch, continuing from the batches before it. Replaying a batch stores the same rows."""
-    earlier = warehouse.read(OPEN_FILES).where(F.col("batch_id") < batch_id)
-    carried = materialize(_latest(earlier.join(lines.select("file_id").distinct(), "file_id", "left_semi")))
+    """Cut one batch, continuing from the one before it. Replaying a batch stores the same rows."""
+    earlier = warehouse.read_partition(OPEN_FILES, (batch_id - 1) % 2)
+    carried = materialize(earlier.join(lines.select("file_id").distinct(), "file_id", "left_semi"))
     first_lines = carried.select(
         "file_id", F.lit(_BEFORE_ANY_LINE).alias("line_no"), F.col("unfinished").alias("value")
     )
@@ -75,9 +78,10 @@ def segment_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None
     progress = numbered.groupBy("file_id").agg(
         F.max(F.col("record_no") - (~closed).cast("int")).alias("finished"),
         F.max(F.when(~closed, F.col("piece"))).alias("unfinished"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
-    results = {STREAMED_RECORDS: finished, OPEN_FILES: progress}
-    side_by_side(warehouse.spark, lambda table: warehouse.replace_partition(table, batch_id, results[table]), results)
+    writes = (STREAMED_RECORDS, batch_id, finished), (OPEN_FILES, batch_id % 2, _latest(earlier.union(progress)))
+    side_by_side(warehouse.spark, lambda write: warehouse.replace_partition(*write), writes)
 
 
 def flush_records(warehouse: Warehouse) -> None:
@@ -90,5 +94,5 @@ def flush_records(warehouse: Warehouse) -> None:
 
 
 def _latest(progress: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("finished", "unfinished"), "batch_id")
+    latest = F.max_by(F.struct("finished", "unfinished", "batch_id"), "batch_id")
     return progress.groupBy("file_id").agg(latest.alias("latest")).select("file_id", "latest.*")

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.bronze import check_file_ids
+from orderlake.operators.joins import lookup
+from orderlake.plans.adoption import ADOPTED_LOAD, adopt_refresh
+from orderlake.plans.bronze import bronze_rows, check_file_ids, landed_files
 from orderlake.plans.file_loads import APPENDED_ORDERS, LOADED_FILES, load_new_files
 from orderlake.plans.gold import summarize_orders
 from orderlake.plans.order_loads import load_orders
-from orderlake.sources.landing import watch_lines
+from orderlake.sources.landing import watch_lines, with_reading_order
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import ORDER_SUMMARY
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.runner import start
-from orderlake.streaming.text import STREAMED_LINES, store_lines
+from orderlake.streaming.text import STREAMED_LINES
 
 
 def update_warehouse(
@@ -25,21 +26,26 @@ def update_warehouse(
 
     Apart from their surrogate keys, the tables end up as a full refresh of all files would leave them.
     Every step is safe to repeat, so a batch that breaks off anywhere is simply run again.
+    After a full refresh, the files that it has stored are passed over.
     """
+    adopt_refresh(warehouse, STREAMED_LINES)
     passed_on = warehouse.journal("updates")
     # The summary has its one row even before the first file lands.
     if not warehouse.exists(ORDER_SUMMARY):
         warehouse.overwrite(ORDER_SUMMARY, summarize_orders(warehouse.read(APPENDED_ORDERS)))
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        store_lines(warehouse, lines, batch_id)
+        arrived = bronze_rows(with_reading_order(lines))
+        refreshed = warehouse.read_partition(LOADED_FILES, ADOPTED_LOAD).selectExpr("file_path AS source_file")
+        unseen = lookup(arrived, refreshed, ["source_file"], "left_anti", ["line_no"])
+        warehouse.replace_partition(STREAMED_LINES, batch_id, unseen)
         bronze = warehouse.read_partition(STREAMED_LINES, batch_id)
-        by_file = bronze.groupBy("file_id", F.col("source_file").alias("file_path"))
-        files = materialize(by_file.agg(F.min("ingestion_ts").alias("modified_at")))
-        check_file_ids(files.union(warehouse.read(LOADED_FILES).select(files.columns)), "file_path")
+        files = materialize(landed_files(bronze))
+        namesakes = warehouse.read(LOADED_FILES).join(files, "file_id", "left_semi")
+        check_file_ids(files.union(namesakes.select(files.columns)), "file_path")
         newest_load = load_new_files(warehouse, files, bronze)
         for load_no in range(passed_on.last_number() + 1, newest_load + 1):
-            load_orders(warehouse, warehouse.read_partition(APPENDED_ORDERS, load_no), load_no)
+            load_orders(warehouse, warehouse.read_partition(APPENDED_ORDERS, load_no), load_no, replaces=False)
             passed_on.record(load_no)
 
     return start(warehouse, APPENDED_ORDERS, watch_lines(warehouse.spark, landing_dir, files_per_batch), update, every)

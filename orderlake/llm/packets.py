@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import bounds_of, byte_strings, flat_bytes, from_varints, portions, run_bounds, to_varints
 from orderlake.llm.frames import groups_in
-from orderlake.session import PARTITIONS_SETTING, with_settings
+from orderlake.session import shuffle_partitions, with_settings
 
 PACKET_SCHEMA = "shard int, size int, payload binary"
 
@@ -80,8 +80,7 @@ def to_signed(values: np.ndarray) -> np.ndarray:
 
 def task_count(spark: SparkSession, shards: int) -> int:
     """How many tasks share these shards: one each, up to the session's number of shuffle partitions."""
-    partitions = spark.conf.get(PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(1, min(shards, int(partitions)))
+    return max(1, min(shards, shuffle_partitions(spark)))
 
 
 def map_shards(

@@ -142,7 +142,9 @@ def _evened_out(shard_of_slot: tuple[int, ...], sizes: np.ndarray, shards: int)
         movable = np.flatnonzero((owner == heavy) & (sizes > 0) & (sizes < gap))
         if not len(movable):
             break
-        slot = movable[np.abs(sizes[movable] - min(loads[heavy] - mean, mean - loads[light])).argmin()]
+        # A move that takes either shard past the mean would call for another one back.
+        fitting = movable[sizes[movable] <= min(loads[heavy] - mean, mean - loads[light])]
+        slot = fitting[sizes[fitting].argmax()] if len(fitting) else movable[sizes[movable].argmin()]
         owner[slot] = light
         loads[[heavy, light]] += -sizes[slot], sizes[slot]
     return tuple(owner.tolist())

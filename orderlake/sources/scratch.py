@@ -41,13 +41,14 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back from a temporary folder, for results used several times.
 
-    Unlike a checkpoint, the Parquet copy has a measured size and can be read by column.
+    Unlike a checkpoint, the Parquet copy has a measured size and can be read by column. An empty `folder` that
+    was made earlier lets the result outlast a `short_lived_results` block.
     """
     spark = rows.sparkSession
-    folder = temporary_folder(spark, "stage")
+    folder = folder or temporary_folder(spark, "stage")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,4 +1,8 @@
-"""Preparing text corpora for training language models. Nothing else in the library depends on this package."""
+"""Preparing text corpora for training language models. Nothing else in the library depends on this package.
+
+Every operator reads texts of any length whole and gives no rows for an empty table. Those that return their input
+rows keep its other columns, whatever their names, and replace only those that they say they add.
+"""
 
 import sys
 

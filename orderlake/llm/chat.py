@@ -56,6 +56,7 @@ def expand_replies(
 
     An example is one row unless its turn numbers cross a multiple of `turns_per_part`. Then it goes on in
     further rows, whose texts join in the order of `part`, so that no row or task holds a long conversation.
+    Turns that share a number, or have none, always share a row.
 
     With `keep_unanswered`, a conversation that does not end in a reply gets one more example, with an empty mask.
     Null roles and texts count as empty. Turns without a number come last; ties are ordered by role and text,

@@ -28,7 +28,7 @@ from orderlake.llm.tiles import TILE, map_tiles, pairs_of, tiled
 from orderlake.llm.words import text_portions
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize, short_lived_results, temporary_folder
 
 # A block has about this many sets, or fewer if they would have more than this many shingles.
 _BLOCK_SETS, _BLOCK_SHINGLES = 256, 500_000
@@ -90,7 +90,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, unchanged. Of rows that share an id, the first by text stays."""
-    dropped = materialize(find_near_duplicates(documents, similarity).where("NOT kept").select("doc_id"))
+    folder = temporary_folder(documents.sparkSession, "dropped")
+    with short_lived_results():
+        dropped = materialize(find_near_duplicates(documents, similarity).where("NOT kept").select("doc_id"), folder)
     rows = boxed(documents.where(F.isnotnull("doc_id")), doc_id=F.col("doc_id").cast("bigint"))
     firsts = rows.withColumn("n", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))).where("n = 1")
     return unboxed(firsts.join(dropped, "doc_id", "left_anti")).union(documents.where(F.isnull("doc_id")))

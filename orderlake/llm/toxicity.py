@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import bounds_of, distinct, owners, ranges, run_bounds, scramble
 from orderlake.llm.words import NOT_ALPHANUMERIC, hash_words, split_words, text_portions
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize, short_lived_results
 
 # Words for groups of people. Those of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -73,6 +73,7 @@ class ToxicityModel:
         return _logistic(logits)
 
 
+@short_lived_results()
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of `documents` (`doc_id`, `text`) what `labels` (`doc_id`, `toxic`) mark with 1.
 
@@ -102,7 +103,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row of `documents` with `score`, added or replaced: how likely its whole `text` is to be toxic.
 
-    Null and empty texts get the score of a text without any telling word.
+    Null and empty texts get the score of a text without any telling word. Repeated rows are each scored.
     """
 
     @F.arrow_udf("double")
@@ -154,9 +155,9 @@ def _telling_features(examples: DataFrame, how_many: int) -> np.ndarray:
     n_toxic, n_total = examples.agg(F.count_if(F.col("toxic") > 0), F.count("*")).first()
     toxic, total = F.sum("toxic"), F.sum("total")
     tallies = examples.mapInArrow(tally, "feature bigint, toxic bigint, total bigint").groupBy("feature")
-    ranked = tallies.agg((doubt(toxic, total) + doubt(n_toxic - toxic, n_total - total)).alias("doubt"), total.alias("n"))
+    left = doubt(toxic, total) + doubt(n_toxic - toxic, n_total - total)
     # A feature of a single document could only memorise it.
-    best = ranked.where("n > 1").orderBy("doubt", "feature").limit(how_many)
+    best = tallies.agg(left.alias("doubt"), total.alias("n")).where("n > 1").orderBy("doubt", "feature").limit(how_many)
     return np.array([row.feature for row in best.collect()], np.int64)
 
 

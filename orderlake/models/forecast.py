@@ -53,7 +53,7 @@ def _market_forecast(market: Mapping[int, int], ahead: int) -> float:
 
     def mean(by_month: Mapping[int, float]) -> float:
         latest = min(by_month)
-        weights = {back: _YEAR_DECAY ** ((back - latest) / 12) for back in by_month}
+        weights = {back: _YEAR_DECAY ** ((back - latest) // 12) for back in by_month}
         return sum(weights[back] * value for back, value in by_month.items()) / sum(weights.values())
 
     a_year_earlier = {back: counts[back + 12] for back in counts if counts[back] and counts.get(back + 12)}

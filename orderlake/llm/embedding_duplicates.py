@@ -3,16 +3,20 @@
 Equal vectors are collapsed first. Each distinct one is decoded to the spherical-cap filters that it passes, and
 only ids are joined on them. Vectors then travel to the few filters that they share, where cosines decide. A pair
 counts in the first filter that it shares, so a tile yields one count and one link per member, and no pairs.
+
+A crowd of nearly equal vectors is not compared pair by pair. Those within half the limiting angle of its centre
+form a ball, in which all are linked by the triangle inequality.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import bounds_of, owners, ranges
@@ -50,12 +54,11 @@ def link_embeddings(
     classes = classes.agg(F.min("vec_id").alias("first"), F.count("*").alias("count"))
     classes = materialize(classes.withColumn("class", F.monotonically_increasing_id()))
 
-    verified = map_tiles(
-        _tiles(classes, min_cosine, miss_rate, block_size),
-        partial(_verify, min_cosine),
-        "class bigint, n_links bigint, a bigint, b bigint",
-    )
-    verified = materialize(verified)
+    postings = _shared_filters(classes, min_cosine, miss_rate)
+    balls = _balls(classes, postings.where(F.col("size") > block_size), min_cosine)
+    tiles = _tiles(classes, postings, balls.select("class", "ball"), block_size)
+    verified = map_tiles(tiles, partial(_verify, min_cosine), "class bigint, n_links bigint, a bigint, b bigint")
+    verified = materialize(verified.unionByName(balls.drop("ball")))
     links = verified.groupBy("class").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(verified).withColumnRenamed("node", "first")
     outcomes = classes.join(links, "class", "left").join(components, "first", "left")
@@ -70,8 +73,8 @@ def link_embeddings(
     )
 
 
-def _tiles(classes: DataFrame, min_cosine: float, miss_rate: float, block_size: int) -> DataFrame:
-    """Each vector in the tiles of the filters that it shares with another, with the list of those `filters`."""
+def _shared_filters(classes: DataFrame, min_cosine: float, miss_rate: float) -> DataFrame:
+    """A row for each `class` and filter, `group`, that it shares with others; `size` is how many pass that filter."""
     scopes = classes.groupBy("scope").agg(F.max(F.size("embedding")).alias("size"), F.count("*").alias("vectors"))
     dimensions, n_vectors = scopes.agg(F.max("size"), F.max("vectors")).first()
     codes = design_codes(dimensions or 1, n_vectors or 1, min_cosine, miss_rate)
@@ -84,13 +87,49 @@ def _tiles(classes: DataFrame, min_cosine: float, miss_rate: float, block_size:
     # Of the filters that gather the very same vectors, one is enough.
     shared = shared.where("count > 1").withColumn("first", F.min("group").over(Window.partitionBy("roster")))
     shared = materialize(shared.where("group = first").select("group", "count"))
+    sized = lookup(postings, shared, ["group"], "inner", ["class"], key_counts=shared)
+    return materialize(sized.withColumnRenamed("count", "size"))
+
+
+def _balls(classes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors near the centre of their most crowded filter, with that `ball` and their links inside it."""
+
+    def dot(left: Column | str, right: Column | str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
 
-    place = F.struct("group", F.ceil(F.col("count") / block_size).alias("blocks"))
-    places = lookup(postings, shared, ["group"], "inner", ["class"], key_counts=shared).groupBy("class")
+    homes = crowded.groupBy("class").agg(F.max(F.struct("size", "group"))["group"].alias("ball"))
+    members = classes.join(homes, "class").withColumn("scale", F.expr("array_max(transform(embedding, x -> abs(x)))"))
+    scaled = F.transform("embedding", lambda x: x / F.col("scale")).alias("vector")
+    members = materialize(members.select("class", "first", "count", "ball", scaled))
+
+    sums = members.select("ball", F.posexplode("vector")).groupBy("ball", "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy("ball").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    # The cosine of half the angle, and a margin for rounding.
+    least = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    is_near = dot("vector", "centre") > least * F.sqrt(dot("vector", "vector") * dot("centre", "centre"))
+    inside = lookup(members, materialize(centres), ["ball"], "inner", ["class"]).where(is_near)
+
+    totals = materialize(inside.groupBy("ball").agg(F.sum("count").alias("total"), F.min("first").alias("b")))
+    linked = lookup(inside, totals, ["ball"], "inner", ["class"])
+    return materialize(linked.selectExpr("class", "ball", "total - count AS n_links", "first AS a", "b"))
+
+
+def _tiles(classes: DataFrame, postings: DataFrame, balls: DataFrame, block_size: int) -> DataFrame:
+    """Each vector in the tiles of its filters, with the list of those `filters`. A core is a filter's largest ball."""
+    postings = postings.join(balls, "class", "left")
+    parts = postings.groupBy("group", "size", "ball").agg(F.count("ball").alias("inside"))
+    layouts = parts.groupBy("group", F.col("size").alias("count")).agg(
+        F.max(F.struct("inside", "ball"))["ball"].alias("core"),
+        F.ceil(F.max("inside") / block_size).alias("core_blocks"),
+        F.ceil((F.max("size") - F.max("inside")) / block_size).alias("outer_blocks"),
+    )
+    layouts = materialize(layouts)
+    place = F.struct("group", "core", "core_blocks", "outer_blocks")
+    places = lookup(postings, layouts, ["group"], "inner", ["class"], key_counts=layouts).groupBy("class", "ball")
     members = classes.join(places.agg(F.collect_list(place).alias("places")), "class").select(
-        "class", "first", "count", "embedding", F.col("places.group").alias("filters"), F.inline("places")
+        "class", "first", "count", "embedding", "ball", F.col("places.group").alias("filters"), F.inline("places")
     )
-    return tiled(members, F.pmod(F.xxhash64("class"), F.col("blocks")), F.col("blocks"))
+    return tiled(members, "class", F.col("ball") == F.col("core"))
 
 
 def _unit_matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
@@ -112,7 +151,8 @@ def _decode(codes: list[ProductCode], batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _verify(min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     vectors = _unit_matrix(tile["embedding"], len(tile["embedding"][0]))
-    linked = np.triu(vectors @ vectors.T >= min_cosine) & pairs_of(tile)
+    ball = tile["ball"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked = np.triu(vectors @ vectors.T >= min_cosine) & pairs_of(tile) & ((ball[:, None] != ball) | (ball < 0))
     linked |= linked.T
 
     filters = tile["filters"].flatten().to_numpy()

@@ -146,7 +146,8 @@ def _tiles_across_components(members: DataFrame, texts: DataFrame, similarity: S
         F.sum("load").alias("load"), F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("roster")
     )
     mixed = parts.groupBy("group").agg(
-        F.max(F.struct("load", "component")).alias("core"),
+        F.max(F.struct("load", "component"))["component"].alias("core"),
+        F.ceil(F.max("load")).alias("core_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
         F.sum("count").alias("count"),
         F.bit_xor("roster").alias("roster"),
@@ -159,11 +160,7 @@ def _tiles_across_components(members: DataFrame, texts: DataFrame, similarity: S
     crowded = members.where("outer_blocks > 1")
     loners = _loners(texts.join(crowded, "id", "left_semi"), similarity)
     members = members.where("outer_blocks = 1").unionByName(crowded.join(loners, "id", "left_anti"))
-
-    in_core, draw = F.col("component") == F.col("core.component"), F.xxhash64("id")
-    outer, inner = F.col("outer_blocks"), F.ceil("core.load")
-    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    return tiled(members, block, F.when(in_core, outer).otherwise(outer + inner))
+    return tiled(members, "id", F.col("component") == F.col("core"))
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:

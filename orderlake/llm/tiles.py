@@ -1,6 +1,7 @@
 """Comparing the members of groups with each other, without one task holding a large group or listing its pairs.
 
-A group is cut into blocks, and a tile is one block by itself or two blocks against each other.
+A group is cut into blocks, and a tile is one block by itself or two blocks against each other. The members of a
+group's core are known to belong together, so they are only compared with the outer ones.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ TILE = ("group", "low_block", "high_block")
 _RESULTS_PER_BATCH = 256
 
 
-def tiled(members: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:
-    """Repeat each member of a `group` for the tiles that its block forms with the first `partner_blocks` blocks."""
-    paired = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partner_blocks - 1)).alias("to"))
+def tiled(members: DataFrame, member_id: str, in_core: Column) -> DataFrame:
+    """Deal the members of each `group` into its `outer_blocks` and `core_blocks`, and repeat them for their tiles."""
+    draw, outer, core = F.xxhash64(member_id), F.col("outer_blocks"), F.col("core_blocks")
+    block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
+    paired = members.where(outer > 0).select("*", block.alias("block"), F.explode(partners).alias("to"))
     return paired.withColumns({"low_block": F.least("block", "to"), "high_block": F.greatest("block", "to")}).drop("to")
 
 

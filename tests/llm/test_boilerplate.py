@@ -15,8 +15,9 @@ from tests.support import NO_BROADCAST
 def brute_force(pages, max_ratio, min_pages):
     on_sites = [(host, text) for host, text in pages if host is not None and text is not None]
     totals = Counter(host for host, _ in on_sites)
-    counts = Counter(key for host, text in on_sites for key in {(host, line.strip(" \t\r")) for line in text.split("\n")})
-    dropped = {key for key, count in counts.items() if key[1] and count >= min_pages and count / totals[key[0]] > max_ratio}
+    per_page = ({(host, line.strip(" \t\r")) for line in text.split("\n")} for host, text in on_sites)
+    counts = Counter(key for keys in per_page for key in keys if key[1])
+    dropped = {key for key, count in counts.items() if count >= min_pages and count / totals[key[0]] > max_ratio}
     for host, text in pages:
         lines = [] if text is None else text.split("\n")
         kept = [line for line in lines if (host, line.strip(" \t\r")) not in dropped]
@@ -30,9 +31,11 @@ def test_lines_go_by_their_share_of_their_own_site(spark, session):
     pages += [("edge", f"story {n}\n" + "at the ratio\n" * (n < 4) + "above it" * (n < 5)) for n in range(20)]
     pages += [("small", "Menu\nMenu\nMenu")] * 2 + [(None, "Menu")] * 5 + [("copies", "all of it")] * 3
     pages += [("big", text) for text in ODD_TEXTS] + [("big", "Menu\nown\n" * 50_000)]
+    given = with_clashing_columns(frame(spark, "host string, text string", pages))
     with with_settings(spark, session):
-        rows = drop_site_boilerplate(with_clashing_columns(frame(spark, "host string, text string", pages)), 0.2).collect()
-    assert Counter((row.host, row.text, row.n_lines, row.n_dropped) for row in rows) == Counter(brute_force(pages, 0.2, 3))
+        rows = drop_site_boilerplate(given, max_ratio=0.2).collect()
+    found = Counter((row.host, row.text, row.n_lines, row.n_dropped) for row in rows)
+    assert found == Counter(brute_force(pages, 0.2, 3))
     assert has_clashing_columns(rows)
 
 
@@ -48,7 +51,8 @@ def test_hosts(spark):
 
 def test_visible_text(spark):
     texts = {
-        '<title>T</title><SCRIPT>a="</p>"</script><!-- <p>x --><p>One <b>bold</b> word<br> Two</p>': "T\nOne bold word\nTwo",
+        '<title>T</title><SCRIPT>a="</p>"</script><!-- <p>x -->': "T",
+        "<p>One <b>bold</b> word<br> Two</p>": "One bold word\nTwo",
         "1 < 2 &amp;lt; &copy;<style>never closed": "1 < 2 &lt; ©",
         "": "",
         None: None,

@@ -43,9 +43,9 @@ def test_pairs_at_the_threshold_share_a_filter(dimensions, n_vectors):
 def test_links_equal_brute_force(spark, block_size, session):
     random = np.random.default_rng(3)
     loose = unit_rows(random.normal(size=(150, 48)))
-    cluster = turned(random, np.repeat(loose[:1], 200, axis=0), 0.99)
+    clusters = [turned(random, np.tile(loose[n], (200, 1)), cosine) for n, cosine in ((0, 0.99), (2, 0.9999))]
     near, far = turned(random, loose[:30], 0.9801), turned(random, loose[30:60], 0.9799)
-    vectors = np.concatenate([loose, cluster, near, far, 1e200 * loose[60:70], np.repeat(loose[1:2], 50, axis=0)])
+    vectors = np.concatenate([loose, *clusters, near, far, 1e200 * loose[60:70], np.repeat(loose[1:2], 50, axis=0)])
     labels = random.choice([0, 0, 0, 1], len(vectors))
     linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.98) & (labels[:, None] == labels)
     first = smallest_reachable(range(len(vectors)), zip(*np.nonzero(linked)))

@@ -23,7 +23,8 @@ def cli(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     # The commands change these settings of the shared session; the block puts them back afterwards.
-    with with_settings(spark, {"spark.sql.session.timeZone": "UTC", ROOT_SETTING: "", URL_SETTING: "", NAME_SETTING: ""}):
+    changed = {"spark.sql.session.timeZone": "UTC", ROOT_SETTING: "", URL_SETTING: "", NAME_SETTING: ""}
+    with with_settings(spark, changed):
         yield run
 
 

@@ -57,8 +57,9 @@ def link_embeddings(
     postings = _shared_filters(classes, min_cosine, miss_rate)
     balls = _balls(classes, postings.where(F.col("size") > block_size), min_cosine)
     tiles = _tiles(classes, postings, balls.select("class", "ball"), block_size)
-    verified = map_tiles(tiles, partial(_verify, min_cosine), "class bigint, n_links bigint, a bigint, b bigint")
-    verified = materialize(verified.unionByName(balls.drop("ball")))
+    in_balls = balls.drop("ball")
+    schema = "class bigint, n_links bigint, a bigint, b bigint"
+    verified = materialize(map_tiles(tiles, "class", partial(_verify, min_cosine), schema).unionByName(in_balls))
     links = verified.groupBy("class").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(verified).withColumnRenamed("node", "first")
     outcomes = classes.join(links, "class", "left").join(components, "first", "left")

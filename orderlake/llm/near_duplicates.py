@@ -120,8 +120,8 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
     def confirmed(tiles: DataFrame) -> DataFrame:
         candidates = tiles.select(*TILE, "block", "id", "component").join(sets, "id")
-        plausible = map_tiles(candidates, partial(_screen, similarity), candidates.schema)
-        return map_tiles(plausible.join(texts, "id"), partial(_confirm, similarity), "a bigint, b bigint")
+        plausible = map_tiles(candidates, "id", partial(_screen, similarity), candidates.schema)
+        return map_tiles(plausible.join(texts, "id"), "id", partial(_confirm, similarity), "a bigint, b bigint")
 
     components = connected_components(confirmed(_tiles_around_leaders(leaders))).withColumnRenamed("node", "id")
     members = lookup(members, components, ["id"], "left", ["bucket"])

@@ -38,9 +38,9 @@ def pairs_of(tile: pa.RecordBatch) -> np.ndarray:
 
 
 def map_tiles(
-    members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
+    members: DataFrame, member_id: str, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
-    """What `compare` makes of each tile's members."""
+    """What `compare` makes of each tile's members. They come in order, so that a retried task gives the same rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = []
@@ -52,7 +52,7 @@ def map_tiles(
         if results:
             yield pa.concat_batches(results)
 
-    return members.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(run, schema)
+    return members.repartition(*TILE).sortWithinPartitions(*TILE, member_id).mapInArrow(run, schema)
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.frames import boxed, unboxed
 from orderlake.sources import filesystem
+from orderlake.sources.journal import Journal
 
 VIRTUAL_SLOTS = 4096
 # Shards are left alone while they differ by no more than this share of their mean size.
@@ -50,7 +51,7 @@ class ShardMapStore:
 
     def read(self, version: int | None = None) -> ShardMap | None:
         """That version, or else the newest one that was written to its end. None if there is no such."""
-        whole = [n for n in self._begun() if filesystem.exists(self.spark, f"{self.folder}/version={n}/_SUCCESS")]
+        whole = self._finished.numbers()
         version = max(whole, default=None) if version is None else version
         if version not in whole:
             return None
@@ -74,8 +75,13 @@ class ShardMapStore:
             sizes = _bytes_per_slot(documents, slots, split)
         edited = ShardMap(max(self._begun(), default=0) + 1, _evened_out(previous.shard_of_slot, sizes, shards), split)
         edited.as_frame(self.spark).write.parquet(f"{self.folder}/version={edited.version}")
+        self._finished.record(edited.version)
         return edited
 
+    @property
+    def _finished(self) -> Journal:
+        return Journal(self.spark, f"{self.folder}/_finished")
+
     def _begun(self) -> list[int]:
         names = filesystem.child_names(self.spark, self.folder)
         return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]

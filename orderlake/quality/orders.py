@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.text import digest
 from orderlake.operators.copies import later_copies
 from orderlake.plans.dimensions import DIMENSIONS, Dimension
 from orderlake.sources.datasets import CAR_ORDERS
@@ -34,7 +35,8 @@ def rule_violations(orders: DataFrame) -> DataFrame:
     """One row per order and broken rule, including `repeated_order` for one stored again under a new key."""
     broken = F.array(*[F.when(breaks, rule) for rule, breaks in row_rules().items()])
     implausible = orders.select("order_key", F.explode(broken).alias("rule")).dropna()
-    repeats = later_copies(orders.select("order_key", F.struct(*_CONTENT).alias("content")), "content", ["order_key"])
+    content = digest(F.to_json(F.struct(*_CONTENT))).alias("content")
+    repeats = later_copies(orders.select("order_key", content), "content", ["order_key"])
     return implausible.unionByName(repeats.select("order_key", F.lit("repeated_order").alias("rule")))
 
 

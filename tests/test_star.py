@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.errors import IntegrityError
 from orderlake.plans import dimensions, silver, star
 from orderlake.plans.dimensions import DIMENSIONS, LOCATION, TRANSPORT, VEHICLE, known_dimensions, upsert_members
+from orderlake.session import with_settings
 from orderlake.sources.datasets import CAR_ORDERS
 from orderlake.sources.warehouse import ROOT_SETTING
 from tests.support import (
@@ -16,7 +17,6 @@ from tests.support import (
     order,
     rows_of,
     sample_dir,
-    settings,
     write_data,
 )
 
@@ -30,7 +30,7 @@ def test_a_dimension_has_each_member_once_under_a_repeatable_key(spark, data_dir
     members = set(rows_of(CAR_ORDERS.read(spark, data_dir).select(*dimension.natural_key)))
     assert [row[:-1] for row in stored] == sorted(members)
     assert len({row[-1] for row in stored} - {None}) == len(members)
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         assert rows_of(job(spark, data_dir)) == stored
 
 
@@ -44,7 +44,7 @@ def test_order_keys_are_unique_and_repeatable_and_a_run_has_one_time(spark, awkw
 
 @pytest.mark.parametrize("overrides", [{}, NO_BROADCAST])
 def test_the_star_leads_every_order_back_to_its_own_values(spark, data_dir, overrides):
-    with settings(spark, overrides):
+    with with_settings(spark, overrides):
         described = star.star_schema_refresh(spark, data_dir).drop(*[dimension.key for dimension in DIMENSIONS])
         assert_same_rows(described, CAR_ORDERS.read(spark, data_dir).select(described.columns))
 
@@ -83,7 +83,7 @@ def test_an_upsert_keeps_old_keys_and_a_second_one_changes_nothing(spark, wareho
 
 def test_the_upsert_job_keeps_what_an_earlier_run_added(spark, warehouse, tmp_path):
     stored = []
-    with settings(spark, {ROOT_SETTING: warehouse.root}):
+    with with_settings(spark, {ROOT_SETTING: warehouse.root}):
         for mode in ("Barge", "Truck"):
             contents = {"car_orders": [order(1, transport_mode=mode)], "known_transports": [("Rail", 7)]}
             dimensions.dimension_upsert(spark, write_data(tmp_path, **contents))

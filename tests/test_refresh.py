@@ -90,8 +90,8 @@ def test_tables_of_an_older_refresh_do_not_count_as_finished(warehouse, landing_
 def test_updates_leave_what_a_refresh_would(warehouse, tmp_path, uninterrupted, monkeypatch, failing_step):
     step = getattr(update, failing_step)
 
-    def then_fail(*arguments):
-        step(*arguments)
+    def then_fail(*arguments, **options):
+        step(*arguments, **options)
         raise OSError("storage went away")
 
     update.update_warehouse(warehouse, land_files(tmp_path, {2: FILES[2]})).awaitTermination()

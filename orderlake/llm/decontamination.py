@@ -82,6 +82,7 @@ def remove_leaks(
     """The documents with their leaked spans cut out, less those where more than `max_hit_share` of the words leak.
 
     Other rows, null texts included, are unchanged. A column `n_chars` is kept in step with a text that is cut.
+    The words on both sides of a cut become neighbours, and are not scanned again.
     """
     found = find_leaks(boxed(documents, text=F.col("text")), benchmark, limits)
     cut = F.col("row").withField("text", F.col("cut_text"))

@@ -18,7 +18,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from orderlake.errors import IntegrityError
 from orderlake.llm.arrays import bounds_of, distinct, from_varints, ranges, to_varints
 
 MOST_IDS = 4096
@@ -43,6 +42,10 @@ _SITUATIONS = np.arange(32, dtype=np.int32)
 _RECORD = np.dtype({"names": ["below", "count", "follower"], "formats": [np.int16] * 3, "itemsize": 8})
 
 
+class DamagedBlock(ValueError):
+    """A block fails one of its checksums."""
+
+
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Code blocks of 1 to `MOST_IDS` ids each."""
     lanes = sorted(range(len(blocks)), key=lambda number: -len(blocks[number]))
@@ -87,7 +90,7 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each block. Raises `IntegrityError` if one is damaged."""
+    """The ids of each block. Raises `DamagedBlock` if one is damaged."""
     parsed = sorted(((*_unwrap(block), number) for number, block in enumerate(blocks)), key=lambda block: -block[0])
     sizes, checksums, alphabets, streams, lanes = zip(*parsed)
     model = _Mixture(alphabets)
@@ -120,7 +123,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
 
     ids = {number: alphabets[lane].take(symbols[lane, : sizes[lane]]) for lane, number in enumerate(lanes)}
     if any(zlib.crc32(ids[number]) != checksum for number, checksum in zip(lanes, checksums)):
-        raise IntegrityError("A block decoded to other ids than were written.")
+        raise DamagedBlock("A block decoded to other ids than were written.")
     return [ids[number] for number in range(len(blocks))]
 
 
@@ -241,7 +244,7 @@ def _unwrap(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     """A block's number of ids, their checksum, its alphabet, and its words followed by a zero."""
     body = block[struct.calcsize(_SEAL) :]
     if not block.startswith(struct.pack(_SEAL, _MAGIC, zlib.crc32(body))):
-        raise IntegrityError("A block of token ids is damaged.")
+        raise DamagedBlock("A block of token ids is damaged.")
     checksum, size, gap_bytes = struct.unpack_from(_HEADER, body)
     gaps, stream = np.split(np.frombuffer(body, np.uint8, offset=struct.calcsize(_HEADER)), [gap_bytes])
     words = np.zeros((len(stream) // 3 + 1, 4), np.uint8)

@@ -11,9 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from orderlake.errors import IntegrityError
 from orderlake.llm.datasets import DOCUMENTS
-from orderlake.llm.range_coder import MOST_IDS, decode_blocks, encode_blocks
+from orderlake.llm.range_coder import MOST_IDS, DamagedBlock, decode_blocks, encode_blocks
 from orderlake.llm.token_store import default_tokenizer, read_token_store, write_token_store
 from orderlake.llm.tokenizing import TextEncoder
 from orderlake.session import with_settings
@@ -63,7 +62,7 @@ def test_damage_is_detected():
     # The blocks are corrupted on purpose.
     flipped = [block[:n] + bytes([block[n] ^ 1]) + block[n + 1 :] for n in range(len(block))]
     for damaged in (*flipped, block[:-1], b""):
-        with pytest.raises(IntegrityError):
+        with pytest.raises(DamagedBlock):
             decode_blocks([damaged])
 
 

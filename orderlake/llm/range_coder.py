@@ -23,9 +23,9 @@ from orderlake.llm.arrays import bounds_of, distinct, from_varints, ranges, to_v
 MOST_IDS = 4096
 
 # The seal is the magic and a CRC-32 of all that follows. The header is a CRC-32 of the ids as little-endian
-# 32-bit integers, their number, and the length of the gaps.
+# 32-bit integers, their number, that of distinct ones, and the length of the gaps.
 _MAGIC = b"CMR1"
-_SEAL, _HEADER = "<4sI", "<IHH"
+_SEAL, _HEADER = "<4sI", "<IHHH"
 
 # Probabilities are parts of 2^22. The range stays below 2^52, where dividing doubles is still exact.
 _PROBABILITY_BITS, _WORD_BITS, _FLOOR_BITS = 22, 24, 28
@@ -33,7 +33,8 @@ _FULL_RANGE = 1 << (_FLOOR_BITS + _WORD_BITS)
 # Orders 1 and 2 keep enough weight to recover from, and leave at least one part to each count of order 0.
 _LEAST_WEIGHT = 1 << 13
 _MOST_WEIGHT = (1 << _PROBABILITY_BITS) - 2 * _LEAST_WEIGHT - 4 * MOST_IDS
-_LEARNING_SHIFT = 6
+# The weights learn from every fifth id, a sixteenth of the way.
+_LEARNING_INTERVAL, _LEARNING_SHIFT = 5, 4
 _PAIR_SLOTS = 1024
 # A remembered id carries in its two low bits whether it is none yet (0), new (1), or was right last time (2).
 # A situation is that mark of order 1, four times that of order 2, and 16 if they name the same id.
@@ -82,28 +83,24 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     # Two more words name a point inside the last range.
     point = (lows >> (_FLOOR_BITS - _WORD_BITS)) + 1
     words[at], words[at + 1] = point >> _WORD_BITS, point & (1 << _WORD_BITS) - 1
-    coded = {
-        number: _wrap(blocks[number], alphabet, words[start : stop + 2])
-        for number, alphabet, start, stop in zip(lanes, alphabets, starts, at)
-    }
+    coded = dict(zip(lanes, _wrap([blocks[number] for number in lanes], alphabets, words, starts[:-1], at + 2)))
     return [coded[number] for number in range(len(blocks))]
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block. Raises `DamagedBlock` if one is damaged."""
     parsed = sorted(((*_unwrap(block), number) for number, block in enumerate(blocks)), key=lambda block: -block[0])
-    sizes, checksums, alphabets, streams, lanes = zip(*parsed)
+    sizes, checksums, n_symbols, gaps, streams, lanes = zip(*parsed)
+    alphabets = np.split(from_varints(np.frombuffer(b"".join(gaps), np.uint8)), np.cumsum(n_symbols)[:-1])
+    alphabets = [own.cumsum(dtype="<u4") for own in alphabets]
     model = _Mixture(alphabets)
     symbols = np.zeros((len(lanes), sizes[0]), np.int16)
 
-    # The range is four bits wider than two words, so the words are read with that offset.
-    spare = _FLOOR_BITS - _WORD_BITS
-    at = bounds_of([len(stream) for stream in streams])[:-1]
-    words = np.concatenate([*streams, np.zeros(1, np.uint32)])
-    offset = words[at].astype(np.int64) >> (_WORD_BITS - spare)
-    words = (words[:-1] << spare | words[1:] >> (_WORD_BITS - spare)) & (1 << _WORD_BITS) - 1
-    offset = (offset << _WORD_BITS | words[at]) << _WORD_BITS | words[at + 1]
-    at, width = at + 2, np.full(len(lanes), _FULL_RANGE)
+    # The range is four bits wider than two words, so every word is read half a byte on.
+    data = bytes(3).join([*streams, b"\0"])
+    words = np.ndarray(len(data) // 3, ">u4", data, strides=(3,)) >> 4 & (1 << _WORD_BITS) - 1
+    offset = np.array([int.from_bytes(stream[:7].ljust(7, b"\0"), "big") >> 4 for stream in streams])
+    at, width = bounds_of([len(stream) // 3 + 1 for stream in streams])[:-1] + 2, np.full(len(lanes), _FULL_RANGE)
     for active, steps in _phases(model, np.array(sizes), symbols):
         offset, width = offset[:active], width[:active]
         decoded = np.empty((steps.stop - steps.start, active), np.int16)
@@ -140,6 +137,7 @@ class _Mixture:
         self._first_slot = self._slot = lanes * _PAIR_SLOTS
         self._first_situation = lanes * len(_SITUATIONS)
         self._last = self._follower = np.zeros(len(lanes), np.int16)
+        self._steps = 0
 
         self._records = np.zeros(self._bounds[-1], _RECORD)
         self._records["count"] = 1
@@ -201,10 +199,12 @@ class _Mixture:
         weight_1, weight_2 = self._weight_1, self._weight_2
         from_1, from_2 = weight_1 * hit_1, weight_2 * hit_2
         share = self._weight_0 * record["count"] + from_1 + from_2
-        # Each weight moves towards its order's part in the symbol's probability: online expectation maximisation.
-        scale = ((_MOST_WEIGHT << 8) / share).astype(np.int32)
-        for weights, weight, part in ((self._weights_1, weight_1, from_1), (self._weights_2, weight_2, from_2)):
-            weights[self._situation] = weight + ((part * scale >> 8) + _LEAST_WEIGHT - weight >> _LEARNING_SHIFT)
+        self._steps += 1
+        if self._steps % _LEARNING_INTERVAL == 0:
+            # Each weight moves towards its order's part in the symbol's probability: online expectation maximisation.
+            scale = ((_MOST_WEIGHT << 8) / share).astype(np.int32)
+            for weights, weight, part in ((self._weights_1, weight_1, from_1), (self._weights_2, weight_2, from_2)):
+                weights[self._situation] = weight + ((part * scale >> 8) + _LEAST_WEIGHT - weight >> _LEARNING_SHIFT)
         extra_below = weight_1 * (self._guess_1 < symbol) + weight_2 * (self._guess_2 < symbol)
         return self._weight_0 * record["below"] + extra_below, share
 
@@ -229,24 +229,31 @@ def _phases(model: _Mixture, sizes: np.ndarray, symbols: np.ndarray) -> Iterator
         start = stop
 
 
-def _wrap(ids: np.ndarray, alphabet: np.ndarray, words: np.ndarray) -> bytes:
-    """The finished block. A word's 25th bit is a carry into the word before it."""
-    while len(carries := np.flatnonzero(words >> _WORD_BITS)):
-        words[carries] -= 1 << _WORD_BITS
-        words[carries - 1] += 1
-    gaps = to_varints(np.diff(alphabet, prepend=0))[0].tobytes()
-    stream = words.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
-    body = struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(gaps)) + gaps + stream
-    return struct.pack(_SEAL, _MAGIC, zlib.crc32(body)) + body
-
-
-def _unwrap(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """A block's number of ids, their checksum, its alphabet, and its words followed by a zero."""
+def _wrap(
+    blocks: list[np.ndarray], alphabets: list[np.ndarray], words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> Iterator[bytes]:
+    """The finished blocks."""
+    bounds, all_ids = bounds_of([len(alphabet) for alphabet in alphabets]), np.concatenate(alphabets)
+    gaps = np.diff(all_ids, prepend=0)
+    gaps[bounds[:-1]] = all_ids[bounds[:-1]]
+    gaps, gap_bounds = to_varints(gaps)
+    for lane, (ids, alphabet) in enumerate(zip(blocks, alphabets)):
+        own_gaps, own = gaps[gap_bounds[bounds[lane]] : gap_bounds[bounds[lane + 1]]], words[starts[lane] : stops[lane]]
+        # A word's 25th bit is a carry into the word before it.
+        while (carries := own >> _WORD_BITS).any():
+            own &= (1 << _WORD_BITS) - 1
+            own[:-1] += carries[1:]
+        stream = own.astype(">u4").view([("unused", "V1"), ("word", "V3")])["word"].tobytes()
+        header = struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(alphabet), len(own_gaps))
+        body = header + own_gaps.tobytes() + stream
+        yield struct.pack(_SEAL, _MAGIC, zlib.crc32(body)) + body
+
+
+def _unwrap(block: bytes) -> tuple[int, int, int, bytes, bytes]:
+    """A block's number of ids, their checksum, the number of distinct ones, their gaps, and the coder's output."""
     body = block[struct.calcsize(_SEAL) :]
     if not block.startswith(struct.pack(_SEAL, _MAGIC, zlib.crc32(body))):
         raise DamagedBlock("A block of token ids is damaged.")
-    checksum, size, gap_bytes = struct.unpack_from(_HEADER, body)
-    gaps, stream = np.split(np.frombuffer(body, np.uint8, offset=struct.calcsize(_HEADER)), [gap_bytes])
-    words = np.zeros((len(stream) // 3 + 1, 4), np.uint8)
-    words[:-1, 1:] = stream.reshape(-1, 3)
-    return size, checksum, from_varints(gaps).cumsum().astype("<u4"), words.view(">u4").ravel().astype(np.uint32)
+    checksum, size, n_symbols, gap_bytes = struct.unpack_from(_HEADER, body)
+    rest = body[struct.calcsize(_HEADER) :]
+    return size, checksum, n_symbols, rest[:gap_bytes], rest[gap_bytes:]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderlake.llm.arrays import bounds_of, portions
+from orderlake.llm.arrays import bounds_of
 from orderlake.llm.frames import once_per_worker
 from orderlake.llm.range_coder import MOST_IDS, decode_blocks, encode_blocks
 from orderlake.llm.tokenizing import TextEncoder
@@ -37,8 +37,8 @@ _FRAME = pa.schema(
         "blocks": pa.list_(pa.binary()),
     }
 )
-_FRAME_IDS = 64 * MOST_IDS
-# The coder gets faster with the number of blocks that it works on at once, and needs about 0.1 MB for each.
+_FRAME_BYTES = 2**19
+# The coder gets faster with the number of blocks that it works on at once, and needs about 50 kB for each.
 _IDS_AT_ONCE = 1800 * MOST_IDS
 
 
@@ -90,22 +90,18 @@ def _enough_at_once(frames: Iterable[dict]) -> Iterator[list[dict]]:
 
 def _plain_frames(encoder: TextEncoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     part, offset = TaskContext.get().partitionId(), 0
-    for rows in (batch[portion] for batch in batches for portion in text_portions(batch["text"], 2**23)):
+    for rows in (batch[portion] for batch in batches for portion in text_portions(batch["text"], _FRAME_BYTES)):
         encoded = encoder.encode(rows["text"])
         ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
-        lengths = encoded.value_lengths().to_numpy() + 1
-        bounds = bounds_of(lengths)
-        for frame in portions(bounds, _FRAME_IDS):
-            own = ids[bounds[frame.start] : bounds[frame.stop]]
-            yield {
-                "part": part,
-                "offset": offset,
-                "n_ids": len(own),
-                "doc_ids": rows["doc_id"][frame].to_pylist(),
-                "lengths": lengths[frame],
-                "blocks": np.split(own, range(MOST_IDS, len(own), MOST_IDS)),
-            }
-            offset += len(own)
+        yield {
+            "part": part,
+            "offset": offset,
+            "n_ids": len(ids),
+            "doc_ids": rows["doc_id"].to_pylist(),
+            "lengths": encoded.value_lengths().to_numpy() + 1,
+            "blocks": np.split(ids, range(MOST_IDS, len(ids), MOST_IDS)),
+        }
+        offset += len(ids)
 
 
 def _encode(

@@ -8,16 +8,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from orderlake.llm.arrays import bounds_of, byte_strings, flat_bytes, portions
+from orderlake.llm.arrays import bounds_of, byte_strings, flat_bytes, ranges
+from orderlake.llm.words import hash_words
 
-_REMEMBERED_BYTES = 2**24
-_PIECES_PER_STRING, _BYTES_PER_CALL = 32, 2**16
-_BLANKS, _CLOSING_MARKS = b" \n", b".,;:!?"
-_IDS = pa.list_(pa.int32())
+# A remembered piece is known by its hash, and its ids lie in a pool. When that is full, all is forgotten.
+_KNOWN_PIECE = np.dtype([("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
+_SLOTS, _POOL_IDS = 2**22, 2**23
+_PIECES_PER_STRING = 32
+_BLANKS, _CLOSING_MARKS = b" \n", b".,;:!?)*%&$#"
 
 
 class TextEncoder:
@@ -35,34 +36,37 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(json.loads(definition))
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self._known = np.zeros(_SLOTS, _KNOWN_PIECE)
+        self._pool, self._pool_used = np.empty(_POOL_IDS, np.int32), 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null one."""
         if not self._can_cut:
             encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], _IDS)
+            return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
         data, text_bounds = flat_bytes(texts)
+        if self._pool_used + len(data) > len(self._pool):
+            self._known[:], self._pool, self._pool_used = 0, np.empty(max(_POOL_IDS, len(data)), np.int32), 0
         cuts = _cuts(data, text_bounds)
-        pieces = byte_strings(data, cuts).dictionary_encode()
-        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_bounds)), ids.values)
-
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        found = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        place = np.full(len(pieces), -1)
-        place[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = pieces.filter(place < 0)
-        place[place < 0] = len(self._pieces) + np.arange(len(new))
-
-        calls = portions(flat_bytes(new)[1], _BYTES_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *(self._encode_pieces(new[call]) for call in calls)])
-        # The frequent pieces come early, so the first ones are those worth keeping.
-        if self._pieces.nbytes < _REMEMBERED_BYTES:
-            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
-        return ids.take(place)
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        found = self._look_up(byte_strings(data, cuts))
+        bounds = bounds_of(found["size"])[np.searchsorted(cuts, text_bounds)]
+        return pa.ListArray.from_arrays(bounds, self._pool.take(ranges(found["start"], found["size"])))
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """Where the pool has the ids of each piece. Unknown ones are encoded, and take over their slots."""
+        hashes = hash_words(pieces)
+        slots = (hashes >> np.uint64(65 - _SLOTS.bit_length())).view(np.int64)
+        found = self._known.take(slots)
+        unknown = np.flatnonzero(found["hash"] != hashes)
+        new_hashes, firsts, places = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        ids, bounds = self._encode_pieces(pieces.take(unknown[firsts]))
+        new = np.rec.fromarrays([new_hashes, self._pool_used + bounds[:-1], np.diff(bounds)], _KNOWN_PIECE)
+        self._pool[self._pool_used : self._pool_used + len(ids)] = ids
+        self._pool_used += len(ids)
+        self._known[slots[unknown[firsts]]], found[unknown] = new, new[places]
+        return found
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Every string costs the tokenizer a toll, so pieces are joined wherever it would cut them apart again."""
         data, bounds = flat_bytes(pieces)
         apart = ~np.isin(bounds, _cuts(data, []))
@@ -70,7 +74,7 @@ class TextEncoder:
         strings = byte_strings(data, bounds[apart]).cast(pa.large_string()).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:

@@ -53,9 +53,13 @@ def hash_words(words: pa.Array, most_bytes: int | None = None) -> np.ndarray:
     sizes = np.diff(bounds).clip(max=most_bytes)
     eight_bytes_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
 
-    n_pieces = (sizes + 7) >> 3
-    offsets = 8 * ranges(np.zeros_like(sizes), n_pieces)
-    left = np.repeat(sizes, n_pieces) - offsets
-    # Shifting drops the bytes that belong to the next word.
-    pieces = eight_bytes_at[np.repeat(bounds[:-1], n_pieces) + offsets] << (64 - 8 * left).clip(0).view(np.uint64)
-    return np.add.reduceat(scramble(pieces) * (2 * left + 1).view(np.uint64), bounds_of(n_pieces)[:-1])
+    def hash_pieces(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        # Shifting drops the bytes that belong to the next word.
+        pieces = eight_bytes_at[starts] << (64 - 8 * left).clip(0).view(np.uint64)
+        return scramble(pieces) * (2 * left + 1).view(np.uint64)
+
+    hashes, long = hash_pieces(bounds[:-1], sizes), np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) >> 3
+    owner, offsets = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    np.add.at(hashes, owner, hash_pieces(bounds[owner] + offsets, sizes[owner] - offsets))
+    return hashes

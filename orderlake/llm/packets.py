@@ -1,6 +1,6 @@
 """Shuffling billions of small integer tuples at a few bytes each.
 
-As Spark rows they would take ten times the room. So a task packs all its tuples for one shard into one row of
+As Spark rows they would take several times the room. So a task packs all its tuples for one shard into one row of
 varints, Spark shuffles those rows, and the task that receives a shard unpacks them into a matrix.
 """
 
@@ -70,12 +70,12 @@ def unpack_gradually(parts: Iterator[pa.RecordBatch], width: int, limit: int = 2
 
 def to_unsigned(values: np.ndarray) -> np.ndarray:
     """Zigzag coding: 0, -1, 1, -2 become 0, 1, 2, 3."""
-    return values << 1 ^ values >> 63
+    return (values << 1) ^ (values >> 63)
 
 
 def to_signed(values: np.ndarray) -> np.ndarray:
     """The inverse of `to_unsigned`."""
-    return values >> 1 ^ -(values & 1)
+    return (values >> 1) ^ -(values & 1)
 
 
 def task_count(spark: SparkSession, shards: int) -> int:

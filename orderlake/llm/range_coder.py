@@ -76,13 +76,13 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
             narrow = (width < 1 << _FLOOR_BITS).nonzero()[0]
             leaving, position = low[narrow], at[narrow]
             words[position] = leaving >> _FLOOR_BITS
-            low[narrow] = (leaving & (1 << _FLOOR_BITS) - 1) << _WORD_BITS
+            low[narrow] = (leaving & ((1 << _FLOOR_BITS) - 1)) << _WORD_BITS
             width[narrow] <<= _WORD_BITS
             at[narrow] = position + 1
 
     # Two more words name a point inside the last range.
     point = (lows >> (_FLOOR_BITS - _WORD_BITS)) + 1
-    words[at], words[at + 1] = point >> _WORD_BITS, point & (1 << _WORD_BITS) - 1
+    words[at], words[at + 1] = point >> _WORD_BITS, point & ((1 << _WORD_BITS) - 1)
     coded = dict(zip(lanes, _wrap([blocks[number] for number in lanes], alphabets, words, starts[:-1], at + 2)))
     return [coded[number] for number in range(len(blocks))]
 
@@ -98,7 +98,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
 
     # The range is four bits wider than two words, so every word is read half a byte on.
     data = bytes(3).join([*streams, b"\0"])
-    words = np.ndarray(len(data) // 3, ">u4", data, strides=(3,)) >> 4 & (1 << _WORD_BITS) - 1
+    words = (np.ndarray(len(data) // 3, ">u4", data, strides=(3,)) >> 4) & ((1 << _WORD_BITS) - 1)
     offset = np.array([int.from_bytes(stream[:7].ljust(7, b"\0"), "big") >> 4 for stream in streams])
     at, width = bounds_of([len(stream) // 3 + 1 for stream in streams])[:-1] + 2, np.full(len(lanes), _FULL_RANGE)
     for active, steps in _phases(model, np.array(sizes), symbols):
@@ -113,7 +113,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
             width *= share
             narrow = (width < 1 << _FLOOR_BITS).nonzero()[0]
             position = at[narrow]
-            offset[narrow] = offset[narrow] << _WORD_BITS | words[position]
+            offset[narrow] = (offset[narrow] << _WORD_BITS) | words[position]
             width[narrow] <<= _WORD_BITS
             at[narrow] = position + 1
         symbols[:active, steps] = decoded.T
@@ -169,10 +169,10 @@ class _Mixture:
         one, two = self._follower, self._pair_followers.take(self._slot)
         self._guess_1, self._guess_2 = one >> 2, two >> 2
         agreement = (self._guess_1 == self._guess_2) * np.int16(16)
-        self._situation = self._first_situation + (one & 3 | (two & 3) << 2 | agreement)
+        self._situation = self._first_situation + ((one & 3) | ((two & 3) << 2) | agreement)
         self._weight_1, self._weight_2 = self._weights_1.take(self._situation), self._weights_2.take(self._situation)
         # What is left, divided by the sum of the counts and rounded down, within 32 bits.
-        self._weight_0 = ((1 << _PROBABILITY_BITS) - self._weight_1 - self._weight_2 >> 12) * self._per_count >> 8
+        self._weight_0 = ((((1 << _PROBABILITY_BITS) - self._weight_1 - self._weight_2) >> 12) * self._per_count) >> 8
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds `point`: take the two guesses' extra weight out, and ask order 0."""
@@ -191,7 +191,7 @@ class _Mixture:
         as_new = (symbol << 2) + 1
         self._records["follower"][self._record] = as_new + hit_1
         self._pair_followers[self._slot] = as_new + hit_2
-        self._slot = self._first_slot + (self._last * 633 + symbol & _PAIR_SLOTS - 1)
+        self._slot = self._first_slot + ((self._last * 633 + symbol) & (_PAIR_SLOTS - 1))
         self._record = self._first_record + symbol
         record = self._records.take(self._record)
         self._last, self._follower = symbol, record["follower"].copy()
@@ -204,7 +204,7 @@ class _Mixture:
             # Each weight moves towards its order's part in the symbol's probability: online expectation maximisation.
             scale = ((_MOST_WEIGHT << 8) / share).astype(np.int32)
             for weights, weight, part in ((self._weights_1, weight_1, from_1), (self._weights_2, weight_2, from_2)):
-                weights[self._situation] = weight + ((part * scale >> 8) + _LEAST_WEIGHT - weight >> _LEARNING_SHIFT)
+                weights[self._situation] = weight + (((part * scale >> 8) + _LEAST_WEIGHT - weight) >> _LEARNING_SHIFT)
         extra_below = weight_1 * (self._guess_1 < symbol) + weight_2 * (self._guess_2 < symbol)
         return self._weight_0 * record["below"] + extra_below, share
 

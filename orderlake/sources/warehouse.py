@@ -106,7 +106,7 @@ class Warehouse:
         return {part: self._load(part).where(condition) for part, condition in _valid_rows(table, cutoffs).items()}
 
     def read_partition(self, table: Table, value: int) -> DataFrame:
-        """One partition, without its column and, unless it was compacted, without listing the others."""
+        """One partition without its column; no rows if it was never written. The others are not listed."""
         if not self.keeps_plain_files or self._is_compacted(table, value):
             return self.read(table).where(F.col(table.partition) == value).select(table.data_columns)
         return self._load(table, f"{table.partition}={value:d}").select(table.data_columns)

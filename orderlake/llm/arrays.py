@@ -7,10 +7,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+# Few varints are longer than this.
+_USUAL_BYTES = 3
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of these sizes begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -74,26 +79,31 @@ def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers as LEB128 bytes, seven bits to the byte, and the bounds between them."""
     sizes = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
+        sizes += (values >= 1 << bits).view(np.uint8)
     bounds = bounds_of(sizes)
-    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
-    while len(values):
-        goes_on = values > 127
-        data[at] = values.astype(np.uint8) | goes_on * np.uint8(128)
-        longer = np.flatnonzero(goes_on)
-        values, at = values[longer] >> 7, at[longer] + 1
-    return data, bounds
+    data, low = np.empty(bounds[-1] + _USUAL_BYTES, np.uint8), values.astype(np.uint32)
+    # From the last byte to the first, so that what a short value writes beyond its end is overwritten.
+    for n in reversed(range(_USUAL_BYTES)):
+        data[n:][bounds[:-1]] = (low >> 7 * n).astype(np.uint8) | (sizes > n + 1).view(np.uint8) * 128
+    if len(long := np.flatnonzero(sizes > _USUAL_BYTES)):
+        rest, rest_bounds = to_varints(values[long] >> 7 * _USUAL_BYTES)
+        data[ranges(bounds[long] + _USUAL_BYTES, np.diff(rest_bounds))] = rest
+    return data[: bounds[-1]], bounds
 
 
 def from_varints(data: np.ndarray) -> np.ndarray:
     """The integers that `to_varints` wrote."""
-    ends = np.flatnonzero(data < 128)
-    values = data[ends].astype(np.int64)
-    # Read backwards. Before the first value comes, by wrapping round, the last byte, which ends a value too.
-    longer = np.flatnonzero(data[ends - 1] > 127)
-    at = ends[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[at] & 127
-        goes_on = np.flatnonzero(data[at - 1] > 127)
-        longer, at = longer[goes_on], at[goes_on] - 1
+    padded = np.concatenate([np.zeros(1, np.uint8), data, np.zeros(_USUAL_BYTES, np.uint8)])
+    starts = np.flatnonzero(padded[: len(data)] < 128)
+    # Read the usual bytes of a value as if one started everywhere, which is faster than picking them out first.
+    digits, goes_on = (padded[1:] & 127).astype(np.int32), (padded[1:] & 128).astype(np.int32)
+    heads = digits
+    for n in range(1, _USUAL_BYTES):
+        heads = digits[:-n] + goes_on[:-n] * heads[1:]
+    values, sizes = heads.take(starts).astype(np.int64), np.diff(starts, append=len(data))
+    long, done = np.flatnonzero(sizes > _USUAL_BYTES), _USUAL_BYTES
+    while len(long):
+        values[long] |= heads[starts[long] + done].astype(np.int64) << 7 * done
+        done += _USUAL_BYTES
+        long = long[sizes[long] > done]
     return values

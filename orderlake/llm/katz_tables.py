@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from orderlake.llm.arrays import run_bounds, scramble
@@ -84,19 +83,25 @@ def ngrams_at(ids: np.ndarray, positions: np.ndarray, order: int) -> np.ndarray:
 
 
 def hash_rows(rows: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row."""
-    hashes = scramble(rows[:, 0])
-    for column in rows.T[1:]:
-        hashes = scramble(hashes + column.view(np.uint64))
-    return hashes
+    """A 64-bit hash of each row: the sum of its ids, each times a random odd number. The high bits are the best."""
+    return rows.view(np.uint64) @ (scramble(np.arange(rows.shape[1])) | np.uint64(1))
 
 
 def sort_rows(rows: np.ndarray, columns: list[int]) -> np.ndarray:
-    """The rows in order of these columns. Sorting values with their position attached beats any indirect sort."""
-    bits, order = len(rows).bit_length(), np.arange(len(rows))
-    for column in reversed(columns):
-        order = order[np.sort(rows[:, column][order] << bits | np.arange(len(rows))) & (1 << bits) - 1]
-    return rows.take(order, axis=0)
+    """The rows in order of these columns.
+
+    Sorting keys with their position attached is much faster than an indirect sort. Each pass takes as many
+    columns, from the last, as fit into a key.
+    """
+    position_bits, value_bits = len(rows).bit_length(), int(rows.max(initial=1)).bit_length()
+    per_pass = (64 - position_bits) // value_bits
+    for stop in range(len(columns), 0, -per_pass):
+        keys = np.arange(len(rows), dtype=np.uint64)
+        for place, column in enumerate(columns[:stop][::-1][:per_pass]):
+            keys |= rows.view(np.uint64)[:, column] << position_bits + place * value_bits
+        keys.sort()
+        rows = rows.take(keys.view(np.int64) & (1 << position_bits) - 1, axis=0)
+    return rows
 
 
 def add_up(parts: Iterator[np.ndarray]) -> np.ndarray:
@@ -136,21 +141,40 @@ class ShardTable:
     def __init__(self, stored: pa.Buffer) -> None:
         table = pq.ParquetFile(pa.BufferReader(stored)).read(use_threads=False)
         *ids, self._log_chances, backoffs = (column.to_numpy() for column in table.columns)
-        grams, contexts = np.stack(ids).T, run_bounds(ids[1:])[:-1]
-        self._grams, self._contexts = hash_rows(grams), hash_rows(grams[contexts, 1:])
+        grams, contexts = np.column_stack(ids), run_bounds(ids[1:])[:-1]
+        self._grams, self._contexts = _Index(hash_rows(grams)), _Index(hash_rows(grams[:, 1:])[contexts])
         # The last entry is for contexts that were never seen, from which backing off is free.
         self._log_backoffs = np.append(backoffs[contexts], 0)
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which n-grams were not seen; and the log probability of the seen, the log backoff weight of the others."""
-        places = _places(hash_rows(grams), self._grams)
+        places = self._grams.places(hash_rows(grams))
         unseen, logs = places < 0, self._log_chances[places].astype(np.float64)
-        logs[unseen] = self._log_backoffs[_places(hash_rows(grams[unseen, 1:]), self._contexts)]
+        logs[unseen] = self._log_backoffs[self._contexts.places(hash_rows(grams[unseen, 1:]))]
         return unseen, logs
 
 
-def _places(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return pc.index_in(wanted, pa.array(known)).fill_null(-1).to_numpy()
+class _Index:
+    """Finds hashes by binary search. Both sides are nearly sorted first, which keeps the search in the cache."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        order = self._near_order(hashes)
+        self._places = order[np.argsort(hashes[order], kind="stable")]
+        self._hashes = hashes[self._places]
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each hash stands among the indexed ones; -1 if nowhere."""
+        order, places = self._near_order(wanted), np.empty(len(wanted), np.int64)
+        wanted = wanted[order]
+        found = np.searchsorted(self._hashes[:-1], wanted)
+        places[order] = np.where(self._hashes[found] == wanted, self._places[found], -1)
+        return places
+
+    @staticmethod
+    def _near_order(hashes: np.ndarray) -> np.ndarray:
+        bits = len(hashes).bit_length()
+        keys = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+        return keys.view(np.int64) & (1 << bits) - 1
 
 
 def _sum_over(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ _DECODED_AT_ONCE = 1024
 
 
 def link_embeddings(
-    embeddings: DataFrame, min_cosine: float = 0.98, miss_rate: float = 1e-4, block_size: int = 1024
+    embeddings: DataFrame, min_cosine: float = 0.98, miss_rate: float = 1e-4, block_size: int = 256
 ) -> DataFrame:
     """For each row (`vec_id`, `embedding`, `label`): `vec_id`, `n_links`, `component_id` and `kept`.
 

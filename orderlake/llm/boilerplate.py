@@ -58,10 +58,10 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.01, min_pages:
     boilerplate = materialize(shares.where(F.col("count") / F.col("total") > max_ratio).drop("total"))
 
     hits = lookup(lines, boilerplate, ["host", "line"], "left_semi", ["page"], key_counts=boilerplate)
-    dropped = materialize(hits.groupBy("page").agg(F.collect_list("position").alias("dropped")))
+    dropped = hits.groupBy("page").agg(F.collect_list("position").alias("dropped"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
-    cleaned = lookup(stored.select("row", "page"), dropped, ["page"], "left", ["page"])
+    cleaned = stored.select("row", "page").join(dropped, "page", "left")
     cleaned = cleaned.withColumn("lines", F.split("row.text", "\n")).select(
         F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),

@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from orderlake.llm.arrays import bounds_of, distinct, from_varints, ranges, to_varints
+from orderlake.llm.arrays import bounds_of, distinct, from_varints, to_varints
 
 MOST_IDS = 4096
 
@@ -41,6 +41,10 @@ _PAIR_SLOTS = 1024
 _SITUATIONS = np.arange(32, dtype=np.int32)
 # Of a symbol: the counts of all smaller ones, its own count, and the symbol that last followed it.
 _RECORD = np.dtype({"names": ["below", "count", "follower"], "formats": [np.int16] * 3, "itemsize": 8})
+# Rows of symbols are read across. If their length were a power of two, they would all compete for one cache set.
+_ROW_LENGTH = MOST_IDS + 32
+# Few enough for their counts to stay in the processor's cache.
+_LANES_COUNTED_AT_ONCE = 32
 
 
 class DamagedBlock(ValueError):
@@ -55,7 +59,7 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
         raise ValueError(f"A block must have from 1 to {MOST_IDS} ids.")
     alphabets = [distinct(blocks[number]) for number in lanes]
     model = _Mixture(alphabets)
-    symbols = np.zeros((len(lanes), sizes[0]), np.int16)
+    symbols = np.zeros((len(lanes), _ROW_LENGTH), np.int16)
     rank = np.zeros(max(int(alphabet[-1]) for alphabet in alphabets) + 1, np.int16)
     for lane, (number, alphabet) in enumerate(zip(lanes, alphabets)):
         rank[alphabet] = np.arange(len(alphabet))
@@ -94,7 +98,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     alphabets = np.split(from_varints(np.frombuffer(b"".join(gaps), np.uint8)), np.cumsum(n_symbols)[:-1])
     alphabets = [own.cumsum(dtype="<u4") for own in alphabets]
     model = _Mixture(alphabets)
-    symbols = np.zeros((len(lanes), sizes[0]), np.int16)
+    symbols = np.zeros((len(lanes), _ROW_LENGTH), np.int16)
 
     # The range is four bits wider than two words, so every word is read half a byte on.
     data = bytes(3).join([*streams, b"\0"])
@@ -132,28 +136,34 @@ class _Mixture:
 
     def __init__(self, alphabets: Sequence[np.ndarray]) -> None:
         lanes = np.arange(len(alphabets))
-        self._bounds = bounds_of([len(alphabet) for alphabet in alphabets])
+        self._totals = np.array([len(alphabet) for alphabet in alphabets])
+        self._bounds = bounds_of(self._totals)
         self._first_record = self._record = self._bounds[:-1]
         self._first_slot = self._slot = lanes * _PAIR_SLOTS
-        self._first_situation = lanes * len(_SITUATIONS)
+        self._lanes = lanes
         self._last = self._follower = np.zeros(len(lanes), np.int16)
         self._steps = 0
 
         self._records = np.zeros(self._bounds[-1], _RECORD)
         self._records["count"] = 1
+        self._symbol_of_record = np.concatenate([np.arange(len(alphabet), dtype=np.int16) for alphabet in alphabets])
         self._pair_followers = np.zeros(len(lanes) * _PAIR_SLOTS, np.int16)
-        self._weights_1 = np.tile((_SITUATIONS & 3) * (_MOST_WEIGHT >> 4), len(lanes))
-        self._weights_2 = np.tile((_SITUATIONS >> 2 & 3) * (_MOST_WEIGHT >> 4), len(lanes))
+        # Few situations are common, so the weights of all lanes for one situation lie together.
+        self._weights_1 = np.repeat((_SITUATIONS & 3) * (_MOST_WEIGHT >> 4), len(lanes))
+        self._weights_2 = np.repeat((_SITUATIONS >> 2 & 3) * (_MOST_WEIGHT >> 4), len(lanes))
 
     def count(self, symbols: np.ndarray) -> None:
         """Add to order 0 a row of symbols for each of the first lanes."""
-        records = (symbols + self._bounds[: len(symbols), None]).ravel()
-        counts = np.bincount(records, minlength=len(self._records)) + self._records["count"]
-        below = bounds_of(counts)
-        self._first_count = below[self._bounds[:-1]]
-        self._records["count"] = counts
-        self._records["below"] = below[:-1] - np.repeat(self._first_count, np.diff(self._bounds))
-        self._per_count = ((1 << 20) // np.diff(below[self._bounds])).astype(np.int32)
+        for lane in range(0, len(symbols), _LANES_COUNTED_AT_ONCE):
+            rows = symbols[lane : lane + _LANES_COUNTED_AT_ONCE]
+            bounds = self._bounds[lane : lane + len(rows) + 1]
+            records, starts = self._records[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0]
+            counts = np.bincount((rows + starts[:, None]).ravel(), minlength=len(records)) + records["count"]
+            below = bounds_of(counts)[:-1]
+            records["count"], records["below"] = counts, below - np.repeat(below[starts], np.diff(bounds))
+        self._totals[: len(symbols)] += symbols.shape[1]
+        self._first_count = bounds_of(self._totals)[:-1]
+        self._per_count = ((1 << 20) // self._totals).astype(np.int32)
         self._symbol_of_count = None
 
     def keep(self, lanes: int) -> None:
@@ -162,14 +172,14 @@ class _Mixture:
         self._first_slot, self._slot = self._first_slot[:lanes], self._slot[:lanes]
         self._first_count, self._per_count = self._first_count[:lanes], self._per_count[:lanes]
         self._last, self._follower = self._last[:lanes], self._follower[:lanes]
-        self._first_situation = self._first_situation[:lanes]
+        self._lanes = self._lanes[:lanes]
 
     def predict(self) -> None:
         """Work out the next symbol's distribution: two guesses, their weights, and the weight of one count."""
         one, two = self._follower, self._pair_followers.take(self._slot)
         self._guess_1, self._guess_2 = one >> 2, two >> 2
         agreement = (self._guess_1 == self._guess_2) * np.int16(16)
-        self._situation = self._first_situation + ((one & 3) | ((two & 3) << 2) | agreement)
+        self._situation = ((one & 3) | ((two & 3) << 2) | agreement) * np.intp(len(self._totals)) + self._lanes
         self._weight_1, self._weight_2 = self._weights_1.take(self._situation), self._weights_2.take(self._situation)
         # What is left, divided by the sum of the counts and rounded down, within 32 bits.
         self._weight_0 = ((((1 << _PROBABILITY_BITS) - self._weight_1 - self._weight_2) >> 12) * self._per_count) >> 8
@@ -177,8 +187,7 @@ class _Mixture:
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds `point`: take the two guesses' extra weight out, and ask order 0."""
         if self._symbol_of_count is None:
-            symbols = ranges(np.zeros(len(self._bounds) - 1, int), np.diff(self._bounds))
-            self._symbol_of_count = np.repeat(symbols.astype(np.int16), self._records["count"])
+            self._symbol_of_count = np.repeat(self._symbol_of_record, self._records["count"])
         swapped = self._guess_2 < self._guess_1
         past_1 = point - self._start_in_order_0(self._guess_1) - self._weight_2 * swapped
         past_2 = point - self._start_in_order_0(self._guess_2) - self._weight_1 * ~swapped

@@ -119,12 +119,16 @@ def sample_mix(documents: DataFrame, mix: Mix = BALANCED, tokens: Column | None
 
 
 def _rake(cells: DataFrame, values: list[str], mix: Mix) -> DataFrame:
-    """The cells with their fitted `rate`. They are stored once; each step rewrites one column's factors."""
+    """The cells with their fitted `rate`. They are stored once; each step rewrites one column's factors.
+
+    Values go by their hashes here, as a lookup table takes far less memory with integer keys than with strings.
+    """
     budget = mix.budget * (cells.agg(F.sum("tokens")).first()[0] or 0)
     factors = {value: _targets(cells, value, marginal, budget) for value, marginal in zip(values, mix.marginals)}
+    hashed = boxed(cells, tokens=F.col("tokens"), **{value: F.xxhash64(value) for value in values})
 
     def rated() -> DataFrame:
-        rows = cells.withColumn("rate", F.lit(float(mix.budget)))
+        rows = hashed.withColumn("rate", F.lit(float(mix.budget)))
         for value, table in factors.items():
             rows = lookup(rows, table.select(value, "factor"), [value], "inner", values, key_counts=table)
             rows = rows.withColumn("rate", F.col("rate") * F.col("factor")).drop("factor")
@@ -143,12 +147,13 @@ def _rake(cells: DataFrame, values: list[str], mix: Mix) -> DataFrame:
             break
     if gap > mix.tolerance:
         _LOG.warning("The marginals miss their targets by %.1f%% of the sample's tokens.", 100 * gap)
-    return rated()
+    return unboxed(rated(), "rate")
 
 
 def _targets(cells: DataFrame, value: str, marginal: Marginal, budget: float) -> DataFrame:
-    """Each value with its `count` of cells, its `target` in tokens and a first `factor`."""
+    """The hash of each value with its `count` of cells, its `target` in tokens and a first `factor`."""
     totals = cells.groupBy(value).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("count"))
     weight = F.when(F.col("tokens") > 0, marginal.weight(F.col(value), F.col("tokens"))).otherwise(0.0)
     target = weight * budget / (totals.agg(F.sum(weight)).first()[0] or 1.0)
-    return materialize(totals.select(value, "count", target.alias("target"), F.signum(target).alias("factor")))
+    key = F.xxhash64(value).alias(value)
+    return materialize(totals.select(key, "count", target.alias("target"), F.signum(target).alias("factor")))

@@ -38,6 +38,8 @@ _FRAME = pa.schema(
     }
 )
 _FRAME_BYTES = 2**19
+# So much of a text goes into the sample from which the bounds between parts are taken.
+_BOUND_CHARS = 32
 # The coder gets faster with the number of blocks that it works on at once, and needs about 50 kB for each.
 _IDS_AT_ONCE = 1800 * MOST_IDS
 
@@ -56,7 +58,9 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer_file: str, en
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = once_per_worker(documents.sparkSession, partial(TextEncoder, definition))
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Beginnings sort like their texts, and let the rows of one id, or of none, spread over several tasks.
+    beginning = F.substring("text", 1, _BOUND_CHARS)
+    ordered = texts.repartitionByRange("doc_id", beginning).sortWithinPartitions("doc_id", "text")
     frames = ordered.mapInArrow(partial(_encode, encoder, end_id), from_arrow_schema(_FRAME))
     frames.write.parquet(folder, compression="none")
 

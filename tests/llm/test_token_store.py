@@ -78,3 +78,17 @@ def test_store_returns_every_documents_ids_in_order(spark, tmp_path):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), ids))
         start += len(ids)
     assert list(map(tuple, read_token_store(spark, f"{tmp_path}/ids").orderBy("start").collect())) == expected
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_of_one_id_are_spread_over_parts_and_stay_in_order(spark, tmp_path, doc_id):
+    texts = [f"{n % 50} {'the same words ' * 3}{n}" for n in range(1000)]
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        documents = frame(spark, TEXTS, [(doc_id, text) for text in texts])
+        write_token_store(documents, f"{tmp_path}/ids", default_tokenizer(), 2)
+
+    sizes = [size for _, size in spark.read.parquet(f"{tmp_path}/ids").groupBy("part").sum("n_ids").collect()]
+    assert max(sizes) < sum(sizes) / 4
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in sorted(texts)]
+    assert [row.ids for row in read_token_store(spark, f"{tmp_path}/ids").orderBy("start").collect()] == expected

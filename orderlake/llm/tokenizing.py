@@ -16,7 +16,9 @@ from orderlake.llm.words import hash_words
 
 # A remembered piece is known by its hash, and its ids lie in a pool. When that is full, all is forgotten.
 _KNOWN_PIECE = np.dtype([("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
-_SLOTS, _POOL_IDS = 2**22, 2**23
+_POOL_IDS = 2**23
+# The table of pieces starts small, and grows to keep a slot for every two ids in the pool.
+_FIRST_SLOTS, _MOST_SLOTS = 2**10, 2**22
 _PIECES_PER_STRING = 32
 _BLANKS, _CLOSING_MARKS = b" \n", b".,;:!?)*%&$#"
 
@@ -36,7 +38,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(json.loads(definition))
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._known = np.zeros(_SLOTS, _KNOWN_PIECE)
+        self._known = np.zeros(_FIRST_SLOTS, _KNOWN_PIECE)
         self._pool, self._pool_used = np.empty(_POOL_IDS, np.int32), 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -55,17 +57,27 @@ class TextEncoder:
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
         """Where the pool has the ids of each piece. Unknown ones are encoded, and take over their slots."""
         hashes = hash_words(pieces)
-        slots = (hashes >> np.uint64(65 - _SLOTS.bit_length())).view(np.int64)
-        found = self._known.take(slots)
+        found = self._known.take(self._slots(hashes))
         unknown = np.flatnonzero(found["hash"] != hashes)
         new_hashes, firsts, places = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         ids, bounds = self._encode_pieces(pieces.take(unknown[firsts]))
         new = np.rec.fromarrays([new_hashes, self._pool_used + bounds[:-1], np.diff(bounds)], _KNOWN_PIECE)
         self._pool[self._pool_used : self._pool_used + len(ids)] = ids
         self._pool_used += len(ids)
-        self._known[slots[unknown[firsts]]], found[unknown] = new, new[places]
+        self._grow_table()
+        self._known[self._slots(new_hashes)], found[unknown] = new, new[places]
         return found
 
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(65 - len(self._known).bit_length())).view(np.int64)
+
+    def _grow_table(self) -> None:
+        slots = min(1 << (self._pool_used // 2).bit_length(), _MOST_SLOTS)
+        if slots > len(self._known):
+            pieces = self._known.compress(self._known["size"] > 0)
+            self._known = np.zeros(slots, _KNOWN_PIECE)
+            self._known[self._slots(pieces["hash"])] = pieces
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Every string costs the tokenizer a toll, so pieces are joined wherever it would cut them apart again."""
         data, bounds = flat_bytes(pieces)

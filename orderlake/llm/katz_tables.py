@@ -66,9 +66,11 @@ class Estimator:
         contexts = run_bounds(rows.T[1:order])
         chances = self.discounted(order, counts) / _sum_over(contexts, counts)
         shorter_chances = self.discounted(order - 1, shorter_counts) / shorter_totals
-        backoffs = (1 - _sum_over(contexts, chances)) / (1 - _sum_over(contexts, shorter_chances))
-        ids = {f"id_{back}": rows[:, back] for back in range(order)}
-        logs = {"log10_probability": np.log10(chances), "log10_backoff": np.log10(backoffs)}
+        left, shorter_left = (1 - np.add.reduceat(values, contexts[:-1]) for values in (chances, shorter_chances))
+        log_backoffs = np.repeat(np.log10(left / shorter_left), np.diff(contexts))
+        id_type = np.int32 if self.words.sizes.sum() < 2**31 else np.int64
+        ids = {f"id_{back}": rows[:, back].astype(id_type) for back in range(order)}
+        logs = {"log10_probability": np.log10(chances), "log10_backoff": log_backoffs}
         return pa.table(ids | {name: values.astype(np.float32) for name, values in logs.items()})
 
 
@@ -131,7 +133,9 @@ def counts_by_order(counted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def table_to_bytes(table: pa.Table) -> bytes:
     """A shard's table as a Parquet file."""
     sink = pa.BufferOutputStream()
-    pq.write_table(table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=True)
+    pq.write_table(
+        table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=True, write_statistics=False
+    )
     return sink.getvalue().to_pybytes()
 
 
@@ -141,7 +145,7 @@ class ShardTable:
     def __init__(self, stored: pa.Buffer) -> None:
         table = pq.ParquetFile(pa.BufferReader(stored)).read(use_threads=False)
         *ids, self._log_chances, backoffs = (column.to_numpy() for column in table.columns)
-        grams, contexts = np.column_stack(ids), run_bounds(ids[1:])[:-1]
+        grams, contexts = np.stack(ids, axis=1, dtype=np.int64), run_bounds(ids[1:])[:-1]
         self._grams, self._contexts = _Index(hash_rows(grams)), _Index(hash_rows(grams[:, 1:])[contexts])
         # The last entry is for contexts that were never seen, from which backing off is free.
         self._log_backoffs = np.append(backoffs[contexts], 0)
@@ -150,7 +154,7 @@ class ShardTable:
         """Which n-grams were not seen; and the log probability of the seen, the log backoff weight of the others."""
         places = self._grams.places(hash_rows(grams))
         unseen, logs = places < 0, self._log_chances[places].astype(np.float64)
-        logs[unseen] = self._log_backoffs[self._contexts.places(hash_rows(grams[unseen, 1:]))]
+        logs[unseen] = self._log_backoffs[self._contexts.places(hash_rows(grams.compress(unseen, 0)[:, 1:]))]
         return unseen, logs
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import bounds_of, flat_bytes, from_varints, to_varints
+from orderlake.llm.arrays import bounds_of, flat_bytes, from_varints, owners, to_varints
 from orderlake.llm.packets import store
 from orderlake.llm.words import WHITE_SPACE, hash_words, split_words, text_portions
 from orderlake.sources.scratch import short_lived_results, temporary_folder
@@ -25,6 +25,7 @@ UNKNOWN, BOUNDARY, _FIRST_WORD = 0, 1, 2
 BLOCK_TEXTS = 2**14
 _BLOCK_BYTES = 2**24
 _ID_BITS = 36
+_COMMON_IDS = 2**16
 _SPLIT_SCHEMA = (
     "doc_ids array<bigint>, trains array<boolean>, words array<bigint>, counts array<bigint>, pieces array<binary>"
 )
@@ -39,8 +40,12 @@ class WordCounts:
     sizes: np.ndarray
 
     def classes_of(self, ids: np.ndarray) -> np.ndarray:
-        """The place of each id's count in `counts`."""
-        return np.searchsorted(self.sizes.cumsum(), ids, side="right")
+        """The place of each id's count in `counts`. Common ids are read from a table, and only rare ones searched."""
+        bounds, rare = bounds_of(self.sizes), np.flatnonzero(ids >= _COMMON_IDS)
+        classes = owners(bounds.clip(max=_COMMON_IDS)).take(ids, mode="clip")
+        first_rare = np.searchsorted(bounds, _COMMON_IDS)
+        classes[rare] = first_rare - 1 + np.searchsorted(bounds[first_rare:], ids[rare], side="right")
+        return classes
 
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The counts of these ids."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.katz import KatzModel, fit_katz
 from orderlake.llm.katz_tables import RESERVE, good_turing
-from orderlake.llm.vocabulary import encode_corpus
+from orderlake.llm.vocabulary import WordCounts, encode_corpus
 from tests.llm.support import ODD_TEXTS, TEXTS, frame, with_clashing_columns
 
 START, END, UNKNOWN = "start", "end", "unknown"
@@ -89,3 +89,9 @@ def test_a_stored_model_scores_other_documents(spark, tmp_path):
     scores = model.score(encode_corpus(frame(spark, TEXTS, enumerate(others)), vocabulary=model.vocabulary))
     expected = [TextbookKatz(training, 3).score(text) for text in others]
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("sizes", [[1, 1], [1, 1, 2**16 - 2], [1, 1, 2**16 - 2, 5], [1, 1, 9, 70_000, 1, 90_000]])
+def test_common_and_rare_ids_get_their_counts(sizes):
+    counts = np.arange(len(sizes))[::-1]
+    assert np.array_equal(WordCounts(counts, np.array(sizes)).of(np.arange(sum(sizes))), np.repeat(counts, sizes))

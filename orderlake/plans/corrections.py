@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import IntegrityError
 from orderlake.functions.measures import TOTALS, summed_totals
+from orderlake.operators.joins import filter_by_keys
 from orderlake.plans.merge import replace_rows
 from orderlake.plans.order_loads import LOADED_FACTS, MONTHLY_KPIS, fact_totals, gold_totals, load_orders, negated
 from orderlake.sources.tables import BRAND_PERFORMANCE, ORDER_SUMMARY, PUBLISHED_ORDERS
@@ -29,7 +30,8 @@ def apply_delivery(warehouse: Warehouse, orders: DataFrame, load_no: int, withdr
         return False
     keys = orders.select("order_key")
     if withdrawn is not None:
-        keys, orders = keys.union(withdrawn.select("order_key")), orders.join(withdrawn, "order_key", "left_anti")
+        withdrawn = withdrawn.select("order_key")
+        keys, orders = keys.union(withdrawn), filter_by_keys(orders, withdrawn, "left_anti")
     replace_rows(warehouse, DELIVERED_ORDERS, keys, orders.withColumn("load_no", F.lit(load_no)), partitions=[load_no])
     load_orders(warehouse, orders, load_no, replaces=keys)
     check_gold(warehouse)

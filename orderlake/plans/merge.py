@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup, within_range_of
+from orderlake.operators.joins import filter_by_keys, within_range_of
 from orderlake.sources.journal import Journal
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse, partitions_of
@@ -39,16 +39,12 @@ def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame, row_id: Seq
 
     If many rows can share a key, `row_id` must tell them apart, so that they can be spread over tasks.
     """
-
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, keys, keys.columns, how, row_id) if row_id else rows.join(keys, keys.columns, how)
-
     complete_rewrite(warehouse, table)
     if not warehouse.exists(table):
         return
     for part, stored in warehouse.parts(table).items():
-        if touched := partitions_of(part, matched(within_range_of(stored, keys), "left_semi")):
-            survivors = matched(stored.where(F.col(part.partition).isin(touched)), "left_anti")
+        if touched := partitions_of(part, filter_by_keys(within_range_of(stored, keys), keys, "left_semi", row_id)):
+            survivors = filter_by_keys(stored.where(F.col(part.partition).isin(touched)), keys, "left_anti", row_id)
             _stage_rewrite(warehouse, part, touched, survivors)
             _apply_rewrite(warehouse, part)
 

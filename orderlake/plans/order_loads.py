@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.errors import IntegrityError
 from orderlake.functions.dates import month_start
 from orderlake.functions.measures import TOTALS, kpis_from_totals, order_totals, summed_totals
-from orderlake.operators.joins import within_range_of
+from orderlake.operators.joins import filter_by_keys, within_range_of
 from orderlake.plans.dimensions import DIMENSIONS, VEHICLE, Dimension, missing_days
 from orderlake.plans.merge import complete_rewrite, delete_rows
 from orderlake.plans.star import fact_rows, follow_keys
@@ -151,7 +151,7 @@ def _record_replaced(warehouse: Warehouse, orders: DataFrame, load_no: int, repl
         complete_rewrite(warehouse, LOADED_FACTS)
         keys = _replaced_keys(orders, replaces)
         earlier = within_range_of(warehouse.read(LOADED_FACTS), keys).where(F.col("load_no") != load_no)
-        replaced = fact_totals(warehouse, earlier.join(keys, "order_key", "left_semi"))
+        replaced = fact_totals(warehouse, filter_by_keys(earlier, keys, "left_semi"))
         warehouse.replace_partition(REPLACED_TOTALS, load_no, replaced)
     recorded.record(load_no)
 

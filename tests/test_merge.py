@@ -1,6 +1,7 @@
 """Rows are replaced by key, and none is lost or doubled wherever that breaks off."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.plans.merge import delete_rows, replace_rows
 from orderlake.session import with_settings
@@ -62,6 +63,24 @@ def test_a_step_that_was_done_but_not_recorded_can_be_repeated(warehouse, merge,
     assert rows_of(warehouse.read(STOCK)) == AFTER
 
 
+@pytest.mark.parametrize("settings", [{"spark.sql.autoBroadcastJoinThreshold": "-1"}, NO_BROADCAST])
+def test_the_rows_that_stay_are_not_shuffled(spark, warehouse, monkeypatch, settings):
+    overwrite, shuffled = Warehouse.overwrite, []
+
+    def count_shuffled(target, table, rows):
+        # After a shuffle, a row no longer knows its file.
+        shuffled.append(rows_of(rows.select(F.input_file_name())).count(("",)))
+        return overwrite(target, table, rows)
+
+    stored = [(item, 1, 1) for item in range(5000)]
+    warehouse.append(STOCK, frame(spark, STOCK.schema, stored))
+    monkeypatch.setattr(Warehouse, "overwrite", count_shuffled)
+    with with_settings(spark, settings):
+        delete_rows(warehouse, STOCK, spark.range(0, 5000, 20).toDF("item"))
+    assert rows_of(warehouse.read(STOCK)) == [row for row in stored if row[0] % 20]
+    assert max(shuffled) < len(stored) / 100
+
+
 @pytest.mark.usefixtures("merge")
 def test_without_keys_nothing_is_deleted(spark, warehouse):
     delete_rows(warehouse, STOCK, frame(spark, "item bigint", []))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.components import connected_components
 from orderlake.operators.copies import later_copies
-from orderlake.operators.joins import lookup, lookup_all, within_range_of
+from orderlake.operators.joins import FILTER_WORDS, filter_by_keys, lookup, lookup_all, within_range_of
 from orderlake.operators.keys import with_surrogate_key
 from orderlake.operators.ordered import with_previous, with_row_number
 from orderlake.session import with_settings
@@ -65,6 +65,16 @@ def test_rows_with_a_frequent_key_stay_in_their_task_although_the_table_is_large
     assert [before == after for key, before, after in tasks if key == 0] == [True] * 3000
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize(("settings", "words"), [({}, FILTER_WORDS), (NO_BROADCAST, FILTER_WORDS), (NO_BROADCAST, 16)])
+def test_filtering_by_keys_equals_a_plain_join(spark, skewed, how, settings, words):
+    keys = frame(spark, "key int", zip([None, 0, *range(-10, 900, 2)]))
+    with with_settings(spark, settings):
+        result, expected = filter_by_keys(skewed, keys, how, words=words), skewed.join(keys, "key", how)
+        assert result.dtypes == expected.dtypes
+        assert_same_rows(result, expected)
+
+
 def test_a_key_range_reaches_the_scan(skewed, names):
     in_range = within_range_of(materialize(skewed), names.select("key").where("key BETWEEN 500 AND 503"))
     assert "GreaterThanOrEqual(key,500), LessThanOrEqual(key,502)" in executed_plan(in_range)

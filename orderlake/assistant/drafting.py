@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from orderlake.assistant.answers import QUESTION_OUTCOMES, is_valid_query, run_statement
 from orderlake.assistant.client import CUT_OFF, ChatService, Model, response_to
 from orderlake.assistant.replies import ACCEPTED, ALLOWED_TABLE, with_question_text, with_reply, with_verdict
+from orderlake.assistant.stand_ins import stand_in
 from orderlake.assistant.submitting import submit_each
 from orderlake.assistant.usage import statement_votes, usual_statements, with_audit
 from orderlake.errors import ForbiddenStatement
+from orderlake.operators.joins import lookup
 from orderlake.sources.datasets import MODEL_REPLIES
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import OFFERED_COLUMNS, PUBLISHED_ORDERS
@@ -44,22 +46,25 @@ def reusable_statements(log: DataFrame, failed: DataFrame | None = None) -> Data
     """Per `question_text`, the most frequent logged `statement` that is sound.
 
     It must read only the clean orders, pass Spark's analysis, and not be among those that have `failed`. Only a
-    question's favourite is analysed; if that is unsound, the next takes its place.
+    question's favourite is analysed; if that is unsound, the next takes its place. Executors cannot analyse, so
+    favourites that differ only in their filter values share one analysis, that of their `stand_in`.
     """
     votes = with_audit(statement_votes(log)).where("NOT bypasses_guard").select("question_text", "statement", "count")
     votes = materialize(votes if failed is None else votes.join(failed, "statement", "left_anti"))
     sound = votes.drop("count").limit(0)
     while not votes.isEmpty():
         favourites = usual_statements(votes).select("question_text", F.col("best_statement").alias("statement"))
+        favourites = materialize(favourites.withColumn("stand_in", stand_in(F.col("statement"))))
         analysed = submit_each(
-            favourites.select("statement").distinct(),
-            lambda row: {"is_valid": is_valid_query(log.sparkSession, row.statement)},
+            favourites.select("stand_in").distinct(),
+            lambda row: {"is_valid": is_valid_query(log.sparkSession, row.stand_in)},
             "is_valid boolean",
         )
-        settled = materialize(favourites.join(analysed.where("is_valid"), "statement").select(sound.columns))
+        judged = lookup(favourites, analysed, ["stand_in"], "inner", ["question_text"])
+        settled = judged.where("is_valid").select(sound.columns)
         sound = sound.union(settled)
         votes = votes.join(settled, "question_text", "left_anti")
-        votes = materialize(votes.join(analysed.where("NOT is_valid"), "statement", "left_anti"))
+        votes = materialize(votes.join(judged.where("NOT is_valid"), "statement", "left_anti"))
     return sound
 
 

@@ -7,18 +7,23 @@ import urllib.request
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from orderlake.assistant import drafting
 from orderlake.assistant.answers import (
     QUESTION_OUTCOMES,
     answer_folder,
     answer_questions,
     answer_saved_questions,
+    is_valid_query,
     question_outcome_log,
     run_statement,
 )
 from orderlake.assistant.client import KEY_VARIABLE, ChatService
 from orderlake.assistant.drafting import ask, draft_statements, generate_sql_for_questions
 from orderlake.assistant.replies import with_verdict
+from orderlake.assistant.stand_ins import stand_in
 from orderlake.definitions import definition
 from orderlake.errors import ForbiddenStatement
 from orderlake.session import with_settings
@@ -101,6 +106,12 @@ def test_environment_and_settings_reach_neither_answers_nor_the_log(spark, publi
     assert spark.conf.get("spark.sql.variable.substitute") == "true"
 
 
+def test_a_variable_that_is_put_together_from_pieces_is_not_filled_in(spark, published):
+    statement = "SELECT IDENTIFIER('`$' || '{env:PATH}`') FROM " + ORDERS
+    with pytest.raises(AnalysisException, match=r"\$\{env:PATH\}"):
+        run_statement(spark, statement)
+
+
 def test_the_log_keeps_every_run_and_says_what_went_wrong(spark, published):
     kinds = {
         f"SELECT price FROM gold.secrets -- {ORDERS}": "unknown_table",
@@ -190,6 +201,53 @@ def test_unsound_statements_are_never_reused_and_cut_off_replies_never_accepted(
     assert_same_rows(drafts, [("mixed", "log", sound), ("bad", "model", f"{sound} LIMIT 1"), ("long", "model", "")])
 
 
+def test_statements_that_differ_only_in_filter_values_share_one_analysis(spark, monkeypatch):
+    analysed = []
+
+    def analyse(session, statement):
+        analysed.append(statement)
+        return is_valid_query(session, statement)
+
+    sound = [f"SELECT rating FROM {ORDERS} WHERE city = 'L''Town {n}' AND delay_days > {n}" for n in range(20)]
+    sound += [f"SELECT * FROM {ORDERS} o WHERE o.order_key IN {tuple(range(n))};" for n in (*range(2, 21), 5000)]
+    unsound = [f"SELECT price FROM {ORDERS} WHERE year(order_date) BETWEEN 2000 AND {2000 + n}" for n in range(20)]
+    log = frame(spark, MODEL_REPLIES, [(n, None, f"q{n}", reply) for n, reply in enumerate(sound + unsound)])
+    monkeypatch.setattr(drafting, "is_valid_query", analyse)
+    assert_same_rows(drafting.reusable_statements(log), [(f"q{n}", reply) for n, reply in enumerate(sound)])
+    assert len(analysed) == 3
+
+
+def test_a_stand_in_keeps_every_value_that_decides_whether_a_statement_is_valid(spark):
+    cases = [
+        ("city FROM {table} WHERE rating = 1 GROUP BY {}", "1", "2"),
+        ("city FROM {table} WHERE rating = 1 LIMIT {}", "1", "2147483648"),
+        ("city FROM {table} WHERE rating = 1 AND order_date > DATE {}", "'2024-02-28'", "'2024-02-30'"),
+        ("city FROM {table} WHERE city LIKE 'A%' ESCAPE {}", "'#'", "'##'"),
+        ("city FROM {table} WHERE city LIKE {}", r"'A\_%'", r"'A\'"),
+        ("city FROM {table} WHERE to_number(city, {}) = 1", "'999'", "'x'"),
+        ("city FROM {table} WHERE IDENTIFIER({}) = 'A'", "'city'", "'price'"),
+        ("city FROM {table} WHERE rating = {}", "127Y", "128Y"),
+        ("city FROM {table} WHERE rating = {}", "9" * 38, "9" * 39),
+        ("city FROM {table} WHERE rating IN ({})", "1, 2", "1, 2,"),
+        ("city FROM {table} WHERE order_date IN ({})", "'a', 'b'", "'a', 2"),
+        ("city FROM {table} WHERE order_date < {} + order_date", "2147483647", "2147483648"),
+        ("city FROM {table} WHERE city = {}", r"'a\''", r"'a\'"),
+        ("city FROM {table} WHERE city = {}", "'L''a'", "'L'a'"),
+        ("city FROM {table} WHERE city = {}", "'a.b'", "'a.CallMethodViaReflection'"),
+        ("city = 'A' FROM {table} WHERE city = 'A' GROUP BY city = {}", "'A'", "'B'"),
+        ("to_number((SELECT max(city) FROM {table} WHERE rating = 1), {})", "'999'", "'x'"),
+        ("city FROM {table} GROUP BY -- FROM orders WHERE\n{}", "1", "2"),
+    ]
+    valid = {
+        "SELECT " + text.format(value, table=ORDERS): value == good
+        for text, good, bad in cases
+        for value in (good, bad)
+    }
+    stand_ins = frame(spark, "statement string", zip(valid)).withColumn("stand_in", stand_in(F.col("statement")))
+    for statement, standing_in in rows_of(stand_ins):
+        assert is_valid_query(spark, statement) == is_valid_query(spark, standing_in) == valid[statement], statement
+
+
 def test_a_cut_off_reply_is_asked_for_again_without_the_limit(monkeypatch):
     def send(request, timeout):
         return io.BytesIO(b'{"finish_reason": "length"}' if "max_tokens" in json.loads(request.data) else b"whole")

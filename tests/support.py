@@ -130,8 +130,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for dataset in datasets.ALL:
-            database.execute(f"CREATE VIEW {dataset.name} AS FROM '{data_dir}/{dataset.name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(database.sql(statement))
 
 

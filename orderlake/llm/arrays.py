@@ -38,6 +38,19 @@ def run_bounds(columns: Sequence[np.ndarray]) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def matrix_of(*columns: np.ndarray) -> np.ndarray:
+    """The columns side by side. Each stays in one piece in memory, where numpy works on it fastest."""
+    return np.stack(columns, dtype=np.int64).T
+
+
+def take_rows(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """These rows of a matrix that is laid out as by `matrix_of`, in the same layout."""
+    taken = np.empty((len(places), rows.shape[1]), rows.dtype, order="F")
+    for column, target in zip(rows.T, taken.T):
+        column.take(places, out=target, mode="wrap")
+    return taken
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. Sorting is several times faster here than the hashing of `np.unique`."""
     ordered = np.sort(values)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import katz_tables as tables
-from orderlake.llm.arrays import run_bounds
+from orderlake.llm.arrays import matrix_of, owners, run_bounds, take_rows
 from orderlake.llm.katz_tables import Estimator
 from orderlake.llm.packets import (
     PACKET_SCHEMA,
@@ -99,7 +99,8 @@ class KatzModel:
                 terms.append(outcome.where("NOT backs_off").drop("backs_off"))
                 tokens = outcome.where("backs_off").drop("backs_off")
 
-        scores = map_shards(reduce(DataFrame.union, terms), corpus.n_blocks, _sum_terms, "serial bigint, score double")
+        tasks = task_count(spark, corpus.n_blocks)
+        scores = map_shards(reduce(DataFrame.union, terms), tasks, _sum_terms, "serial bigint, score double")
         schema = "serial bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
         documents = corpus.blocks.mapInArrow(partial(_baseline, self.estimator.words), schema)
         return documents.join(scores, "serial").drop("serial")
@@ -108,7 +109,8 @@ class KatzModel:
         """Bring tokens to their shards. One that has several tasks' share of the tokens is copied to as many."""
         spark = tokens.sparkSession
         shards = spark.read.schema(_TABLE_SCHEMA).parquet(_table_folder(self.folder, order, wave))
-        fair_share = shards.agg(F.sum("tokens")).scalar() / task_count(spark, self.layout.shards)
+        tasks = task_count(spark, self.layout.shards)
+        fair_share = shards.agg(F.sum("tokens")).scalar() / tasks
         shards = shards.withColumn("copies", F.greatest(F.floor(F.col("tokens") / fair_share), F.lit(1)))
         copied = shards.select("shard", "payload", F.expr("explode(sequence(0, copies - 1))").alias("copy"))
         # There are fewer of these than tasks.
@@ -116,7 +118,7 @@ class KatzModel:
         dealt = tokens.join(hot, "shard", "left").withColumn("copy", F.expr("coalesce(crc32(payload) % copies, 0)"))
         return map_shards(
             dealt.drop("copies").unionByName(copied, allowMissingColumns=True),
-            self.layout.shards,
+            tasks,
             partial(_score_shard, self.layout, self.estimator, order),
             f"{PACKET_SCHEMA}, backs_off boolean",
             F.col("copy"),
@@ -144,11 +146,11 @@ def fit_katz(
         raise FileExistsError(folder)
     layout = Layout(order, waves, max(1 + words.tokens // waves // shard_tokens, spark.sparkContext.defaultParallelism))
 
-    counted = []
+    counted, tasks = [], task_count(spark, layout.shards)
     for wave in range(waves):
         grams = corpus.blocks.mapInArrow(partial(_send_ngrams, layout, wave), PACKET_SCHEMA)
         count = partial(_count_shard, layout, max_discounted)
-        counts = map_shards(grams, layout.shards, count, f"{PACKET_SCHEMA}, order int, tally array<bigint>")
+        counts = map_shards(grams, tasks, count, f"{PACKET_SCHEMA}, order int, tally array<bigint>")
         scratch, remove = removable_folder(spark, "counts")
         counted.append((store(counts, scratch), remove))
 
@@ -162,7 +164,7 @@ def fit_katz(
     for wave, (counts, remove) in enumerate(counted):
         for n in range(2, order + 1):
             packets = counts.where(F.col("order") == n)
-            estimated = map_shards(packets, layout.shards, partial(_estimate_shard, estimator, n), _TABLE_SCHEMA)
+            estimated = map_shards(packets, tasks, partial(_estimate_shard, estimator, n), _TABLE_SCHEMA)
             store(estimated, _table_folder(folder, n, wave))
         remove()
 
@@ -184,18 +186,22 @@ def _tally(counts: np.ndarray, max_discounted: int, weights: np.ndarray | None =
     return np.bincount(counts.clip(max=max_discounted + 2), weights, max_discounted + 3)[:-1]
 
 
-def _wave_of(block: pa.RecordBatch, layout: Layout, wave: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's n-grams that belong to this wave, and the text that each is in."""
-    ids = block_ids(block)
-    positions = np.flatnonzero(np.roll(ids - ids // layout.waves * layout.waves == wave, 1))
-    return tables.ngrams_at(ids, positions, layout.order), np.searchsorted(np.flatnonzero(ids == BOUNDARY), positions)
+def _wave_of(block: pa.RecordBatch, layout: Layout, wave: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A block's n-grams that belong to this wave, and the text that each is in, in pieces that fit the cache."""
+    n_texts = 0
+    for ids, bounds in block_ids(block):
+        # Narrow integers are divided many times faster.
+        ids = ids.astype(np.min_scalar_type(ids.max(initial=layout.waves)))
+        positions = np.flatnonzero(np.roll(ids - ids // layout.waves * layout.waves == wave, 1))
+        yield tables.ngrams_at(ids, positions, layout.order), n_texts + owners(np.searchsorted(positions, bounds))
+        n_texts += len(bounds) - 1
 
 
 def _send_ngrams(layout: Layout, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in single_rows(batches):
-        grams, texts = _wave_of(block, layout, wave)
-        grams = grams.compress(block["trains"].flatten().to_numpy(zero_copy_only=False)[texts], axis=0)
-        counted = tables.add_up(iter([np.column_stack([grams, np.ones(len(grams), np.int64)])]))
+        trains = block["trains"].flatten().to_numpy(zero_copy_only=False)
+        rows = np.concatenate([matrix_of(*grams.T, trains[texts]) for grams, texts in _wave_of(block, layout, wave)])
+        counted = tables.add_up(iter([rows]))
         yield pack(layout.shard_of(counted), counted)
 
 
@@ -217,9 +223,9 @@ def _estimate_shard(estimator: Estimator, order: int, parts: Iterator[pa.RecordB
 def _send_tokens(layout: Layout, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every token as its document's serial number and its n-gram."""
     for block in single_rows(batches):
-        grams, texts = _wave_of(block, layout, wave)
-        serials = block["block"][0].as_py() * BLOCK_TEXTS + texts
-        yield pack(layout.shard_of(grams[:, 1:]), np.column_stack([serials, grams]))
+        first = block["block"][0].as_py() * BLOCK_TEXTS
+        tokens = np.concatenate([matrix_of(first + texts, *grams.T) for grams, texts in _wave_of(block, layout, wave)])
+        yield pack(layout.shard_of(tokens[:, 2:]), tokens, gaps=True)
 
 
 def _score_shard(
@@ -229,16 +235,16 @@ def _score_shard(
     first, table = next(parts), None
     if not first["size"][0].is_valid:
         first, table = first[1:], tables.ShardTable(first["payload"][0].as_buffer())
-    for tokens in unpack_gradually(chain([first], parts), order + 1):
-        unseen, logs = table.look_up(tokens[:, 1:]) if table else (np.ones(len(tokens), bool), np.zeros(len(tokens)))
-        shorter = tokens.compress(unseen, axis=0)[:, :-1]
+    for tokens in unpack_gradually(chain([first], parts), order + 1, gaps=True):
+        unseen, logs = table.look_up(tokens[:, 1:]) if table else (np.arange(len(tokens)), np.zeros(len(tokens)))
+        shorter = take_rows(tokens[:, :-1], unseen)
         if order == 2:
             logs[unseen] += estimator.unigram_log10(shorter[:, 1])
         else:
-            yield _marked(pack(layout.shard_of(shorter[:, 2:]), shorter), backs_off=True)
+            yield _marked(pack(layout.shard_of(shorter[:, 2:]), shorter, gaps=True), backs_off=True)
         starts = run_bounds([tokens[:, 0]])[:-1]
         serials, sums = tokens[starts, 0], np.add.reduceat(np.rint(logs / _LOG_UNIT).astype(np.int64), starts)
-        yield _marked(pack(serials // BLOCK_TEXTS, np.column_stack([serials, to_unsigned(sums)])), backs_off=False)
+        yield _marked(pack(serials // BLOCK_TEXTS, matrix_of(serials, to_unsigned(sums)), gaps=True), backs_off=False)
 
 
 def _marked(packets: pa.RecordBatch, backs_off: bool) -> pa.RecordBatch:
@@ -247,7 +253,7 @@ def _marked(packets: pa.RecordBatch, backs_off: bool) -> pa.RecordBatch:
 
 def _sum_terms(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums, n_texts = np.zeros(BLOCK_TEXTS, np.int64), 0
-    for terms in unpack_gradually(parts, 2):
+    for terms in unpack_gradually(parts, 2, gaps=True):
         first = terms[0, 0] // BLOCK_TEXTS * BLOCK_TEXTS
         np.add.at(sums, terms[:, 0] - first, to_signed(terms[:, 1]))
         n_texts = max(n_texts, terms[:, 0].max() - first + 1)
@@ -258,14 +264,19 @@ def _baseline(words: WordCounts, batches: Iterator[pa.RecordBatch]) -> Iterator[
     total = words.tokens + _BASELINE_PRIOR * (words.distinct_tokens + 1)
     log_chances = np.log10((words.counts + _BASELINE_PRIOR) / total)
     for block in single_rows(batches):
-        ids = block_ids(block)
-        classes, bounds = words.classes_of(ids), np.append(0, np.flatnonzero(ids == BOUNDARY) + 1)
+        n_tokens, n_known, scores = [], [], []
+        for ids, bounds in block_ids(block):
+            classes = words.classes_of(ids)
+            n_tokens.append(np.diff(bounds))
+            n_known.append(np.add.reduceat((words.counts > 0)[classes], bounds[:-1], dtype=np.int64))
+            scores.append(np.add.reduceat(log_chances[classes], bounds[:-1]))
+        doc_ids = block["doc_ids"].flatten()
         yield pa.record_batch(
             {
-                "serial": block["block"][0].as_py() * BLOCK_TEXTS + np.arange(len(bounds) - 1),
-                "doc_id": block["doc_ids"].flatten(),
-                "n_tokens": np.diff(bounds),
-                "n_known": np.add.reduceat((words.counts > 0)[classes], bounds[:-1], dtype=np.int64),
-                "base_score": np.add.reduceat(log_chances[classes], bounds[:-1]),
+                "serial": block["block"][0].as_py() * BLOCK_TEXTS + np.arange(len(doc_ids)),
+                "doc_id": doc_ids,
+                "n_tokens": np.concatenate(n_tokens),
+                "n_known": np.concatenate(n_known),
+                "base_score": np.concatenate(scores),
             }
         )

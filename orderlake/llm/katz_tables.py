@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from orderlake.llm.arrays import run_bounds, scramble
+from orderlake.llm.arrays import matrix_of, run_bounds, scramble, take_rows
 from orderlake.llm.vocabulary import BOUNDARY, WordCounts
 
 # Katz takes larger counts at face value. They give up this share all the same, so that every context can back off.
@@ -76,7 +76,7 @@ class Estimator:
 
 def ngrams_at(ids: np.ndarray, positions: np.ndarray, order: int) -> np.ndarray:
     """The n-grams that end at these positions of texts laid end to end. Boundaries fill up a text's first ones."""
-    grams = np.empty((len(positions), order), np.int64)
+    grams = np.empty((len(positions), order), np.int64, order="F")
     for back in range(order):
         grams[:, back] = ids.take(positions - back, mode="wrap")
         if back > 1:
@@ -86,7 +86,7 @@ def ngrams_at(ids: np.ndarray, positions: np.ndarray, order: int) -> np.ndarray:
 
 def hash_rows(rows: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row: the sum of its ids, each times a random odd number. The high bits are the best."""
-    return rows.view(np.uint64) @ (scramble(np.arange(rows.shape[1])) | np.uint64(1))
+    return np.einsum("ij,j->i", rows.view(np.uint64), scramble(np.arange(rows.shape[1])) | np.uint64(1))
 
 
 def sort_rows(rows: np.ndarray, columns: list[int]) -> np.ndarray:
@@ -96,45 +96,52 @@ def sort_rows(rows: np.ndarray, columns: list[int]) -> np.ndarray:
     columns, from the last, as fit into a key.
     """
     position_bits, value_bits = len(rows).bit_length(), int(rows.max(initial=1)).bit_length()
-    per_pass = (64 - position_bits) // value_bits
+    per_pass, order = (64 - position_bits) // value_bits, None
     for stop in range(len(columns), 0, -per_pass):
-        keys = np.arange(len(rows), dtype=np.uint64)
-        for place, column in enumerate(columns[:stop][::-1][:per_pass]):
-            keys |= rows.view(np.uint64)[:, column] << position_bits + place * value_bits
+        keys = np.zeros(len(rows), np.uint64)
+        for column in columns[:stop][-per_pass:]:
+            keys <<= value_bits
+            keys |= rows.view(np.uint64)[:, column]
+        keys = keys if order is None else keys.take(order)
+        keys <<= position_bits
+        keys |= np.arange(len(rows), dtype=np.uint64)
         keys.sort()
-        rows = rows.take(keys.view(np.int64) & (1 << position_bits) - 1, axis=0)
-    return rows
+        keys &= (1 << position_bits) - 1
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
+    return take_rows(rows, order)
 
 
 def add_up(parts: Iterator[np.ndarray]) -> np.ndarray:
-    """The distinct n-grams in order, with the sums of their last column. Holds about twice the result at most."""
+    """The distinct n-grams with the sums of their last column, unless 0. Holds about twice the result at most."""
     held: list[np.ndarray] = []
     for part in parts:
         if len(held) > 1 and sum(map(len, held[1:])) >= len(held[0]):
             held = [add_up(iter([np.concatenate(held)]))]
         held.append(part)
-    rows = sort_rows(np.concatenate(held), list(range(held[0].shape[1] - 1)))
-    starts = run_bounds(rows.T[:-1])[:-1]
-    merged = rows.take(starts, axis=0)
-    merged[:, -1] = np.add.reduceat(rows[:, -1], starts)
+    rows = held[0] if len(held) == 1 else np.concatenate(held)
+    _, sums = _sums_at_leaders(rows[:, :-1], rows[:, -1])
+    kept = np.flatnonzero(sums > 0)
+    merged = take_rows(rows, kept)
+    merged[:, -1] = sums.take(kept)
     return merged
 
 
 def counts_by_order(counted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """From the result of `add_up`, for each order from 2: n-grams, their counts, and their shorter forms' counts."""
-    shorter = np.zeros(len(counted), np.int64)
-    for order in range(2, counted.shape[1]):
-        bounds = run_bounds(counted.T[:order])
-        counts = np.add.reduceat(counted[:, -1], bounds[:-1])
-        yield order, np.column_stack([counted[bounds[:-1], :order], counts, shorter[bounds[:-1]]])
-        shorter = np.repeat(counts, np.diff(bounds))
+    highest, shorter = counted.shape[1] - 1, np.zeros(len(counted), np.int64)
+    for order in range(2, highest):
+        leaders, sums = _sums_at_leaders(counted[:, :order], counted[:, -1])
+        kept = np.flatnonzero(sums > 0)
+        yield order, matrix_of(*(column.take(kept) for column in (*counted.T[:order], sums, shorter)))
+        shorter = sums.take(leaders)
+    yield highest, matrix_of(*counted.T, shorter)
 
 
 def table_to_bytes(table: pa.Table) -> bytes:
-    """A shard's table as a Parquet file."""
-    sink = pa.BufferOutputStream()
+    """A shard's table as a Parquet file. The logarithms repeat a lot, and compress best when they are left whole."""
+    sink, ids = pa.BufferOutputStream(), table.column_names[:-2]
     pq.write_table(
-        table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=True, write_statistics=False
+        table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=ids, write_statistics=False
     )
     return sink.getvalue().to_pybytes()
 
@@ -145,40 +152,56 @@ class ShardTable:
     def __init__(self, stored: pa.Buffer) -> None:
         table = pq.ParquetFile(pa.BufferReader(stored)).read(use_threads=False)
         *ids, self._log_chances, backoffs = (column.to_numpy() for column in table.columns)
-        grams, contexts = np.stack(ids, axis=1, dtype=np.int64), run_bounds(ids[1:])[:-1]
-        self._grams, self._contexts = _Index(hash_rows(grams)), _Index(hash_rows(grams[:, 1:])[contexts])
+        grams, contexts = matrix_of(*ids), run_bounds(ids[1:])[:-1]
+        self._grams, self._contexts = _Index(hash_rows(grams)), _Index(hash_rows(take_rows(grams[:, 1:], contexts)))
         # The last entry is for contexts that were never seen, from which backing off is free.
         self._log_backoffs = np.append(backoffs[contexts], 0)
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which n-grams were not seen; and the log probability of the seen, the log backoff weight of the others."""
+        """The places of the unseen n-grams; and the log probability of the seen, the log backoff weight of those."""
         places = self._grams.places(hash_rows(grams))
-        unseen, logs = places < 0, self._log_chances[places].astype(np.float64)
-        logs[unseen] = self._log_backoffs[self._contexts.places(hash_rows(grams.compress(unseen, 0)[:, 1:]))]
+        unseen, logs = np.flatnonzero(places < 0), self._log_chances.take(places).astype(np.float64)
+        logs[unseen] = self._log_backoffs[self._contexts.places(hash_rows(take_rows(grams[:, 1:], unseen)))]
         return unseen, logs
 
 
 class _Index:
-    """Finds hashes by binary search. Both sides are nearly sorted first, which keeps the search in the cache."""
+    """Finds hashes without sorting. Each has one slot; those that lose it to another go into a smaller index.
+
+    Of equal hashes, one is the leader. `leaders` has its place for each of them.
+    """
 
     def __init__(self, hashes: np.ndarray) -> None:
-        order = self._near_order(hashes)
-        self._places = order[np.argsort(hashes[order], kind="stable")]
-        self._hashes = hashes[self._places]
+        self._hashes, self._bits = hashes, len(hashes).bit_length() + 1
+        slots = self._slots_of(hashes)
+        self._holders = np.full(1 << self._bits, -1, np.min_scalar_type(-1 - len(hashes)))
+        self._holders[slots] = np.arange(len(hashes), dtype=self._holders.dtype)
+        self.leaders = self._holders.take(slots).astype(np.int64)
+        self._losers, self._rest = np.flatnonzero(hashes.take(self.leaders) != hashes), None
+        if len(self._losers):
+            self._rest = _Index(scramble(hashes[self._losers]))
+            self.leaders[self._losers] = self._losers[self._rest.leaders]
 
     def places(self, wanted: np.ndarray) -> np.ndarray:
         """Where each hash stands among the indexed ones; -1 if nowhere."""
-        order, places = self._near_order(wanted), np.empty(len(wanted), np.int64)
-        wanted = wanted[order]
-        found = np.searchsorted(self._hashes[:-1], wanted)
-        places[order] = np.where(self._hashes[found] == wanted, self._places[found], -1)
+        places = self._holders.take(self._slots_of(wanted)).astype(np.int64)
+        taken = np.flatnonzero((self._hashes.take(places) != wanted) & (places >= 0))
+        further = self._rest.places(scramble(wanted[taken])) if self._rest else -1
+        places[taken] = np.append(self._losers, -1)[further]
         return places
 
-    @staticmethod
-    def _near_order(hashes: np.ndarray) -> np.ndarray:
-        bits = len(hashes).bit_length()
-        keys = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-        return keys.view(np.int64) & (1 << bits) - 1
+    def _slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        # The high bits as they are may have chosen the shard, and then hardly differ.
+        slots = hashes * np.uint64(0x9E3779B97F4A7C15)
+        slots >>= 64 - self._bits
+        return slots.view(np.int64)
+
+
+def _sums_at_leaders(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram, the place of the leader of its equals; and their total count there, with 0 elsewhere."""
+    leaders, sums = _Index(hash_rows(grams)).leaders, np.zeros(len(grams), np.int64)
+    np.add.at(sums, leaders, counts)
+    return leaders, sums
 
 
 def _sum_over(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -2,24 +2,30 @@
 
 As Spark rows they would take several times the room. So a task packs all its tuples for one shard into one row of
 varints, Spark shuffles those rows, and the task that receives a shard unpacks them into a matrix.
+
+The varints of a column lie in planes: the first bytes of all, then the second bytes of those that have one, and so
+on. That takes no more room than one varint after the other, is far less work for numpy, and compresses better.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import bounds_of, byte_strings, flat_bytes, from_varints, portions, run_bounds, to_varints
+from orderlake.llm.arrays import bounds_of, byte_strings, flat_bytes, portions, run_bounds
 from orderlake.llm.frames import groups_in
 from orderlake.session import shuffle_partitions, with_settings
 
 PACKET_SCHEMA = "shard int, size int, payload binary"
 
-_TUPLES_AT_ONCE = 2**14
+# Starting and ending a Python task costs about as much as the work on a small shard.
+_SHARDS_PER_TASK = 4
 # Parquet's defaults assume small rows, and would gather hundreds of these before they look at the size.
 _LARGE_ROWS = {
     "compression": "zstd",
@@ -29,43 +35,69 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
+_SMALL_ROWS = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+
 
+def pack(shards: np.ndarray, tuples: np.ndarray, gaps: bool = False) -> pa.RecordBatch:
+    """One packet for each shard that rows of this non-negative matrix go to.
 
-def pack(shards: np.ndarray, tuples: np.ndarray) -> pa.RecordBatch:
-    """One packet for each shard that rows of this non-negative matrix go to. The first column is coded by its gaps."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards = shards[order]
-    bounds = run_bounds([shards])
-    payloads = [pa.array([], pa.binary())]
-    for part in portions(bounds, _TUPLES_AT_ONCE):
-        rows = tuples.take(order[bounds[part.start] : bounds[part.stop]], axis=0)
-        own = bounds[part.start : part.stop + 1] - bounds[part.start]
-        gaps = np.diff(rows[:, 0], prepend=0)
-        gaps[own[:-1]] = rows[own[:-1], 0]
-        rows[:, 0] = to_unsigned(gaps)
-        data, starts = to_varints(rows.ravel())
-        payloads.append(byte_strings(data, starts[own * rows.shape[1]]).cast(pa.binary()))
+    A first column that changes little from row to row is best coded by its `gaps`.
+    """
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    order = np.argsort(shards, kind="stable")
+    shards = shards.take(order)
+    bounds, planes = run_bounds([shards]), []
+    for column in tuples.T:
+        values = column.take(order)
+        if gaps and not planes:
+            steps = np.diff(values, prepend=0)
+            steps[bounds[:-1]] = values[bounds[:-1]]
+            values = to_unsigned(steps)
+        planes += [byte_strings(*plane) for plane in _to_planes(values, bounds)]
+    payloads = pc.binary_join_element_wise(*planes, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
     heads = {"shard": shards[bounds[:-1]].astype(np.int32), "size": np.diff(bounds).astype(np.int32)}
-    return pa.record_batch({**heads, "payload": pa.concat_arrays(payloads)})
+    return pa.record_batch({**heads, "payload": payloads})
 
 
-def unpack(packets: pa.RecordBatch, width: int) -> np.ndarray:
-    """The tuples of all these packets."""
+def unpack(packets: pa.RecordBatch, width: int, gaps: bool = False) -> np.ndarray:
+    """The tuples of all these packets. `gaps` is as it was for `pack`."""
+    data, cursors = flat_bytes(packets["payload"])
     bounds = bounds_of(packets["size"].to_numpy())
-    tuples = np.empty((bounds[-1], width), np.int64)
-    for part in portions(bounds, _TUPLES_AT_ONCE):
-        rows = tuples[bounds[part.start] : bounds[part.stop]]
-        rows[:] = from_varints(flat_bytes(packets["payload"][part])[0]).reshape(-1, width)
-        own, sums = bounds[part.start : part.stop + 1] - bounds[part.start], bounds_of(to_signed(rows[:, 0]))
-        rows[:, 0] = sums[1:] - np.repeat(sums[own[:-1]], np.diff(own))
+    tuples = np.empty((bounds[-1], width), np.int64, order="F")
+    for column in tuples.T:
+        _read_planes(data, cursors[:-1], bounds, column)
+    if gaps:
+        sums = bounds_of(to_signed(tuples[:, 0]))
+        tuples[:, 0] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
     return tuples
 
 
-def unpack_gradually(parts: Iterator[pa.RecordBatch], width: int, limit: int = 2**20) -> Iterator[np.ndarray]:
+def unpack_gradually(
+    parts: Iterator[pa.RecordBatch], width: int, limit: int = 2**20, gaps: bool = False
+) -> Iterator[np.ndarray]:
     """The tuples of a stream of packets, about `limit` at a time."""
     for packets in parts:
         for portion in portions(bounds_of(packets["size"].to_numpy()), limit):
-            yield unpack(packets[portion], width)
+            yield unpack(packets[portion], width, gaps)
+
+
+def _to_planes(values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each plane, and the bounds between the packets in it. A byte's highest bit says that its value goes on."""
+    goes_on = values >= 128
+    yield values.astype(np.uint8) | goes_on.view(np.uint8) * 128, bounds
+    if len(long := np.flatnonzero(goes_on)):
+        yield from _to_planes(values.take(long) >> 7, np.searchsorted(long, bounds))
+
+
+def _read_planes(data: np.ndarray, cursors: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Fill `values` from the planes at each packet's cursor, and move the cursors past them."""
+    if len(values):
+        cuts = np.column_stack([cursors, cursors + np.diff(bounds)])
+        plane = flat_bytes(byte_strings(data, cuts.ravel())[::2])[0]
+        cursors[:], values[:] = cuts[:, 1], plane & 127
+        long = np.flatnonzero(plane >= 128)
+        values[long] |= _read_planes(data, cursors, np.searchsorted(long, bounds), np.empty(len(long), np.int64)) << 7
+    return values
 
 
 def to_unsigned(values: np.ndarray) -> np.ndarray:
@@ -79,33 +111,34 @@ def to_signed(values: np.ndarray) -> np.ndarray:
 
 
 def task_count(spark: SparkSession, shards: int) -> int:
-    """How many tasks share these shards: one each, up to the session's number of shuffle partitions."""
-    return max(1, min(shards, shuffle_partitions(spark)))
+    """How many tasks share these shards: a few each, but on all cores, up to the number of shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(shards, cores * math.ceil(shards / _SHARDS_PER_TASK / cores), shuffle_partitions(spark)))
 
 
 def map_shards(
     packets: DataFrame,
-    shards: int,
+    tasks: int,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
     copy: Column | int = 0,
 ) -> DataFrame:
     """Call `work` on the stream of each shard's rows, of which those without a `size` come first.
 
-    Shards are dealt to tasks in turn. Rows with another `copy` number go to another task.
+    Shards are dealt to the `tasks` in turn. Rows with another `copy` number go to another task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in groups_in(batches, ["shard"]):
             yield from work(parts)
 
-    dealt = packets.repartitionById(task_count(packets.sparkSession, shards), (F.col("shard") + copy).cast("int"))
+    dealt = packets.repartitionById(tasks, (F.col("shard") + copy).cast("int"))
     return dealt.sortWithinPartitions("shard", "size").select("shard", "size", "payload").mapInArrow(run, schema)
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write large rows into an empty folder and read them back. The shuffle files that led to them are let go."""
+def store(rows: DataFrame, folder: str, large: bool = True) -> DataFrame:
+    """Write `large` or small rows into an empty folder and read them back. Their shuffle files are let go."""
     spark = rows.sparkSession
     with with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.mode("append").options(**_LARGE_ROWS).parquet(folder)
+        rows.write.mode("append").options(**(_LARGE_ROWS if large else _SMALL_ROWS)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import bounds_of, flat_bytes, from_varints, owners, to_varints
+from orderlake.llm.arrays import bounds_of, from_varints, owners, to_varints
 from orderlake.llm.packets import store
 from orderlake.llm.words import WHITE_SPACE, hash_words, split_words, text_portions
 from orderlake.sources.scratch import short_lived_results, temporary_folder
@@ -104,10 +104,11 @@ def encode_corpus(
         return EncodedCorpus(vocabulary, store(joined.mapInArrow(_translate, _BLOCK_SCHEMA), blocks_folder), n_blocks)
 
 
-def block_ids(block: pa.RecordBatch) -> np.ndarray:
-    """The ids of all texts in a single row of `EncodedCorpus.blocks`."""
-    pieces = block["pieces"][0].values
-    return np.concatenate([from_varints(flat_bytes(pieces[n : n + 1])[0]) for n in range(len(pieces))])
+def block_ids(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts in a single row of `EncodedCorpus.blocks`, a few at a time: their ids, and the bounds between them."""
+    for piece in block["pieces"][0].values:
+        ids = _from_piece(piece)
+        yield ids, np.append(0, np.flatnonzero(ids == BOUNDARY) + 1)
 
 
 def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +118,10 @@ def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _learn_vocabulary(split: DataFrame, folder: str) -> Vocabulary:
     tallies = split.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    counts = tallies.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
-    counts, rank = store(counts, temporary_folder(split.sparkSession, "counts")), (F.desc("count"), "word")
-    words, _ = _store_numbered(counts.repartitionByRange(*rank).sortWithinPartitions(*rank), folder, "id")
+    # A block has added up its words already, so adding up again before the shuffle costs more than it saves.
+    counts = tallies.repartition("words").groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+    counts, rank = store(counts, temporary_folder(split.sparkSession, "counts"), large=False), (F.desc("count"), "word")
+    words, _ = _store_numbered(counts.repartitionByRange(*rank).sortWithinPartitions(*rank), folder, "id", large=False)
 
     # N tokens cannot have more than sqrt(2 N) different counts.
     classes = sorted(map(tuple, words.groupBy("count").agg(F.count("*")).collect()), reverse=True)
@@ -128,9 +130,9 @@ def _learn_vocabulary(split: DataFrame, folder: str) -> Vocabulary:
     return Vocabulary(words.withColumn("id", F.col("id") + _FIRST_WORD), word_counts)
 
 
-def _store_numbered(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame, int]:
+def _store_numbered(rows: DataFrame, folder: str, name: str, large: bool = True) -> tuple[DataFrame, int]:
     """The stored rows, numbered from 0 in their order, and how many they are. One count per task is collected."""
-    stored = store(rows.withColumn(name, F.monotonically_increasing_id()), folder)
+    stored = store(rows.withColumn(name, F.monotonically_increasing_id()), folder, large)
     task = F.shiftright(name, 33)
     sizes = dict(stored.groupBy(task).count().collect())
     starts = bounds_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]).tolist()
@@ -138,6 +140,24 @@ def _store_numbered(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame,
     return stored.withColumn(name, before + F.col(name) % 2**33), starts[-1]
 
 
+def _to_piece(ids: np.ndarray) -> bytes:
+    """The number of ids, two bytes of each, and what is left of the few large ones as varints.
+
+    Every wave of a model reads all pieces, and this form is read several times faster than varints alone.
+    """
+    heads, long = ids.astype("<u2"), np.flatnonzero(ids >= 2**15)
+    heads[long] |= 2**15
+    return b"".join([len(ids).to_bytes(8, "little"), heads, to_varints(ids[long] >> 15)[0]])
+
+
+def _from_piece(piece: pa.BinaryScalar) -> np.ndarray:
+    data = np.frombuffer(piece.as_py(), np.uint8)
+    heads = np.frombuffer(data, "<u2", int.from_bytes(data[:8], "little"), 8)
+    ids, long = (heads & 2**15 - 1).astype(np.int64), np.flatnonzero(heads >= 2**15)
+    ids[long] |= from_varints(data[8 + heads.nbytes :]) << 15
+    return ids
+
+
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks with a vocabulary of their own. Code 0 is the boundary, and code n + 1 their word n."""
     for batch in batches:
@@ -161,7 +181,7 @@ def _split_block(rows: pa.RecordBatch) -> pa.RecordBatch:
         "trains": rows["trains"],
         "words": encoded.dictionary,
         "counts": np.bincount(trained, minlength=len(encoded.dictionary)),
-        "pieces": [to_varints(np.insert(own + 1, ends[1:], 0))[0].tobytes() for own, ends in zip(pieces, bounds)],
+        "pieces": [_to_piece(np.insert(own + 1, ends[1:], 0)) for own, ends in zip(pieces, bounds)],
     }
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})
 
@@ -171,6 +191,5 @@ def _translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = block["entries"].flatten().to_numpy()
         ids = np.full(block["words"][0].as_py() + 1, UNKNOWN)
         ids[0], ids[(entries >> _ID_BITS) + 1] = BOUNDARY, entries & (1 << _ID_BITS) - 1
-        codes = (from_varints(np.frombuffer(piece, np.uint8)) for piece in block["pieces"][0].as_py())
-        pieces = pa.array([[to_varints(ids[own])[0].tobytes() for own in codes]])
+        pieces = pa.array([[_to_piece(ids.take(_from_piece(piece))) for piece in block["pieces"][0].values]])
         yield block.select(["block", "doc_ids", "trains"]).append_column("pieces", pieces)

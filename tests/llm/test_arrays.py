@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.llm.arrays import from_varints, to_varints
-from orderlake.llm.packets import pack, unpack
+from orderlake.llm.packets import pack, task_count, unpack
 from orderlake.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, hash_words, split_words
+from orderlake.session import with_settings
 
 PATTERNS = {WHITE_SPACE: rb"[^\x20\x09-\x0D]+", NOT_ALPHANUMERIC: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 quickly = settings(deadline=None, database=None, derandomize=True)
@@ -48,3 +49,20 @@ def test_packets_hold_the_tuples_of_their_shard_in_order():
         packets, order = pack(shards, tuples), np.argsort(shards, kind="stable")
         assert np.array_equal(unpack(packets, 3), tuples[order])
         assert np.array_equal(np.repeat(packets["shard"], packets["size"]), shards[order])
+
+
+@quickly
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2**62 - 1), st.integers(0, 2**63 - 1))), st.booleans())
+def test_packets_of_different_senders_are_read_together(rows, gaps):
+    rows = np.array(rows, np.int64).reshape(-1, 3)
+    sent = [rows % 100, rows, rows[:0], rows % 20_000]
+    packets = pa.concat_batches([pack(own[:, 0], own[:, 1:], gaps) for own in sent])
+    expected = [row[1:] for own in sent for row in sorted(own.tolist(), key=lambda row: row[0])]
+    assert unpack(packets, 2, gaps).tolist() == expected
+
+
+def test_shards_share_tasks_once_every_core_has_one(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(100 * cores)}):
+        tasks = [task_count(spark, shards) for shards in (0, 1, cores, 40 * cores, 4000 * cores)]
+    assert tasks == [1, 1, cores, 10 * cores, 100 * cores]

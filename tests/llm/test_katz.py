@@ -2,16 +2,19 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm.katz import KatzModel, fit_katz
-from orderlake.llm.katz_tables import RESERVE, good_turing
-from orderlake.llm.vocabulary import WordCounts, encode_corpus
+from orderlake.llm import katz, vocabulary
+from orderlake.llm.katz import KatzModel, Layout, fit_katz
+from orderlake.llm.katz_tables import RESERVE, ShardTable, add_up, good_turing, sort_rows, table_to_bytes
+from orderlake.llm.vocabulary import BOUNDARY, WordCounts, block_ids, encode_corpus
 from tests.llm.support import ODD_TEXTS, TEXTS, frame, with_clashing_columns
 
 START, END, UNKNOWN = "start", "end", "unknown"
@@ -95,3 +98,46 @@ def test_a_stored_model_scores_other_documents(spark, tmp_path):
 def test_common_and_rare_ids_get_their_counts(sizes):
     counts = np.arange(len(sizes))[::-1]
     assert np.array_equal(WordCounts(counts, np.array(sizes)).of(np.arange(sum(sizes))), np.repeat(counts, sizes))
+
+
+def block_of(texts, first_id=2):
+    [split] = vocabulary._split_blocks(
+        [pa.record_batch({"doc_id": range(len(texts)), "text": texts, "trains": [True] * len(texts)})]
+    )
+    entries = [(code << vocabulary._ID_BITS) + first_id + code for code in range(len(split["words"][0]))]
+    joined = split.drop_columns("words").append_column("words", [len(entries)]).append_column("entries", [entries])
+    return next(vocabulary._translate([joined.append_column("block", [0])]))
+
+
+def test_a_wave_never_holds_all_ids_of_a_block():
+    block, n_tokens = block_of([" ".join(f"w{number}" for number in range(999))] * 2000), 2_000_000
+    tracemalloc.start()
+    try:
+        [packets] = katz._send_tokens(Layout(order=3, waves=20, shards=8), 0, [block])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(packets["size"].to_pylist()) == n_tokens // 20
+    assert peak < 8 * n_tokens
+
+
+@pytest.mark.parametrize("first_id", [2, 2**15 - 1, 2**16 - 1, 2**32 - 1])
+def test_blocks_keep_ids_of_any_size(first_id):
+    [(ids, bounds)] = block_ids(block_of(["a b a", None, "c"], first_id))
+    assert ids.tolist() == [first_id, first_id + 1, first_id, BOUNDARY, BOUNDARY, first_id + 2, BOUNDARY]
+    assert bounds.tolist() == [0, 4, 5, 7]
+
+
+@pytest.mark.parametrize("step", [1, 2**17, 2**30])
+def test_ngrams_are_counted_sorted_and_found_as_by_a_dictionary(step):
+    grams, wanted = np.random.default_rng(3).integers(0, 40, (2, 50_000, 3)) * step
+    expected = Counter(map(tuple, grams.tolist()))
+    parts = np.array_split(np.column_stack([grams, np.ones(len(grams), np.int64)]), 7)
+    rows = sort_rows(add_up(iter(parts)), [1, 2, 0])
+    assert rows.tolist() == [[*gram, expected[gram]] for gram in sorted(expected, key=lambda gram: (gram[1:], gram[0]))]
+
+    columns = [*rows.T[:3], rows[:, 3].astype(np.float32), -rows[:, 1].astype(np.float32)]
+    table = pa.table(columns, names=["id_0", "id_1", "id_2", "log10_probability", "log10_backoff"])
+    unseen, logs = ShardTable(pa.py_buffer(table_to_bytes(table))).look_up(wanted)
+    assert wanted[unseen].tolist() == [gram for gram in wanted.tolist() if tuple(gram) not in expected]
+    assert logs.tolist() == [expected.get(tuple(gram), -gram[1]) for gram in wanted.tolist()]

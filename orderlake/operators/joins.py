apply_order_corrections: reuse a delivery's results instead of recomputing them

Symptom: Three deliveries against 2 million orders read 132 million rows, and a small correction scanned its source again for every step.
Evidence: The correcting delivery scanned its source 20 times, 8 of them only to measure the same keys; each rewrite read its staged rows again to list their partitions, and the report totalled the fact three times.
Fix: Compute each of these once: keys are stored and measured once for all deletes, the star and gold read the delivery from its silver partition, a rewrite notes its partitions while writing, and the report shares one set of fact totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1708 -> 1593 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 4.53 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7522 -> 6184 s, shuffle 1.96 -> 1.92 GB, spill 22.84 -> 22.71 GB, read 52.53 -> 34.38 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 1946 -> 1946 MB; with hot keys, at 1 GB of input CPU 1701 -> 1421 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.51 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.logic import any_of
@@ -29,23 +30,44 @@ FILTER_WORDS = 2**20
 _BITS_PER_KEY = 4
 
 
+@dataclass(frozen=True)
+class Keys:
+    """A single column of keys, which is measured once however many filters use it."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, keys: DataFrame | Keys) -> Keys:
+        """These keys, with their measurements if they have any yet."""
+        return keys if isinstance(keys, cls) else cls(keys)
+
+    @cached_property
+    def extent(self) -> Row:
+        """The `least` and the `greatest` key, and the `bytes` that all take in a broadcast; null without keys."""
+        (key,) = self.rows.columns
+        size = F.greatest(F.octet_length(F.col(key).cast("string")), F.lit(_LEAST_KEY_BYTES))
+        measures = F.min(key).alias("least"), F.max(key).alias("greatest"), F.sum(size).alias("bytes")
+        return self.rows.agg(*measures).first()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, which Spark takes from the files behind it, is within the broadcast limit."""
     limit = _broadcast_limit(table.sparkSession)
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def within_range_of(rows: DataFrame, keys: DataFrame | Keys) -> DataFrame:
     """The rows between the least and the greatest value of `keys`, a single column that `rows` have too.
 
     Unlike a join, this filter reaches the scan. Where keys grow with time, it skips the older files.
     """
-    (key,) = keys.columns
-    return rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    keys = Keys.of(keys)
+    (key,) = keys.rows.columns
+    return rows.where(F.col(key).between(keys.extent.least, keys.extent.greatest))
 
 
 def filter_by_keys(
-    rows: DataFrame, keys: DataFrame, how: str, row_id: Sequence[str] = (), words: int = FILTER_WORDS
+    rows: DataFrame, keys: DataFrame | Keys, how: str, row_id: Sequence[str] = (), words: int = FILTER_WORDS
 ) -> DataFrame:
     """The `left_semi` or `left_anti` join with `keys`, a single column, without shuffling the rows that they miss.
 
@@ -53,8 +75,9 @@ def filter_by_keys(
     Beyond it, a Bloom filter of them is broadcast, and only the rows that pass it go on to the exact join.
     If many rows can share a key, `row_id` must tell them apart, so that they can be spread over tasks.
     """
+    measured = Keys.of(keys)
+    keys, size = measured.rows, measured.extent.bytes
     (key,) = keys.columns
-    (size,) = keys.agg(F.sum(F.greatest(F.octet_length(F.col(key).cast("string")), F.lit(_LEAST_KEY_BYTES)))).first()
     if (size or 0) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(keys), key, how)
 

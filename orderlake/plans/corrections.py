@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import IntegrityError
 from orderlake.functions.measures import TOTALS, summed_totals
-from orderlake.operators.joins import filter_by_keys
+from orderlake.operators.joins import Keys, filter_by_keys
 from orderlake.plans.merge import replace_rows
 from orderlake.plans.order_loads import LOADED_FACTS, MONTHLY_KPIS, fact_totals, gold_totals, load_orders, negated
+from orderlake.sources.scratch import materialize, short_lived_results
 from orderlake.sources.tables import BRAND_PERFORMANCE, ORDER_SUMMARY, PUBLISHED_ORDERS
 from orderlake.sources.warehouse import Warehouse
 
@@ -28,12 +29,17 @@ def apply_delivery(warehouse: Warehouse, orders: DataFrame, load_no: int, withdr
     applied = warehouse.journal("deliveries")
     if load_no in applied:
         return False
-    keys = orders.select("order_key")
-    if withdrawn is not None:
-        withdrawn = withdrawn.select("order_key")
-        keys, orders = keys.union(withdrawn), filter_by_keys(orders, withdrawn, "left_anti")
-    replace_rows(warehouse, DELIVERED_ORDERS, keys, orders.withColumn("load_no", F.lit(load_no)), partitions=[load_no])
-    load_orders(warehouse, orders, load_no, replaces=keys)
+    with short_lived_results():
+        order_keys = orders.select("order_key")
+        # A first delivery has nothing to delete, so it is not worth storing its keys.
+        if warehouse.exists(DELIVERED_ORDERS):
+            order_keys = materialize(order_keys)
+        if withdrawn is not None:
+            withdrawn = materialize(withdrawn.select("order_key"))
+            order_keys, orders = order_keys.union(withdrawn), filter_by_keys(orders, withdrawn, "left_anti")
+        keys = Keys(order_keys)
+        delivered = _store_in_silver(warehouse, orders, load_no, keys)
+        load_orders(warehouse, delivered, load_no, replaces=keys)
     check_gold(warehouse)
     applied.record(load_no)
     return True
@@ -50,7 +56,7 @@ def check_gold(warehouse: Warehouse) -> None:
 def gold_beside_facts(warehouse: Warehouse) -> DataFrame:
     """The rows of the three gold tables, told apart by `level`, each with the number of its stored facts."""
     plain_names = {"avg_delay_days": "avg_delay", "avg_customer_rating": "avg_rating"}
-    totals = fact_totals(warehouse, warehouse.read(LOADED_FACTS))
+    totals = materialize(fact_totals(warehouse, warehouse.read(LOADED_FACTS)))
     levels = []
     for level, table, *group in (
         ("all", ORDER_SUMMARY),
@@ -63,3 +69,15 @@ def gold_beside_facts(warehouse: Warehouse) -> DataFrame:
     measures = ["total_orders", "late_delivery_pct", *plain_names.values(), "fact_rows"]
     united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
     return united.select("level", "vehicle_brand", "order_month", *measures)
+
+
+def _store_in_silver(warehouse: Warehouse, orders: DataFrame, load_no: int, keys: Keys) -> DataFrame:
+    """Store the orders in place of those with `keys`. They are read back, so that they need not be computed again."""
+    is_repeat = not warehouse.read_partition(DELIVERED_ORDERS, load_no).isEmpty()
+    replace_rows(warehouse, DELIVERED_ORDERS, keys, orders.withColumn("load_no", F.lit(load_no)), partitions=[load_no])
+    if is_repeat:
+        # Orders without a key are never replaced, so the partition also holds those of the earlier attempt.
+        return orders
+    stored = warehouse.read_partition(DELIVERED_ORDERS, load_no)
+    # Spark skips the dimension lookups for a delivery of withdrawals alone only if the plan shows it to be empty.
+    return stored.limit(0) if stored.isEmpty() else stored

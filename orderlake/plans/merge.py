@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import filter_by_keys, within_range_of
+from orderlake.operators.joins import Keys, filter_by_keys, within_range_of
 from orderlake.sources.journal import Journal
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse, partitions_of
@@ -21,7 +21,7 @@ from orderlake.sources.warehouse import Warehouse, partitions_of
 def replace_rows(
     warehouse: Warehouse,
     table: Table,
-    keys: DataFrame,
+    keys: DataFrame | Keys,
     rows: DataFrame,
     row_id: Sequence[str] = (),
     partitions: Sequence[int] | None = None,
@@ -34,7 +34,7 @@ def replace_rows(
     warehouse.append(table, rows, partitions)
 
 
-def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame, row_id: Sequence[str] = ()) -> None:
+def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame | Keys, row_id: Sequence[str] = ()) -> None:
     """Delete the stored rows whose key is in `keys`, a single column that does not come from the table.
 
     If many rows can share a key, `row_id` must tell them apart, so that they can be spread over tasks.
@@ -42,6 +42,7 @@ def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame, row_id: Seq
     complete_rewrite(warehouse, table)
     if not warehouse.exists(table):
         return
+    keys = Keys.of(keys)
     for part, stored in warehouse.parts(table).items():
         if touched := partitions_of(part, filter_by_keys(within_range_of(stored, keys), keys, "left_semi", row_id)):
             survivors = filter_by_keys(stored.where(F.col(part.partition).isin(touched)), keys, "left_anti", row_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.errors import IntegrityError
 from orderlake.functions.dates import month_start
 from orderlake.functions.measures import TOTALS, kpis_from_totals, order_totals, summed_totals
-from orderlake.operators.joins import filter_by_keys, within_range_of
+from orderlake.operators.joins import Keys, filter_by_keys, within_range_of
 from orderlake.plans.dimensions import DIMENSIONS, VEHICLE, Dimension, missing_days
 from orderlake.plans.merge import complete_rewrite, delete_rows
 from orderlake.plans.star import fact_rows, follow_keys
@@ -35,8 +35,10 @@ LOAD_TOTALS = Table(
 REPLACED_TOTALS = Table("gold.replaced_totals", LOAD_TOTALS.schema, LOAD_TOTALS.partition)
 MONTHLY_KPIS = Table("gold.monthly_kpis", f"order_month date, {ORDER_SUMMARY.schema}, last_load_no int")
 
+Replaces = DataFrame | Keys | bool
 
-def load_orders(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool = True) -> bool:
+
+def load_orders(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: Replaces = True) -> bool:
     """Apply a load to the star schema and the gold tables. False if both had it already.
 
     `replaces` says which stored orders give way: by default those that the load brings again, or else those with
@@ -56,7 +58,7 @@ def seed_dimensions(warehouse: Warehouse, known: Mapping[Dimension, DataFrame])
     )
 
 
-def load_facts(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool = True) -> bool:
+def load_facts(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: Replaces = True) -> bool:
     """Add a load's unseen days and members, then upsert its facts by `order_key`. False if it was applied before."""
     applied = warehouse.journal("fact_loads")
     if load_no in applied:
@@ -91,7 +93,7 @@ def facts_with_member_loads(warehouse: Warehouse, facts: DataFrame | None = None
     return follow_keys(warehouse.read(LOADED_FACTS) if facts is None else facts, member_loads)
 
 
-def load_gold(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool = True) -> bool:
+def load_gold(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: Replaces = True) -> bool:
     """Merge a load into the monthly, overall and brand figures. False if it was applied before.
 
     The figures are derived again from the totals of all loads, which also restates an old month when orders for
@@ -138,11 +140,13 @@ def negated(totals: DataFrame) -> DataFrame:
     return totals.withColumns({name: -F.col(name) for name in TOTALS})
 
 
-def _replaced_keys(orders: DataFrame, replaces: DataFrame | bool) -> DataFrame:
-    return (orders if replaces is True else replaces).select("order_key")
+def _replaced_keys(orders: DataFrame, replaces: Replaces) -> Keys:
+    if isinstance(replaces, Keys):
+        return replaces
+    return Keys((orders if replaces is True else replaces).select("order_key"))
 
 
-def _record_replaced(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: DataFrame | bool) -> None:
+def _record_replaced(warehouse: Warehouse, orders: DataFrame, load_no: int, replaces: Replaces) -> None:
     """Store the totals of the facts that a load replaces. It is done once, before any of them is deleted."""
     recorded = warehouse.journal("replaced_totals")
     if replaces is False or load_no in recorded:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import LayoutError
@@ -169,9 +169,10 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
         """Make `rows` the content of the given stored partitions; one that gets no row is emptied."""
-        listed = self._declare(table)
-        self._writer(table, rows).save(self.folder(table), mode="overwrite", partitionOverwriteMode="dynamic")
-        for emptied in set(values) - partitions_of(table, rows):
+        listed, written = self._declare(table), Observation()
+        observed = rows.observe(written, F.collect_set(table.partition).alias("partitions"))
+        self._writer(table, observed).save(self.folder(table), mode="overwrite", partitionOverwriteMode="dynamic")
+        for emptied in set(values) - set(written.get["partitions"]):
             self.replace_partition(table, emptied, rows.limit(0))
         self._catalog.refresh(listed, ())
 

@@ -12,7 +12,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators.joins import BROADCAST_SETTING
 from orderlake.sources import datasets
@@ -169,3 +171,14 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan that Spark ended up running."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how often any of them has been computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()()), reads

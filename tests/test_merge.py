@@ -8,7 +8,7 @@ from orderlake.session import with_settings
 from orderlake.sources.journal import Journal
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
-from tests.support import NO_BROADCAST, frame, rows_of
+from tests.support import NO_BROADCAST, counting_reads, frame, rows_of
 
 STOCK = Table("silver.stock", "item bigint, amount int").partitioned_by("shelf", "int")
 BEFORE = [(1, 10, -1), (2, 20, -1), (3, 30, 2), (4, 40, 3)]
@@ -85,3 +85,18 @@ def test_the_rows_that_stay_are_not_shuffled(spark, warehouse, monkeypatch, sett
 def test_without_keys_nothing_is_deleted(spark, warehouse):
     delete_rows(warehouse, STOCK, frame(spark, "item bigint", []))
     assert rows_of(warehouse.read(STOCK)) == BEFORE
+
+
+@pytest.mark.usefixtures("merge")
+@pytest.mark.parametrize("staying", [BEFORE[:1], []])
+def test_replacing_partitions_reads_the_rows_once_and_empties_the_others(spark, warehouse, staying):
+    rows, reads = counting_reads(frame(spark, STOCK.schema, staying))
+    warehouse.replace_partitions(STOCK, [-1, 2], rows)
+    assert rows_of(warehouse.read(STOCK)) == [*staying, BEFORE[-1]]
+    assert reads.value == len(staying)
+
+
+@pytest.mark.usefixtures("merge")
+def test_all_rows_can_be_deleted(spark, warehouse):
+    delete_rows(warehouse, STOCK, spark.range(5).toDF("item"))
+    assert rows_of(warehouse.read(STOCK)) == []

@@ -11,7 +11,7 @@ from orderlake.errors import IntegrityError
 from orderlake.operators.extraction import LENIENT_FIELDS, ORDER_FIELDS, REWORDED_FIELDS, with_patterns
 from orderlake.plans import gold, order_loads, reprocessing, star
 from orderlake.plans.compaction import compact, merge_partitions
-from orderlake.plans.corrections import DELIVERED_ORDERS, apply_delivery, check_gold
+from orderlake.plans.corrections import DELIVERED_ORDERS, apply_delivery, check_gold, gold_beside_facts
 from orderlake.plans.dimensions import LOCATION
 from orderlake.plans.members import aliases_of, merge_location_members, merge_members
 from orderlake.plans.merge import replace_rows
@@ -19,7 +19,17 @@ from orderlake.sources.datasets import CAR_ORDERS, ORDER_NOTES
 from orderlake.sources.journal import Journal
 from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS, ORDER_SUMMARY, Table
 from orderlake.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, failing, frame, order, prose, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    counting_reads,
+    failing,
+    frame,
+    order,
+    prose,
+    rows_of,
+    run_sql,
+)
 
 STOCK = Table("silver.nightly_stock", "item bigint").partitioned_by("load_no", "int")
 STOCKED = [(item, item // 2) for item in range(20)]
@@ -48,6 +58,36 @@ def test_gold_equals_a_rebuild_after_corrections_withdrawals_and_replays(spark,
         check_gold(warehouse)
 
 
+def test_a_delivery_is_computed_once_for_its_keys_and_once_for_silver(spark, warehouse):
+    first, first_reads = counting_reads(frame(spark, CAR_ORDERS, [order(1), order(2), order(3)]))
+    resent, resent_reads = counting_reads(frame(spark, CAR_ORDERS, [order(2, rating=1)]))
+    withdrawn, withdrawn_reads = counting_reads(frame(spark, "order_key bigint", [(3,)]))
+    apply_delivery(warehouse, first, 1)
+    apply_delivery(warehouse, resent, 2, withdrawn)
+    assert (first_reads.value, resent_reads.value, withdrawn_reads.value) == (3, 2, 1)
+
+    facts, fact_reads = counting_reads(warehouse.read(order_loads.LOADED_FACTS))
+    read = Warehouse.read
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "read", lambda own, table: facts if "fact" in table.name else read(own, table))
+        report = rows_of(gold_beside_facts(warehouse).select("level", "total_orders", "avg_rating", "fact_rows"))
+    assert report == [(level, 2, 2.5, 2) for level in ("all", "brand", "month")]
+    assert fact_reads.value == 2
+
+
+def test_orders_with_a_null_or_repeated_key_count_as_sent_when_a_delivery_is_repeated(spark, warehouse):
+    apply_delivery(warehouse, frame(spark, CAR_ORDERS, [order(1), order(1), order(2), order(None)]), 1)
+    resent = frame(spark, CAR_ORDERS, [order(key, rating=1) for key in (2, 2, None)])
+    second = resent, 2, frame(spark, "order_key bigint", [(1,), (1,), (None,)])
+    with failing(Journal, "record", when=lambda journal, _: journal.folder.endswith("replaced_totals")):
+        apply_delivery(warehouse, *second)
+    assert apply_delivery(warehouse, *second)
+
+    facts = warehouse.read(order_loads.LOADED_FACTS).select("order_key", "rating", "load_no")
+    assert_same_rows(facts, [(None, 4, 1), (None, 1, 2), (2, 1, 2), (2, 1, 2)])
+    assert_same_rows(warehouse.read(BRAND_PERFORMANCE), [("Vexa", 4, 1.75, 0.0)])
+
+
 def test_a_load_of_new_keys_reads_no_earlier_fact(spark, warehouse, no_broadcast):
     order_loads.load_orders(warehouse, frame(spark, CAR_ORDERS, [order(1)]), 1)
     for path in Path(warehouse.root).glob("silver/fact_orders/load_no=1/*.parquet"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.errors import IntegrityError
-from orderlake.sources.landing import read_lines
+from orderlake.sources.landing import read_file_ids, read_lines
 from orderlake.sources.tables import RAW_LINES
 from orderlake.sources.warehouse import Warehouse
 
@@ -34,3 +34,12 @@ def check_file_ids(rows: DataFrame, path: str = "source_file") -> None:
     clash = files.groupBy("file_id").count().where(F.col("count") > 1).first()
     if clash:
         raise IntegrityError(f"{clash['count']} landed files have the file_id {clash['file_id']}.")
+
+
+def check_ingested(lines: DataFrame, landing_dir: str) -> None:
+    """`check_file_ids` for lines just ingested from a folder. They are read only if two of its files share an id."""
+    try:
+        check_file_ids(read_file_ids(lines.sparkSession, landing_dir), "file_path")
+    except IntegrityError:
+        # A file that gave no line cannot be mixed up with another.
+        check_file_ids(lines)

@@ -91,7 +91,7 @@ def _begin(warehouse: Warehouse, landing_dir: str, resume: bool) -> Journal:
 def _build(warehouse: Warehouse, table: Table, landing_dir: str) -> None:
     """Build one table from the stored tables before it."""
     if table == RAW_LINES:
-        bronze.check_file_ids(bronze.ingest(warehouse, landing_dir))
+        bronze.check_ingested(bronze.ingest(warehouse, landing_dir), landing_dir)
     elif table == CLEAN_ORDERS:
         warehouse.overwrite(table, silver.orders_from_lines(warehouse.read(RAW_LINES)))
     elif table in star.DIMENSION_TABLES:

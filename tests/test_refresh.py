@@ -6,15 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderlake.errors import LayoutError
-from orderlake.plans import gold, star
+from orderlake.errors import IntegrityError, LayoutError
+from orderlake.plans import bronze, gold, star
 from orderlake.plans.file_loads import LOADED_FILES
 from orderlake.plans.refresh import TABLES, refresh_warehouse, table_sizes
-from orderlake.session import with_settings
-from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS
+from orderlake.session import shuffle_partitions, with_settings
+from orderlake.sources.landing import read_file_ids
+from orderlake.sources.tables import BRAND_PERFORMANCE, FACT_ORDERS, RAW_LINES
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import update
-from tests.support import assert_same_rows, failing, frame, rows_of, split_every
+from tests.support import assert_same_rows, counting_reads, failing, frame, rows_of, split_every
 from tests.texts import land_files, order_file
 
 FILES = {1: order_file("Vexa", "Orla", "VEXA"), 2: [*order_file("Orla"), "2. On May 3, 2023, a cust"], 3: [""]}
@@ -58,6 +59,35 @@ def test_a_second_run_with_other_splits_and_format_gives_the_same_tables(spark,
     assert contents(warehouse) == contents(uninterrupted)
 
 
+def test_file_ids_are_checked_without_reading_the_lines_again(warehouse, landing_dir, uninterrupted, monkeypatch):
+    lines, reads = counting_reads(uninterrupted.read(RAW_LINES))
+    monkeypatch.setattr(bronze, "ingest", lambda *_: lines)
+    assert refresh_warehouse(warehouse, landing_dir, stop_after="bronze") == [RAW_LINES.name]
+    assert reads.value == 0
+
+
+def test_listing_file_ids_takes_no_task_per_file(spark, tmp_path):
+    folder = land_files(tmp_path, {file_id: ["no order"] for file_id in range(20)})
+    with with_settings(spark, split_every(5)):
+        ids = read_file_ids(spark, folder).select("file_id")
+        assert rows_of(ids) == list(zip(range(20)))
+        assert ids.rdd.getNumPartitions() <= shuffle_partitions(spark) < 20
+
+
+def test_a_shared_file_id_stops_a_refresh_only_if_both_files_have_lines(warehouse, tmp_path):
+    folder = tmp_path / "uploads"
+    (folder / "sent again").mkdir(parents=True)
+    assert refresh_warehouse(warehouse, str(folder), stop_after="bronze") == [RAW_LINES.name]
+    for name, text in {"file_id=1.txt": "a\n", "file_id=1-b.txt": "\n\n", "file_id=1-c.txt": "", "no id": "b"}.items():
+        (folder / name).write_text(text)
+    assert refresh_warehouse(warehouse, str(folder), stop_after="bronze") == [RAW_LINES.name]
+
+    (folder / "sent again" / "file_id=01.txt").write_text("c\n")
+    for resume in (False, True):
+        with pytest.raises(IntegrityError, match="2 landed files have the file_id 1"):
+            refresh_warehouse(warehouse, str(folder), resume, stop_after="bronze")
+
+
 def test_resuming_builds_only_what_is_missing(warehouse, landing_dir, uninterrupted):
     assert len(refresh_warehouse(warehouse, landing_dir, stop_after="dimensions")) == 6
     before = stored_files(warehouse)
